@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.dates import Moment, instant, seconds_between
-from commitlake.ingest.paging import MAX_COMMITS, PAGE_SIZE, mark_accepted, page_sizes
+from commitlake.ingest.paging import MAX_COMMITS, page_sizes, paging_ends
 from commitlake.operators.joins import union_all
-from commitlake.operators.ordered import range_sliced, scan
+from commitlake.operators.ordered import following, previous, range_sliced, scan
 from commitlake.schema import PAGED_KINDS, RUN
 
 
@@ -16,33 +16,11 @@ def paging_outcomes(responses: Mapping[str, DataFrame]) -> DataFrame:
     """Where and why paging ended, for both paged kinds of every run that has any of the responses."""
     run = [*RUN, "kind"]
     sizes = union_all(page_sizes(responses[kind]).withColumn("kind", F.lit(kind)) for kind in PAGED_KINDS)
-    totals = (
-        mark_accepted(sizes, run)
-        .groupBy(run)
-        .agg(
-            F.expr("int(count_if(accepted)) AS accepted_pages"),
-            F.expr("sum(if(accepted, records, 0)) AS records"),
-            F.expr("int(count_if(NOT accepted)) AS unused_pages"),
-            F.expr(f"bool_or(accepted AND records < {PAGE_SIZE}) AS complete"),
-            F.expr("min(if(accepted OR page < 1, NULL, page)) AS first_unused"),
-            F.expr("min_by(status, if(accepted OR page < 1, NULL, page)) AS its_status"),
-        )
-    )
     runs = union_all(rows.select(RUN) for rows in responses.values()).distinct()
-    counts = ["accepted_pages", "records", "unused_pages"]
     return (
         runs.withColumn("kind", F.explode(F.lit(list(PAGED_KINDS))))
-        .join(totals, run, "left")
-        .fillna(0, counts)
-        .selectExpr(
-            *run,
-            *counts,
-            """CASE WHEN complete THEN 'complete'
-                    WHEN first_unused IS DISTINCT FROM accepted_pages + 1 THEN 'missing_page'
-                    WHEN its_status != 200 THEN 'http_error'
-                    ELSE 'bad_body'
-               END AS stop_reason""",
-        )
+        .join(paging_ends(sizes, run), run, "left")
+        .fillna({"accepted_pages": 0, "records": 0, "unused_pages": 0, "stop_reason": "missing_page"})
     )
 
 
@@ -53,7 +31,7 @@ def sync_freshness(
     order = ["synced_at", "id"]
     runs = range_sliced(sync_log.drop("contributors_fetched"), ["repo_id"], order)
     history = (
-        scan(runs, ["repo_id"], order, previous={"run_before": "synced_at"})
+        scan(runs, ["repo_id"], order, run_before=previous("synced_at"))
         .groupBy("repo_id")
         .agg(
             F.expr("count(*) AS runs"),
@@ -88,7 +66,7 @@ def sync_yield(sync_log: DataFrame, commits: DataFrame) -> DataFrame:
     order = ["moment", "run"]
     timeline = range_sliced(union_all([loads, ends]), ["repo_id"], order)
     inserted = (
-        scan(timeline, ["repo_id"], order, following={"id": "run"})
+        scan(timeline, ["repo_id"], order, id=following("run"))
         .groupBy("id")
         .agg(F.sum("commits").alias("inserted"))
     )

@@ -98,6 +98,12 @@ def touched_repositories(repositories: DataFrame, inserted: DataFrame) -> DataFr
     return repositories.drop("last_synced_at").join(gains, "id").select(repositories.columns)
 
 
+def summary_counts(contributors: DataFrame, commits: DataFrame) -> DataFrame:
+    """A fresh summary row for every contributor with a commit."""
+    counts = commits.groupBy("contributor_id").agg(F.expr("int(count(*)) AS total_commits"))
+    return contributors.selectExpr("id AS contributor_id", "login").join(counts, "contributor_id")
+
+
 def summary_changes(
     summary: DataFrame, contributors: DataFrame, commits: DataFrame, inserted: DataFrame | None = None
 ) -> DataFrame:
@@ -106,9 +112,6 @@ def summary_changes(
     `commits` includes the inserted ones. Recounting, unlike adding, also repairs a total that a
     deletion left stale. A row that exists keeps its login.
     """
-    attributed = commits.where("contributor_id IS NOT NULL").select("contributor_id")
-    counts = attributed.groupBy("contributor_id").agg(F.expr("int(count(*)) AS total_commits"))
-    if inserted is not None:
-        counts = counts.join(inserted.select("contributor_id").distinct(), "contributor_id", "left_semi")
-    batch = counts.join(contributors.selectExpr("id AS contributor_id", "login"), "contributor_id")
-    return upserted_rows(summary, batch, ["contributor_id"], ["login"])
+    key = ["contributor_id"]
+    counted = commits if inserted is None else probe(commits, inserted, key)
+    return upserted_rows(summary, summary_counts(contributors, counted), key, ["login"])

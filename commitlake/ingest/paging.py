@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.variants import array_elements, is_object, parse_complete
-from commitlake.operators.ordered import scan
+from commitlake.operators.ordered import Running, scan, sum_before
 from commitlake.schema import PAGE, RUN
 
 PAGE_SIZE = 100
@@ -33,19 +33,44 @@ def page_sizes(pages: DataFrame) -> DataFrame:
     return located.groupBy(*PAGE, "status").agg(F.expr(f"max({PAGE_RECORDS}) AS records"))
 
 
-def mark_accepted(sizes: DataFrame, run: list[str]) -> DataFrame:
-    """Add `records_before` and `accepted` to distinct pages that have `page` and `records`."""
+def mark_accepted(sizes: DataFrame, run: list[str], **running: Running) -> DataFrame:
+    """Add `records_before`, `accepted` and any other `running` columns to distinct pages with `records`."""
     counted = scan(
         sizes.selectExpr("*", f"nvl(page div {PAGES_PER_SLICE}, 0) AS slice"),
         run,
         ["page"],
-        sums_before={
-            "records_before": "if(page >= 1, records, 0)",
-            "full_before": f"int(page >= 1 AND records >= {PAGE_SIZE})",
-        },
+        records_before=sum_before("if(page >= 1, records, 0)"),
+        full_before=sum_before(f"int(page >= 1 AND records >= {PAGE_SIZE})"),
+        **running,
     )
     return counted.selectExpr(
-        *sizes.columns, "records_before", "records IS NOT NULL AND full_before + 1 = page AS accepted"
+        *sizes.columns, *running, "records_before", "records IS NOT NULL AND full_before + 1 = page AS accepted"
+    )
+
+
+def paging_ends(sizes: DataFrame, run: list[str]) -> DataFrame:
+    """For each run with a landed page: its accepted pages and records, its unused pages, and why it ended.
+
+    `stop_reason` is `complete` after a page that is not full. Otherwise it says what is wrong
+    with the next page: `missing_page`, `http_error` or `bad_body`.
+    """
+    unused = "if(accepted OR page < 1, NULL, page)"
+    stop_reason = f"""
+        CASE WHEN bool_or(accepted AND records < {PAGE_SIZE}) THEN 'complete'
+             WHEN min({unused}) IS DISTINCT FROM count_if(accepted) + 1 THEN 'missing_page'
+             WHEN min_by(status, {unused}) != 200 THEN 'http_error'
+             ELSE 'bad_body'
+        END
+    """
+    return (
+        mark_accepted(sizes, run)
+        .groupBy(run)
+        .agg(
+            F.expr("int(count_if(accepted)) AS accepted_pages"),
+            F.expr("sum(if(accepted, records, 0)) AS records"),
+            F.expr("int(count_if(NOT accepted)) AS unused_pages"),
+            F.expr(f"{stop_reason} AS stop_reason"),
+        )
     )
 
 

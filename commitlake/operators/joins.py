@@ -29,6 +29,14 @@ def not_stored(batch: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
     return batch.join(probe(table.select(key), batch, key), key, "left_anti")
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows ahead of a step that multiplies them or is costly per row.
+
+    Left alone, Spark would merge partitions by their small size before that step.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -4,13 +4,16 @@ A window sorts each group in one task. That is fine for groups with a natural bo
 months of a repository. These operators are for the others.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.sources.scratch import pin
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def top_per_group(rows: DataFrame, key: Sequence[str], order: str, n: int) -> DataFrame:
     """Each group's first `n` rows by an ORDER BY clause, numbered from 1 in `rank`.
@@ -30,60 +33,84 @@ def range_sliced(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return pin(ranged.withColumn("slice", F.spark_partition_id()))
 
 
-def scan(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    *,
-    sums_before: Mapping[str, str] | None = None,
-    previous: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Running sums, lag and lead per key, without bringing a whole key into one task.
+@dataclass(frozen=True)
+class Running:
+    """A value that `scan` computes along the rows, as SQL templates.
 
-    `rows` has a non-null key, is unique by `key` and the ascending `order` expressions, and has a
-    column `slice` that never decreases along that order. Each mapping names new columns by the
-    expressions that they draw on:
+    `within` is its window expression inside one slice, `carried` what the other slices add to
+    it, and `combined` joins the two.
+    """
 
-    - `sums_before`: the sum over the key's earlier rows, 0 if there are none;
-    - `previous`, `following`: the nearest non-null value among its earlier or later rows.
+    within: str
+    carried: str
+    combined: str
 
-    A window runs within each slice. A second one runs over one summary row per slice and supplies
-    what lies beyond the slice's ends.
-    """
-    sliced_key, ordering = [*key, "slice"], ", ".join(order)
-    within = f"PARTITION BY {', '.join(sliced_key)} ORDER BY {ordering}"
-    across = f"PARTITION BY {', '.join(key)} ORDER BY slice" if key else "ORDER BY slice"
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    carried, results = {}, []
-    for name, value in (sums_before or {}).items():
-        carried[f"{name}_carried"] = f"sum(sum({value})) OVER ({across} {earlier})"
-        results.append(f"nvl(sum({value}) OVER ({within} {earlier}), 0) AS {name}")
-    for values, step, edge in ((previous, "lag", "max_by"), (following, "lead", "min_by")):
-        for name, value in (values or {}).items():
-            at_edge = f"{edge}({value}, if(({value}) IS NULL, NULL, struct({ordering})))"
-            carried[f"{name}_carried"] = f"{step}({at_edge}) IGNORE NULLS OVER ({across})"
-            results.append(f"{step}({value}) IGNORE NULLS OVER ({within}) AS {name}")
-
-    carries = (
-        rows.groupBy(sliced_key)
-        .agg(*(F.expr(f"{value} AS {name}") for name, value in carried.items()))
-        .dropna(how="all", subset=list(carried))
+
+def sum_before(value: str) -> Running:
+    """The sum over the key's earlier rows; 0 if there are none."""
+    return Running(
+        f"sum({value}) OVER ({{rows}} {_EARLIER})",
+        f"sum(sum({value})) OVER ({{slices}} {_EARLIER})",
+        "nvl({within}, 0) + nvl({carried}, 0)",
     )
-    combined = {name: f"{name} + nvl({name}_carried, 0)" for name in sums_before or {}}
-    combined |= {name: f"nvl({name}, {name}_carried)" for name in {**(previous or {}), **(following or {})}}
-    return (
-        rows.selectExpr("*", *results)
-        .join(carries, sliced_key, "left")
-        .selectExpr(*rows.columns, *(f"{value} AS {name}" for name, value in combined.items()))
+
+
+def max_so_far(value: str) -> Running:
+    """The greatest value in this row and the key's earlier ones."""
+    return Running(
+        f"max({value}) OVER ({{rows}})",
+        f"max(max({value})) OVER ({{slices}} {_EARLIER})",
+        "greatest({within}, {carried})",
     )
 
 
+def previous(value: str) -> Running:
+    """The nearest non-null value among the key's earlier rows."""
+    return _nearest(value, "lag", "max_by")
+
+
+def following(value: str) -> Running:
+    """The nearest non-null value among the key's later rows."""
+    return _nearest(value, "lead", "min_by")
+
+
+def _nearest(value: str, step: str, edge: str) -> Running:
+    at_edge = f"{edge}({value}, if(({value}) IS NULL, NULL, struct({{order}})))"
+    return Running(
+        f"{step}({value}) IGNORE NULLS OVER ({{rows}})",
+        f"{step}({at_edge}) IGNORE NULLS OVER ({{slices}})",
+        "nvl({within}, {carried})",
+    )
+
+
+def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """Add running `columns` per key, without bringing a whole key into one task.
+
+    `rows` has a non-null key, is unique by `key` and the ascending `order` expressions, and has a
+    column `slice` that never decreases along that order. A window runs within each slice. A second
+    one runs over one summary row per slice, and supplies what lies beyond the slice's ends.
+    """
+    sliced_key = [*key, "slice"]
+    windows = {
+        "order": ", ".join(order),
+        "rows": f"PARTITION BY {', '.join(sliced_key)} ORDER BY {', '.join(order)}",
+        "slices": f"PARTITION BY {', '.join(key)} ORDER BY slice" if key else "ORDER BY slice",
+    }
+    within, carried, combined = [], [], []
+    for name, column in columns.items():
+        within.append(f"{column.within.format(**windows)} AS {name}")
+        carried.append(f"{column.carried.format(**windows)} AS {name}_carried")
+        combined.append(f"{column.combined.format(within=name, carried=f'{name}_carried')} AS {name}")
+
+    carries = rows.groupBy(sliced_key).agg(*map(F.expr, carried))
+    needed = carries.where(" OR ".join(f"{name}_carried IS NOT NULL" for name in columns))
+    return rows.selectExpr("*", *within).join(needed, sliced_key, "left").selectExpr(*rows.columns, *combined)
+
+
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 by the ascending `order` expressions, in parallel."""
-    counted = scan(range_sliced(rows, [], order), [], order, sums_before={name: "1"})
-    return counted.selectExpr(*rows.columns, f"{name} + 1 AS {name}")
+    counted = scan(range_sliced(rows, [], order), [], order, earlier_rows=sum_before("1"))
+    return counted.selectExpr(*rows.columns, f"earlier_rows + 1 AS {name}")
 
 
 def spells(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -97,8 +124,8 @@ def spells(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Se
         range_sliced(rows, key, order),
         key,
         order,
-        previous={"previous": state},
-        following={"following": f"struct({', '.join(order)})"},
+        previous=previous(state),
+        following=following(f"struct({', '.join(order)})"),
     ).selectExpr("*", f"NOT (previous <=> {state}) AS starts_spell")
-    counted = scan(linked, key, order, sums_before={"spell": "int(starts_spell)"})
+    counted = scan(linked, key, order, spell=sum_before("int(starts_spell)"))
     return counted.withColumn("spell", F.expr("spell + int(starts_spell)")).drop("slice")

@@ -31,6 +31,11 @@ def store_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
         _replace_all(update, {name: clustered(tables[name], WAREHOUSE_TABLES[name]) for name in names})
 
 
+def requested_repositories(repositories: DataFrame, requests: DataFrame) -> DataFrame:
+    """The distinct stored ids among `requests.repo_id`. Pinned, so that a short list is broadcast."""
+    return pin(repositories.selectExpr("id AS repo_id").join(requests.select("repo_id").distinct(), "repo_id"))
+
+
 def delete_repositories(warehouse: Warehouse, requests: DataFrame) -> None:
     """Delete the repositories named by `requests.repo_id`, with their commits, languages and log rows.
 
@@ -38,7 +43,7 @@ def delete_repositories(warehouse: Warehouse, requests: DataFrame) -> None:
     """
     with warehouse.update() as update:
         repositories = update["repositories"]
-        doomed = pin(repositories.selectExpr("id AS repo_id").join(requests.select("repo_id").distinct(), "repo_id"))
+        doomed = requested_repositories(repositories, requests)
         survivors = {name: _without(update[name], "repo_id", doomed) for name in OWNED_BY_REPOSITORY}
         _replace_all(update, survivors | {"repositories": _without(repositories, "id", doomed)})
 

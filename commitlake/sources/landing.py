@@ -10,7 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.schema import RESPONSES
+from commitlake.operators.joins import union_all
+from commitlake.schema import PAGED_KINDS, RESPONSES
 from commitlake.session import concurrently, configure
 from commitlake.sources.store import JsonStore
 
@@ -32,3 +33,11 @@ def read_landing(spark: SparkSession, folder: str, *kinds: str) -> dict[str, Dat
         kind: spark.read.schema(RESPONSES[kind].ddl).options(**JsonStore.options).json(f"{folder}/{kind}")
         for kind in kinds or RESPONSES
     }
+
+
+def all_responses(responses: Mapping[str, DataFrame]) -> DataFrame:
+    """The responses of several kinds as one table or stream, with their `kind`. Unpaged ones are page 1."""
+    return union_all(
+        rows.selectExpr("*", f"'{kind}' AS kind", *([] if kind in PAGED_KINDS else ["1 AS page"]))
+        for kind, rows in responses.items()
+    )

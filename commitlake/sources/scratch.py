@@ -5,10 +5,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.sources.files import OwnFolder
 
@@ -58,8 +58,7 @@ def pin(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def pin_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """`pin` the rows and evaluate SQL aggregates over them in the same pass."""
-    observation = Observation()
-    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return pin(rows.observe(observation, *measures)), observation.get
+def pin_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """`pin` the rows, and return them with the value of one SQL aggregate over them."""
+    pinned = pin(rows)
+    return pinned, pinned.selectExpr(aggregate).collect()[0][0]
