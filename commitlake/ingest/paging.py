@@ -5,6 +5,8 @@ array, and after a page that is not full. The pages up to there are *accepted*;
 describe a history that moved in between, and is ignored.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,12 @@ from commitlake.schema import PAGE, RUN
 PAGE_SIZE = 100
 # How many commit records one run may offer, unless a job is told otherwise.
 MAX_COMMITS = 1000
-# A run with more pages than this is counted by several tasks.
+# Of one run, a task holds at most this many bodies together, and this many page sizes.
+PAGES_PER_BLOCK = 32
 PAGES_PER_SLICE = 65536
 
+_BLOCK = [*RUN, "block"]
+
 # The number of elements on a landed page; null unless it has status 200 and is a JSON array.
 PAGE_RECORDS = f"if(status = 200, array_size({array_elements('body')}), NULL)"
 
@@ -36,7 +41,7 @@ def page_sizes(pages: DataFrame) -> DataFrame:
 def mark_accepted(sizes: DataFrame, run: list[str], **running: Running) -> DataFrame:
     """Add `records_before`, `accepted` and any other `running` columns to distinct pages with `records`."""
     counted = scan(
-        sizes.selectExpr("*", f"nvl(page div {PAGES_PER_SLICE}, 0) AS slice"),
+        sizes.selectExpr("*", f"nvl(page div {PAGES_PER_SLICE}, 0) AS slice").repartition(*run, "slice"),
         run,
         ["page"],
         records_before=sum_before("if(page >= 1, records, 0)"),
@@ -74,29 +79,65 @@ def paging_ends(sizes: DataFrame, run: list[str]) -> DataFrame:
     )
 
 
-def accepted_pages(pages: DataFrame) -> DataFrame:
-    """One row per accepted page, with its `records` and the run's `records_before` it."""
-    return mark_accepted(page_sizes(pages), RUN).where("accepted").select(*PAGE, "records", "records_before")
+def accepted_pages(sizes: DataFrame) -> DataFrame:
+    """The accepted ones among distinct pages, with their `records` and the run's `records_before` them."""
+    return mark_accepted(sizes, RUN).where("accepted").select(*PAGE, "records", "records_before")
 
 
 def page_records(pages: DataFrame, limit: int | None = None) -> DataFrame:
     """One row per element of an accepted page, as the variant `record`.
 
     `pos` is its place on the page from 0, and `seq` its number within the run from 1. With a
-    `limit`, each run gives only its first records, and pages beyond them are not unpacked.
+    `limit`, each run gives only its first records, and pages beyond them are not read.
+
+    The bodies are shuffled once, into blocks of consecutive pages, which also drops repeated rows
+    before they travel. Most runs fit into one block and are parsed once. Only a block with a
+    successor is parsed a second time, to tell that one whether paging got so far.
     """
-    wanted = accepted_pages(pages)
+    # Joins would each push a part of this filter into the scan, and then not share its shuffle.
+    landed = pages.where("status = 200 AND page >= 1 AND repo_id IS NOT NULL AND run_at IS NOT NULL")
     if limit is not None:
-        wanted = wanted.where(f"records_before < {limit:d}")
-    bodies = pages.where("status = 200").select(*PAGE, "body").dropDuplicates(PAGE)
-    return cap_records(unpack_pages(bodies.join(wanted, PAGE)), limit)
+        landed = landed.where(f"page <= {math.ceil(limit / PAGE_SIZE)}")
+    landed = landed.selectExpr("*", f"nvl((page - 1) div {PAGES_PER_BLOCK}, 0) AS block")
+    blocks = landed.groupBy(_BLOCK).agg(F.expr("collect_set(struct(page, body)) AS pages"))
+
+    earlier = "OVER (PARTITION BY repo_id, run_at, block ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    accepted = (
+        blocks.join(_reached_blocks(blocks, landed), _BLOCK, "left")
+        .where("block = 0 OR records_before IS NOT NULL")
+        .selectExpr(*_BLOCK, "records_before", "inline(pages)")
+        .selectExpr(*_BLOCK, "page", "records_before", f"{array_elements('body')} AS elements")
+        .selectExpr(
+            *PAGE,
+            "elements",
+            f"nvl(records_before, 0) + nvl(sum(array_size(elements)) {earlier}, 0) AS records_before",
+            f"count_if(array_size(elements) >= {PAGE_SIZE}) {earlier} AS full_before",
+        )
+        .where(f"full_before = (page - 1) % {PAGES_PER_BLOCK}")
+    )
+    return cap_records(unpack_pages(accepted), limit)
+
+
+def _reached_blocks(blocks: DataFrame, landed: DataFrame) -> DataFrame:
+    """The later blocks that paging gets to, with the run's `records_before` them."""
+    continued = landed.where(f"page > {PAGES_PER_BLOCK}").selectExpr(*RUN, "block - 1 AS block").distinct()
+    sizes = (
+        blocks.join(continued, _BLOCK)
+        .selectExpr(*RUN, "inline(pages)")
+        .selectExpr(*PAGE, f"array_size({array_elements('body')}) AS records")
+    )
+    return (
+        accepted_pages(sizes)
+        .where(f"page % {PAGES_PER_BLOCK} = 0 AND records >= {PAGE_SIZE}")
+        .selectExpr(*RUN, f"page div {PAGES_PER_BLOCK} AS block", "records_before + records AS records_before")
+    )
 
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
-    """The records of distinct pages that have a `body` and `records_before`."""
-    return pages.selectExpr(
-        *PAGE, "records_before", f"posexplode({array_elements('body')}) AS (pos, record)"
-    ).selectExpr(*PAGE, "pos", "records_before + pos + 1 AS seq", "record")
+    """The records of distinct pages that have their parsed `elements` and `records_before`."""
+    # The plain explode would test for empty arrays first, with a second parse of the body.
+    elements = pages.selectExpr(*PAGE, "records_before", "posexplode_outer(elements) AS (pos, record)")
+    return elements.where("pos IS NOT NULL").selectExpr(*PAGE, "pos", "records_before + pos + 1 AS seq", "record")
 
 
 def cap_records(records: DataFrame, limit: int | None) -> DataFrame:
@@ -118,4 +159,4 @@ def response_records(responses: DataFrame) -> DataFrame:
 def fetched_counts(pages: DataFrame, limit: int | None = None) -> DataFrame:
     """The number of records `fetched` by each run with an accepted page, up to `limit`."""
     total = "sum(records)" if limit is None else f"least(sum(records), {limit:d})"
-    return accepted_pages(pages).groupBy(RUN).agg(F.expr(f"{total} AS fetched"))
+    return accepted_pages(page_sizes(pages)).groupBy(RUN).agg(F.expr(f"{total} AS fetched"))

@@ -8,7 +8,7 @@ A parser keeps every record. It returns where the record was found, its typed co
 - `bad_value`: the wrong JSON type, an integer out of range or an invalid time;
 - `too_long`: a string over the limit of its column.
 
-`record` holds the JSON text of every record that may end up in quarantine.
+`record` holds the JSON of every record that may end up in quarantine.
 """
 
 from collections.abc import Mapping, Sequence
@@ -76,20 +76,18 @@ LANGUAGE_RECORD = "map<string, variant>"
 
 def parse_repositories(responses: DataFrame) -> DataFrame:
     """Repository records. `id` is the repository that was asked for, whatever the body says."""
-    parsed = _parse(response_records(responses), REPOSITORY_RECORD)
-    return parsed.withColumns({"id": F.col("repo_id"), "record": F.to_json("record")})
+    return _parse(response_records(responses), REPOSITORY_RECORD).withColumn("id", F.col("repo_id"))
 
 
 def parse_contributors(pages: DataFrame) -> DataFrame:
     """Contributor records, with the reason `ANONYMOUS` for entries without an account."""
     anonymous = f"{typed('record', '$.type', 'string')} = 'Anonymous'"
-    parsed = _parse(page_records(pages), CONTRIBUTOR_RECORD, {ANONYMOUS: [anonymous]})
-    return parsed.withColumn("record", F.to_json("record"))
+    return _parse(page_records(pages), CONTRIBUTOR_RECORD, {ANONYMOUS: [anonymous]})
 
 
 def parse_commits(pages: DataFrame, max_commits: int | None = None) -> DataFrame:
     """Flattened commit records, at most `max_commits` per run. `login` is the author's account."""
-    return _text_if_malformed(_parse(page_records(pages, max_commits), COMMIT_RECORD))
+    return _json_if_malformed(_parse(page_records(pages, max_commits), COMMIT_RECORD))
 
 
 def parse_languages(responses: DataFrame) -> DataFrame:
@@ -99,7 +97,7 @@ def parse_languages(responses: DataFrame) -> DataFrame:
         "bad_value": [f"exists(entries, entry -> {has_value('entry.value')} AND {size} IS NULL)"],
         "too_long": [f"exists(entries, entry -> length(entry.key) > {LANGUAGES['language'].max_length})"],
     }
-    return _text_if_malformed(
+    return _json_if_malformed(
         response_records(responses)
         .selectExpr("*", f"map_entries(cast(record AS {LANGUAGE_RECORD})) AS entries")
         .selectExpr(
@@ -118,7 +116,7 @@ def usable(records: DataFrame) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     """Location, reason and text of the records that belong in quarantine."""
-    return records.where(f"reason != '{ANONYMOUS}'").select(*LOCATION, "reason", "record")
+    return records.where(f"reason != '{ANONYMOUS}'").selectExpr(*LOCATION, "reason", "to_json(record) AS record")
 
 
 def _parse(
@@ -156,5 +154,5 @@ def _first_fault(faults: Mapping[str, list[str]]) -> str:
     return f"CASE {cases} END"
 
 
-def _text_if_malformed(records: DataFrame) -> DataFrame:
-    return records.withColumn("record", F.expr("if(reason IS NULL, NULL, to_json(record))"))
+def _json_if_malformed(records: DataFrame) -> DataFrame:
+    return records.withColumn("record", F.expr("if(reason IS NULL, NULL, record)"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from commitlake.functions.variants import array_elements
 from commitlake.ingest.paging import PAGE_RECORDS, mark_accepted, unpack_pages
 from commitlake.operators.joins import probe, union_all
 from commitlake.operators.ordered import max_so_far
@@ -42,7 +43,8 @@ def _release_pages(update: Update, landed: DataFrame) -> None:
     ledger = pin(mark_accepted(sizes, RUN, released_at=max_so_far("landed_at")).where("NOT is_out"))
 
     released = ledger.where("accepted").select(*PAGE, "records", F.expr("int(records_before)"), "released_at")
-    records = unpack_pages(pool.join(released, PAGE)).withColumn("record", F.to_json("record"))
+    parsed = pool.join(released, PAGE).selectExpr(*PAGE, "records_before", f"{array_elements('body')} AS elements")
+    records = unpack_pages(parsed).withColumn("record", F.to_json("record"))
     concurrently(
         update.spark,
         lambda: update.append(RELEASED_PAGES, released),
