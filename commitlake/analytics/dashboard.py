@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from commitlake.analytics import views
 from commitlake.analytics.lookups import commits_for_repository, first_repository_id
 from commitlake.functions.dates import month_label, month_number
-from commitlake.functions.numbers import percentage, wide_sum
+from commitlake.functions.numbers import percentage, wide_percentage, wide_sum
 from commitlake.functions.text import PLACEHOLDER, display_count, display_date
 from commitlake.operators.ordered import numbered, top_per_group
 
@@ -76,7 +76,7 @@ def repo_language_shares(languages: DataFrame) -> DataFrame:
     return languages.selectExpr("*", repo_bytes).selectExpr(
         "repo_id",
         "language",
-        f"{percentage('bytes', 'repo_bytes')} AS percentage",
+        f"{wide_percentage('bytes', 'repo_bytes')} AS percentage",
         "row_number() OVER (PARTITION BY repo_id ORDER BY bytes DESC NULLS FIRST, language) AS position",
     )
 
@@ -109,7 +109,7 @@ def language_shares(languages: DataFrame) -> DataFrame:
     # The bitwise complement reverses the order of all bigints, which negation does not.
     placed = numbered(languages.drop("id"), ["~bytes", "language", "repo_id"], "position")
     return placed.withColumn("all_bytes", languages.selectExpr(wide_sum("bytes")).scalar()).selectExpr(
-        "int(position) AS position", "language", f"{percentage('bytes', 'all_bytes')} AS percentage"
+        "int(position) AS position", "language", f"{wide_percentage('bytes', 'all_bytes')} AS percentage"
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.dates import month_number, month_start
-from commitlake.functions.numbers import percentage, wide_sum
+from commitlake.functions.numbers import wide_percentage, wide_sum
 from commitlake.operators.joins import lookup
 
 
@@ -31,7 +31,7 @@ def language_totals(languages: DataFrame) -> DataFrame:
             "language",
             "repo_count",
             "bigint(total_bytes) AS total_bytes",
-            f"{percentage('total_bytes', 'all_bytes')} AS percentage",
+            f"{wide_percentage('total_bytes', 'all_bytes')} AS percentage",
             "primary_repo_count",
         )
         .orderBy(F.desc("total_bytes"), "language")

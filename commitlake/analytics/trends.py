@@ -16,29 +16,37 @@ _MONTH = f"{month_number('committed_at')} AS month"
 
 
 def repo_activity_trend(commits: DataFrame) -> DataFrame:
-    """Each repository's monthly commits without gaps, with change, three-month mean and running total."""
-    timeline = "PARTITION BY repo_id ORDER BY month"
-    trailing = f"{timeline} ROWS 2 PRECEDING"
+    """Each repository's monthly commits without gaps, with change, three-month mean and running total.
+
+    Most months are empty, so the window runs over the active ones only. Each of these takes along
+    the counts of its last three months, and then unfolds into itself and the empty months after it.
+    """
+    timeline = "OVER (PARTITION BY repo_id ORDER BY month)"
+
+    def commits_of(month: str) -> str:
+        earlier = (f"if(lag(month, {rows}) {timeline} = {month}, lag(commits, {rows}) {timeline}, 0)" for rows in (1, 2))
+        return " + ".join(earlier)
+
     return (
         commits.where("committed_at IS NOT NULL")
         .groupBy("repo_id", F.expr(_MONTH))
-        .agg(F.count("*").alias("commit_count"))
-        .selectExpr("*", f"nvl(lead(month) OVER ({timeline}) - month - 1, 0) AS empty_months")
-        .selectExpr("*", "explode(sequence(0, empty_months)) AS step")
-        .selectExpr("repo_id", "month + step AS month", "if(step = 0, commit_count, 0) AS commit_count")
+        .agg(F.count("*").alias("commits"))
         .selectExpr(
-            "*",
-            f"commit_count - lag(commit_count) OVER ({timeline}) AS month_change",
-            f"sum(commit_count) OVER ({trailing}) AS trailing_commits",
-            f"count(*) OVER ({trailing}) AS trailing_months",
-            f"sum(commit_count) OVER ({timeline}) AS running_total",
+            "repo_id",
+            "month",
+            f"array({commits_of('month - 2')}, {commits_of('month - 1')}, commits) AS recent",
+            f"month - min(month) {timeline} AS age",
+            f"nvl(lead(month) {timeline} - month - 1, 0) AS empty_months",
+            f"sum(commits) {timeline} AS running_total",
         )
+        .selectExpr("*", "explode(sequence(0, empty_months)) AS step")
+        .selectExpr("*", *(f"nvl(get(recent, step + {2 - ago}), 0) AS ago_{ago}" for ago in range(3)))
         .selectExpr(
             "repo_id",
-            f"{month_start('month')} AS month",
-            "commit_count",
-            "month_change",
-            f"{ratio('trailing_commits', 'trailing_months')} AS moving_average",
+            f"{month_start('month + step')} AS month",
+            "ago_0 AS commit_count",
+            "if(age + step = 0, NULL, ago_0 - ago_1) AS month_change",
+            f"{ratio('ago_0 + ago_1 + ago_2', 'least(age + step + 1, 3)')} AS moving_average",
             "running_total",
         )
     )

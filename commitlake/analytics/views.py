@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.functions.dates import Moment, instant, month_label, month_number, month_start
-from commitlake.functions.numbers import percentage, ratio, wide_sum
+from commitlake.functions.numbers import percentage, ratio, wide_percentage, wide_sum
 from commitlake.functions.text import matches_pattern
 
 _MONTH = month_number("committed_at")
@@ -39,20 +39,22 @@ MONTHLY_COMMITS = f"""
 """
 
 LANGUAGE_BREAKDOWN = f"""
-    SELECT language, bytes, {percentage("bytes", "all_bytes")} AS percentage
+    SELECT language, bytes, {wide_percentage("bytes", "all_bytes")} AS percentage
     FROM (SELECT *, (SELECT {wide_sum("bytes")} FROM {{languages}}) AS all_bytes FROM {{languages}})
     ORDER BY bytes DESC NULLS FIRST, language
 """
 
+# Ranges of logins serve the running total and the final order with one shuffle.
 CONTRIBUTOR_ACTIVITY = f"""
-    WITH months AS (
+    WITH counts AS (
         SELECT contributor_id AS id, {_MONTH} AS number, count(*) AS monthly_commits
         FROM {{commits}} WHERE committed_at IS NOT NULL GROUP BY ALL
-    ), timelines AS (
-        SELECT *, sum(monthly_commits) OVER (PARTITION BY id ORDER BY number) AS running_total FROM months
+    ), months AS (
+        SELECT /*+ REPARTITION_BY_RANGE(login) */ login, timestamp({month_start("number")}) AS month, monthly_commits
+        FROM counts JOIN {{contributors}} USING (id)
     )
-    SELECT login, timestamp({month_start("number")}) AS month, monthly_commits, running_total
-    FROM timelines JOIN {{contributors}} USING (id)
+    SELECT *, sum(monthly_commits) OVER (PARTITION BY login ORDER BY month ROWS UNBOUNDED PRECEDING) AS running_total
+    FROM months
     ORDER BY login, month
 """
 

@@ -1,21 +1,21 @@
 """How well the loads themselves go: where paging ends, who is overdue, and how much fetching is wasted."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.dates import Moment, instant, seconds_between
 from commitlake.ingest.paging import MAX_COMMITS, page_sizes, paging_ends
 from commitlake.operators.joins import union_all
-from commitlake.operators.ordered import following, previous, range_sliced, scan
-from commitlake.schema import PAGED_KINDS, RUN
+from commitlake.operators.ordered import following, previous, scan, slice_hot_keys
+from commitlake.schema import PAGED_KINDS, RUN, Responses
+from commitlake.sources.landing import all_responses
+from commitlake.sources.scratch import pin
 
 
-def paging_outcomes(responses: Mapping[str, DataFrame]) -> DataFrame:
+def paging_outcomes(responses: Responses) -> DataFrame:
     """Where and why paging ended, for both paged kinds of every run that has any of the responses."""
     run = [*RUN, "kind"]
-    sizes = union_all(page_sizes(responses[kind]).withColumn("kind", F.lit(kind)) for kind in PAGED_KINDS)
+    sizes = page_sizes(all_responses({kind: responses[kind] for kind in PAGED_KINDS}), run)
     runs = union_all(rows.select(RUN) for rows in responses.values()).distinct()
     return (
         runs.withColumn("kind", F.explode(F.lit(list(PAGED_KINDS))))
@@ -29,7 +29,7 @@ def sync_freshness(
 ) -> DataFrame:
     """Per repository, its runs, those that hit the commit limit, and whether none came since `due`."""
     order = ["synced_at", "id"]
-    runs = range_sliced(sync_log.drop("contributors_fetched"), ["repo_id"], order)
+    runs = slice_hot_keys(sync_log.drop("contributors_fetched"), ["repo_id"], order)
     history = (
         scan(runs, ["repo_id"], order, run_before=previous("synced_at"))
         .groupBy("repo_id")
@@ -64,7 +64,7 @@ def sync_yield(sync_log: DataFrame, commits: DataFrame) -> DataFrame:
     ends = sync_log.where("synced_at IS NOT NULL").selectExpr("repo_id", "synced_at AS moment", "id AS run")
     # A load has no run of its own, and as a null it sorts before the runs that end at its moment.
     order = ["moment", "run"]
-    timeline = range_sliced(union_all([loads, ends]), ["repo_id"], order)
+    timeline = slice_hot_keys(pin(union_all([loads, ends])), ["repo_id"], order)
     inserted = (
         scan(timeline, ["repo_id"], order, id=following("run"))
         .groupBy("id")

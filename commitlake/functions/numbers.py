@@ -1,21 +1,27 @@
-"""Exact quotients for reports."""
+"""Exact quotients for reports, as decimal(20,2) rounded half up; null if the divisor is 0.
 
+They are found by integer division. Floating point, and decimal division with its limited scale,
+both miss some halves: 201 of 20000 is 1.01 percent, not 1.00.
+"""
 
-def ratio(part: str, whole: str, times: int = 1) -> str:
-    """`times * part / whole` as decimal(20,2), half up; null if `whole` is 0.
 
-    Integer division cuts the quotient off after three decimals, which decides the second one
-    exactly. Floating point, and decimal division with its limited scale, both miss some halves.
-    """
-    thousandths = f"cast({part} AS decimal(30,0)) * {times * 1000} div nullif({whole}, 0)"
-    return f"cast(round(({thousandths}) * 0.001, 2) AS decimal(20,2))"
+def ratio(count: str, whole: str, times: int = 1) -> str:
+    """`times * count / whole`, for numbers of rows."""
+    hundredths = f"(({count}) * {times * 200}L + ({whole})) div nullif(2 * ({whole}), 0)"
+    return f"cast(cast({hundredths} AS decimal(18,0)) * 0.01 AS decimal(20,2))"
+
 
+def percentage(count: str, whole: str) -> str:
+    """A number of rows as a percentage of another."""
+    return ratio(count, whole, times=100)
 
-def percentage(part: str, whole: str) -> str:
-    """`part` as an exact percentage of `whole`, so 201 of 20000 gives 1.01."""
-    return ratio(part, whole, times=100)
+
+def wide_percentage(amount: str, whole: str) -> str:
+    """A percentage of amounts such as bytes, which may be negative or fill a bigint."""
+    thousandths = f"cast({amount} AS decimal(30,0)) * 100000 div nullif({whole}, 0)"
+    return f"cast(round(({thousandths}) * 0.001, 2) AS decimal(20,2))"
 
 
-def wide_sum(value: str) -> str:
+def wide_sum(amount: str) -> str:
     """The sum of a bigint column in a type that it cannot overflow."""
-    return f"sum(cast({value} AS decimal(20,0)))"
+    return f"sum(cast({amount} AS decimal(20,0)))"

@@ -1,53 +1,62 @@
 """Strict JSON on the VARIANT type.
 
-`from_json` turns numbers into strings on request and gives null for an absent key, a JSON null
-and a wrong type alike. The load rules tell all of these apart, and a variant keeps them apart.
+Read into plain types, `from_json` turns numbers into strings on request and gives null for an
+absent key, a JSON null and a wrong type alike. The load rules tell all of these apart, so values
+are read as variants first: an absent key is a SQL null, and anything else keeps its JSON type.
 """
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # An ISO 8601 date and time with Z or a zone offset. The seconds may be left out.
 _INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
-def parse_complete(text: str) -> str:
-    """The variant of a text that is exactly one JSON value, else null.
+def array_elements(text: str) -> str:
+    """The elements of a text that is exactly one JSON array, as variants; null for any other text.
 
-    The parser stops at the end of the first value and ignores whatever follows. So the text is
-    parsed as the first element of an array whose second element is a seal made from the text's
-    hash: the seal is found in that place only if the value used up the text.
+    Spark's parser stops at the end of the first value and ignores whatever follows. So the text is
+    parsed as the first half of a pair whose second half is a seal made from the text's hash. The
+    seal is found in its place only if the array used up the text.
     """
-    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    intact = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
-    return f"transform(array({sealed}), pair -> if({intact}, variant_get(pair, '$[0]'), NULL))[0]"
-
+    sealed = f"from_json(concat('[', {text}, ',[', xxhash64({text}), ']]'), 'array<array<variant>>', {_STRICT})"
+    intact = f"try_cast(get(get(pair, 1), 0) AS bigint) = xxhash64({text})"
+    # The lambda names the parsed pair, which would otherwise be parsed for each mention.
+    return f"transform(array({sealed}), pair -> if({intact}, pair[0], NULL))[0]"
 
-def array_elements(text: str) -> str:
-    """The elements of a complete JSON array as variants; null for any other text."""
-    return f"try_cast({parse_complete(text)} AS array<variant>)"
 
+def array_elements_with_text(text: str) -> str:
+    """Like `array_elements`, but each element is a struct of the variant `value` and its JSON `text`.
 
-def is_object(value: str, path: str = "$") -> str:
-    """Whether there is a JSON object at `path`."""
-    return f"(try_variant_get({value}, '{path}', 'struct<>') IS NOT NULL)"
+    Reading the array again as strings is much faster than printing the variants. It drops the
+    quotes of a string element, though, so only objects are taken from there.
+    """
+    element = f"struct(value, if({is_object('value')}, raw, to_json(value)) AS text)"
+    return f"zip_with({array_elements(text)}, from_json({text}, 'array<string>'), (value, raw) -> {element})"
 
 
-def is_absent(value: str, path: str) -> str:
-    """Whether the key at `path` is missing. A key that holds a JSON null is not."""
-    return f"(variant_get({value}, '{path}') IS NULL)"
+def is_object(value: str) -> str:
+    """Whether a variant is a JSON object."""
+    return f"(try_cast({value} AS struct<>) IS NOT NULL)"
 
 
-def has_value(value: str, path: str = "$") -> str:
-    """Whether there is anything but a JSON null at `path`."""
-    return f"(NOT ({is_absent(value, path)} OR is_variant_null(variant_get({value}, '{path}'))))"
+def has_value(value: str) -> str:
+    """Whether a variant is present and is not a JSON null."""
+    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 
 
-def typed(value: str, path: str, sql_type: str) -> str:
-    """The value at `path` as string, int, bigint or timestamp; null unless it is one in JSON."""
+def typed(value: str, sql_type: str) -> str:
+    """A variant as string, int, bigint or timestamp; null unless it is one in JSON."""
     if sql_type == "timestamp":
-        text = f"regexp_extract(try_variant_get({value}, '{path}', 'string'), r'{_INSTANT}', 0)"
-        with_seconds = f"regexp_replace({text}, '(?<=T..:..)(?!:)', ':00')"
-        return f"try_cast(replace({with_seconds}, ',', '.') AS timestamp)"
+        text = f"regexp_extract(try_cast({value} AS string), r'{_INSTANT}', 0)"
+        respelled = f"regexp_replace(replace({text}, ',', '.'), '(?<=T..:..)(?!:)', ':00')"
+        return f"nvl(try_cast({text} AS timestamp), try_cast({respelled} AS timestamp))"
     json_type = "STRING" if sql_type == "string" else "BIGINT"
-    return (
-        f"if(schema_of_variant(variant_get({value}, '{path}')) = '{json_type}', "
-        f"try_variant_get({value}, '{path}', '{sql_type}'), NULL)"
-    )
+    return f"if(schema_of_variant({value}) = '{json_type}', try_cast({value} AS {sql_type}), NULL)"
+
+
+def evaluated_once(**columns: str) -> str:
+    """A select item that yields the named columns, for expressions that are costly to evaluate.
+
+    Spark copies an expression of a plain projection into every later filter that mentions it.
+    It does not do that with the output of a generator.
+    """
+    return f"inline(array(struct({', '.join(f'{value} AS {name}' for name, value in columns.items())})))"

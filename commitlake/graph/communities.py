@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from commitlake.analytics.people import contributions
 from commitlake.operators.components import final_labels, relabel
 from commitlake.operators.joins import lookup
-from commitlake.sources.scratch import pin, pin_and_measure
+from commitlake.sources.scratch import new_folder, pin, pin_and_measure, scratch_scope
 
 
 def collaboration_communities(commits: DataFrame, contributors: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -16,59 +16,71 @@ def collaboration_communities(commits: DataFrame, contributors: DataFrame, min_g
     move. Then, in passes, communities join the neighbour that raises modularity most, and the
     graph is contracted. The last pass is the first that gains less than `min_gain`.
     """
-    links, ends = pin_and_measure(contributions(commits, contributors).drop("commit_count"), "2 * count(*)")
-    sizes = links.groupBy("repo_id").agg(F.count("*").alias("people"))
-    homes = pin(
-        lookup(links, sizes, "repo_id")
-        .groupBy("contributor_id")
-        .agg(F.expr("min_by(repo_id, struct(people, xxhash64(repo_id))) AS home"))
-    )
-    edges = links.join(homes, "contributor_id").selectExpr(
-        "stack(2, home, repo_id, repo_id, home) AS (source, target)", "1L AS weight"
-    )
+    result = new_folder(commits.sparkSession, "communities")
+    with scratch_scope(commits.sparkSession):
+        links, ends = pin_and_measure(contributions(commits, contributors).drop("commit_count"), "2 * count(*)")
+        sizes = links.groupBy("repo_id").agg(F.count("*").alias("people"))
+        homes = pin(
+            lookup(links, sizes, "repo_id")
+            .groupBy("contributor_id")
+            .agg(F.expr("min_by(repo_id, struct(people, xxhash64(repo_id))) AS home"))
+        )
+        edges = links.join(homes, "contributor_id").selectExpr(
+            "stack(2, home, repo_id, repo_id, home) AS (source, target)", "1L AS weight"
+        )
+        people = homes.selectExpr("'contributor' AS node_kind", "contributor_id AS node_id", "home AS community_id")
+        nodes = people.union(sizes.selectExpr("'repository'", "repo_id", "repo_id AS community_id"))
+        members = pin(relabel(nodes, "community_id", _merged_labels(edges, ends, min_gain)), result)
+
+    counts = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
+    return lookup(members, counts, "community_id").select(*members.columns, "community_size")
 
+
+def _merged_labels(edges: DataFrame, ends: int, min_gain: float) -> DataFrame:
+    """The final `label` of each first community, as `node`.
+
+    `edges` holds each link in both directions, and inner links as loops; `ends` is their total weight.
+    """
     passes = []
     while True:
         edges = pin(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-        labels, gain = pin_and_measure(_merges(edges, ends), "nvl(sum(gain), 0)")
+        labels, gain = pin_and_measure(_grant(pin(_wishes(edges, ends))), "nvl(sum(gain), 0)")
         passes.append(labels.drop("gain"))
-        if gain <= min_gain * ends ** 2:
-            break
+        if gain <= min_gain * ends**2:
+            return final_labels(passes)
         edges = relabel(relabel(edges, "source", labels), "target", labels)
 
-    nodes = homes.selectExpr("'contributor' AS node_kind", "contributor_id AS node_id", "home AS community_id").union(
-        sizes.selectExpr("'repository'", "repo_id", "repo_id AS community_id")
-    )
-    members = pin(relabel(nodes, "community_id", final_labels(passes)))
-    counts = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return lookup(members, counts, "community_id").select(*members.columns, "community_size")
-
 
-def _merges(edges: DataFrame, ends: int) -> DataFrame:
-    """Every community as `node`, the `label` that it takes in this pass, and the `gain` of that move.
+def _wishes(edges: DataFrame, ends: int) -> DataFrame:
+    """For every community, its `volume`, and the `target` that it wants to join with the `gain`, if any.
 
-    `edges` holds each link in both directions, and inner links as loops. A community's volume is
-    its number of link ends. Gains are in units of modularity times `ends` squared, so they are
-    exact integers and the result does not depend on the order of any sum.
+    A volume is a number of link ends. Gains are in units of modularity times `ends` squared, so
+    they are exact integers and the result does not depend on the order of any sum.
     """
     volumes = edges.groupBy("source").agg(F.expr("cast(sum(weight) AS decimal(15,0)) AS volume"))
-    target_volumes = volumes.toDF("target", "target_volume")
-    offers = lookup(lookup(edges.where("source != target"), target_volumes, "target"), volumes, "source").selectExpr(
-        "*", f"2 * (cast(weight AS decimal(15,0)) * {ends} - volume * target_volume) AS gain"
-    )
+    offers = lookup(lookup(edges, volumes.toDF("target", "target_volume"), "target"), volumes, "source")
+    gain = f"if(source = target, 0, 2 * (cast(weight AS decimal(15,0)) * {ends} - volume * target_volume)) AS gain"
     # Only the smaller of two communities moves, so two never swap places.
-    wishes = pin(
-        offers.where("gain > 0")
+    moves = "gain > 0 AND (volume < target_volume OR volume = target_volume AND xxhash64(source) < xxhash64(target))"
+    return (
+        offers.selectExpr("*", gain)
         .groupBy("source", "volume")
         .agg(F.expr("max_by(struct(target, target_volume, gain), struct(gain, xxhash64(target))) AS best"))
         .select("source", "volume", "best.*")
-        .where("volume < target_volume OR volume = target_volume AND xxhash64(source) < xxhash64(target)")
+        .selectExpr("source", "volume", f"if({moves}, target, source) AS target", "gain")
     )
-    # A community that wants to move takes nobody in. Those who join one together are also charged
-    # for each other, so that the gains add up and no pass can lower modularity.
-    hosts = wishes.groupBy("target").agg(F.expr("cast(sum(volume) AS decimal(15,0)) AS crowd"))
-    hosts = hosts.join(wishes.selectExpr("source AS target"), "target", "left_anti")
-    moves = lookup(wishes, hosts, "target").selectExpr("source", "target", "gain - volume * (crowd - volume) AS gain")
-    return volumes.join(moves.where("gain > 0"), "source", "left").selectExpr(
-        "source AS node", "nvl(target, source) AS label", "gain"
+
+
+def _grant(wishes: DataFrame) -> DataFrame:
+    """Every community as `node`, the `label` that it takes in this pass, and the `gain` of that move.
+
+    A community that wants to move takes nobody in. Those who join one together are also charged
+    for each other, so that the gains add up and no pass can lower modularity.
+    """
+    hosts = wishes.groupBy("target").agg(
+        F.expr("bool_or(source = target) AS stays"),
+        F.expr("cast(sum(if(source = target, 0, volume)) AS decimal(15,0)) AS crowd"),
     )
+    net_gain = "if(stays AND source != target, greatest(gain - volume * (crowd - volume), 0), 0) AS gain"
+    charged = lookup(wishes, hosts, "target").selectExpr("source", "target", net_gain)
+    return charged.selectExpr("source AS node", "if(gain > 0, target, source) AS label", "gain")

@@ -5,8 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.analytics.people import contributions
-from commitlake.operators.joins import probe
+from commitlake.graph.network import NODE, Network, open_network
+from commitlake.operators.joins import union_all
 from commitlake.sources.scratch import new_folder, pin
 
 
@@ -17,23 +17,32 @@ def collaboration_distance(commits: DataFrame, contributors: DataFrame, origin:
     repositories and on to those repositories' people, so no pairs of people are ever formed.
     """
     spark = commits.sparkSession
-    links = pin(contributions(commits, contributors))
-    people = links.groupBy("contributor_id").agg(F.sum("commit_count").alias("commit_count"))
-    if origin is None:
-        origin = people.selectExpr("min_by(contributor_id, struct(-commit_count, contributor_id))").first()[0]
-
-    rings = new_folder(spark, "rings")
-    reached = people.select("contributor_id").where(F.col("contributor_id") == origin)
-    inner = reached.limit(0)
-    for distance in count():
-        ring = pin(reached, f"{rings}/distance={distance}")
-        if ring.isEmpty():
-            break
-        colleagues = probe(links, links.join(ring, "contributor_id"), ["repo_id"]).select("contributor_id")
-        # Links go both ways, so a colleague who was reached before is in one of the last two rings.
-        reached, inner = colleagues.distinct().join(ring.union(inner), "contributor_id", "left_anti"), ring
-
-    distances = spark.read.schema("contributor_id bigint, distance int").parquet(rings)
-    return people.join(distances, "contributor_id", "left").select(
-        "contributor_id", F.lit(origin).cast("bigint").alias("origin_id"), "distance"
-    )
+    result = new_folder(spark, "distances")
+    with open_network(commits, contributors) as network:
+        people = network.nodes.where("is_person")
+        if origin is None:
+            busiest = people.orderBy(F.desc("weight"), "node_id").first()
+            origin = busiest.node_id if busiest else None
+
+        rings = new_folder(spark, "rings")
+        reached = people.select(NODE).where(F.col("node_id") == origin)
+        inner = reached.limit(0)
+        for distance in count():
+            ring = pin(reached, f"{rings}/distance={distance}")
+            if ring.isEmpty():
+                break
+            reached, inner = _next_ring(network, ring, inner), ring
+
+        distances = spark.read.schema("node_id bigint, distance int").parquet(rings)
+        measured = people.join(distances, "node_id", "left").select(
+            F.col("node_id").alias("contributor_id"), F.lit(origin).cast("bigint").alias("origin_id"), "distance"
+        )
+        return pin(measured, result)
+
+
+def _next_ring(network: Network, ring: DataFrame, inner: DataFrame) -> DataFrame:
+    """Links go both ways, so a colleague who was reached before is in one of the last two rings."""
+    colleagues = network.step(network.step(ring).distinct())
+    known = ring.union(inner).selectExpr("*", "true AS is_known")
+    sightings = union_all([colleagues, known]).groupBy(NODE).agg(F.expr("count(is_known) AS earlier"))
+    return sightings.where("earlier = 0").select(NODE)

@@ -1,14 +1,19 @@
 """PageRank over the network of who commits where."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.analytics.people import contributions
-from commitlake.operators.joins import lookup
-from commitlake.sources.scratch import pin, pin_and_measure
+from commitlake.graph.network import NODE, Network, open_network
+from commitlake.operators.joins import union_all
+from commitlake.sources.scratch import new_folder, pin
 
 DAMPING = 0.85
 
+# Scores are scaled to average 1 until the end, so the teleport share is 1 - DAMPING.
+_SCORE = f"{1 - DAMPING}D + {DAMPING}D * sum(received) AS score"
+
 
 def influence_rank(commits: DataFrame, contributors: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The PageRank of every person and repository, with links weighted by commits.
@@ -18,40 +23,43 @@ def influence_rank(commits: DataFrame, contributors: DataFrame, tolerance: float
     moves by more than `tolerance` times the teleport share, which proves that every single score
     is within that fraction of its exact value.
     """
-    links = pin(contributions(commits, contributors))
-    # Scores are scaled to average 1 until the end, so the teleport share is 1 - DAMPING.
-    people = links.groupBy("contributor_id").agg(F.sum("commit_count").alias("weight"))
-    people = people.selectExpr("*", "1D AS score", "0D AS step")
-    for gain, momentum in _chebyshev_steps():
-        swept = _pass_on(links, _pass_on(links, people, "contributor_id", "repo_id"), "repo_id", "contributor_id")
-        before = people.selectExpr("contributor_id", "score AS before", "step")
-        swept, moved = pin_and_measure(swept.join(before, "contributor_id"), "max(abs(score - before))")
-        if (moved or 0) <= tolerance * (1 - DAMPING):
-            break
-        step = f"{gain}D * (score - before) + {momentum}D * step"
-        people = swept.selectExpr("contributor_id", "weight", f"before + {step} AS score", f"{step} AS step")
-
-    repositories = _pass_on(links, swept, "contributor_id", "repo_id")
-    nodes = swept.selectExpr("'contributor' AS node_kind", "contributor_id AS node_id", "score").union(
-        repositories.selectExpr("'repository'", "repo_id", "score")
-    )
-    node_count = links.selectExpr("count(DISTINCT contributor_id) + count(DISTINCT repo_id)").scalar()
-    return nodes.withColumn("score", F.col("score") / node_count)
+    result = new_folder(commits.sparkSession, "influence")
+    with open_network(commits, contributors) as network:
+        people = network.nodes.where("is_person").selectExpr("*", "1D AS score", "0D AS step")
+        for gain, momentum in _chebyshev_steps():
+            swept = pin(_sweep(network, people))
+            if swept.where(f"abs(score - before) > {tolerance * (1 - DAMPING)}D").isEmpty():
+                break
+            step = f"{gain}D * (score - before) + {momentum}D * step"
+            people = swept.selectExpr(*NODE, "weight", f"before + {step} AS score", f"{step} AS step")
+
+        scores = union_all([swept, _repository_scores(network, swept)]).selectExpr(
+            "if(is_person, 'contributor', 'repository') AS node_kind",
+            "node_id",
+            f"score / {network.node_count} AS score",
+        )
+        return pin(scores, result)
 
 
-def _pass_on(links: DataFrame, scores: DataFrame, source: str, target: str) -> DataFrame:
-    rates = scores.selectExpr(source, "score / weight AS rate")
+def _sweep(network: Network, people: DataFrame) -> DataFrame:
+    """The people's new `score`, beside the one `before` and the `step` that had led to it."""
+    returned = _shares(network, _repository_scores(network, people))
     return (
-        lookup(links, rates, source)
-        .groupBy(target)
-        .agg(
-            F.expr("sum(commit_count) AS weight"),
-            F.expr(f"{1 - DAMPING}D + {DAMPING}D * sum(commit_count * rate) AS score"),
-        )
+        union_all([returned, people.selectExpr(*NODE, "weight", "score AS before", "step")])
+        .groupBy(NODE)
+        .agg(F.expr(_SCORE), *(F.expr(f"max({kept}) AS {kept}") for kept in ("weight", "before", "step")))
     )
 
 
-def _chebyshev_steps():
+def _repository_scores(network: Network, people: DataFrame) -> DataFrame:
+    return _shares(network, people).groupBy(NODE).agg(F.expr(_SCORE), F.expr("sum(commit_count) AS weight"))
+
+
+def _shares(network: Network, senders: DataFrame) -> DataFrame:
+    return network.step(senders, "commit_count", "score * commit_count / weight AS received")
+
+
+def _chebyshev_steps() -> Iterator[tuple[float, float]]:
     """Gain and momentum of each step, for a sweep whose eigenvalues lie between 0 and DAMPING squared."""
     radius = DAMPING**2 / 2
     centre = 1 - radius

@@ -9,7 +9,7 @@ from commitlake.schema import COMMIT_FEED, COMMITS
 
 
 def check_feed(feed: DataFrame, repositories: DataFrame, contributors: DataFrame) -> DataFrame:
-    """The distinct feed rows, each with the `reason` why it cannot be stored, or null if it can."""
+    """The feed rows, repeats included, each with the `reason` why it cannot be stored, or null if it can."""
     fields = COMMIT_FEED.fields
     missing = " OR ".join(f"{field.name} IS NULL" for field in fields if field.required)
     too_long = " OR ".join(f"length({field.name}) > {field.max_length}" for field in fields if field.max_length)
@@ -23,8 +23,7 @@ def check_feed(feed: DataFrame, repositories: DataFrame, contributors: DataFrame
     known_repositories = repositories.selectExpr("id AS repo_id", "true AS has_repository")
     known_contributors = contributors.selectExpr("id AS contributor_id", "true AS has_contributor")
     return (
-        feed.dropDuplicates(["feed_id"])
-        .join(known_repositories, "repo_id", "left")
+        feed.join(known_repositories, "repo_id", "left")
         .join(known_contributors, "contributor_id", "left")
         .selectExpr(*COMMIT_FEED.columns, reason)
     )
@@ -37,7 +36,7 @@ def feed_commits(checked: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def feed_outcomes(checked: DataFrame, commits: DataFrame) -> DataFrame:
-    """What becomes of each checked row, given the commits stored before it.
+    """What becomes of each distinct checked row, given the commits stored before it.
 
     The outcome is `rejected`, `stored`, `duplicate` or `inserted`. The kept ids are those of the
     commit that holds the sha afterwards.
@@ -47,7 +46,7 @@ def feed_outcomes(checked: DataFrame, commits: DataFrame) -> DataFrame:
     # A stored commit has no feed_id, and a null sorts before all of them.
     holders = first_per_key(union_all([valid, probe(commits.select(owner), valid, ["sha"])]), ["sha"], ["feed_id"])
     holders = holders.selectExpr("sha", "struct(repo_id, contributor_id, feed_id) AS holder")
-    return lookup(checked, holders, "sha", "left").selectExpr(
+    return lookup(checked.select("feed_id", "sha", "reason").distinct(), holders, "sha", "left").selectExpr(
         "feed_id",
         "sha",
         """CASE WHEN reason IS NOT NULL THEN 'rejected'

@@ -1,27 +1,35 @@
-"""The merge rule of each table.
+"""How new records enter each table: the rules of the upserts, and the rows of the inserts."""
 
-Each function takes the stored table and good records, and returns only the rows to write.
-`operators.merge.apply_changes` makes the whole table of them; `Update.upsert` stores them.
-"""
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.dates import Moment, instant
-from commitlake.operators.joins import probe
-from commitlake.operators.merge import collapse, first_per_key, upserted_rows, with_new_ids
-from commitlake.schema import COMMITS, LANGUAGES, NOW, RUN, SOURCE_ORDER, SYNC_LOG, Table
+from commitlake.ingest.records import language_sizes
+from commitlake.operators.joins import probe, union_all
+from commitlake.operators.merge import MergeRule, first_per_key, with_new_ids
+from commitlake.schema import COMMITS, NOW, REPOSITORIES, RUN, SOURCE_ORDER, SYNC_LOG, Field, Table
 
-LANGUAGE_KEY = ["repo_id", "language"]
-# What a later response may change about a repository, and what stays as it was first seen.
+# All that a later response may change about a repository.
 REPOSITORY_COUNTERS = ("stars", "forks", "open_issues", "updated_at", "last_synced_at")
-REPOSITORY_IDENTITY = ("name", "full_name", "description", "url", "default_branch", "created_at")
+
+# A repository keeps the name and description that it was first seen with, even when it is renamed.
+REPOSITORY_RULE = MergeRule(["id"], ["run_at"], frozen=REPOSITORIES.columns_except("id", *REPOSITORY_COUNTERS))
+# An account follows its latest login and links, but never changes its type.
+CONTRIBUTOR_RULE = MergeRule(["id"], SOURCE_ORDER, frozen=["type"])
+# The latest size wins. Languages that a response no longer lists stay.
+LANGUAGE_RULE = MergeRule(["repo_id", "language"], ["run_at"], frozen=["id"])
+# A new commit changes nothing about its repository but the time of its last sync.
+TOUCH_RULE = MergeRule(["id"], ["inserted_at"], frozen=REPOSITORIES.columns_except("id", "last_synced_at"))
+# A recount changes the total of a summary row, and leaves its login alone.
+SUMMARY_RULE = MergeRule(["contributor_id"], frozen=["login"])
 
 
 def apply_defaults(batch: DataFrame, table: Table, now: Moment) -> DataFrame:
     """Give a batch all columns of a table. An omitted column takes its default; a null stays null."""
 
-    def value(field):
+    def value(field: Field) -> Column:
         if field.name in batch.columns:
             return F.col(field.name)
         return F.expr(instant(now)) if field.default is NOW else F.lit(field.default)
@@ -29,32 +37,36 @@ def apply_defaults(batch: DataFrame, table: Table, now: Moment) -> DataFrame:
     return batch.select([value(field).cast(field.type).alias(field.name) for field in table.fields])
 
 
-def repository_changes(repositories: DataFrame, records: DataFrame) -> DataFrame:
-    """New repositories, and known ones with the counters and times of their last record."""
-    stamped = records.withColumn("last_synced_at", F.col("run_at"))
-    batch = collapse(stamped, ["id"], ["run_at"], REPOSITORY_IDENTITY, REPOSITORY_COUNTERS)
-    return upserted_rows(repositories, batch, ["id"], REPOSITORY_IDENTITY)
+def repository_rows(records: DataFrame) -> DataFrame:
+    """Good repository records as a batch for `REPOSITORY_RULE`: each was synced at the time of its run."""
+    return records.selectExpr("*", "run_at AS last_synced_at")
+
 
+def language_rows(records: DataFrame, languages: DataFrame) -> DataFrame:
+    """Good language records as a batch for `LANGUAGE_RULE`. Each row brings an id in case its pair is new."""
+    return with_new_ids(language_sizes(records), languages, [*RUN, "language"])
 
-def contributor_changes(contributors: DataFrame, records: DataFrame) -> DataFrame:
-    """Accounts with the login and links of their last record, and the type they were first seen with."""
-    batch = collapse(records, ["id"], SOURCE_ORDER, ["type"], ["login", "avatar_url", "profile_url"])
-    return upserted_rows(contributors, batch, ["id"], ["type"])
 
+def touch_rows(inserted: DataFrame) -> DataFrame:
+    """Inserted commits, whose repositories are stored, as a batch for `TOUCH_RULE`."""
+    return inserted.selectExpr("repo_id AS id", "inserted_at AS last_synced_at", "inserted_at")
 
-def language_sizes(records: DataFrame) -> DataFrame:
-    """One row per run and language, with its bytes."""
-    return records.selectExpr(*RUN, "inline(sizes)")
 
+def summary_rows(contributors: DataFrame, commits: DataFrame, inserted: DataFrame | None = None) -> DataFrame:
+    """A batch for `SUMMARY_RULE`: the totals of the contributors in `inserted`, or of all with a commit.
 
-def language_changes(languages: DataFrame, records: DataFrame) -> DataFrame:
-    """The last size of each listed language. Stored pairs keep their id, and unlisted ones stay."""
-    latest = language_sizes(records).groupBy(LANGUAGE_KEY).agg(F.expr("max_by(bytes, run_at) AS bytes"))
-    matched = latest.join(languages.select("id", *LANGUAGE_KEY), LANGUAGE_KEY, "left")
-    return with_new_ids(matched, languages, LANGUAGE_KEY).select(LANGUAGES.columns)
+    `commits` includes the inserted ones. Recounting, unlike adding, also repairs a total that a
+    deletion left stale.
+    """
+    counts = commits.groupBy("contributor_id").agg(F.expr("int(count(*)) AS total_commits"))
+    if inserted is not None:
+        # Spark moves this join below the aggregate when the batch is small enough to broadcast.
+        counts = probe(counts, inserted, ["contributor_id"])
+    logins = contributors.selectExpr("id AS contributor_id", "login")
+    return counts.join(logins, "contributor_id").select("contributor_id", "login", "total_commits")
 
 
-def first_unstored(commits: DataFrame, offered: DataFrame, order: list[str]) -> DataFrame:
+def first_unstored(commits: DataFrame, offered: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first offered row of each sha that is not stored, whichever repository offers it."""
     stored = probe(commits.select("sha"), offered, ["sha"])
     return first_per_key(offered, ["sha"], order).join(stored, "sha", "left_anti")
@@ -72,46 +84,24 @@ def new_commits(commits: DataFrame, contributors: DataFrame, records: DataFrame)
     return fresh.withColumnRenamed("run_at", "inserted_at").select(COMMITS.columns)
 
 
-def new_log_rows(
-    sync_log: DataFrame, runs: DataFrame, commit_counts: DataFrame, contributor_counts: DataFrame
-) -> DataFrame:
-    """A log row for each run that has none. The counts give `fetched` per run, and default to 0."""
-    logged = sync_log.selectExpr("repo_id", "synced_at AS run_at")
+def new_log_rows(sync_log: DataFrame, runs: DataFrame, fetched: DataFrame, max_commits: int | None) -> DataFrame:
+    """A log row for each of the `runs` that has none.
+
+    `fetched` has any number of rows per run and `kind`, whose `records` are summed.
+    """
+    commits = "sum(if(kind = 'commits', records, 0))"
+    if max_commits is not None:
+        commits = f"least({commits}, {max_commits:d})"
     rows = (
-        runs.join(logged, RUN, "left_anti")
-        .join(commit_counts.withColumnRenamed("fetched", "commits"), RUN, "left")
-        .join(contributor_counts.withColumnRenamed("fetched", "contributors"), RUN, "left")
-        .selectExpr(
-            "bigint(NULL) AS id",
-            "repo_id",
-            "run_at AS synced_at",
-            "int(nvl(commits, 0)) AS commits_fetched",
-            "int(nvl(contributors, 0)) AS contributors_fetched",
+        union_all([runs.selectExpr(*RUN, "true AS is_due"), fetched])
+        .groupBy("repo_id", F.expr("run_at AS synced_at"))
+        .agg(
+            F.expr("bool_or(is_due) AS is_due"),
+            F.expr(f"int({commits}) AS commits_fetched"),
+            F.expr("int(sum(if(kind = 'contributors', records, 0))) AS contributors_fetched"),
         )
+        .where("is_due")
+        .join(sync_log.selectExpr("repo_id", "synced_at", "true AS is_logged"), ["repo_id", "synced_at"], "left")
+        .where("is_logged IS NULL")
     )
     return with_new_ids(rows, sync_log, ["repo_id", "synced_at"]).select(SYNC_LOG.columns)
-
-
-def touched_repositories(repositories: DataFrame, inserted: DataFrame) -> DataFrame:
-    """The repositories that gained a commit, with last_synced_at moved to their latest insert."""
-    gains = inserted.groupBy(F.col("repo_id").alias("id")).agg(F.max("inserted_at").alias("last_synced_at"))
-    return repositories.drop("last_synced_at").join(gains, "id").select(repositories.columns)
-
-
-def summary_counts(contributors: DataFrame, commits: DataFrame) -> DataFrame:
-    """A fresh summary row for every contributor with a commit."""
-    counts = commits.groupBy("contributor_id").agg(F.expr("int(count(*)) AS total_commits"))
-    return contributors.selectExpr("id AS contributor_id", "login").join(counts, "contributor_id")
-
-
-def summary_changes(
-    summary: DataFrame, contributors: DataFrame, commits: DataFrame, inserted: DataFrame | None = None
-) -> DataFrame:
-    """Recounted summary rows: of the contributors in `inserted`, or of all with a commit.
-
-    `commits` includes the inserted ones. Recounting, unlike adding, also repairs a total that a
-    deletion left stale. A row that exists keeps its login.
-    """
-    key = ["contributor_id"]
-    counted = commits if inserted is None else probe(commits, inserted, key)
-    return upserted_rows(summary, summary_counts(contributors, counted), key, ["login"])

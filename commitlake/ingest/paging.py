@@ -3,42 +3,45 @@
 A run's pages count from 1. Paging ends at a page that is missing, failed or is no complete JSON
 array, and after a page that is not full. The pages up to there are *accepted*; a later one may
 describe a history that moved in between, and is ignored.
+
+`run` names the columns that identify one sequence of pages. It includes `kind` where the pages of
+several kinds share a DataFrame.
 """
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.variants import array_elements, is_object, parse_complete
+from commitlake.functions.variants import array_elements, evaluated_once, is_object
 from commitlake.operators.ordered import Running, scan, sum_before
-from commitlake.schema import PAGE, RUN
+from commitlake.schema import RUN
 
 PAGE_SIZE = 100
 # How many commit records one run may offer, unless a job is told otherwise.
 MAX_COMMITS = 1000
 # Of one run, a task holds at most this many bodies together, and this many page sizes.
 PAGES_PER_BLOCK = 32
-PAGES_PER_SLICE = 65536
-
-_BLOCK = [*RUN, "block"]
+PAGES_PER_SLICE = 16384
 
 # The number of elements on a landed page; null unless it has status 200 and is a JSON array.
 PAGE_RECORDS = f"if(status = 200, array_size({array_elements('body')}), NULL)"
 
+# Joins would each push a different part of this filter into the scan. Stated up front it is the
+# same for all of them, so they share one shuffle instead of reading the bodies again.
+_LOCATED = "repo_id IS NOT NULL AND run_at IS NOT NULL AND page IS NOT NULL"
 
-def page_sizes(pages: DataFrame) -> DataFrame:
+
+def page_sizes(pages: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     """One row per distinct landed page, with its `status` and its number of `records`.
 
     Bodies are reduced to that number where they are read, before any shuffle.
     """
-    # Later joins would each push a part of this filter into the scan. Stated here, it is the same
-    # for all of them, so Spark reuses one shuffle instead of parsing the bodies again.
-    located = pages.where("repo_id IS NOT NULL AND run_at IS NOT NULL AND page IS NOT NULL")
-    return located.groupBy(*PAGE, "status").agg(F.expr(f"max({PAGE_RECORDS}) AS records"))
+    return pages.where(_LOCATED).selectExpr(*run, "page", "status", evaluated_once(records=PAGE_RECORDS)).distinct()
 
 
-def mark_accepted(sizes: DataFrame, run: list[str], **running: Running) -> DataFrame:
+def mark_accepted(sizes: DataFrame, run: Sequence[str] = RUN, **running: Running) -> DataFrame:
     """Add `records_before`, `accepted` and any other `running` columns to distinct pages with `records`."""
     counted = scan(
         sizes.selectExpr("*", f"nvl(page div {PAGES_PER_SLICE}, 0) AS slice").repartition(*run, "slice"),
@@ -53,7 +56,7 @@ def mark_accepted(sizes: DataFrame, run: list[str], **running: Running) -> DataF
     )
 
 
-def paging_ends(sizes: DataFrame, run: list[str]) -> DataFrame:
+def paging_ends(sizes: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     """For each run with a landed page: its accepted pages and records, its unused pages, and why it ended.
 
     `stop_reason` is `complete` after a page that is not full. Otherwise it says what is wrong
@@ -69,7 +72,7 @@ def paging_ends(sizes: DataFrame, run: list[str]) -> DataFrame:
     """
     return (
         mark_accepted(sizes, run)
-        .groupBy(run)
+        .groupBy(*run)
         .agg(
             F.expr("int(count_if(accepted)) AS accepted_pages"),
             F.expr("sum(if(accepted, records, 0)) AS records"),
@@ -79,13 +82,15 @@ def paging_ends(sizes: DataFrame, run: list[str]) -> DataFrame:
     )
 
 
-def accepted_pages(sizes: DataFrame) -> DataFrame:
-    """The accepted ones among distinct pages, with their `records` and the run's `records_before` them."""
-    return mark_accepted(sizes, RUN).where("accepted").select(*PAGE, "records", "records_before")
+def pages_within(pages: DataFrame, limit: int | None) -> DataFrame:
+    """The pages that can hold one of their run's first `limit` records; all of them for None."""
+    return pages if limit is None else pages.where(f"page <= {math.ceil(limit / PAGE_SIZE)}")
 
 
-def page_records(pages: DataFrame, limit: int | None = None) -> DataFrame:
-    """One row per element of an accepted page, as the variant `record`.
+def page_records(
+    pages: DataFrame, limit: int | None = None, run: Sequence[str] = RUN, parse: Callable[[str], str] = array_elements
+) -> DataFrame:
+    """One row per element of an accepted page, as the `record` that `parse` makes of it.
 
     `pos` is its place on the page from 0, and `seq` its number within the run from 1. With a
     `limit`, each run gives only its first records, and pages beyond them are not read.
@@ -94,69 +99,62 @@ def page_records(pages: DataFrame, limit: int | None = None) -> DataFrame:
     before they travel. Most runs fit into one block and are parsed once. Only a block with a
     successor is parsed a second time, to tell that one whether paging got so far.
     """
-    # Joins would each push a part of this filter into the scan, and then not share its shuffle.
-    landed = pages.where("status = 200 AND page >= 1 AND repo_id IS NOT NULL AND run_at IS NOT NULL")
-    if limit is not None:
-        landed = landed.where(f"page <= {math.ceil(limit / PAGE_SIZE)}")
+    block = [*run, "block"]
+    landed = pages_within(pages, limit).where(f"{_LOCATED} AND status = 200 AND page >= 1")
     landed = landed.selectExpr("*", f"nvl((page - 1) div {PAGES_PER_BLOCK}, 0) AS block")
-    blocks = landed.groupBy(_BLOCK).agg(F.expr("collect_set(struct(page, body)) AS pages"))
-
-    earlier = "OVER (PARTITION BY repo_id, run_at, block ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    accepted = (
-        blocks.join(_reached_blocks(blocks, landed), _BLOCK, "left")
-        .where("block = 0 OR records_before IS NOT NULL")
-        .selectExpr(*_BLOCK, "records_before", "inline(pages)")
-        .selectExpr(*_BLOCK, "page", "records_before", f"{array_elements('body')} AS elements")
-        .selectExpr(
-            *PAGE,
-            "elements",
-            f"nvl(records_before, 0) + nvl(sum(array_size(elements)) {earlier}, 0) AS records_before",
-            f"count_if(array_size(elements) >= {PAGE_SIZE}) {earlier} AS full_before",
-        )
-        .where(f"full_before = (page - 1) % {PAGES_PER_BLOCK}")
+    blocks = landed.groupBy(block).agg(F.expr("collect_set(struct(page, body)) AS pages"))
+    if limit is not None and limit <= PAGES_PER_BLOCK * PAGE_SIZE:
+        reached = blocks.selectExpr("*", "0 AS before_block")
+    else:
+        reached = blocks.join(_later_blocks_reached(blocks, landed, run), block, "left")
+        reached = reached.where("block = 0 OR before_block IS NOT NULL")
+
+    bodies = reached.selectExpr(*block, "before_block", "inline(pages)")
+    counted = scan(
+        bodies.selectExpr(*block, "page", "before_block", f"{parse('body')} AS elements"),
+        block,
+        ["page"],
+        within_block=sum_before("array_size(elements)"),
+        full_before=sum_before(f"int(array_size(elements) >= {PAGE_SIZE})"),
     )
-    return cap_records(unpack_pages(accepted), limit)
+    accepted = counted.where(f"full_before = (page - 1) % {PAGES_PER_BLOCK}")
+    records = unpack_pages(accepted.selectExpr("*", "nvl(before_block, 0) + within_block AS records_before"), run)
+    return records if limit is None else records.where(f"seq <= {limit:d}")
 
 
-def _reached_blocks(blocks: DataFrame, landed: DataFrame) -> DataFrame:
-    """The later blocks that paging gets to, with the run's `records_before` them."""
-    continued = landed.where(f"page > {PAGES_PER_BLOCK}").selectExpr(*RUN, "block - 1 AS block").distinct()
+def _later_blocks_reached(blocks: DataFrame, landed: DataFrame, run: Sequence[str]) -> DataFrame:
+    """The blocks after the first that paging gets to, with the run's records `before_block`."""
+    continued = landed.where(f"page > {PAGES_PER_BLOCK}").selectExpr(*run, "block - 1 AS block").distinct()
     sizes = (
-        blocks.join(continued, _BLOCK)
-        .selectExpr(*RUN, "inline(pages)")
-        .selectExpr(*PAGE, f"array_size({array_elements('body')}) AS records")
+        blocks.join(continued, [*run, "block"])
+        .selectExpr(*run, "block", "inline(pages)")
+        .selectExpr(*run, "block", evaluated_once(records=f"array_size({array_elements('body')})"))
     )
-    return (
-        accepted_pages(sizes)
-        .where(f"page % {PAGES_PER_BLOCK} = 0 AND records >= {PAGE_SIZE}")
-        .selectExpr(*RUN, f"page div {PAGES_PER_BLOCK} AS block", "records_before + records AS records_before")
+    # Blocks follow the same rule as pages: one that is full throughout leads on to the next.
+    full_blocks = (
+        sizes.where(f"records >= {PAGE_SIZE}")
+        .groupBy(*run, "block")
+        .agg(F.expr("count(*) AS full_pages"), F.expr("sum(records) AS records"))
+        .where(f"full_pages = {PAGES_PER_BLOCK}")
+        .selectExpr(*run, "block + 1 AS page", "records")
     )
+    leading_on = mark_accepted(full_blocks, run).where("accepted")
+    return leading_on.selectExpr(*run, "page AS block", "records_before + records AS before_block")
 
 
-def unpack_pages(pages: DataFrame) -> DataFrame:
+def unpack_pages(pages: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     """The records of distinct pages that have their parsed `elements` and `records_before`."""
-    # The plain explode would test for empty arrays first, with a second parse of the body.
-    elements = pages.selectExpr(*PAGE, "records_before", "posexplode_outer(elements) AS (pos, record)")
-    return elements.where("pos IS NOT NULL").selectExpr(*PAGE, "pos", "records_before + pos + 1 AS seq", "record")
-
-
-def cap_records(records: DataFrame, limit: int | None) -> DataFrame:
-    """Each run's first `limit` records, whatever they hold; all of them for None."""
-    return records if limit is None else records.where(f"seq <= {limit:d}")
+    elements = pages.selectExpr(*run, "page", "records_before", "posexplode(elements) AS (pos, record)")
+    return elements.selectExpr(*run, "page", "pos", "records_before + pos + 1 AS seq", "record")
 
 
 def response_records(responses: DataFrame) -> DataFrame:
     """The `record` of each unpaged response with status 200 and a complete JSON object as body."""
-    objects = f"filter(array({parse_complete('body')}), value -> {is_object('value')})"
     return (
         responses.where("status = 200")
         .select(*RUN, "body")
         .dropDuplicates(RUN)
-        .selectExpr(*RUN, "1 AS page", "0 AS pos", "1L AS seq", f"explode({objects}) AS record")
+        .selectExpr(*RUN, evaluated_once(found=array_elements("concat('[', body, ']')")))
+        .where(f"array_size(found) = 1 AND {is_object('get(found, 0)')}")
+        .selectExpr(*RUN, "1 AS page", "0 AS pos", "get(found, 0) AS record")
     )
-
-
-def fetched_counts(pages: DataFrame, limit: int | None = None) -> DataFrame:
-    """The number of records `fetched` by each run with an accepted page, up to `limit`."""
-    total = "sum(records)" if limit is None else f"least(sum(records), {limit:d})"
-    return accepted_pages(page_sizes(pages)).groupBy(RUN).agg(F.expr(f"{total} AS fetched"))

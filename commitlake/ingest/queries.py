@@ -2,35 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.functions.variants import typed
+from commitlake.functions.variants import array_elements_with_text, typed
 from commitlake.ingest import merges, records
 from commitlake.ingest.paging import MAX_COMMITS, page_records
-from commitlake.operators.joins import union_all
-from commitlake.schema import PAGED_KINDS
-from commitlake.sources.landing import land_responses, read_landing
+from commitlake.schema import PAGED_KINDS, RUN
+from commitlake.sources.landing import all_responses, land_responses, read_landing
 from commitlake.sources.scratch import new_folder
 from commitlake.sources.tables import open_tables
 
-# The key by which a record of each paged kind is known.
-RECORD_KEYS = {"contributors": "$.login", "commits": "$.sha"}
-
 
 def read_landed_pages(
     spark: SparkSession, data_dir: str, landing: str | None = None, max_commits: int = MAX_COMMITS
 ) -> DataFrame:
-    """Put the paged responses into a landing folder, and read the records of its accepted pages."""
+    """Put the paged responses into a landing folder, and read the records of its accepted pages.
+
+    Each record comes with its place, whether the commit limit admits it, its sha or login, and its JSON.
+    """
     landing = landing or new_folder(spark, "landing")
     land_responses(spark, open_tables(spark, data_dir).responses(*PAGED_KINDS), landing)
-    return union_all(
-        page_records(pages).selectExpr(
-            f"'{kind}' AS kind",
-            *records.LOCATION,
-            "int(seq) AS seq",
-            f"'{kind}' != 'commits' OR seq <= {max_commits:d} AS within_limit",
-            f"{typed('record', RECORD_KEYS[kind], 'string')} AS record_key",
-            "to_json(record) AS record",
-        )
-        for kind, pages in read_landing(spark, landing, *PAGED_KINDS).items()
+    pages = all_responses(read_landing(spark, landing, *PAGED_KINDS))
+    key = "if(kind = 'commits', variant_get(record.value, '$.sha'), variant_get(record.value, '$.login'))"
+    return page_records(pages, run=["kind", *RUN], parse=array_elements_with_text).selectExpr(
+        "kind",
+        *records.LOCATION,
+        "int(seq) AS seq",
+        f"kind != 'commits' OR seq <= {max_commits:d} AS within_limit",
+        f"{typed(key, 'string')} AS record_key",
+        "record.text AS record",
     )
 
 
@@ -52,7 +50,7 @@ def parse_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes of every language in every well-formed language record."""
     parsed = records.parse_languages(open_tables(spark, data_dir)["language_responses"])
-    return merges.language_sizes(records.usable(parsed))
+    return records.language_sizes(records.usable(parsed))
 
 
 def cap_commits(spark: SparkSession, data_dir: str, max_commits: int | None = MAX_COMMITS) -> DataFrame:

@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.variants import has_value, is_absent, is_object, typed
+from commitlake.functions.variants import evaluated_once, has_value, typed
 from commitlake.ingest.paging import page_records, response_records
-from commitlake.schema import COMMITS, CONTRIBUTORS, LANGUAGES, PAGE, REPOSITORIES, Field
+from commitlake.schema import COMMITS, CONTRIBUTORS, LANGUAGES, PAGE, REPOSITORIES, RUN, Field
 
 LOCATION = [*PAGE, "pos"]
 # The reason of a contributor record without an account. It is skipped, but is not at fault.
@@ -28,7 +28,7 @@ ANONYMOUS = "anonymous"
 
 @dataclass(frozen=True)
 class Key:
-    """A JSON key and the column that it fills. A key without a column holds a nested object."""
+    """The dotted path of a JSON key, and the column that it fills. A key without one holds an object."""
 
     path: str
     column: Field | None = None
@@ -37,37 +37,37 @@ class Key:
 
 
 REPOSITORY_RECORD = (
-    Key("$.id", REPOSITORIES["id"], required=True),
-    Key("$.name", REPOSITORIES["name"], required=True),
-    Key("$.full_name", REPOSITORIES["full_name"], required=True),
-    Key("$.description", REPOSITORIES["description"]),
-    Key("$.html_url", REPOSITORIES["url"], required=True),
-    Key("$.stargazers_count", REPOSITORIES["stars"], required=True),
-    Key("$.forks_count", REPOSITORIES["forks"], required=True),
-    Key("$.open_issues_count", REPOSITORIES["open_issues"], required=True),
-    Key("$.default_branch", REPOSITORIES["default_branch"], required=True),
-    Key("$.created_at", REPOSITORIES["created_at"], required=True),
-    Key("$.updated_at", REPOSITORIES["updated_at"], required=True),
+    Key("id", REPOSITORIES["id"], required=True),
+    Key("name", REPOSITORIES["name"], required=True),
+    Key("full_name", REPOSITORIES["full_name"], required=True),
+    Key("description", REPOSITORIES["description"]),
+    Key("html_url", REPOSITORIES["url"], required=True),
+    Key("stargazers_count", REPOSITORIES["stars"], required=True),
+    Key("forks_count", REPOSITORIES["forks"], required=True),
+    Key("open_issues_count", REPOSITORIES["open_issues"], required=True),
+    Key("default_branch", REPOSITORIES["default_branch"], required=True),
+    Key("created_at", REPOSITORIES["created_at"], required=True),
+    Key("updated_at", REPOSITORIES["updated_at"], required=True),
 )
 
 CONTRIBUTOR_RECORD = (
-    Key("$.id", CONTRIBUTORS["id"], required=True),
-    Key("$.login", CONTRIBUTORS["login"], required=True),
-    Key("$.avatar_url", CONTRIBUTORS["avatar_url"]),
-    Key("$.html_url", CONTRIBUTORS["profile_url"]),
-    Key("$.type", CONTRIBUTORS["type"], if_absent="User"),
+    Key("id", CONTRIBUTORS["id"], required=True),
+    Key("login", CONTRIBUTORS["login"], required=True),
+    Key("avatar_url", CONTRIBUTORS["avatar_url"]),
+    Key("html_url", CONTRIBUTORS["profile_url"]),
+    Key("type", CONTRIBUTORS["type"], if_absent="User"),
 )
 
 COMMIT_RECORD = (
-    Key("$.sha", COMMITS["sha"], required=True),
-    Key("$.author"),
-    Key("$.author.login", Field("login", "string")),
-    Key("$.commit", required=True),
-    Key("$.commit.author"),
-    Key("$.commit.author.name", COMMITS["author_name"]),
-    Key("$.commit.author.email", COMMITS["author_email"]),
-    Key("$.commit.author.date", COMMITS["committed_at"]),
-    Key("$.commit.message", COMMITS["message"], if_absent=""),
+    Key("sha", COMMITS["sha"], required=True),
+    Key("author"),
+    Key("author.login", Field("login", "string")),
+    Key("commit", required=True),
+    Key("commit.author"),
+    Key("commit.author.name", COMMITS["author_name"]),
+    Key("commit.author.email", COMMITS["author_email"]),
+    Key("commit.author.date", COMMITS["committed_at"]),
+    Key("commit.message", COMMITS["message"], if_absent=""),
 )
 
 # A language record has no fixed keys: each is a language, and its value the size in bytes.
@@ -81,8 +81,7 @@ def parse_repositories(responses: DataFrame) -> DataFrame:
 
 def parse_contributors(pages: DataFrame) -> DataFrame:
     """Contributor records, with the reason `ANONYMOUS` for entries without an account."""
-    anonymous = f"{typed('record', '$.type', 'string')} = 'Anonymous'"
-    return _parse(page_records(pages), CONTRIBUTOR_RECORD, {ANONYMOUS: [anonymous]})
+    return _parse(page_records(pages), CONTRIBUTOR_RECORD, {ANONYMOUS: ["type = 'Anonymous'"]})
 
 
 def parse_commits(pages: DataFrame, max_commits: int | None = None) -> DataFrame:
@@ -92,21 +91,20 @@ def parse_commits(pages: DataFrame, max_commits: int | None = None) -> DataFrame
 
 def parse_languages(responses: DataFrame) -> DataFrame:
     """Language records, each with an array `sizes` of language and bytes. One bad entry spoils all."""
-    size = typed("entry.value", "$", LANGUAGES["bytes"].type)
+    size = typed("entry.value", LANGUAGES["bytes"].type)
+    entry = f"struct(entry.key AS language, {size} AS bytes, {has_value('entry.value')} AS is_given)"
+    sizes = f"transform(map_entries(cast(record AS {LANGUAGE_RECORD})), entry -> {entry})"
     faults = {
-        "bad_value": [f"exists(entries, entry -> {has_value('entry.value')} AND {size} IS NULL)"],
-        "too_long": [f"exists(entries, entry -> length(entry.key) > {LANGUAGES['language'].max_length})"],
+        "bad_value": ["exists(sizes, size -> size.is_given AND size.bytes IS NULL)"],
+        "too_long": [f"exists(sizes, size -> length(size.language) > {LANGUAGES['language'].max_length})"],
     }
-    return _json_if_malformed(
-        response_records(responses)
-        .selectExpr("*", f"map_entries(cast(record AS {LANGUAGE_RECORD})) AS entries")
-        .selectExpr(
-            *LOCATION,
-            f"transform(entries, entry -> named_struct('language', entry.key, 'bytes', {size})) AS sizes",
-            f"{_first_fault(faults)} AS reason",
-            "record",
-        )
-    )
+    parsed = response_records(responses).selectExpr("*", evaluated_once(sizes=sizes))
+    return _json_if_malformed(parsed.selectExpr("*", f"{_first_fault(faults)} AS reason"))
+
+
+def language_sizes(records: DataFrame) -> DataFrame:
+    """Language records as one row per run and language, with its bytes."""
+    return records.selectExpr(*RUN, "inline(sizes)").drop("is_given")
 
 
 def usable(records: DataFrame) -> DataFrame:
@@ -119,34 +117,45 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(f"reason != '{ANONYMOUS}'").selectExpr(*LOCATION, "reason", "to_json(record) AS record")
 
 
-def _parse(
-    records: DataFrame, keys: Sequence[Key], skips: Mapping[str, list[str]] | None = None
-) -> DataFrame:
-    faults = {"not_object": [f"NOT {is_object('record')}"], "missing": [], "bad_value": [], "too_long": []}
+def record_schema(keys: Sequence[Key], parent: str = "") -> str:
+    """The struct type that a record is read into. Its leaves stay variants until their JSON type is checked."""
+    fields = []
     for key in keys:
-        column, filled = key.column, has_value("record", key.path)
-        unread = f"{column.name} IS NULL" if column else f"NOT {is_object('record', key.path)}"
-        if key.required:
-            nullable = column is not None and not column.required
-            lacking = is_absent("record", key.path) if nullable else f"NOT {filled}"
-            faults["missing"].append(f"{unread} AND {lacking}")
-        faults["bad_value"].append(f"{unread} AND {filled}")
-        if column and column.max_length:
-            faults["too_long"].append(f"length({column.name}) > {column.max_length}")
-
-    # As outputs of a generator the columns are extracted once. From a plain projection, each
-    # extraction would be copied into every later filter that mentions it.
-    columns = ", ".join(f"{_value(key)} AS {key.column.name}" for key in keys if key.column)
-    return records.selectExpr(*LOCATION, "record", f"inline(array(struct({columns})))").selectExpr(
-        "*", f"{_first_fault({**(skips or {}), **faults})} AS reason"
+        owner, _, name = key.path.rpartition(".")
+        if owner == parent:
+            fields.append(f"{name}: {'variant' if key.column else record_schema(keys, key.path)}")
+    return f"struct<{', '.join(fields)}>"
+
+
+def _parse(records: DataFrame, keys: Sequence[Key], skips: Mapping[str, list[str]] | None = None) -> DataFrame:
+    columns = {key.column.name: _value(key) for key in keys if key.column}
+    reason = _first_fault({**(skips or {}), **_faults(keys)})
+    return (
+        records.selectExpr(*LOCATION, "record", f"try_cast(record AS {record_schema(keys)}) AS json")
+        .selectExpr("*", evaluated_once(**columns))
+        .selectExpr(*LOCATION, "record", *columns, f"{reason} AS reason")
     )
 
 
 def _value(key: Key) -> str:
-    value = typed("record", key.path, key.column.type)
-    if key.if_absent is None:
-        return value
-    return f"coalesce({value}, if({is_absent('record', key.path)}, '{key.if_absent}', NULL))"
+    value = typed(f"json.{key.path}", key.column.type)
+    return value if key.if_absent is None else f"if(json.{key.path} IS NULL, '{key.if_absent}', {value})"
+
+
+def _faults(keys: Sequence[Key]) -> dict[str, list[str]]:
+    """The tests for each reason. The raw JSON is only looked at where a key gave no value."""
+    faults = {"not_object": ["json IS NULL"], "missing": [], "bad_value": [], "too_long": []}
+    for key in keys:
+        column = key.column
+        raw = f"json.{key.path}" if column else f"variant_get(record, '$.{key.path}')"
+        unread = f"{column.name} IS NULL" if column else f"json.{key.path} IS NULL"
+        if key.required:
+            may_be_null = column is not None and not column.required
+            faults["missing"].append(f"{raw} IS NULL" if may_be_null else f"{unread} AND NOT {has_value(raw)}")
+        faults["bad_value"].append(f"{unread} AND {has_value(raw)}")
+        if column and column.max_length:
+            faults["too_long"].append(f"length({column.name}) > {column.max_length}")
+    return faults
 
 
 def _first_fault(faults: Mapping[str, list[str]]) -> str:

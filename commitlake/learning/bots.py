@@ -1,13 +1,15 @@
 """Recognising automated accounts by how they commit, never by what they are called."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.learning.models import with_probability
 from commitlake.sources.scratch import pin
 
-# The words of messages are hashed into this many features.
-WORD_BUCKETS = 256
+# This many of the words that known bots use most widely become features.
+VOCABULARY_SIZE = 24
 
 
 def classify_bot_accounts(commits: DataFrame, contributors: DataFrame, hold_out_every: int = 5) -> DataFrame:
@@ -21,44 +23,46 @@ def classify_bot_accounts(commits: DataFrame, contributors: DataFrame, hold_out_
         "CASE type WHEN 'Bot' THEN true WHEN 'User' THEN false END AS labelled_bot",
         f"id % {hold_out_every:d} = 0 AS held_out",
     )
-    described = pin(accounts.join(behaviour(commits), "contributor_id").sortWithinPartitions("contributor_id"))
+    by_known_bots = commits.join(accounts.where("labelled_bot AND NOT held_out"), "contributor_id", "left_semi")
+    features = behaviour(commits, widespread_words(by_known_bots))
+    described = pin(accounts.join(features, "contributor_id").sortWithinPartitions("contributor_id"))
     examples = described.where("labelled_bot IS NOT NULL AND NOT held_out")
     examples = examples.selectExpr("features", "double(labelled_bot) AS label")
     return with_probability(described, examples, "bot_score", 0.1).drop("features")
 
 
-def behaviour(commits: DataFrame) -> DataFrame:
-    """Each contributor's `features`: volume, reach, daily and weekly rhythm, and use of words.
+def widespread_words(commits: DataFrame, n: int = VOCABULARY_SIZE) -> list[str]:
+    """The `n` words of three letters or more that most contributors have used in a message."""
+    words = commits.selectExpr("contributor_id", r"explode(regexp_extract_all(message, r'\p{L}{3,}', 0)) AS word")
+    reach = words.groupBy("word").agg(F.count_distinct("contributor_id").alias("users"))
+    return [row.word for row in reach.orderBy(F.desc("users"), "word").take(n)]
+
+
+def behaviour(commits: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Each contributor's `features`: volume, reach, daily and weekly rhythm, and their use of `words`.
 
     Shares are taken of one commit more than there are, so that a single commit proves little.
     """
-    attributed = commits.where("contributor_id IS NOT NULL")
-    clock = "radians(hour(committed_at) * 15 + minute(committed_at) / 4)"
-    per_dated = "/ (count(committed_at) + 1)"
+    per_dated = "/ (count(clock) + 1)"
     habits = [
         "ln(count(*))",
         "ln(count(DISTINCT repo_id))",
-        f"sum(cos({clock})) {per_dated}",
-        f"sum(sin({clock})) {per_dated}",
-        f"hypot(sum(cos({clock})), sum(sin({clock}))) {per_dated}",
-        f"count_if(weekday(committed_at) >= 5) {per_dated}",
-        "avg(log1p(length(message)))",
-        "stddev_pop(log1p(length(message)))",
+        f"sum(cos(clock)) {per_dated}",
+        f"sum(sin(clock)) {per_dated}",
+        f"hypot(sum(cos(clock)), sum(sin(clock))) {per_dated}",
+        f"count_if(on_weekend) {per_dated}",
+        "avg(size)",
+        "stddev_pop(size)",
+        *(f"count_if(contains(message, '{word}')) / (count(*) + 1)" for word in words),
     ]
-    rhythm = attributed.groupBy("contributor_id").agg(
-        F.expr("count(*) AS commits"),
-        F.expr(f"array({', '.join(f'round(nvl({habit}, 0), 6)' for habit in habits)}) AS habits"),
-    )
-    # Every number is the same word, the empty one.
-    words = r"array_distinct(regexp_extract_all(lower(message), r'(\p{L}+)|\p{N}+', 1))"
-    vocabulary = (
-        attributed.selectExpr("contributor_id", f"explode({words}) AS word")
-        .groupBy("contributor_id", F.expr(f"pmod(hash(word), {WORD_BUCKETS}) AS bucket"))
-        .count()
+    return (
+        commits.where("contributor_id IS NOT NULL")
+        .selectExpr(
+            "*",
+            "radians(pmod(unix_seconds(committed_at), 86400) / 240) AS clock",
+            "weekday(committed_at) >= 5 AS on_weekend",
+            "log1p(octet_length(message)) AS size",
+        )
         .groupBy("contributor_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(bucket, count))) AS uses"))
-    )
-    shares = f"transform(sequence(0, {WORD_BUCKETS - 1}), bucket -> nvl(uses[bucket], 0) / (commits + 1))"
-    return rhythm.join(vocabulary, "contributor_id", "left").selectExpr(
-        "contributor_id", f"concat(habits, {shares}) AS features"
+        .agg(F.expr(f"array({', '.join(f'float(nvl({habit}, 0))' for habit in habits)}) AS features"))
     )

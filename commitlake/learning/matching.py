@@ -1,8 +1,9 @@
 """Record linkage for commits that neither a login nor an email ties to an account.
 
-An *author* is a distinct name and address among such commits. Authors and accounts meet only
-through *clues*: an equal name, or an equal handle in an address or login. Each pair that meets is
-then scored on names, handles, repositories and working hours.
+An *author* is a distinct name and address among such commits. Each of its *clues* nominates the
+account that has used that clue most: its name, its handle, or both together, anywhere or in one of
+its repositories. However many accounts share a clue, it thus yields one pair. The pairs are then
+scored on names, handles, repositories and working hours.
 """
 
 import unicodedata
@@ -19,9 +20,8 @@ from commitlake.sources.scratch import pin
 WEIGHTS = {"name_similarity": 0.35, "handle_similarity": 0.35, "repository_overlap": 0.2, "hours_similarity": 0.1}
 # A name or a handle alone, with fitting hours, does not reach this score.
 MIN_SCORE = 0.6
-# A clue that more accounts than this share, such as "root", names nobody. It may still do so
-# within one repository.
-MAX_NAMESAKES = 5
+# What an equal name or handle is worth if other accounts have it too, as with "root".
+SHARED_CLUE = 0.4
 
 _AUTHOR = ["address", "name"]
 _DAY_PARTS = range(8)
@@ -65,9 +65,9 @@ def match_unattributed_authors(commits: DataFrame, contributors: DataFrame, min_
             *_AUTHOR,
             "contributor_id",
             "login",
-            f"if(same_name, 1D, {_likeness('name', 'account.name')}) AS name_similarity",
-            f"""if(same_handle, 1D, greatest({_likeness("author.handle", "account.handle")},
-                                             {_likeness("author.handle", "login_handle")})) AS handle_similarity""",
+            f"nvl(equal_name, {_likeness('name', 'account.name')}) AS name_similarity",
+            f"""nvl(equal_handle, greatest({_likeness("author.handle", "account.handle")},
+                                           {_likeness("author.handle", "login_handle")})) AS handle_similarity""",
             "nvl(shared_commits, 0) / author.commits AS repository_overlap",
             f"{_cosine('author', 'account')} AS hours_similarity",
         )
@@ -83,24 +83,31 @@ def match_unattributed_authors(commits: DataFrame, contributors: DataFrame, min_
 
 
 def _candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """The accounts that each author shares a telling clue with, and whether by name or by handle."""
-    clue = ["is_name", "clue", "in_repository", "scope"]
-    held = _clues(known, ["contributor_id"], "stack(3, true, name, false, handle, false, login_handle)")
-    telling = held.groupBy(clue).count().where(f"count <= {MAX_NAMESAKES}")
-    offered = _clues(unknown, _AUTHOR, "stack(2, true, name, false, handle)")
+    """The accounts that each author's clues nominate, with the worth of an equal name and of an equal handle."""
+    nominees = (
+        _clues(known, ["handle", "nullif(login_handle, handle)"])
+        .groupBy("clue")
+        .agg(
+            # The fraction breaks ties by id, and keeps the aggregate one of plain numbers.
+            F.expr("max_by(contributor_id, commits + pmod(hash(contributor_id), 65536) / 65536) AS contributor_id"),
+            F.expr(f"if(min(contributor_id) = max(contributor_id), 1D, {SHARED_CLUE}D) AS worth"),
+        )
+    )
     return (
-        lookup(offered, lookup(held, telling, clue), clue)
+        lookup(_clues(unknown.drop("contributor_id"), ["handle"]), nominees, "clue")
         .groupBy(*_AUTHOR, "contributor_id")
-        .agg(F.expr("bool_or(is_name) AS same_name"), F.expr("bool_or(NOT is_name) AS same_handle"))
+        .agg(*(F.expr(f"max(if(by_{text}, worth, NULL)) AS equal_{text}") for text in ("name", "handle")))
     )
 
 
-def _clues(activity: DataFrame, owner: list[str], texts: str) -> DataFrame:
+def _clues(activity: DataFrame, handles: list[str]) -> DataFrame:
+    """A row for each `clue`, as a hash, and whether it goes `by_name`, `by_handle` or by both."""
+    texts = ["true, false, name, '*'", "true, true, name, handle", *(f"false, true, '*', {text}" for text in handles)]
+    both = "clue_name, clue_handle"
     return (
-        activity.selectExpr(*owner, "repo_id", f"{texts} AS (is_name, clue)")
-        .where("clue != ''")
-        .selectExpr(*owner, "is_name", "clue", "stack(2, false, 0L, true, repo_id) AS (in_repository, scope)")
-        .distinct()
+        activity.selectExpr("*", f"stack({len(texts)}, {', '.join(texts)}) AS (by_name, by_handle, {both})")
+        .where("clue_name != '' AND clue_handle != ''")
+        .selectExpr("*", f"explode(array(xxhash64({both}), xxhash64({both}, repo_id))) AS clue")
     )
 
 

@@ -1,38 +1,41 @@
 """Approximate nearest neighbours by the cosine of language mixes, in time linear in the repositories.
 
-Two mixes are similar through the languages that they share. So a repository is hashed into one
-bucket for each subset of its main languages and for their proportions, taken at a few
-resolutions. A bucket is represented by the repositories that consist most purely of just those
-languages in those proportions: for any member, they are the best partners that share that subset.
-Each repository is compared, by the exact cosine of the whole mixes, with its buckets' representatives.
+This is a sorted-neighbourhood search. A repository is listed once under each of its main
+languages, followed by the others with their rough weights, so that sorting the list brings alike
+mixes together. The list is cut into blocks of fixed size, however many repositories share one mix,
+and each repository takes its best partners within its blocks, by the exact cosine of the whole mixes.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.operators.joins import lookup, spread
-from commitlake.operators.ordered import top_per_group
-from commitlake.sources.scratch import pin
+from commitlake.operators.ordered import numbered, top_per_group
 
-MAIN_LANGUAGES = 4
-# Steps per unit in which proportions are told apart. At 0 they are ignored.
-RESOLUTIONS = (0, 2, 5)
+MAIN_LANGUAGES = 3
+# Weights are told apart in steps of one over this.
+WEIGHT_STEPS = 4
+BLOCK_SIZE = 1024
 
 
-def similar_repositories(languages: DataFrame, n: int = 5) -> DataFrame:
+def similar_repositories(languages: DataFrame, n: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For each repository with code, `n` others with nearly the most similar language mix."""
-    mixes = pin(_unit_mixes(languages))
-    buckets = pin(_buckets(spread(mixes, "repo_id")))
-    representatives = top_per_group(buckets, ["bucket"], "purity DESC, repo_id", 2 * n + 2)
-    partners = representatives.selectExpr("bucket", "repo_id AS similar_repo_id")
-    pairs = lookup(buckets, partners, "bucket").where("repo_id != similar_repo_id")
-    pairs = spread(pairs.select("repo_id", "similar_repo_id"), "repo_id").distinct()
-
-    others = mixes.selectExpr("repo_id AS similar_repo_id", "map_from_arrays(mix.language, mix.weight) AS other")
-    cosine = "aggregate(mix, 0D, (total, own) -> total + own.weight * nvl(other[own.language], 0D))"
-    compared = pairs.join(mixes, "repo_id").join(others, "similar_repo_id")
-    compared = compared.selectExpr("repo_id", "similar_repo_id", f"least({cosine}, 1D) AS similarity")
-    best = top_per_group(compared, ["repo_id"], "similarity DESC, similar_repo_id", n)
+    # A block this large has more than n different repositories.
+    block_size = max(block_size, MAIN_LANGUAGES * (n + 1))
+    listed = numbered(_listings(_unit_mixes(languages)), ["heading", "repo_id"], "place")
+    last_block = max(listed.count() // block_size - 1, 0)
+    partners = (
+        listed.selectExpr("repo_id", "mix", f"least((place - 1) div {block_size}, {last_block}) AS block")
+        .groupBy("block")
+        .applyInArrow(_partner_finder(n), "repo_id bigint, similar_repo_id bigint, similarity double")
+        .repartition("repo_id")
+        .groupBy("repo_id", "similar_repo_id")
+        .agg(F.expr("least(max(similarity), 1D) AS similarity"))
+    )
+    best = top_per_group(partners, ["repo_id"], "similarity DESC, similar_repo_id", n)
     return best.select("repo_id", "rank", "similar_repo_id", "similarity")
 
 
@@ -47,14 +50,35 @@ def _unit_mixes(languages: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(mixes: DataFrame) -> DataFrame:
-    """Each repository's buckets. The empty subset is one that all share, so nobody lacks partners."""
-    cell = "transform(subset, one -> struct(one.language, int(one.weight / purity * resolution + 0.5D)))"
-    return (
-        mixes.selectExpr("repo_id", f"sort_array(slice(mix, 1, {MAIN_LANGUAGES})) AS main")
-        .selectExpr("*", "explode(sequence(0, shiftleft(1, size(main)) - 1)) AS chosen")
-        .selectExpr("repo_id", "filter(main, (one, place) -> getbit(chosen, place) = 1) AS subset")
-        .selectExpr("*", "sqrt(aggregate(subset, 0D, (total, one) -> total + one.weight * one.weight)) AS purity")
-        .selectExpr("*", f"explode(if(size(subset) > 1, array{RESOLUTIONS}, array(0))) AS resolution")
-        .selectExpr("repo_id", f"xxhash64(resolution, {cell}) AS bucket", "purity")
+def _listings(mixes: DataFrame) -> DataFrame:
+    """One row per repository and main language, with the `heading` under which it is sorted."""
+    others = f"slice(filter(mix, one -> one.language != main.language), 1, {MAIN_LANGUAGES})"
+    described = f"transform({others}, one -> concat(one.language, '/', int(one.weight * {WEIGHT_STEPS})))"
+    return mixes.selectExpr("*", f"explode_outer(slice(mix, 1, {MAIN_LANGUAGES})) AS main").selectExpr(
+        "repo_id", "mix", f"concat_ws('/', main.language, {described}) AS heading"
     )
+
+
+def _partner_finder(n: int) -> Callable[[pa.Table], pa.Table]:
+    """A task's function from one block to each member's best `n` partners. It is nested so that it ships by value."""
+
+    def best_partners(block: pa.Table) -> pa.Table:
+        ids, first_rows = np.unique(block["repo_id"].to_numpy(), return_index=True)
+        mixes = block["mix"].take(first_rows).combine_chunks()
+        names, weights = mixes.flatten().flatten()
+        names = names.dictionary_encode()
+        vectors = np.zeros((len(ids), len(names.dictionary)))
+        vectors[mixes.value_parent_indices().to_numpy(), names.indices.to_numpy()] = weights.to_numpy()
+
+        cosines = vectors @ vectors.T
+        np.fill_diagonal(cosines, -1)
+        members, wanted = np.arange(len(ids)), min(n, len(ids) - 1)
+        partners, similarities = np.empty((wanted, len(ids)), int), np.empty((wanted, len(ids)))
+        for rank in range(wanted):
+            partners[rank] = cosines.argmax(axis=1)
+            similarities[rank] = cosines[members, partners[rank]]
+            cosines[members, partners[rank]] = -1
+        columns = [np.tile(ids, wanted), ids[partners].ravel(), similarities.ravel()]
+        return pa.table(columns, names=["repo_id", "similar_repo_id", "similarity"])
+
+    return best_partners

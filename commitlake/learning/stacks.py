@@ -10,67 +10,64 @@ from commitlake.operators.joins import lookup
 from commitlake.operators.ordered import top_per_group
 from commitlake.sources.scratch import pin, pin_and_measure
 
-# Beyond this many languages, the least used share one dimension while centres are fitted.
-MAX_DIMENSIONS = 1024
-MIXES_PER_TASK = 200_000
+# Beyond this many languages, those with the least code share one dimension while centres are fitted.
+MAX_DIMENSIONS = 256
+REPOSITORIES_PER_TASK = 20_000
+MAX_TASKS = 10_000
 
 
 def cluster_repositories(languages: DataFrame, k: int = 8) -> DataFrame:
     """Each repository's cluster, and the squared distance from its mix to the cluster's mean mix."""
-    shares = pin(language_mix(languages))
-    members = pin(shares.join(_assign(_vectors(shares), k), "repo_id"))
+    mix = F.expr("sort_array(collect_list(struct(language, share))) AS mix")
+    mixes, repositories = pin_and_measure(language_mix(languages).groupBy("repo_id").agg(mix), "count(*)")
+    members = _assign(mixes, repositories, k) if repositories else mixes.selectExpr("*", "0 AS cluster")
 
-    sizes = members.groupBy("cluster").agg(F.count_distinct("repo_id").alias("repositories"))
+    shares = members.selectExpr("repo_id", "cluster", "mix[0].language AS first_language", "inline(mix)")
+    in_cluster = "OVER (PARTITION BY cluster)"
     centres = (
-        members.groupBy("cluster", "language")
-        .agg(F.sum("share").alias("total"))
-        .join(sizes, "cluster")
-        .selectExpr("cluster", "language", "total / repositories AS centre")
-        .selectExpr("*", "sum(centre * centre) OVER (PARTITION BY cluster) AS centre_norm")
+        shares.groupBy("cluster", "language")
+        .agg(F.expr("sum(share) AS total"), F.expr("count_if(language = first_language) AS repositories"))
+        .selectExpr("cluster", "language", f"total / sum(repositories) {in_cluster} AS centre")
+        .selectExpr("*", f"sum(centre * centre) {in_cluster} AS centre_norm")
     )
     # A language that a repository lacks adds the square of the centre's share, as in centre_norm.
     distance = "round(greatest(max(centre_norm) + sum(share * (share - 2 * centre)), 0D), 12) AS squared_distance"
-    return lookup(members, centres, ["cluster", "language"]).groupBy("repo_id", "cluster").agg(F.expr(distance))
+    return lookup(shares, centres, ["cluster", "language"]).groupBy("repo_id", "cluster").agg(F.expr(distance))
 
 
-def _vectors(shares: DataFrame) -> DataFrame:
-    usage = shares.groupBy("language").count().orderBy(F.desc("count"), "language").limit(MAX_DIMENSIONS)
-    places = usage.selectExpr("language", "row_number() OVER (ORDER BY count DESC, language) AS dimension")
-    places, vocabulary = pin_and_measure(places, "count(*)")
-    return (
-        shares.join(places, "language", "left")
-        .groupBy("repo_id", F.expr("nvl(dimension, 0) AS dimension"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("repo_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(dimension, share))) AS mix"))
-        .selectExpr("repo_id", f"transform(sequence(0, {vocabulary}), place -> nvl(mix[place], 0D)) AS mix")
-    )
+def _assign(mixes: DataFrame, repositories: int, k: int) -> DataFrame:
+    """Add each repository's `cluster`."""
+    # The seeding draws by position, so the positions must depend on the data alone.
+    tasks = min(repositories // REPOSITORIES_PER_TASK + 1, MAX_TASKS)
+    points = _with_features(mixes.repartition(tasks, "repo_id").sortWithinPartitions("repo_id"), mixes).persist()
+    try:
+        model = KMeans(k=k, seed=1, maxIter=100, tol=1e-4, predictionCol="cluster").fit(points)
+        members = pin(model.transform(points).drop("features"))
+    finally:
+        points.unpersist()
+    empty = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if not size]
+    return _fill_empty_clusters(members, empty, k) if empty else members
 
 
-def _assign(vectors: DataFrame, k: int) -> DataFrame:
-    """The `cluster` of each repository. Equal mixes are fitted once, with their number as weight."""
-    vectors = pin(vectors)
-    mixes, distinct = pin_and_measure(
-        vectors.groupBy("mix").agg(F.min("repo_id").alias("mix_id"), F.count("*").alias("weight")), "count(*)"
+def _with_features(rows: DataFrame, mixes: DataFrame) -> DataFrame:
+    usage = mixes.selectExpr("inline(mix)").groupBy("language").agg(F.expr("sum(bigint(share * 1e6)) AS usage"))
+    vocabulary = [row.language for row in usage.orderBy(F.desc("usage"), "language").take(MAX_DIMENSIONS)]
+    shares = [f"nvl(shares[vocabulary[{place}]], 0D)" for place in range(len(vocabulary))]
+    rest = "1 - aggregate(known, 0D, (total, share) -> total + share)"
+    return (
+        rows.withColumns({"shares": F.map_from_entries("mix"), "vocabulary": F.lit(vocabulary)})
+        .selectExpr(*rows.columns, f"array({', '.join(shares)}) AS known")
+        .select(*rows.columns, array_to_vector(F.expr(f"concat(known, array(round({rest}, 9)))")).alias("features"))
     )
-    if distinct <= k:
-        labelled = mixes.selectExpr("mix", "row_number() OVER (ORDER BY mix_id) - 1 AS cluster")
-    else:
-        # The seeding draws by position, so the positions must depend on the data alone.
-        tasks = distinct // MIXES_PER_TASK + 1
-        points = mixes.repartition(tasks, "mix_id").sortWithinPartitions("mix_id")
-        points = points.withColumn("features", array_to_vector("mix"))
-        means = KMeans(k=k, seed=1, maxIter=100, tol=1e-4, weightCol="weight", predictionCol="cluster")
-        labelled = _use_all_clusters(means.fit(points).transform(points), k)
-    return vectors.join(labelled.select("mix", "cluster"), "mix").select("repo_id", "cluster")
 
 
-def _use_all_clusters(labelled: DataFrame, k: int) -> DataFrame:
+def _fill_empty_clusters(members: DataFrame, empty: list[int], k: int) -> DataFrame:
     """Give each cluster that k-means left empty a mix from a cluster that can spare one."""
-    samples = top_per_group(labelled, ["cluster"], "weight, mix_id", k).select("rank", "cluster", "mix_id")
-    samples = sorted(samples.collect())
+    kinds = members.groupBy("cluster", F.expr("xxhash64(mix) AS mix_id")).count()
+    samples = top_per_group(kinds, ["cluster"], "count, mix_id", k).select("rank", "cluster", "mix_id")
+    samples = sorted(samples.take(k * k))
     last_rank = {sample.cluster: sample.rank for sample in samples}
     spare = [sample.mix_id for sample in samples if sample.rank < last_rank[sample.cluster]]
-    for cluster, mix_id in zip(sorted(set(range(k)) - set(last_rank)), spare):
-        labelled = labelled.withColumn("cluster", F.expr(f"if(mix_id = {mix_id}, {cluster}, cluster)"))
-    return labelled
+    for cluster, mix_id in zip(empty, spare):
+        members = members.withColumn("cluster", F.expr(f"if(xxhash64(mix) = {mix_id}, {cluster}, cluster)"))
+    return members

@@ -1,40 +1,34 @@
 """Joins and unions. Nothing is broadcast by hint: Spark does so only for a side it knows is small."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows with hot keys to an aggregate by the same key.
+def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have hot keys to an aggregate by the same key.
 
     Spark splits a skewed join partition only if both sides come straight from a shuffle. An
     aggregate is already partitioned by its key and would be joined in place, with the whole hot
-    key in one task. Rebalancing it first makes the join one that can be split.
+    key in one task. Restating the key as `greatest(key, key)` makes Spark forget that partitioning.
     """
-    return rows.join(per_key.hint("rebalance"), on, how)
+    key = [on] if isinstance(on, str) else list(on)
+    return rows.join(per_key.withColumns({name: F.expr(f"greatest({name}, {name})") for name in key}), key, how)
 
 
-def probe(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch.
+def probe(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table, unique by `key`, whose key occurs in a batch.
 
     With the batch on the right, a small one is broadcast and the table is scanned, not shuffled.
     """
-    return lookup(table, batch.select(key).distinct(), key, "left_semi")
+    return table.join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
-def not_stored(batch: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of a batch whose key a much larger table lacks."""
-    return batch.join(probe(table.select(key), batch, key), key, "left_anti")
-
-
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition rows ahead of a step that multiplies them or is costly per row.
-
-    Left alone, Spark would merge partitions by their small size before that step.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+def not_stored(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key is missing from a much larger table that is unique by it."""
+    return lookup(batch, probe(table.select(*key), batch, key), key, "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,75 +1,78 @@
-"""Keyed merges: what applying rows one at a time would do, as aggregates and joins.
+"""Keyed merges: what applying rows one at a time would do, as aggregates.
 
-Rows are picked by aggregates, which combine before the shuffle, so a key that arrives a billion
-times costs each task one row.
+An aggregate combines rows before the shuffle, so a key that arrives a billion times costs each
+task one row.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# New ids are handed out by this many independent counters.
-ID_LANES = 1024
-
-
-def _pick(aggregate: str, columns: Sequence[str], order: Sequence[str], name: str) -> Column:
-    return F.expr(f"{aggregate}(struct({', '.join(columns)}), struct({', '.join(order)})) AS {name}")
+from commitlake.operators.joins import union_all
 
-
-def _one_per_key(rows: DataFrame, key: list[str], order: Sequence[str], aggregate: str) -> DataFrame:
-    others = [column for column in rows.columns if column not in key]
-    return rows.groupBy(key).agg(_pick(aggregate, others, order, "picked")).select(*key, "picked.*")
+# New ids are handed out by this many independent counters.
+ID_LANES = 4096
 
 
-def first_per_key(rows: DataFrame, key: list[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row by the `order` expressions."""
-    return _one_per_key(rows, key, order, "min_by")
+@dataclass(frozen=True)
+class MergeRule:
+    """How rows with the same `key` become one.
 
+    They apply in ascending `order`. The `frozen` columns keep the values of the first row, and all
+    others take those of the last, nulls included. The stored row comes first, unless the table
+    has the `order` columns itself.
+    """
 
-def last_per_key(rows: DataFrame, key: list[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by the `order` expressions."""
-    return _one_per_key(rows, key, order, "max_by")
+    key: Sequence[str]
+    order: Sequence[str] = ()
+    frozen: Sequence[str] = ()
 
 
-def collapse(
-    rows: DataFrame, key: list[str], order: Sequence[str], frozen: Sequence[str], updated: Sequence[str]
-) -> DataFrame:
-    """One row per key, with the `frozen` columns of its first row and the `updated` ones of its last."""
+def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
+    """The stored table after merging a batch into it, in one shuffle."""
+    order = [*rule.order, "is_incoming"]
+    updated = [column for column in stored.columns if column not in (*rule.key, *rule.frozen)]
+    picks = {"latest": _pick("max_by", updated, order)}
+    if rule.frozen:
+        picks["earliest"] = _pick("min_by", rule.frozen, order)
     return (
-        rows.groupBy(key)
-        .agg(_pick("min_by", frozen, order, "earliest"), _pick("max_by", updated, order, "latest"))
-        .select(*key, "earliest.*", "latest.*")
+        union_all([stored.selectExpr("*", "false AS is_incoming"), batch.selectExpr("*", "true AS is_incoming")])
+        .groupBy(*rule.key)
+        .agg(*(pick.alias(name) for name, pick in picks.items()))
+        .selectExpr(*rule.key, *(f"{name}.*" for name in picks))
+        .selectExpr(*stored.columns)
     )
 
 
-def upserted_rows(stored: DataFrame, batch: DataFrame, key: list[str], frozen: Sequence[str]) -> DataFrame:
-    """The rows that an upsert writes: the batch, but with the stored `frozen` columns for known keys.
-
-    Every other column is overwritten, also by a null.
-    """
-    kept = stored.selectExpr(*key, f"struct({', '.join(frozen)}) AS kept")
-    columns = [
-        f"if(kept IS NULL, {column}, kept.{column}) AS {column}" if column in frozen else column
-        for column in stored.columns
-    ]
-    return batch.join(kept, key, "left").selectExpr(*columns)
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row by the `order` expressions, in which null sorts first."""
+    return _one_per_key(rows, key, order, "min_by")
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """The whole table, with `changes` in place of the stored rows of the same key."""
-    untouched = stored.join(changes.select(key), key, "left_anti")
-    return untouched.select(stored.columns).union(changes.select(stored.columns))
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by the `order` expressions, in which null sorts first."""
+    return _one_per_key(rows, key, order, "max_by")
 
 
-def with_new_ids(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """Fill each null `id` with a number above all ids in `stored`. `key` is unique in `rows`.
+def with_new_ids(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give rows, which are unique by `key`, each an `id` above all ids in `stored`.
 
     Rows are hashed into lanes that count in steps of `ID_LANES`. Ids cannot collide, as hashes
     could, and a retried task hands out the same ones.
     """
     columns = ", ".join(key)
     lane = f"pmod(xxhash64({columns}), {ID_LANES})"
-    offset = f"(row_number() OVER (PARTITION BY {lane} ORDER BY id, {columns}) - 1) * {ID_LANES} + {lane}"
-    next_free = stored.selectExpr("coalesce(max(id), 0) + 1").scalar()
-    return rows.withColumn("id", F.coalesce("id", next_free + F.expr(offset)))
+    offset = f"(row_number() OVER (PARTITION BY {lane} ORDER BY {columns}) - 1L) * {ID_LANES} + {lane}"
+    next_free = stored.selectExpr("nvl(max(id), 0) + 1").scalar()
+    return rows.withColumn("id", next_free + F.expr(offset))
+
+
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
+    others = [column for column in rows.columns if column not in key]
+    return rows.groupBy(*key).agg(_pick(aggregate, others, order).alias("picked")).selectExpr(*key, "picked.*")
+
+
+def _pick(aggregate: str, columns: Sequence[str], order: Sequence[str]) -> Column:
+    return F.expr(f"{aggregate}(struct({', '.join(columns)}), struct({', '.join(order)}))")

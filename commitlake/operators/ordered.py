@@ -6,12 +6,16 @@ months of a repository. These operators are for the others.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.sources.scratch import pin
 
+# The largest group that is left to a plain window.
+ROWS_PER_WINDOW = 50_000
+
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -24,13 +28,29 @@ def top_per_group(rows: DataFrame, key: Sequence[str], order: str, n: int) -> Da
     return rows.selectExpr("*", rank).where(f"rank <= {n:d}")
 
 
-def range_sliced(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a `slice` for `scan` that cuts the sorted rows into ranges of about equal size.
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 by the ascending `order` expressions, in parallel.
+
+    Each task sorts and numbers one range. Only the size of each range is collected.
+    """
+    keys = [F.expr(expression) for expression in order]
+    # The lower 33 bits of this id count the rows of the partition.
+    places = ("spark_partition_id() AS slice", f"monotonically_increasing_id() % {2**33} AS place_in_slice")
+    placed = pin(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).selectExpr("*", *places))
+    sizes = dict(placed.groupBy("slice").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first_numbers = f"array({', '.join(f'{start}L' for start in starts)})"
+    return placed.selectExpr(*rows.columns, f"{first_numbers}[slice] + place_in_slice AS {name}")
+
+
+def slice_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Prepare rows for `scan`: if a key is too large for one window, add a `slice` that cuts it into ranges.
 
     The cuts come from a sample, so the result is pinned: every reader must see the same slices.
     """
-    ranged = rows.repartitionByRange(*map(F.expr, [*key, *order]))
-    return pin(ranged.withColumn("slice", F.spark_partition_id()))
+    if rows.groupBy(*key).count().where(f"count > {ROWS_PER_WINDOW}").isEmpty():
+        return rows
+    return pin(rows.repartitionByRange(*key, *order).selectExpr("*", "spark_partition_id() AS slice"))
 
 
 @dataclass(frozen=True)
@@ -49,9 +69,9 @@ class Running:
 def sum_before(value: str) -> Running:
     """The sum over the key's earlier rows; 0 if there are none."""
     return Running(
-        f"sum({value}) OVER ({{rows}} {_EARLIER})",
+        f"nvl(sum({value}) OVER ({{rows}} {_EARLIER}), 0)",
         f"sum(sum({value})) OVER ({{slices}} {_EARLIER})",
-        "nvl({within}, 0) + nvl({carried}, 0)",
+        "{within} + nvl({carried}, 0)",
     )
 
 
@@ -84,17 +104,18 @@ def _nearest(value: str, step: str, edge: str) -> Running:
 
 
 def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running `columns` per key, without bringing a whole key into one task.
+    """Add running `columns` per non-null key to rows that are unique by `key` and the `order` columns.
 
-    `rows` has a non-null key, is unique by `key` and the ascending `order` expressions, and has a
-    column `slice` that never decreases along that order. A window runs within each slice. A second
-    one runs over one summary row per slice, and supplies what lies beyond the slice's ends.
+    If the rows have a column `slice`, which must never decrease along that order, no task sees a
+    whole key. A window runs within each slice. A second one runs over one summary row per slice,
+    and supplies what lies beyond the slice's ends.
     """
-    sliced_key = [*key, "slice"]
+    is_sliced = "slice" in rows.columns
+    window_key = [*key, "slice"] if is_sliced else key
     windows = {
         "order": ", ".join(order),
-        "rows": f"PARTITION BY {', '.join(sliced_key)} ORDER BY {', '.join(order)}",
-        "slices": f"PARTITION BY {', '.join(key)} ORDER BY slice" if key else "ORDER BY slice",
+        "rows": f"PARTITION BY {', '.join(window_key)} ORDER BY {', '.join(order)}",
+        "slices": f"PARTITION BY {', '.join(key)} ORDER BY slice",
     }
     within, carried, combined = [], [], []
     for name, column in columns.items():
@@ -102,30 +123,27 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: R
         carried.append(f"{column.carried.format(**windows)} AS {name}_carried")
         combined.append(f"{column.combined.format(within=name, carried=f'{name}_carried')} AS {name}")
 
-    carries = rows.groupBy(sliced_key).agg(*map(F.expr, carried))
+    scanned = rows.selectExpr("*", *within)
+    if not is_sliced:
+        return scanned
+    carries = rows.groupBy(window_key).agg(*map(F.expr, carried))
     needed = carries.where(" OR ".join(f"{name}_carried IS NOT NULL" for name in columns))
-    return rows.selectExpr("*", *within).join(needed, sliced_key, "left").selectExpr(*rows.columns, *combined)
-
-
-def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 by the ascending `order` expressions, in parallel."""
-    counted = scan(range_sliced(rows, [], order), [], order, earlier_rows=sum_before("1"))
-    return counted.selectExpr(*rows.columns, f"earlier_rows + 1 AS {name}")
+    return scanned.join(needed, window_key, "left").selectExpr(*rows.columns, *combined)
 
 
 def spells(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Number each key's runs of consecutive rows with equal `values` from 1, in `spell`.
 
-    Also adds `starts_spell`, `previous` (the struct of `values` in the row before) and
-    `following` (the struct of `order` columns in the row after). Two nulls are equal.
+    Also adds `previous`, the struct of `values` in the row before, and `following`, the struct of
+    `order` columns in the row after. Two nulls are equal.
     """
     state = f"struct({', '.join(values)})"
     linked = scan(
-        range_sliced(rows, key, order),
+        slice_hot_keys(rows, key, order),
         key,
         order,
         previous=previous(state),
         following=following(f"struct({', '.join(order)})"),
-    ).selectExpr("*", f"NOT (previous <=> {state}) AS starts_spell")
-    counted = scan(linked, key, order, spell=sum_before("int(starts_spell)"))
-    return counted.withColumn("spell", F.expr("spell + int(starts_spell)")).drop("slice")
+    ).selectExpr("*", f"int(NOT (previous <=> {state})) AS starts")
+    counted = scan(linked, key, order, earlier_starts=sum_before("starts"))
+    return counted.selectExpr(*rows.columns, "previous", "following", "earlier_starts + starts AS spell")

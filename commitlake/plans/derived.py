@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from commitlake.ingest.merges import summary_changes, touched_repositories
+from commitlake.ingest.merges import SUMMARY_RULE, TOUCH_RULE, summary_rows, touch_rows
 from commitlake.schema import CONTRIBUTOR_SUMMARY
 from commitlake.sources.store import Update
 from commitlake.sources.warehouse import Warehouse
@@ -12,7 +12,7 @@ SUMMARY = CONTRIBUTOR_SUMMARY.name
 
 def touch_last_synced(update: Update, inserted: DataFrame) -> None:
     """Move last_synced_at on exactly the repositories that gained one of the `inserted` commits."""
-    update.upsert("repositories", touched_repositories(update["repositories"], inserted), ["id"])
+    update.upsert("repositories", touch_rows(inserted), TOUCH_RULE)
 
 
 def refresh_summary(update: Update, inserted: DataFrame | None) -> None:
@@ -20,11 +20,8 @@ def refresh_summary(update: Update, inserted: DataFrame | None) -> None:
 
     Everyone is counted for None, and also when the warehouse has no summary yet.
     """
-    if SUMMARY not in update:
-        update.create(SUMMARY, CONTRIBUTOR_SUMMARY.ddl)
-        inserted = None
-    changes = summary_changes(update[SUMMARY], update["contributors"], update["commits"], inserted)
-    update.upsert(SUMMARY, changes, ["contributor_id"])
+    totals = summary_rows(update["contributors"], update["commits"], inserted if SUMMARY in update else None)
+    update.upsert(SUMMARY, totals, SUMMARY_RULE)
 
 
 def backfill_contributor_summary(warehouse: Warehouse) -> None:

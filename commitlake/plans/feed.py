@@ -24,7 +24,11 @@ def merge_feed(update: Update, feed: DataFrame, followers: Sequence[Follower], a
     With `account`, the table `feed_outcomes` is replaced by what became of each row.
     """
     stored = update["commits"]
-    checked = pin(check_feed(feed, update["repositories"], update["contributors"]))
+    checked, _ = concurrently(
+        update.spark,
+        lambda: pin(check_feed(feed, update["repositories"], update["contributors"])),
+        lambda: update.adopt("commits"),
+    )
 
     def insert() -> DataFrame:
         inserted = update.append("commits", feed_commits(checked, stored))

@@ -1,13 +1,12 @@
 """Laying the warehouse out for lookups, and deleting from it."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.plans.derived import SUMMARY
-from commitlake.schema import WAREHOUSE_TABLES
+from commitlake.schema import WAREHOUSE_TABLES, Tables
 from commitlake.session import concurrently
 from commitlake.sources.scratch import pin
 from commitlake.sources.store import Update
@@ -21,7 +20,7 @@ OWNED_BY_REPOSITORY = tuple(
 )
 
 
-def store_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+def store_tables(warehouse: Warehouse, tables: Tables) -> None:
     """Replace the warehouse's tables by the given ones, clustered for lookups.
 
     Given the warehouse itself, this compacts the small folders that many batches have left.
@@ -81,5 +80,5 @@ def _without(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return rows.join(ids.toDF(column), column, "left_anti").select(rows.columns)
 
 
-def _replace_all(update: Update, tables: Mapping[str, DataFrame]) -> None:
+def _replace_all(update: Update, tables: Tables) -> None:
     concurrently(update.spark, *(partial(update.replace, name, rows) for name, rows in tables.items()))

@@ -1,18 +1,17 @@
 """Handing the analytics to others: a layer of SQL objects, and JSON reports for programs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from commitlake.analytics import dashboard, views
 from commitlake.plans.derived import backfill_contributor_summary
+from commitlake.schema import Tables
 from commitlake.session import concurrently
 from commitlake.sources.store import JsonStore
 from commitlake.sources.warehouse import Warehouse
 
-Tables = Mapping[str, DataFrame]
-
 
 def build_analytics_layer(warehouse: Warehouse) -> None:
     """Backfill the summary, and make the tables, five views and three reports available to `spark.sql`."""

@@ -1,16 +1,14 @@
 """Input that cannot be loaded is kept, with the reason, in the table `quarantine/<kind>`."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from commitlake.ingest import records
-from commitlake.ingest.clashes import mark_login_clashes, mark_name_clashes
-from commitlake.operators.joins import not_stored, union_all
-from commitlake.schema import RESPONSES
+from commitlake.ingest.clashes import checked_contributors, checked_repositories
+from commitlake.operators.joins import union_all
+from commitlake.schema import RESPONSES, Responses
 from commitlake.session import concurrently
-from commitlake.sources.scratch import pin
 from commitlake.sources.store import Store, Update
 
 
@@ -21,18 +19,14 @@ def quarantine_records(update: Update, kind: str, parsed: DataFrame) -> None:
 
 def quarantine_feed_rows(update: Update, checked: DataFrame) -> None:
     """Set aside the invalid ones among checked rows of the commit feed."""
-    _set_aside(update, "commit_feed", checked.where("reason IS NOT NULL"), ["feed_id"])
+    _set_aside(update, "commit_feed", checked.where("reason IS NOT NULL").distinct(), ["feed_id"])
 
 
-def quarantine_bad_records(warehouse: Store, responses: Mapping[str, DataFrame]) -> None:
+def quarantine_bad_records(warehouse: Store, responses: Responses) -> None:
     """Validate every landed record, with no commit limit, and set aside the bad ones. Nothing is loaded."""
     validators = {
-        "repositories": lambda rows: mark_name_clashes(
-            pin(records.parse_repositories(rows)), warehouse["repositories"]
-        ),
-        "contributors": lambda rows: mark_login_clashes(
-            pin(records.parse_contributors(rows)), warehouse["contributors"]
-        ),
+        "repositories": lambda rows: checked_repositories(rows, warehouse["repositories"]),
+        "contributors": lambda rows: checked_contributors(rows, warehouse["contributors"]),
         "commits": records.parse_commits,
         "languages": records.parse_languages,
     }
@@ -53,5 +47,5 @@ def quarantined_records(warehouse: Store) -> DataFrame:
 
 def _set_aside(update: Update, kind: str, rows: DataFrame, key: list[str]) -> None:
     table = f"quarantine/{kind}"
-    unseen = not_stored(rows, update[table], key) if table in update else rows
-    update.append(table, unseen.select(rows.columns))
+    unseen = rows.join(update[table], key, "left_anti").select(rows.columns) if table in update else rows
+    update.append(table, unseen)

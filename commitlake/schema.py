@@ -4,8 +4,15 @@ Parquet enforces no rule, so each is stated once here. Readers, record validatio
 integrity checks and cascading deletes are all derived from these declarations.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+# DataFrames by table name, and landed responses by kind.
+Tables = Mapping[str, DataFrame]
+Responses = Mapping[str, DataFrame]
+
 # Stands for the time of the load in `Field.default`.
 NOW = object()
 
@@ -26,15 +33,15 @@ class Field:
 class Table:
     """A table, whose first column identifies a row.
 
-    `unique` lists further keys, `layout` the sort order of its files, and `bloom_filters` the
-    columns that are looked up by value although the files are not sorted by them first.
+    `unique` lists further keys, `layout` the order in which it is clustered for lookups, and
+    `parquet_options` how its files are written.
     """
 
     name: str
     fields: tuple[Field, ...]
     unique: tuple[tuple[str, ...], ...] = ()
     layout: tuple[str, ...] = ()
-    bloom_filters: tuple[str, ...] = ()
+    parquet_options: Mapping[str, str] | None = None
 
     def __getitem__(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
@@ -43,6 +50,9 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    def columns_except(self, *names: str) -> list[str]:
+        return [name for name in self.columns if name not in names]
+
     @property
     def row_key(self) -> str:
         return self.fields[0].name
@@ -103,7 +113,15 @@ COMMITS = Table(
     ),
     # The sha comes last so that the busiest month of the busiest repository can span many files.
     layout=("date_trunc('month', committed_at)", "repo_id", "contributor_id", "sha"),
-    bloom_filters=("contributor_id",),
+    parquet_options={
+        # Contributors are looked up by value, although the files are not sorted by them first.
+        "parquet.bloom.filter.enabled#contributor_id": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        # These values hardly repeat.
+        "parquet.enable.dictionary#sha": "false",
+        "parquet.enable.dictionary#message": "false",
+        "parquet.enable.dictionary#committed_at": "false",
+    },
 )
 
 LANGUAGES = Table(

@@ -1,4 +1,4 @@
-"""The session settings that the library's results depend on, and concurrent job submission."""
+"""The session settings that the library needs, and concurrent job submission."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,35 +7,57 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Results depend on these, so they are always set.
+REQUIRED_SETTINGS = {
     # Days, months and years are UTC throughout.
     "spark.sql.session.timeZone": "UTC",
     # A JSON object that has a key twice is readable, and the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Only speed depends on these, so a value that the session has been given stands.
+PREFERRED_SETTINGS = {
     # The default, INT96, has no min/max statistics, so a time filter could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Raw JSON is only ever read back whole, so splitting it into columns is wasted work.
+    "spark.sql.variant.inferShreddingSchema": "false",
     # One repository or bot can hold a third of a table. Its join partition has to be split
     # even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams have no watermark, so their state only grows and must not live on the heap.
+    # Streams have no watermark, so their state only grows. It is kept off the heap, and a batch
+    # uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These can only be set when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One sync compiles several hundred classes, and the next batch needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS` to a session. Opening a folder of tables does this by itself."""
-    for name, value in SETTINGS.items():
+    """Apply the library's settings to a running session. Opening any folder of tables does this by itself."""
+    unset = {name: value for name, value in PREFERRED_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 
 
-def build_session(app_name: str = "commitlake") -> SparkSession:
-    """A configured session without the web UI. Master and resources come from spark-submit."""
-    return configure(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())
+def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """A configured session. Master and resources come from spark-submit, or from `settings`."""
+    builder = SparkSession.builder.appName("commitlake").config(map=STARTUP_SETTINGS | (settings or {}))
+    return configure(builder.getOrCreate())
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles a large table."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -1,5 +1,7 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -18,11 +20,11 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, in descending order."""
     filesystem, location = _locate(spark, pattern)
-    matches = filesystem.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = filesystem.globStatus(location) or []
+    return (found[place].getPath().toString() for place in reversed(range(len(found))))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -5,18 +5,17 @@ the body as a string. Cut-off, multi-line and non-JSON bodies therefore survive
 large file can be split between tasks.
 """
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.operators.joins import union_all
-from commitlake.schema import PAGED_KINDS, RESPONSES
+from commitlake.schema import PAGED_KINDS, RESPONSES, Responses
 from commitlake.session import concurrently, configure
 from commitlake.sources.store import JsonStore
 
 
-def land_responses(spark: SparkSession, responses: Mapping[str, DataFrame], folder: str) -> None:
+def land_responses(spark: SparkSession, responses: Responses, folder: str) -> None:
     """Add responses, given by kind, to a landing folder. Landing one twice does no harm."""
 
     def land(kind: str) -> None:
@@ -26,16 +25,18 @@ def land_responses(spark: SparkSession, responses: Mapping[str, DataFrame], fold
     concurrently(configure(spark), *(partial(land, kind) for kind in responses))
 
 
-def read_landing(spark: SparkSession, folder: str, *kinds: str) -> dict[str, DataFrame]:
-    """The responses in a landing folder by kind; all four kinds unless some are named."""
+def read_landing(spark: SparkSession, folder: str, *kinds: str, streaming: bool = False) -> dict[str, DataFrame]:
+    """The responses in a landing folder by kind, as tables or as streams; all four kinds unless some are named."""
+
+    def read(kind: str) -> DataFrame:
+        reader = spark.readStream if streaming else spark.read
+        return reader.schema(RESPONSES[kind].ddl).options(**JsonStore.options).json(f"{folder}/{kind}")
+
     configure(spark)
-    return {
-        kind: spark.read.schema(RESPONSES[kind].ddl).options(**JsonStore.options).json(f"{folder}/{kind}")
-        for kind in kinds or RESPONSES
-    }
+    return {kind: read(kind) for kind in kinds or RESPONSES}
 
 
-def all_responses(responses: Mapping[str, DataFrame]) -> DataFrame:
+def all_responses(responses: Responses) -> DataFrame:
     """The responses of several kinds as one table or stream, with their `kind`. Unpaged ones are page 1."""
     return union_all(
         rows.selectExpr("*", f"'{kind}' AS kind", *([] if kind in PAGED_KINDS else ["1 AS page"]))

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -12,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.sources.files import OwnFolder
 
+# A scratch table is read once or twice, which does not repay building dictionaries for it.
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_local_root_lock = Lock()
 
 
 @cache
@@ -26,7 +31,8 @@ def _shared_root(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_root().name
+    with _local_root_lock:
+        return _local_root().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -54,11 +60,11 @@ def pin(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "pinned")
-    rows.write.parquet(folder)
+    rows.write.options(**SCRATCH_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def pin_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     """`pin` the rows, and return them with the value of one SQL aggregate over them."""
     pinned = pin(rows)
-    return pinned, pinned.selectExpr(aggregate).collect()[0][0]
+    return pinned, pinned.selectExpr(aggregate).first()[0]

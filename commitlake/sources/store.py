@@ -1,4 +1,4 @@
-"""A folder of tables that change together.
+"""A folder of tables that change together: write, check, then publish.
 
 Spark can neither write several tables atomically nor overwrite a table that it is reading. So a
 job writes into new folders and ends by publishing one small file that lists the current ones:
@@ -13,15 +13,28 @@ overwritten or removed, so a reader is never disturbed. There is one writer at a
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
-from commitlake.operators.merge import apply_changes, last_per_key
-from commitlake.session import concurrently, configure
+from commitlake.operators.joins import probe
+from commitlake.operators.merge import MergeRule, last_per_key, upsert
+from commitlake.schema import Tables
+from commitlake.session import configure
 from commitlake.sources import files
-from commitlake.sources.scratch import scratch_scope
+from commitlake.sources.scratch import pin, scratch_scope
+
+
+@dataclass
+class Listing:
+    """The folders of one table: as last written whole, rows added since, and rows changed since by `key`."""
+
+    schema: str
+    whole: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
+    changed: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
 
 
 class Store(Mapping[str, DataFrame]):
@@ -33,27 +46,27 @@ class Store(Mapping[str, DataFrame]):
 
     format = "parquet"
     options: Mapping[str, str] = {}
-    # An upsert rewrites a table below this size. A larger one gets only its changed rows written,
-    # until it has collected this many such patches.
+    # An upsert rewrites a table below this size. Of a larger one it writes only the changed rows,
+    # until there are this many folders of them.
     rewrite_below_bytes = 128 * 1024 * 1024
-    max_patches = 32
+    max_changed_folders = 32
 
-    def __init__(self, spark: SparkSession, path: str, seed: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, path: str, seed: Tables | None = None):
         self.spark = configure(spark)
         self.path = str(path).rstrip("/")
         self.seed = {} if seed is None else seed
 
     def __getitem__(self, name: str) -> DataFrame:
-        return Snapshot(self)[name]
+        return self.snapshot()[name]
 
     def __contains__(self, name: object) -> bool:
-        return name in Snapshot(self)
+        return name in self.snapshot()
 
     def __iter__(self) -> Iterator[str]:
-        return iter(Snapshot(self))
+        return iter(self.snapshot())
 
     def __len__(self) -> int:
-        return len(Snapshot(self))
+        return len(self.snapshot())
 
     def snapshot(self) -> "Snapshot":
         """All tables as of now, whatever is published later."""
@@ -61,7 +74,7 @@ class Store(Mapping[str, DataFrame]):
 
     def has_finished(self, job: str, batch: int) -> bool:
         """Whether `job` has published this batch, or a later one."""
-        return Snapshot(self).finished.get(job, -1) >= batch
+        return self.snapshot().finished.get(job, -1) >= batch
 
     @contextmanager
     def update(self) -> Iterator["Update"]:
@@ -74,39 +87,64 @@ class Store(Mapping[str, DataFrame]):
             yield update
         self._publish(update)
 
+    def unused_folders(self) -> list[str]:
+        """The folders left by earlier versions and stopped jobs, for a retention policy to remove.
+
+        Those of the next version are not listed, because a running job may be writing them.
+        """
+        current = self.snapshot()
+        in_use = {_last_part(folder) for name in current.tables for folder in current.folders(name)}
+        return sorted(
+            folder
+            for folder in files.matches(self.spark, f"{self.path}/{{*,*/*}}/{'[0-9]' * 10}-*")
+            if _last_part(folder) not in in_use and int(_last_part(folder)[:10]) <= current.version
+        )
+
     def writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         """How rows of the named table are written."""
         return rows.write.format(self.format).options(**self.options)
 
     def _publish(self, update: "Update") -> None:
         version = update.version + 1
-        listing = {"version": version, "tables": update.tables, "finished": update.finished}
+        tables = {name: asdict(listing) for name, listing in update.tables.items()}
+        contents = json.dumps({"version": version, "tables": tables, "finished": update.finished}, indent=1)
         draft = f"{self.path}/_published/{uuid4().hex}.draft"
-        files.write_text(self.spark, draft, json.dumps(listing, indent=1))
+        files.write_text(self.spark, draft, contents)
         files.move(self.spark, draft, f"{self.path}/_published/{version:010d}.json")
 
 
+class JsonStore(Store):
+    """A store of JSON Lines for other programs: nulls are written out, and times are ISO 8601."""
+
+    format = "json"
+    options = {
+        "ignoreNullFields": "false",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+        "mode": "FAILFAST",
+    }
+
+
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of a store in one version."""
 
     def __init__(self, store: Store):
         self.store = store
         self.spark = store.spark
-        latest = files.last_match(self.spark, f"{store.path}/_published/*.json")
-        listing = json.loads(files.read_text(self.spark, latest)) if latest else {}
-        self.version: int = listing.get("version", 0)
-        self.tables: dict[str, dict] = listing.get("tables", {})
-        self.finished: dict[str, int] = listing.get("finished", {})
+        latest = next(files.matches(self.spark, f"{store.path}/_published/*.json"), None)
+        published = json.loads(files.read_text(self.spark, latest)) if latest else {}
+        self.version: int = published.get("version", 0)
+        self.tables = {name: Listing(**listing) for name, listing in published.get("tables", {}).items()}
+        self.finished: dict[str, int] = published.get("finished", {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
             return self.store.seed[name]
         table = self.tables[name]
-        rows = self._scan(table["schema"], table["base"] + table["appends"])
-        if not table["patches"]:
+        rows = self._scan(table.schema, table.whole + table.added)
+        if not table.changed:
             return rows
-        patches = self._scan(f"{table['schema']}, patch_number int", table["patches"])
-        return apply_changes(rows, last_per_key(patches, table["key"], ["patch_number"]), table["key"])
+        changes = last_per_key(self._scan(f"{table.schema}, change int", table.changed), table.key, ["change"])
+        return rows.join(changes, table.key, "left_anti").unionByName(changes.drop("change")).select(rows.columns)
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables or name in self.store.seed
@@ -121,16 +159,16 @@ class Snapshot(Mapping[str, DataFrame]):
         """The rows appended to a table since it was last written whole."""
         if name not in self.tables:
             return self[name].limit(0)
-        return self._scan(self.tables[name]["schema"], self.tables[name]["appends"])
+        return self._scan(self.tables[name].schema, self.tables[name].added)
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a written table, for programs that read its files themselves."""
         table = self.tables[name]
-        return [f"{self.store.path}/{part}" for part in table["base"] + table["appends"] + table["patches"]]
+        return [f"{self.store.path}/{part}" for part in table.whole + table.added + table.changed]
 
     def _scan(self, schema: str, parts: Sequence[str]) -> DataFrame:
         if not parts:
-            return self.spark.sql(f"SELECT inline(from_json('[]', 'array<struct<{schema}>>')) LIMIT 0")
+            return self.spark.sql(f"SELECT blank.* FROM (SELECT cast(NULL AS struct<{schema}>) AS blank) LIMIT 0")
         reader = self.spark.read.format(self.store.format).options(**self.store.options).schema(schema)
         return reader.load([f"{self.store.path}/{part}" for part in parts])
 
@@ -140,34 +178,35 @@ class Update(Snapshot):
 
     def create(self, name: str, schema: str) -> None:
         """Make the table empty, with the columns of a DDL string."""
-        self.tables[name] = _listing(schema, [])
+        self.tables[name] = Listing(schema)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as written."""
-        self.tables[name] = _listing(_ddl(rows), [self._write(name, rows)])
-        return self[name]
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self.tables[name] = Listing(_ddl(rows), [self._write(name, rows)])
+
+    def adopt(self, name: str) -> None:
+        """Copy a table that is still only seeded into the store. `append` does so too, if need be."""
+        if name in self and name not in self.tables:
+            self.replace(name, self[name])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return just these as written."""
-        writes = [lambda: self._write(name, rows)]
-        if name not in self:
-            self.create(name, _ddl(rows))
-        elif name not in self.tables:
-            writes.append(lambda: self.replace(name, self[name]))
-        part = concurrently(self.spark, *writes)[0]
-        self.tables[name]["appends"].append(part)
-        return self._scan(self.tables[name]["schema"], [part])
-
-    def upsert(self, name: str, rows: DataFrame, key: list[str]) -> None:
-        """Add `rows`, which are unique by `key`, in place of any stored rows with the same key."""
-        if name not in self:
-            self.replace(name, rows)
-        elif self._takes_patch(name):
-            patches = self.tables[name]["patches"]
-            patch = self._write(name, rows.withColumn("patch_number", F.lit(len(patches))))
-            self.tables[name].update(key=key, patches=[*patches, patch])
-        else:
-            self.replace(name, apply_changes(self[name], rows, key))
+        self.adopt(name)
+        part = self._write(name, rows)
+        table = self.tables.setdefault(name, Listing(_ddl(rows)))
+        table.added.append(part)
+        return self._scan(table.schema, [part])
+
+    def upsert(self, name: str, batch: DataFrame, rule: MergeRule) -> None:
+        """Merge a batch, which is read only once, into the table. A new table gets the batch's columns."""
+        stored = self[name] if name in self else batch.limit(0)
+        if self._is_due_for_rewrite(name):
+            self.replace(name, upsert(stored, batch, rule))
+            return
+        table, batch = self.tables[name], pin(batch)
+        changed = upsert(probe(stored, batch, rule.key).select(stored.columns), batch, rule)
+        table.key = list(rule.key)
+        table.changed.append(self._write(name, changed.selectExpr("*", f"{len(table.changed)} AS change")))
 
     def reset(self) -> None:
         """Forget every written table and finished batch."""
@@ -178,32 +217,21 @@ class Update(Snapshot):
         """Record, together with the tables, that `job` has done this batch."""
         self.finished[job] = batch
 
-    def _takes_patch(self, name: str) -> bool:
-        if name not in self.tables or len(self.tables[name]["patches"]) >= self.store.max_patches:
-            return False
+    def _is_due_for_rewrite(self, name: str) -> bool:
+        if name not in self.tables or len(self.tables[name].changed) >= self.store.max_changed_folders:
+            return True
         size = sum(files.size_in_bytes(self.spark, folder) for folder in self.folders(name))
-        return size > self.store.rewrite_below_bytes
+        return size < self.store.rewrite_below_bytes
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"{name}/{self.version + 1:010d}-{uuid4().hex[:8]}"
+        part = f"{name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
         self.store.writer(name, rows).save(f"{self.store.path}/{part}")
         return part
 
 
-class JsonStore(Store):
-    """A store of JSON Lines for other programs: nulls are written out, and times are ISO 8601."""
-
-    format = "json"
-    options = {
-        "ignoreNullFields": "false",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "mode": "FAILFAST",
-    }
-
-
-def _listing(schema: str, base: list[str]) -> dict:
-    return {"schema": schema, "base": base, "appends": [], "patches": []}
-
-
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
+
+
+def _last_part(path: str) -> str:
+    return path.rpartition("/")[2]

@@ -1,26 +1,42 @@
-"""A folder of Parquet tables, each at `<folder>/<table>.parquet`."""
+"""A data folder, which is what every ready-made query reads."""
 
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.schema import RESPONSES, TABLES, WAREHOUSE_TABLES
-from commitlake.session import configure
 from commitlake.sources import files
+from commitlake.sources.landing import read_landing
+from commitlake.sources.store import Store
+
+_KIND_OF_TABLE = {table.name: kind for kind, table in RESPONSES.items()}
 
 
 class TableFolder(Mapping[str, DataFrame]):
-    """Maps table names to scans with the declared schemas. Nothing is inferred or read ahead."""
+    """Maps table names to scans with the declared schemas. Nothing is inferred or read ahead.
+
+    A table is taken from the warehouse published in the folder, from the landing folder
+    `<folder>/landing`, or else from `<folder>/<table>.parquet`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._published = Store(spark, self.folder).snapshot()
+        self._landing = f"{self.folder}/landing"
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._published:
+            return self._published[name]
+        if self._has_landed(name):
+            kind = _KIND_OF_TABLE[name]
+            return read_landing(self.spark, self._landing, kind)[kind]
         return self.spark.read.schema(TABLES[name].ddl).parquet(self._path(name))
 
     def __contains__(self, name: object) -> bool:
-        return name in TABLES and files.exists(self.spark, self._path(name))
+        if name not in TABLES:
+            return False
+        return name in self._published or self._has_landed(name) or files.exists(self.spark, self._path(name))
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in TABLES if name in self)
@@ -36,10 +52,13 @@ class TableFolder(Mapping[str, DataFrame]):
         """The landed responses by kind; all four kinds unless some are named."""
         return {kind: self[RESPONSES[kind].name] for kind in kinds or RESPONSES}
 
+    def _has_landed(self, name: object) -> bool:
+        return name in _KIND_OF_TABLE and files.exists(self.spark, self._landing)
+
     def _path(self, name: object) -> str:
         return f"{self.folder}/{name}.parquet"
 
 
 def open_tables(spark: SparkSession, folder: str) -> TableFolder:
-    """Configure the session and open a folder of tables."""
-    return TableFolder(configure(spark), folder)
+    """Configure the session and open a data folder."""
+    return TableFolder(spark, folder)

@@ -1,18 +1,16 @@
 """The warehouse: a store whose six tables have declared types and a layout for lookups."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.schema import WAREHOUSE_TABLES, Table
+from commitlake.schema import WAREHOUSE_TABLES, Table, Tables
 from commitlake.sources.scratch import new_folder
 from commitlake.sources.store import Store, Update
 from commitlake.sources.tables import TableFolder, open_tables
 
 
 class Warehouse(Store):
-    """Sorts every file of a warehouse table by its layout, so Parquet statistics act as indexes."""
+    """Refuses rows that lack the declared columns of a warehouse table, and can show the tables to SQL."""
 
     _exposed = False
 
@@ -23,10 +21,7 @@ class Warehouse(Store):
         declared = [(field.name, field.type) for field in table.fields]
         if rows.dtypes[: len(declared)] != declared:
             raise TypeError(f"{name} has the columns {table.ddl}, not {rows.schema.simpleString()}")
-        writer = super().writer(name, rows.sortWithinPartitions(*map(F.expr, table.layout)))
-        for column in table.bloom_filters:
-            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-        return writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+        return super().writer(name, rows).options(**(table.parquet_options or {}))
 
     def expose(self) -> None:
         """Make the tables queryable by name in SQL, now and after every update made through this object."""
@@ -39,7 +34,7 @@ class Warehouse(Store):
             register_tables(update)
 
 
-def register_tables(tables: Mapping[str, DataFrame]) -> None:
+def register_tables(tables: Tables) -> None:
     """Point a temporary view at each warehouse table among `tables`."""
     for name in WAREHOUSE_TABLES:
         if name in tables:
@@ -54,15 +49,17 @@ def create_tables(update: Update) -> None:
 
 
 def clustered(rows: DataFrame, table: Table) -> DataFrame:
-    """Give each file its own range of the table's layout, so that a lookup skips whole files.
+    """Give each file its own sorted range of the table's layout, so that Parquet statistics act as indexes.
 
     Commits are ranged by month, then repository: a time filter skips by file and a repository
     filter by file or row group within each month. Contributors are found by Bloom filter.
     """
-    return rows.repartitionByRange(*map(F.expr, table.layout))
+    layout = {f"layout_{place}": F.expr(expression) for place, expression in enumerate(table.layout)}
+    # As columns, the sort keys are computed once per row instead of once per comparison.
+    return rows.withColumns(layout).orderBy(*layout).drop(*layout)
 
 
 def working_copy(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[TableFolder, Warehouse]:
-    """A read-only folder of tables, and a warehouse that starts from it; in the scratch space by default."""
+    """A data folder to read, and a warehouse that starts from it; in the scratch space by default."""
     tables = open_tables(spark, data_dir)
     return tables, Warehouse(spark, path or new_folder(spark, "warehouse"), seed=tables)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from commitlake.operators.joins import lookup, probe, union_all
-from commitlake.operators.merge import first_per_key
+from commitlake.operators.joins import lookup, union_all
+from commitlake.operators.merge import MergeRule
+from commitlake.schema import Tables
 from commitlake.sources.scratch import pin
 from commitlake.sources.store import Store, Update
 from commitlake.streaming.sink import into_store
@@ -34,32 +35,32 @@ def stream_push_bursts(feed: DataFrame, store: Store, checkpoint: str, gap: time
     return into_store(feed, store, checkpoint, partial(_merge_bursts, gap=gap // timedelta(microseconds=1)))
 
 
-def current_bursts(store: Store) -> DataFrame:
+def current_bursts(tables: Tables) -> DataFrame:
     """The bursts so far, without those that have since become part of another."""
-    return store[BURSTS].where("NOT absorbed").drop("absorbed")
+    return tables[BURSTS].where("NOT absorbed").drop("absorbed")
 
 
 def _merge_bursts(update: Update, feed: DataFrame, gap: int) -> None:
-    arrived = update.append(
-        DELIVERIES,
-        feed.where("repo_id IS NOT NULL AND sha IS NOT NULL")
-        .selectExpr("repo_id", f"{_slot('received_at', gap)} AS slot", "received_at", "feed_id", "sha", "contributor_id")
-        .distinct(),
+    located = feed.where("repo_id IS NOT NULL AND sha IS NOT NULL").selectExpr(
+        "repo_id", f"{_slot('received_at', gap)} AS slot", "received_at", "feed_id", "sha", "contributor_id"
     )
+    arrived = update.append(DELIVERIES, located)
     if BURSTS not in update:
         update.replace(BURSTS, _bursts(arrived, gap))
         return
 
     first, last = _slot("burst_start", gap), _slot("burst_end", gap)
-    reach = update[BURSTS].where("NOT absorbed").selectExpr(
-        *_BURST, "burst_end", f"explode(sequence({first} - 1, {last} + 1)) AS slot"
-    )
-    touched = pin(probe(reach, arrived, _SLOT).drop("slot").distinct())
+    reach = current_bursts(update).selectExpr("*", f"explode(sequence({first} - 1, {last} + 1)) AS slot")
+    touched = pin(_in_slots(reach, arrived).select(*_BURST, "burst_end").distinct())
     slots = touched.selectExpr("repo_id", f"explode(sequence({first}, {last})) AS slot").union(arrived.select(_SLOT))
-    recounted = _bursts(probe(update[DELIVERIES], slots, _SLOT), gap)
+    recounted = _bursts(pin(_in_slots(update[DELIVERIES], slots)), gap)
     # A touched burst counts as absorbed unless a recounted one still starts where it did.
-    versions = union_all([recounted, touched.withColumn("absorbed", F.lit(True))])
-    update.upsert(BURSTS, pin(first_per_key(versions, _BURST, ["absorbed"])), _BURST)
+    versions = [touched.selectExpr("*", "true AS absorbed", "1 AS step"), recounted.selectExpr("*", "2 AS step")]
+    update.upsert(BURSTS, union_all(versions), MergeRule(_BURST, ["step"]))
+
+
+def _in_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    return lookup(rows, slots.select(_SLOT).distinct(), _SLOT, "left_semi")
 
 
 def _bursts(deliveries: DataFrame, gap: int) -> DataFrame:

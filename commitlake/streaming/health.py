@@ -1,14 +1,14 @@
 """Failures and delays among the landing responses, hour by hour."""
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from commitlake.operators.merge import MergeRule
+from commitlake.schema import Responses
 from commitlake.sources.landing import all_responses
-from commitlake.sources.scratch import pin
 from commitlake.sources.store import Store, Update
 from commitlake.streaming.sink import into_store
 
@@ -16,7 +16,7 @@ HEALTH = "fetch_health"
 LATE_AFTER = timedelta(minutes=10)
 
 
-def fetch_health(responses: Mapping[str, DataFrame], late_after: timedelta = LATE_AFTER) -> DataFrame:
+def fetch_health(responses: Responses, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """Per kind and hour of run_at: the responses, the failed and the late ones, and the failing repositories.
 
     A streaming aggregate cannot count distinct values. So a failed response gives a second row,
@@ -45,11 +45,10 @@ def fetch_health(responses: Mapping[str, DataFrame], late_after: timedelta = LAT
     )
 
 
-def stream_fetch_health(responses: Mapping[str, DataFrame], store: Store, checkpoint: str) -> DataStreamWriter:
+def stream_fetch_health(responses: Responses, store: Store, checkpoint: str) -> DataStreamWriter:
     """Keep `fetch_health` of the response streams current in the table of that name."""
     return into_store(fetch_health(responses), store, checkpoint, _upsert_hours).outputMode("update")
 
 
 def _upsert_hours(update: Update, hours: DataFrame) -> None:
-    # Pinned, because every reading of the batch would run the stateful operators again.
-    update.upsert(HEALTH, pin(hours), ["kind", "hour_start"])
+    update.upsert(HEALTH, hours, MergeRule(["kind", "hour_start"]))

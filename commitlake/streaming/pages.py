@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from commitlake.functions.variants import array_elements
-from commitlake.ingest.paging import PAGE_RECORDS, mark_accepted, unpack_pages
-from commitlake.operators.joins import probe, union_all
+from commitlake.functions.variants import array_elements_with_text
+from commitlake.ingest.paging import mark_accepted, unpack_pages
+from commitlake.operators.joins import lookup, union_all
 from commitlake.operators.ordered import max_so_far
 from commitlake.schema import PAGE, RUN
 from commitlake.session import concurrently
@@ -29,25 +29,33 @@ def stream_commit_pages(pages: DataFrame, store: Store, checkpoint: str) -> Data
 
 
 def _release_pages(update: Update, landed: DataFrame) -> None:
-    arrived = landed.where("status = 200").selectExpr(*PAGE, f"{PAGE_RECORDS} AS records", "landed_at", "body")
-    started = WAITING_PAGES in update
-    pool = pin((arrived.union(update[WAITING_PAGES]) if started else arrived).dropDuplicates(PAGE))
-    pool = pool.where("records IS NOT NULL AND page >= 1")
-
-    known = [pool.selectExpr(*PAGE, "records", "landed_at", "false AS is_out")]
-    if started:
-        earlier = probe(update[RELEASED_PAGES], pool, RUN)
-        known.append(earlier.selectExpr(*PAGE, "records", "released_at AS landed_at", "true AS is_out"))
-    sizes = union_all(known).groupBy(*PAGE, "records")
-    sizes = sizes.agg(F.max("landed_at").alias("landed_at"), F.bool_or("is_out").alias("is_out"))
-    ledger = pin(mark_accepted(sizes, RUN, released_at=max_so_far("landed_at")).where("NOT is_out"))
-
+    pool = _readable_pages(update, landed)
+    ledger = pin(mark_accepted(_known_pages(update, pool), released_at=max_so_far("landed_at")).where("NOT is_out"))
     released = ledger.where("accepted").select(*PAGE, "records", F.expr("int(records_before)"), "released_at")
-    parsed = pool.join(released, PAGE).selectExpr(*PAGE, "records_before", f"{array_elements('body')} AS elements")
-    records = unpack_pages(parsed).withColumn("record", F.to_json("record"))
+    waiting = pool.join(ledger.where("NOT accepted"), PAGE, "left_semi")
     concurrently(
         update.spark,
         lambda: update.append(RELEASED_PAGES, released),
-        lambda: update.append(RELEASED_RECORDS, records),
-        lambda: update.replace(WAITING_PAGES, pool.join(ledger.where("NOT accepted"), PAGE, "left_semi")),
+        lambda: update.append(RELEASED_RECORDS, unpack_pages(pool.join(released, PAGE))),
+        lambda: update.replace(WAITING_PAGES, waiting),
     )
+
+
+def _readable_pages(update: Update, landed: DataFrame) -> DataFrame:
+    """The distinct readable pages that have just landed or were waiting, with the text of their `elements`."""
+    arrived = landed.where("status = 200 AND page >= 1").dropDuplicates(PAGE)
+    if WAITING_PAGES in update:
+        arrived = arrived.join(update[WAITING_PAGES], PAGE, "left_anti")
+    parsed = arrived.selectExpr(*PAGE, "landed_at", f"{array_elements_with_text('body')}.text AS elements")
+    readable = pin(parsed.selectExpr("*", "array_size(elements) AS records")).where("records IS NOT NULL")
+    return readable.unionByName(update[WAITING_PAGES]) if WAITING_PAGES in update else readable
+
+
+def _known_pages(update: Update, pool: DataFrame) -> DataFrame:
+    """The sizes of the pooled pages and of those that their runs have released, which are marked `is_out`."""
+    known = [pool.selectExpr(*PAGE, "records", "landed_at", "false AS is_out")]
+    if RELEASED_PAGES in update:
+        earlier = lookup(update[RELEASED_PAGES], pool.select(RUN).distinct(), RUN, "left_semi")
+        known.append(earlier.selectExpr(*PAGE, "records", "released_at AS landed_at", "true AS is_out"))
+    merged = [F.expr("max(landed_at) AS landed_at"), F.expr("bool_or(is_out) AS is_out")]
+    return union_all(known).groupBy(*PAGE, "records").agg(*merged)

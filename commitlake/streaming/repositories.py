@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from commitlake.ingest.merges import REPOSITORY_COUNTERS
+from commitlake.ingest.merges import REPOSITORY_COUNTERS, repository_rows
 from commitlake.ingest.records import parse_repositories, usable
-from commitlake.operators.merge import apply_changes, last_per_key
+from commitlake.operators.joins import union_all
+from commitlake.operators.merge import MergeRule
 from commitlake.plans.quarantine import quarantine_records
 from commitlake.session import concurrently
 from commitlake.sources.scratch import pin
@@ -15,6 +16,9 @@ from commitlake.streaming.sink import into_store
 
 COUNTERS = "repository_counters"
 
+# The table has run_at itself, so a late record loses against the newer one that a row shows.
+_NEWEST_WINS = MergeRule(["repo_id"], ["run_at"])
+
 
 def stream_repository_upserts(responses: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
     """Keep the table `repository_counters` at each repository's record with the greatest run_at.
@@ -27,20 +31,11 @@ def stream_repository_upserts(responses: DataFrame, warehouse: Warehouse, checkp
 
 def _merge_responses(update: Update, responses: DataFrame) -> None:
     records = pin(parse_repositories(responses))
+    rows = repository_rows(usable(records)).select("repo_id", *REPOSITORY_COUNTERS, "run_at")
+    if COUNTERS not in update:
+        rows = union_all([rows, update["repositories"].selectExpr("id AS repo_id", *REPOSITORY_COUNTERS)])
     concurrently(
         update.spark,
-        lambda: _upsert_counters(update, usable(records)),
+        lambda: update.upsert(COUNTERS, rows, _NEWEST_WINS),
         lambda: quarantine_records(update, "repositories", records),
     )
-
-
-def _upsert_counters(update: Update, records: DataFrame) -> None:
-    stamped = records.selectExpr("*", "run_at AS last_synced_at").select("repo_id", *REPOSITORY_COUNTERS, "run_at")
-    newest = last_per_key(stamped, ["repo_id"], ["run_at"])
-    if COUNTERS in update:
-        shown = update[COUNTERS].selectExpr("repo_id", "run_at AS shown")
-        newer = newest.join(shown, "repo_id", "left").where("shown IS NULL OR run_at > shown").drop("shown")
-        update.upsert(COUNTERS, newer, ["repo_id"])
-    else:
-        stored = update["repositories"].selectExpr("id AS repo_id", *REPOSITORY_COUNTERS, "timestamp(NULL) AS run_at")
-        update.replace(COUNTERS, apply_changes(stored, newest, ["repo_id"]))
