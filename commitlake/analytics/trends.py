@@ -24,8 +24,8 @@ def repo_activity_trend(commits: DataFrame) -> DataFrame:
     timeline = "OVER (PARTITION BY repo_id ORDER BY month)"
 
     def commits_of(month: str) -> str:
-        earlier = (f"if(lag(month, {rows}) {timeline} = {month}, lag(commits, {rows}) {timeline}, 0)" for rows in (1, 2))
-        return " + ".join(earlier)
+        terms = (f"if(lag(month, {rows}) {timeline} = {month}, lag(commits, {rows}) {timeline}, 0)" for rows in (1, 2))
+        return " + ".join(terms)
 
     return (
         commits.where("committed_at IS NOT NULL")

@@ -47,8 +47,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace each node in `column` that `labels` lists by its label."""
     renames = labels.selectExpr(f"node AS {column}", "label AS new_label")
-    joined = lookup(rows, renames, column, "left")
-    return joined.selectExpr(*(f"nvl(new_label, {name}) AS {name}" if name == column else name for name in rows.columns))
+    columns = [f"nvl(new_label, {name}) AS {name}" if name == column else name for name in rows.columns]
+    return lookup(rows, renames, column, "left").selectExpr(*columns)
 
 
 def final_labels(passes: Sequence[DataFrame]) -> DataFrame:

@@ -21,13 +21,16 @@ OWNED_BY_REPOSITORY = tuple(
 
 
 def store_tables(warehouse: Warehouse, tables: Tables) -> None:
-    """Replace the warehouse's tables by the given ones, clustered for lookups.
+    """Replace the warehouse's tables by the given ones, clustered for lookups."""
+    with warehouse.update() as update:
+        _replace_all(update, _clustered_tables(tables))
 
-    Given the warehouse itself, this compacts the small folders that many batches have left.
-    """
-    names = [name for name in WAREHOUSE_TABLES if name in tables]
+
+def compact(warehouse: Warehouse) -> None:
+    """Rewrite every table, which batches leave spread over many folders, as one, and restore its layout."""
     with warehouse.update() as update:
-        _replace_all(update, {name: clustered(tables[name], WAREHOUSE_TABLES[name]) for name in names})
+        written = {name: update[name] for name in update.tables}
+        _replace_all(update, written | _clustered_tables(written))
 
 
 def requested_repositories(repositories: DataFrame, requests: DataFrame) -> DataFrame:
@@ -76,6 +79,10 @@ def delete_contributors(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return outcomes
 
 
+def _clustered_tables(tables: Tables) -> dict[str, DataFrame]:
+    return {name: clustered(tables[name], table) for name, table in WAREHOUSE_TABLES.items() if name in tables}
+
+
 def _without(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return rows.join(ids.toDF(column), column, "left_anti").select(rows.columns)
 
