@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.ingest.records import parse_contributors, parse_repositories, usable
+from commitlake.ingest.records import parse_contributors, parse_languages, parse_repositories, usable
 from commitlake.operators.merge import last_per_key
 from commitlake.operators.ordered import spells
 from commitlake.schema import RUN, SOURCE_ORDER
@@ -51,6 +51,19 @@ def repo_metadata_drift(repositories: DataFrame, repo_responses: DataFrame) -> D
     )
 
 
+def stale_languages(languages: DataFrame, language_responses: DataFrame) -> DataFrame:
+    """Stored languages that their repository's latest well-formed record no longer lists.
+
+    The upsert never removes a language, so these go on counting in every share.
+    """
+    records = usable(parse_languages(language_responses)).selectExpr(*RUN, "sizes.language AS listed")
+    return (
+        languages.join(last_per_key(records, ["repo_id"], ["run_at"]), "repo_id")
+        .where("NOT array_contains(listed, language)")
+        .selectExpr("repo_id", "language", "bytes", "run_at AS checked_at")
+    )
+
+
 def repo_metric_history(repo_responses: DataFrame) -> DataFrame:
     """Each repository's stars, forks and open issues as periods of validity without gaps or overlaps."""
     records = pin(usable(parse_repositories(repo_responses)).select(*RUN, *METRICS))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.dates import Moment, instant, seconds_between
+from commitlake.ingest.merges import first_unstored
 from commitlake.ingest.paging import MAX_COMMITS, page_sizes, paging_ends
+from commitlake.ingest.records import parse_commits, usable
 from commitlake.operators.joins import union_all
 from commitlake.operators.ordered import following, previous, scan, slice_hot_keys
 from commitlake.schema import PAGED_KINDS, RUN, Responses
@@ -24,6 +26,41 @@ def paging_outcomes(responses: Responses) -> DataFrame:
     )
 
 
+def commit_limit_losses(commit_pages: DataFrame, commits: DataFrame, max_commits: int = MAX_COMMITS) -> DataFrame:
+    """The landed commits that are not stored, and that only lifting the commit limit would load.
+
+    Every run starts again at the newest commit, so a later one does not get to them either.
+    `lowest_seq` is the smallest limit under which some run would offer the commit.
+    """
+    records = pin(usable(parse_commits(commit_pages)).select("sha", "committed_at", "seq", *RUN))
+    nearest = first_unstored(commits, records, ["seq", "run_at", "repo_id"])
+    return nearest.where(f"seq > {max_commits:d}").selectExpr("sha", "repo_id", "committed_at", "seq AS lowest_seq")
+
+
+def clock_anomalies(repositories: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per repository, the commits whose author's clock is in doubt, because they put stray months into its charts.
+
+    The `anomaly` is `after_load` for a commit dated more than a day after it was loaded, and
+    `before_creation` for one dated more than a year before the repository was created.
+    """
+    anomaly = """
+        CASE WHEN committed_at > inserted_at + INTERVAL 1 DAY THEN 'after_load'
+             WHEN committed_at < created_at - INTERVAL 365 DAYS THEN 'before_creation'
+        END AS anomaly
+    """
+    return (
+        commits.join(repositories.selectExpr("id AS repo_id", "created_at"), "repo_id")
+        .selectExpr("repo_id", anomaly, "committed_at")
+        .where("anomaly IS NOT NULL")
+        .groupBy("repo_id", "anomaly")
+        .agg(
+            F.expr("count(*) AS commit_count"),
+            F.expr("min(committed_at) AS earliest"),
+            F.expr("max(committed_at) AS latest"),
+        )
+    )
+
+
 def sync_freshness(
     repositories: DataFrame, sync_log: DataFrame, due: Moment, max_commits: int = MAX_COMMITS
 ) -> DataFrame:

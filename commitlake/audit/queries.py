@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.audit import attribution, constraints, drift, loading
 from commitlake.functions.dates import Moment
+from commitlake.ingest.paging import MAX_COMMITS
 from commitlake.operators.joins import union_all
 from commitlake.schema import PAGED_KINDS
 from commitlake.sources.tables import open_tables
@@ -33,6 +34,18 @@ def paging_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.paging_outcomes(open_tables(spark, data_dir).responses("repositories", *PAGED_KINDS))
 
 
+def commit_limit_losses(spark: SparkSession, data_dir: str, max_commits: int = MAX_COMMITS) -> DataFrame:
+    """Landed commits that no sync will load while the commit limit stands."""
+    tables = open_tables(spark, data_dir)
+    return loading.commit_limit_losses(tables["commit_pages"], tables["commits"], max_commits)
+
+
+def clock_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository's commits that are dated after their load or long before its creation."""
+    tables = open_tables(spark, data_dir)
+    return loading.clock_anomalies(tables["repositories"], tables["commits"])
+
+
 def sync_freshness(spark: SparkSession, data_dir: str, due: Moment = "2025-06-01") -> DataFrame:
     """Which repositories are overdue for a sync, or keep hitting the commit limit."""
     tables = open_tables(spark, data_dir)
@@ -68,6 +81,12 @@ def repo_metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.repo_metadata_drift(tables["repositories"], tables["repo_responses"])
 
 
+def stale_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored languages that the source no longer lists for their repository."""
+    tables = open_tables(spark, data_dir)
+    return drift.stale_languages(tables["languages"], tables["language_responses"])
+
+
 def repo_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of stars, forks and open issues, as periods of validity."""
     return drift.repo_metric_history(open_tables(spark, data_dir)["repo_responses"])

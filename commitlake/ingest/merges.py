@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.dates import Moment, instant
 from commitlake.ingest.records import language_sizes
-from commitlake.operators.joins import probe, union_all
+from commitlake.operators.joins import not_stored, probe, union_all
 from commitlake.operators.merge import MergeRule, first_per_key, with_new_ids
 from commitlake.schema import COMMITS, NOW, REPOSITORIES, RUN, SOURCE_ORDER, SYNC_LOG, Field, Table
 
@@ -68,8 +68,7 @@ def summary_rows(contributors: DataFrame, commits: DataFrame, inserted: DataFram
 
 def first_unstored(commits: DataFrame, offered: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first offered row of each sha that is not stored, whichever repository offers it."""
-    stored = probe(commits.select("sha"), offered, ["sha"])
-    return first_per_key(offered, ["sha"], order).join(stored, "sha", "left_anti")
+    return first_per_key(not_stored(offered, commits, ["sha"]), ["sha"], order)
 
 
 def resolve_contributors(records: DataFrame, contributors: DataFrame) -> DataFrame:

@@ -81,11 +81,11 @@ def parse_repositories(responses: DataFrame) -> DataFrame:
 
 def parse_contributors(pages: DataFrame) -> DataFrame:
     """Contributor records, with the reason `ANONYMOUS` for entries without an account."""
-    return _parse(page_records(pages), CONTRIBUTOR_RECORD, {ANONYMOUS: ["type = 'Anonymous'"]})
+    return _parse(page_records(pages).drop("seq"), CONTRIBUTOR_RECORD, {ANONYMOUS: ["type = 'Anonymous'"]})
 
 
 def parse_commits(pages: DataFrame, max_commits: int | None = None) -> DataFrame:
-    """Flattened commit records, at most `max_commits` per run. `login` is the author's account."""
+    """Flattened commit records up to each run's `seq` of `max_commits`. `login` is the author's account."""
     return _json_if_malformed(_parse(page_records(pages, max_commits), COMMIT_RECORD))
 
 
@@ -131,9 +131,9 @@ def _parse(records: DataFrame, keys: Sequence[Key], skips: Mapping[str, list[str
     columns = {key.column.name: _value(key) for key in keys if key.column}
     reason = _first_fault({**(skips or {}), **_faults(keys)})
     return (
-        records.selectExpr(*LOCATION, "record", f"try_cast(record AS {record_schema(keys)}) AS json")
+        records.selectExpr("*", f"try_cast(record AS {record_schema(keys)}) AS json")
         .selectExpr("*", evaluated_once(**columns))
-        .selectExpr(*LOCATION, "record", *columns, f"{reason} AS reason")
+        .selectExpr(*records.columns, *columns, f"{reason} AS reason")
     )
 
 

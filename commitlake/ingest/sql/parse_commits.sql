@@ -1 +1 @@
-SELECT * EXCLUDE (seq, record, reason) FROM ({{commit_records}}) WHERE reason IS NULL
+SELECT * EXCLUDE (record, reason) REPLACE (seq::BIGINT AS seq) FROM ({{commit_records}}) WHERE reason IS NULL

@@ -20,6 +20,7 @@ PRIOR_WEIGHT = 5
 FADING_DAYS = 365
 
 _LINK = ["contributor_id", "repo_id"]
+_PLACES_PER_ROW = 10_000
 # Scores are summed as decimals, so the order of the terms cannot change a ranking.
 _SCORE = "decimal(24,15)"
 
@@ -47,9 +48,7 @@ def recommend_repositories(commits: DataFrame, contributors: DataFrame, cutoff:
         "related_repo_id AS repo_id",
         f"cast(shared_contributors / (people + {SHRINKAGE}) AS {_SCORE}) AS affinity",
     )
-    # Someone who is in h repositories finds n others among the h + n most popular.
-    places = links.groupBy("contributor_id").count().selectExpr("*", f"explode(sequence(1, count + {n:d})) AS place")
-    popular = places.join(popularity, "place").select(_LINK)
+    popular = _popular_places(links, n).join(popularity, "place").select(_LINK)
 
     scored = (
         union_all([nearby, popular, links.selectExpr(*_LINK, "true AS is_own")])
@@ -61,3 +60,18 @@ def recommend_repositories(commits: DataFrame, contributors: DataFrame, cutoff:
     )
     best = top_per_group(scored, ["contributor_id"], "score DESC, repo_id", n)
     return best.select("contributor_id", "rank", "repo_id", "score")
+
+
+def _popular_places(links: DataFrame, n: int) -> DataFrame:
+    """Each `place` in the popularity ranking that a person needs.
+
+    Someone who is in h repositories finds n others among the first h + n. The places are counted
+    out in stretches, so that several tasks share those of someone who is everywhere.
+    """
+    return (
+        links.groupBy("contributor_id")
+        .agg(F.expr(f"count(*) + {n:d} AS needed"))
+        .selectExpr("*", f"explode(sequence(1, needed, {_PLACES_PER_ROW})) AS start")
+        .repartition("contributor_id", "start")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, needed))) AS place")
+    )

@@ -18,17 +18,34 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
     return rows.join(per_key.withColumns({name: F.expr(f"greatest({name}, {name})") for name in key}), key, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by the size of their files, would broadcast these rows in a join."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def probe(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table, unique by `key`, whose key occurs in a batch.
+    """The rows of a large table whose key occurs in a batch. Either side may have hot keys.
 
-    With the batch on the right, a small one is broadcast and the table is scanned, not shuffled.
+    The keys of a small batch are broadcast, so the table is scanned but not shuffled.
     """
-    return table.join(batch.select(*key).distinct(), list(key), "left_semi")
+    keys = batch.selectExpr(*key)
+    if fits_broadcast(keys):
+        return table.join(keys, list(key), "left_semi")
+    return lookup(table, keys.distinct(), key, "left_semi")
 
 
 def not_stored(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key is missing from a much larger table that is unique by it."""
-    return lookup(batch, probe(table.select(*key), batch, key), key, "left_anti")
+    """The rows of a batch whose key is missing from a table that is unique by it.
+
+    An anti join cannot broadcast its left side, so even a tiny batch would have all stored keys
+    shuffled. They are therefore first narrowed down by the hashes of the batch's keys.
+    """
+    stored, hashed = table.selectExpr(*key), f"xxhash64({', '.join(key)})"
+    hashes = batch.selectExpr(f"{hashed} AS key_hash")
+    if not fits_broadcast(stored) and fits_broadcast(hashes):
+        stored = stored.join(hashes, F.expr(f"{hashed} = key_hash"), "left_semi")
+    return batch.join(stored, list(key), "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from commitlake.ingest import records
 from commitlake.ingest.clashes import checked_contributors, checked_repositories
-from commitlake.operators.joins import union_all
+from commitlake.operators.joins import not_stored, union_all
 from commitlake.schema import RESPONSES, Responses
 from commitlake.session import concurrently
 from commitlake.sources.store import Store, Update
@@ -47,5 +47,5 @@ def quarantined_records(warehouse: Store) -> DataFrame:
 
 def _set_aside(update: Update, kind: str, rows: DataFrame, key: list[str]) -> None:
     table = f"quarantine/{kind}"
-    unseen = rows.join(update[table], key, "left_anti").select(rows.columns) if table in update else rows
+    unseen = not_stored(rows, update[table], key).select(rows.columns) if table in update else rows
     update.append(table, unseen)

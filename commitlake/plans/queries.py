@@ -104,14 +104,14 @@ def insert_commits(spark: SparkSession, data_dir: str, target: str | None = None
 
 def touch_last_synced(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the commit feed, and move last_synced_at on the repositories that gain a commit."""
-    tables, warehouse = working_copy(spark, data_dir, target)
+    tables, warehouse = working_copy(spark, data_dir, target, overlay=True)
     inserted = feed.insert_commits(warehouse, tables["commit_feed"], [derived.touch_last_synced])
     return receipts.repository_gains(warehouse["repositories"], inserted)
 
 
 def refresh_contributor_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the commit feed, and recount the contributors who gain a commit."""
-    tables, warehouse = working_copy(spark, data_dir, target)
+    tables, warehouse = working_copy(spark, data_dir, target, overlay=True)
     derived.backfill_contributor_summary(warehouse)
     previous = warehouse[derived.SUMMARY]
     inserted = feed.insert_commits(warehouse, tables["commit_feed"], [derived.refresh_summary])

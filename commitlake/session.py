@@ -24,6 +24,8 @@ PREFERRED_SETTINGS = {
     # One repository or bot can hold a third of a table. Its join partition has to be split
     # even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Streams have no watermark, so their state only grows. It is kept off the heap, and a batch
     # uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (

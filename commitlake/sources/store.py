@@ -28,20 +28,25 @@ from commitlake.sources.scratch import pin, scratch_scope
 
 @dataclass
 class Listing:
-    """The folders of one table: as last written whole, rows added since, and rows changed since by `key`."""
+    """The folders of one table: as last written whole, rows added since, and rows changed since by `key`.
+
+    A table that `extends_seed` has never been written whole, and begins with the seeded rows instead.
+    """
 
     schema: str
     whole: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
     changed: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    extends_seed: bool = False
 
 
 class Store(Mapping[str, DataFrame]):
     """Maps table names to their last published rows.
 
     `seed` supplies the tables that the store has not written yet. A seeded table is read where
-    it lies until a job first changes it; from then on the store holds all of it.
+    it lies until a job first changes it; from then on the store holds all of it. An `overlay`
+    does not copy a table just to append to it, and therefore needs the same seed whenever it is opened.
     """
 
     format = "parquet"
@@ -51,10 +56,11 @@ class Store(Mapping[str, DataFrame]):
     rewrite_below_bytes = 128 * 1024 * 1024
     max_changed_folders = 32
 
-    def __init__(self, spark: SparkSession, path: str, seed: Tables | None = None):
+    def __init__(self, spark: SparkSession, path: str, seed: Tables | None = None, overlay: bool = False):
         self.spark = configure(spark)
         self.path = str(path).rstrip("/")
         self.seed = {} if seed is None else seed
+        self.overlay = overlay
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.snapshot()[name]
@@ -141,6 +147,8 @@ class Snapshot(Mapping[str, DataFrame]):
             return self.store.seed[name]
         table = self.tables[name]
         rows = self._scan(table.schema, table.whole + table.added)
+        if table.extends_seed:
+            rows = self.store.seed[name].unionByName(rows)
         if not table.changed:
             return rows
         changes = last_per_key(self._scan(f"{table.schema}, change int", table.changed), table.key, ["change"])
@@ -185,8 +193,12 @@ class Update(Snapshot):
         self.tables[name] = Listing(_ddl(rows), [self._write(name, rows)])
 
     def adopt(self, name: str) -> None:
-        """Copy a table that is still only seeded into the store. `append` does so too, if need be."""
-        if name in self and name not in self.tables:
+        """Take a table that is still only seeded into the store. `append` does so too, if need be."""
+        if name in self.tables or name not in self:
+            return
+        if self.store.overlay:
+            self.tables[name] = Listing(_ddl(self[name]), extends_seed=True)
+        else:
             self.replace(name, self[name])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:

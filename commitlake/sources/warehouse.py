@@ -59,7 +59,9 @@ def clustered(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns(layout).orderBy(*layout).drop(*layout)
 
 
-def working_copy(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[TableFolder, Warehouse]:
+def working_copy(
+    spark: SparkSession, data_dir: str, path: str | None = None, overlay: bool = False
+) -> tuple[TableFolder, Warehouse]:
     """A data folder to read, and a warehouse that starts from it; in the scratch space by default."""
     tables = open_tables(spark, data_dir)
-    return tables, Warehouse(spark, path or new_folder(spark, "warehouse"), seed=tables)
+    return tables, Warehouse(spark, path or new_folder(spark, "warehouse"), tables, overlay)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from commitlake.operators.joins import lookup, union_all
+from commitlake.operators.joins import lookup, probe, union_all
 from commitlake.operators.merge import MergeRule
 from commitlake.schema import Tables
 from commitlake.sources.scratch import pin
@@ -51,18 +51,14 @@ def _merge_bursts(update: Update, feed: DataFrame, gap: int) -> None:
 
     first, last = _slot("burst_start", gap), _slot("burst_end", gap)
     reach = current_bursts(update).selectExpr("*", f"explode(sequence({first} - 1, {last} + 1)) AS slot")
-    touched = pin(_in_slots(reach, arrived).select(*_BURST, "burst_end").distinct())
+    touched = pin(probe(reach, arrived, _SLOT).select(*_BURST, "burst_end").distinct())
     slots = touched.selectExpr("repo_id", f"explode(sequence({first}, {last})) AS slot").union(arrived.select(_SLOT))
-    recounted = _bursts(pin(_in_slots(update[DELIVERIES], slots)), gap)
+    recounted = _bursts(pin(probe(update[DELIVERIES], slots, _SLOT)), gap)
     # A touched burst counts as absorbed unless a recounted one still starts where it did.
     versions = [touched.selectExpr("*", "true AS absorbed", "1 AS step"), recounted.selectExpr("*", "2 AS step")]
     update.upsert(BURSTS, union_all(versions), MergeRule(_BURST, ["step"]))
 
 
-def _in_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
-    return lookup(rows, slots.select(_SLOT).distinct(), _SLOT, "left_semi")
-
-
 def _bursts(deliveries: DataFrame, gap: int) -> DataFrame:
     timeline = "OVER (PARTITION BY repo_id ORDER BY slot)"
     starts = (

@@ -22,21 +22,27 @@ def stream_commits(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Insert the feed's commits as they arrive, with sync times and summary in step; return the new ones."""
-    return _stream_feed(spark, data_dir, target, deliveries, FOLLOWERS).snapshot().appended("commits")
+    tables, warehouse = working_copy(spark, data_dir, target)
+    _replay_feed(tables["commit_feed"], warehouse, FOLLOWERS, deliveries)
+    return warehouse.snapshot().appended("commits")
 
 
 def stream_contributor_summary(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep every contributor's commit total current while commits stream in."""
-    return _stream_feed(spark, data_dir, target, deliveries, [refresh_summary])[SUMMARY]
+    tables, warehouse = working_copy(spark, data_dir, target, overlay=True)
+    _replay_feed(tables["commit_feed"], warehouse, [refresh_summary], deliveries)
+    return warehouse[SUMMARY]
 
 
 def stream_monthly_commits(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep monthly commit and contributor counts current, also when back-dated commits arrive."""
-    return _stream_feed(spark, data_dir, target, deliveries, [commits.update_monthly_commits])[commits.MONTHLY]
+    tables, warehouse = working_copy(spark, data_dir, target, overlay=True)
+    _replay_feed(tables["commit_feed"], warehouse, [commits.update_monthly_commits], deliveries)
+    return warehouse[commits.MONTHLY]
 
 
 def stream_push_bursts(
@@ -112,14 +118,10 @@ def stream_sync_warehouse(
     return status.join(sync.waiting_runs(warehouse), "repo_id", "left").fillna(0, ["waiting_runs"])
 
 
-def _stream_feed(
-    spark: SparkSession, data_dir: str, target: str | None, deliveries: int, followers: Sequence[Follower]
-) -> Warehouse:
-    tables, warehouse = working_copy(spark, data_dir, target)
+def _replay_feed(feed: DataFrame, warehouse: Warehouse, followers: Sequence[Follower], deliveries: int) -> None:
     replay(
-        {"feed": tables["commit_feed"]},
+        {"feed": feed},
         "feed_id",
         lambda streams, checkpoint: commits.stream_commits(streams["feed"], warehouse, checkpoint, followers),
         deliveries,
     )
-    return warehouse

@@ -8,7 +8,7 @@ import pytest
 
 from commitlake.operators import ordered
 from commitlake.operators.components import connected_components
-from commitlake.operators.joins import lookup
+from commitlake.operators.joins import lookup, not_stored
 from commitlake.operators.merge import MergeRule, upsert, with_new_ids
 from tests.support import LIKE_A_LARGE_TABLE, bag, components, plan_of, rows, settings
 
@@ -99,6 +99,14 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
     assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize(("threshold", "narrows"), [("-1", False), ("10k", True), ("10m", False)])
+def test_a_small_batch_narrows_a_large_table_before_it_is_shuffled(spark, threshold, narrows):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        fresh = not_stored(spark.range(-2, 3), spark.range(100_000), ["id"])
+        assert ("key_hash" in plan_of(fresh)) == narrows
+        assert bag(fresh) == [(-2,), (-1,)]
+
+
 def test_components_hold_long_chains_and_stars_together(spark):
     chance = random.Random(2)
     chain = [(node, node + 1) for node in range(-300, 300)]

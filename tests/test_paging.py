@@ -8,7 +8,7 @@ from commitlake.functions.variants import array_elements_with_text
 from commitlake.ingest import paging
 from commitlake.sources.landing import land_responses, read_landing
 from tests.samples import response
-from tests.support import LIKE_A_LARGE_TABLE, bag, settings, table
+from tests.support import LIKE_A_LARGE_TABLE, at, bag, settings, table
 
 FULL = [0] * 100
 UNREADABLE = [None, "", "null", "<html>", "[0, 0", "{}", "[0] tail", "[0],[0]", "[0]]", "['0']", "[NaN]", '"[0]"']
@@ -80,3 +80,11 @@ def test_any_body_survives_the_landing_folder(spark, tmp_path):
     pages = table(spark, "commit_pages", [response(body, page) for page, body in enumerate(bodies)])
     land_responses(spark, {"commits": pages}, str(tmp_path))
     assert bag(read_landing(spark, str(tmp_path), "commits")["commits"]) == bag(pages)
+
+
+def test_a_fetcher_may_write_times_with_any_precision(spark, tmp_path):
+    line = {"repo_id": 7, "run_at": "2025-08-01T06:00:00Z", "status": 200, "landed_at": "2025-08-01T08:00:09.5+02:00"}
+    (tmp_path / "languages").mkdir()
+    (tmp_path / "languages" / "fetched.txt").write_text(json.dumps(line))
+    landed = read_landing(spark, str(tmp_path), "languages")["languages"]
+    assert bag(landed) == [(7, at("2025-08-01 06:00"), 200, None, at("2025-08-01 06:00:09.5"))]

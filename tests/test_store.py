@@ -35,6 +35,14 @@ def test_a_reader_keeps_its_version_and_a_written_table_needs_no_seed(spark, sto
     assert bag(Store(spark, store.path)["numbers"]) == [(0,), (1,), (2,)]
 
 
+def test_an_overlay_appends_without_copying_its_seed(spark, store):
+    overlay = Store(spark, store.path, store.seed, overlay=True)
+    with overlay.update() as update:
+        update.append("numbers", spark.range(2, 3))
+    assert bag(overlay["numbers"]) == [(0,), (1,), (2,)]
+    assert spark.read.parquet(*overlay.snapshot().folders("numbers")).count() == 1
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store):
     with pytest.raises(FileExistsError), store.update() as slower:
         slower.replace("numbers", spark.range(5))

@@ -136,7 +136,8 @@ def test_a_run_is_synced_once_it_is_complete_and_puts_no_older_values_back(inbox
     def state():
         newest = [("repositories", "stars"), ("contributors", "login"), ("languages", "bytes")]
         shas = [sha for (sha,) in bag(warehouse.snapshot().appended("commits"), "sha")]
-        return [bag(warehouse[name], "id", column)[0][1] for name, column in newest], shas, warehouse["sync_log"].count()
+        values = [bag(warehouse[name], "id", column)[0][1] for name, column in newest]
+        return values, shas, warehouse["sync_log"].count()
 
     older, newer, unfinished = numbered_run(1, RUN_1), numbered_run(2, RUN_2), numbered_run(3, RUN_3)
     late = {"languages": older.pop("languages")}
