@@ -67,10 +67,10 @@ def _delete(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Rewrite the tables in their layout for lookups, and list the folders that are no longer in use."""
+    """Rewrite the tables in their layout for lookups, and list the paths that are no longer in use."""
     warehouse = _warehouse(args)
     maintenance.compact(warehouse)
-    print(*warehouse.unused_folders(), sep="\n")
+    print(*warehouse.unused_paths(), sep="\n")
 
 
 def _check(args: Namespace) -> int:

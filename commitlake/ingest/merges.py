@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.dates import Moment, instant
 from commitlake.ingest.records import language_sizes
-from commitlake.operators.joins import not_stored, probe, union_all
+from commitlake.operators.joins import narrowed, not_stored, probe, union_all
 from commitlake.operators.merge import MergeRule, first_per_key, with_new_ids
 from commitlake.schema import COMMITS, NOW, REPOSITORIES, RUN, SOURCE_ORDER, SYNC_LOG, Field, Table
 
@@ -91,16 +91,15 @@ def new_log_rows(sync_log: DataFrame, runs: DataFrame, fetched: DataFrame, max_c
     commits = "sum(if(kind = 'commits', records, 0))"
     if max_commits is not None:
         commits = f"least({commits}, {max_commits:d})"
+    logged = narrowed(sync_log.selectExpr("repo_id", "synced_at AS run_at", "false AS is_due"), runs, RUN)
     rows = (
-        union_all([runs.selectExpr(*RUN, "true AS is_due"), fetched])
+        union_all([runs.selectExpr(*RUN, "true AS is_due"), logged, fetched])
         .groupBy("repo_id", F.expr("run_at AS synced_at"))
         .agg(
-            F.expr("bool_or(is_due) AS is_due"),
+            F.expr("bool_and(is_due) AS is_due"),
             F.expr(f"int({commits}) AS commits_fetched"),
             F.expr("int(sum(if(kind = 'contributors', records, 0))) AS contributors_fetched"),
         )
         .where("is_due")
-        .join(sync_log.selectExpr("repo_id", "synced_at", "true AS is_logged"), ["repo_id", "synced_at"], "left")
-        .where("is_logged IS NULL")
     )
     return with_new_ids(rows, sync_log, ["repo_id", "synced_at"]).select(SYNC_LOG.columns)

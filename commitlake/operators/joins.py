@@ -35,17 +35,28 @@ def probe(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     return lookup(table, keys.distinct(), key, "left_semi")
 
 
+def narrowed(table: DataFrame, batch: DataFrame, *keys: Sequence[str]) -> DataFrame:
+    """At least those rows of a table that share one of the `keys` with a batch, once per key at most.
+
+    Where a small batch meets a large table, the hashes of its keys are broadcast and filter the
+    scan, so that the next shuffle has little to move. Otherwise this is the whole table.
+    """
+    hashes = [f"xxhash64({', '.join(key)})" for key in keys]
+    if fits_broadcast(table) or not fits_broadcast(batch.selectExpr(hashes[0])):
+        return table
+    return union_all(
+        table.join(batch.selectExpr(f"{hashed} AS key_hash"), F.expr(f"{hashed} = key_hash"), "left_semi")
+        for hashed in hashes
+    )
+
+
 def not_stored(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key is missing from a table that is unique by it.
 
-    An anti join cannot broadcast its left side, so even a tiny batch would have all stored keys
-    shuffled. They are therefore first narrowed down by the hashes of the batch's keys.
+    An anti join cannot broadcast its left side. Unless they are narrowed down first, even a tiny
+    batch has all stored keys shuffled.
     """
-    stored, hashed = table.selectExpr(*key), f"xxhash64({', '.join(key)})"
-    hashes = batch.selectExpr(f"{hashed} AS key_hash")
-    if not fits_broadcast(stored) and fits_broadcast(hashes):
-        stored = stored.join(hashes, F.expr(f"{hashed} = key_hash"), "left_semi")
-    return batch.join(stored, list(key), "left_anti")
+    return batch.join(narrowed(table.selectExpr(*key), batch, key), list(key), "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ overwritten or removed, so a reader is never disturbed. There is one writer at a
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -18,13 +19,16 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from commitlake.operators.joins import probe
+from commitlake.operators.joins import fits_broadcast, probe
 from commitlake.operators.merge import MergeRule, last_per_key, upsert
 from commitlake.schema import Tables
 from commitlake.session import configure
 from commitlake.sources import files
 from commitlake.sources.scratch import pin, scratch_scope
 
+# A listing or a table's folder, with its version.
+_OWN_PATH = re.compile(r"/_published/(\d{10})\.json$|/(\d{10})-[0-9a-f]{12}$")
+
 
 @dataclass
 class Listing:
@@ -51,8 +55,8 @@ class Store(Mapping[str, DataFrame]):
 
     format = "parquet"
     options: Mapping[str, str] = {}
-    # An upsert rewrites a table below this size. Of a larger one it writes only the changed rows,
-    # until there are this many folders of them.
+    # An upsert rewrites a table below this size. Of a larger one it writes only the changed rows, in
+    # up to this many folders, and only while readers can still apply them without a shuffle.
     rewrite_below_bytes = 128 * 1024 * 1024
     max_changed_folders = 32
 
@@ -93,17 +97,19 @@ class Store(Mapping[str, DataFrame]):
             yield update
         self._publish(update)
 
-    def unused_folders(self) -> list[str]:
-        """The folders left by earlier versions and stopped jobs, for a retention policy to remove.
+    def unused_paths(self) -> list[str]:
+        """What earlier versions and stopped jobs have left, for a retention policy to remove.
 
-        Those of the next version are not listed, because a running job may be writing them.
+        Folders of the next version are not listed, because a running job may be writing them.
         """
         current = self.snapshot()
         in_use = {_last_part(folder) for name in current.tables for folder in current.folders(name)}
+        in_use.add(f"{current.version:010d}.json")
         return sorted(
-            folder
-            for folder in files.matches(self.spark, f"{self.path}/{{*,*/*}}/{'[0-9]' * 10}-*")
-            if _last_part(folder) not in in_use and int(_last_part(folder)[:10]) <= current.version
+            path
+            for path in files.matches(self.spark, f"{self.path}/{{*,*/*}}/{'[0-9]' * 10}*")
+            if (own := _OWN_PATH.search(path)) and int(own[1] or own[2]) <= current.version
+            if _last_part(path) not in in_use
         )
 
     def writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
@@ -212,13 +218,20 @@ class Update(Snapshot):
     def upsert(self, name: str, batch: DataFrame, rule: MergeRule) -> None:
         """Merge a batch, which is read only once, into the table. A new table gets the batch's columns."""
         stored = self[name] if name in self else batch.limit(0)
-        if self._is_due_for_rewrite(name):
-            self.replace(name, upsert(stored, batch, rule))
-            return
-        table, batch = self.tables[name], pin(batch)
-        changed = upsert(probe(stored, batch, rule.key).select(stored.columns), batch, rule)
-        table.key = list(rule.key)
-        table.changed.append(self._write(name, changed.selectExpr("*", f"{len(table.changed)} AS change")))
+        if self._is_large(name):
+            table, batch = self.tables[name], pin(batch)
+            keys = self._scan(table.schema, table.changed).selectExpr(*rule.key).union(batch.selectExpr(*rule.key))
+            if len(table.changed) < self.store.max_changed_folders and fits_broadcast(keys):
+                changed = upsert(probe(stored, batch, rule.key).select(stored.columns), batch, rule)
+                table.key = list(rule.key)
+                table.changed.append(self._write(name, changed.selectExpr("*", f"{len(table.changed)} AS change")))
+                return
+        self.replace(name, upsert(stored, batch, rule))
+
+    def upserted(self, name: str) -> DataFrame:
+        """The rows that the last upsert of the table wrote: all of them if it rewrote the table."""
+        table = self.tables[name]
+        return self._scan(table.schema, table.changed[-1:] or table.whole)
 
     def reset(self) -> None:
         """Forget every written table and finished batch."""
@@ -229,11 +242,11 @@ class Update(Snapshot):
         """Record, together with the tables, that `job` has done this batch."""
         self.finished[job] = batch
 
-    def _is_due_for_rewrite(self, name: str) -> bool:
-        if name not in self.tables or len(self.tables[name].changed) >= self.store.max_changed_folders:
-            return True
+    def _is_large(self, name: str) -> bool:
+        if name not in self.tables:
+            return False
         size = sum(files.size_in_bytes(self.spark, folder) for folder in self.folders(name))
-        return size < self.store.rewrite_below_bytes
+        return size >= self.store.rewrite_below_bytes
 
     def _write(self, name: str, rows: DataFrame) -> str:
         part = f"{name}/{self.version + 1:010d}-{uuid4().hex[:12]}"

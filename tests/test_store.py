@@ -66,15 +66,16 @@ def test_a_large_table_gets_only_its_changed_rows_written(spark, store, rewrite_
 
 
 def test_replaced_folders_are_listed_but_not_removed(spark, store):
-    written = []
+    (Path(store.path) / "landing" / "0000000001-not-the-stores").mkdir(parents=True)
+    written = [f"{store.path}/_published/0000000001.json"]
     for _ in range(2):
         with store.update() as update:
             update.replace("kind/nested", spark.range(1))
             update.replace("numbers", spark.range(1))
             written += update.folders("kind/nested") + update.folders("numbers")
-            assert store.unused_folders() == []
-    assert [folder.removeprefix("file:") for folder in store.unused_folders()] == written[:2]
-    assert all(Path(folder).exists() for folder in written)
+            assert store.unused_paths() == []
+    assert [path.removeprefix("file:") for path in store.unused_paths()] == written[:3]
+    assert all(Path(path).exists() for path in written)
 
 
 def test_a_warehouse_table_must_have_its_declared_columns(spark, warehouse):

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from commitlake import Warehouse
+from commitlake.plain_sql import plain_sql
 from commitlake.plans.feed import FOLLOWERS
 from commitlake.schema import RESPONSES, TABLES
-from commitlake.streaming import bursts, commits, health, pages, repositories, sync
+from commitlake.streaming import bursts, commits, health, pages, queries, repositories, sync
 from tests.samples import (
     RUN_1,
     RUN_2,
@@ -22,7 +23,7 @@ from tests.samples import (
     response,
     run,
 )
-from tests.support import bag, write_table
+from tests.support import assert_same_rows, bag, data_folder, dicts, run_sql, write_table
 
 
 class Inbox:
@@ -153,3 +154,19 @@ def test_a_run_is_synced_once_it_is_complete_and_puts_no_older_values_back(inbox
     sync.sync_waiting_runs(warehouse, before="2026-01-01")
     assert state() == ([3, "Ann2", 3], ["d1", "d2", "d3"], 4)
     assert warehouse[sync.WAITING].isEmpty()
+
+
+def test_the_continuous_sync_ends_where_one_batch_does(spark):
+    folder = data_folder("0.01")
+    batch = {row["repo_id"]: row for row in run_sql(folder, plain_sql("sync_warehouse")).to_pylist()}
+    settled = [row for row in dicts(queries.stream_sync_warehouse(spark, folder)) if not row["waiting_runs"]]
+    assert len(settled) > 0.9 * len(batch)
+    # Which fork a shared commit is stored under depends on who comes first, so commits are left out.
+    for column in ("stars", "last_synced_at", "language_bytes", "logged_runs"):
+        assert [row[column] for row in settled] == [batch[row["repo_id"]][column] for row in settled]
+
+
+@pytest.mark.parametrize("name", ["stream_contributor_summary", "stream_push_bursts"])
+def test_the_cut_into_batches_does_not_matter(spark, odd_folder, name):
+    streamed = getattr(queries, name)(spark, odd_folder, deliveries=5)
+    assert_same_rows(streamed.toArrow(), run_sql(odd_folder, plain_sql(name)))
