@@ -1,4 +1,7 @@
-"""Languages across repositories. Their names compare exactly, case included."""
+"""Languages across repositories. Their names compare exactly, case included.
+
+A repository has one row per language, a few hundred at most, so a window may run over them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -129,23 +129,21 @@ def rolling_active_contributors(commits: DataFrame, spans: Sequence[int] = (7, 3
             f"lead(day) OVER ({timeline}) - day AS silence_after",
         )
     )
-    # Rows of day, span and change. The span 0 carries the day's commits.
-    events = ["day, 0, commit_count"]
+    # An active day gives one row with its commits and entries, and one later row for each exit.
+    changes = [f"change_{span}" for span in spans]
+    entries = (f"if(contributor_id IS NULL OR silence_before <= {span}, 0, 1)" for span in spans)
+    events = [f"day, commit_count, {', '.join(entries)}"]
     for span in spans:
-        events.append(f"day, {span}, if(contributor_id IS NULL OR silence_before <= {span}, 0L, 1L)")
-        events.append(f"day + {span}, {span}, if(contributor_id IS NULL OR silence_after <= {span}, 0L, -1L)")
-    running = "OVER (PARTITION BY repo_id ORDER BY day)"
+        exit_day = f"if(contributor_id IS NULL OR silence_after <= {span}, NULL, day + {span})"
+        events.append(f"{exit_day}, 0L, {', '.join('-1' if other == span else '0' for other in spans)}")
+    running = "OVER (PARTITION BY repo_id ORDER BY day ROWS UNBOUNDED PRECEDING)"
+    stacked = f"stack({len(events)}, {', '.join(events)}) AS (day, commit_count, {', '.join(changes)})"
     return (
-        days.selectExpr("repo_id", f"stack({len(events)}, {', '.join(events)}) AS (day, span, change)")
-        .where("change != 0")
+        days.selectExpr("repo_id", stacked)
+        .where("day IS NOT NULL")
         .groupBy("repo_id", "day")
-        .agg(*(F.expr(f"sum(if(span = {span}, change, 0)) AS change_{span}") for span in (0, *spans)))
-        .selectExpr(
-            "repo_id",
-            "day",
-            "change_0 AS commit_count",
-            *(f"sum(change_{span}) {running} AS active_{span}d" for span in spans),
-        )
+        .agg(*(F.expr(f"sum({column}) AS {column}") for column in ("commit_count", *changes)))
+        .selectExpr("repo_id", "day", "commit_count", *(f"sum(change_{n}) {running} AS active_{n}d" for n in spans))
         .where("commit_count > 0")
         .withColumn("day", F.date_from_unix_date("day"))
     )

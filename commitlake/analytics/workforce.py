@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from commitlake.analytics.people import bot_accounts, contributions
 from commitlake.functions.numbers import percentage
-from commitlake.operators.joins import union_all
+from commitlake.operators.joins import fits_broadcast, union_all
 
 
 def repo_bus_factor(commits: DataFrame, contributors: DataFrame) -> DataFrame:
@@ -60,13 +60,13 @@ def owner_rollup(repositories: DataFrame, commits: DataFrame, contributors: Data
 def commit_punch_card(commits: DataFrame, contributors: DataFrame) -> DataFrame:
     """Commits of people, bots and unattributed authors in each hour of the week, Monday being 1."""
     kind = "CASE WHEN contributor_id IS NULL THEN 'unattributed' WHEN is_bot THEN 'bot' ELSE 'person' END"
-    counted = (
-        commits.where("committed_at IS NOT NULL")
-        .groupBy("contributor_id", F.expr("weekday(committed_at) * 24 + hour(committed_at) AS cell"))
-        .agg(F.count("*").alias("commits"))
-        .join(bot_accounts(contributors), "contributor_id", "left")
-        .selectExpr(f"{kind} AS author_kind", "cell", "commits")
+    bots = bot_accounts(contributors)
+    cells = commits.where("committed_at IS NOT NULL").selectExpr(
+        "contributor_id", "weekday(committed_at) * 24 + hour(committed_at) AS cell", "1L AS commits"
     )
+    if not fits_broadcast(bots):
+        cells = cells.groupBy("contributor_id", "cell").agg(F.sum("commits").alias("commits"))
+    counted = cells.join(bots, "contributor_id", "left").selectExpr(f"{kind} AS author_kind", "cell", "commits")
     blank = commits.sparkSession.range(0, 7 * 24, numPartitions=1).selectExpr(
         "explode(array('person', 'bot', 'unattributed')) AS author_kind", "int(id) AS cell", "0L AS commits"
     )

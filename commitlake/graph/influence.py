@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.graph.network import NODE, Network, open_network
@@ -11,29 +11,33 @@ from commitlake.sources.scratch import new_folder, pin
 
 DAMPING = 0.85
 
-# Scores are scaled to average 1 until the end, so the teleport share is 1 - DAMPING.
-_SCORE = f"{1 - DAMPING}D + {DAMPING}D * sum(received) AS score"
+# What every node gets by teleporting. Scores are scaled to average 1 until the end.
+_TELEPORT = f"{1 - DAMPING}D"
 
 
 def influence_rank(commits: DataFrame, contributors: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The PageRank of every person and repository, with links weighted by commits.
 
     A sweep passes the people's scores to the repositories and back. Chebyshev acceleration shrinks
-    the error by 0.31 per sweep, where plain repetition gives 0.72. The sweeps end once no score
-    moves by more than `tolerance` times the teleport share, which proves that every single score
-    is within that fraction of its exact value.
+    the error by 0.31 per sweep, where plain repetition gives 0.72.
+
+    Every single score ends within `tolerance` of its exact value. To prove that, a sweep also finds
+    each person's `floor`: their new score if everyone had only the teleport share. Passed on for
+    ever, the floors add up to at most twice the exact scores, and a sweep's changes to the error.
+    So it is enough that no score changes by more than half the tolerance times its floor.
     """
     result = new_folder(commits.sparkSession, "influence")
     with open_network(commits, contributors) as network:
-        people = network.nodes.where("is_person").selectExpr("*", "1D AS score", "0D AS step")
+        guess = f"{_TELEPORT} + {DAMPING}D * weight / {network.mean_weight}D AS score"
+        people = network.nodes.where("is_person").selectExpr("*", guess, "0D AS step")
         for gain, momentum in _chebyshev_steps():
             swept = pin(_sweep(network, people))
-            if swept.where(f"abs(score - before) > {tolerance * (1 - DAMPING)}D").isEmpty():
+            if swept.where(f"abs(score - before) > {tolerance / 2}D * floor").isEmpty():
                 break
             step = f"{gain}D * (score - before) + {momentum}D * step"
             people = swept.selectExpr(*NODE, "weight", f"before + {step} AS score", f"{step} AS step")
 
-        scores = union_all([swept, _repository_scores(network, swept)]).selectExpr(
+        scores = union_all([swept, _repository_scores(network, swept.drop("floor"))]).selectExpr(
             "if(is_person, 'contributor', 'repository') AS node_kind",
             "node_id",
             f"score / {network.node_count} AS score",
@@ -42,21 +46,25 @@ def influence_rank(commits: DataFrame, contributors: DataFrame, tolerance: float
 
 
 def _sweep(network: Network, people: DataFrame) -> DataFrame:
-    """The people's new `score`, beside the one `before` and the `step` that had led to it."""
-    returned = _shares(network, _repository_scores(network, people))
-    return (
-        union_all([returned, people.selectExpr(*NODE, "weight", "score AS before", "step")])
-        .groupBy(NODE)
-        .agg(F.expr(_SCORE), *(F.expr(f"max({kept}) AS {kept}") for kept in ("weight", "before", "step")))
-    )
+    """The people's new `score` and `floor`, beside the score `before` and the `step` that had led to it."""
+    returned = _passed_on(network, _repository_scores(network, people))
+    kept = [F.expr(f"max({column}) AS {column}") for column in ("weight", "before", "step")]
+    rows = union_all([returned, people.selectExpr(*NODE, "weight", "score AS before", "step")])
+    return rows.groupBy(NODE).agg(*_totals(), *kept)
 
 
 def _repository_scores(network: Network, people: DataFrame) -> DataFrame:
-    return _shares(network, people).groupBy(NODE).agg(F.expr(_SCORE), F.expr("sum(commit_count) AS weight"))
+    received = _passed_on(network, people.selectExpr("*", f"{_TELEPORT} AS floor"))
+    return received.groupBy(NODE).agg(*_totals(), F.expr("sum(commit_count) AS weight"))
+
+
+def _passed_on(network: Network, senders: DataFrame) -> DataFrame:
+    parts = [f"{value} * commit_count / weight AS {value}" for value in ("score", "floor")]
+    return network.step(senders, "commit_count", *parts)
 
 
-def _shares(network: Network, senders: DataFrame) -> DataFrame:
-    return network.step(senders, "commit_count", "score * commit_count / weight AS received")
+def _totals() -> list[Column]:
+    return [F.expr(f"{_TELEPORT} + {DAMPING}D * sum({value}) AS {value}") for value in ("score", "floor")]
 
 
 def _chebyshev_steps() -> Iterator[tuple[float, float]]:

@@ -29,6 +29,7 @@ class Network:
 
     nodes: DataFrame
     node_count: int
+    mean_weight: float
     arcs: DataFrame
 
     def step(self, senders: DataFrame, *values: str) -> DataFrame:
@@ -49,19 +50,19 @@ def open_network(commits: DataFrame, contributors: DataFrame) -> Iterator[Networ
         ends = "stack(2, true, contributor_id, repo_id, false, repo_id, contributor_id)"
         links = pin(contributions(commits, contributors))
         arcs = links.selectExpr(f"{ends} AS (is_person, node_id, neighbour)", "commit_count")
-        nodes, (node_count, arc_count, has_hubs) = pin_and_measure(
+        nodes, (node_count, mean_weight, arc_count, has_hubs) = pin_and_measure(
             arcs.groupBy("is_person", "node_id").agg(
                 F.expr(f"int(ceil(count(*) / {LINKS_PER_LANE})) AS lanes"),
                 F.expr("count(*) AS degree"),
                 F.expr("sum(commit_count) AS weight"),
             ),
-            "struct(count(*), nvl(sum(degree), 0), max(lanes) > 1)",
+            "struct(count(*), nvl(avg(weight), 1D), nvl(sum(degree), 0), max(lanes) > 1)",
         )
         hubs = nodes.where("lanes > 1" if has_hubs else "false")
         partitions = min(shuffle_partitions(spark), arc_count // LINKS_PER_LANE + 2)
         arcs = _dealt_into_lanes(arcs, hubs).repartition(partitions, *_LANE).sortWithinPartitions(*_LANE).persist()
         try:
-            yield Network(nodes.drop("degree"), node_count, arcs)
+            yield Network(nodes.drop("degree"), node_count, mean_weight, arcs)
         finally:
             arcs.unpersist()
 

@@ -25,7 +25,7 @@ from commitlake.sources.scratch import pin
 
 _LINK = ["repo_id", "contributor_id"]
 # A repository's equally widespread people are put in order by this many tasks.
-_LANES = 64
+_LANES = 1024
 
 
 def related_repositories(commits: DataFrame, contributors: DataFrame, n: int = 5) -> DataFrame:

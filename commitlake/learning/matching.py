@@ -1,36 +1,29 @@
 """Record linkage for commits that neither a login nor an email ties to an account.
 
-An *author* is a distinct name and address among such commits. Each of its *clues* nominates the
-account that has used that clue most: its name, its handle, or both together, anywhere or in one of
-its repositories. However many accounts share a clue, it thus yields one pair. The pairs are then
-scored on names, handles, repositories and working hours.
+An *author* is a distinct name and address among such commits of one repository. An author has six
+*clues*: the name, the handle and both together, each in that repository or anywhere. A clue
+nominates the account that has used it most, so however many accounts share it, it yields one pair.
+The pairs are then scored on names, handles, repositories and working hours.
 """
 
-import unicodedata
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.functions.names import handle, likeness, plain_name
 from commitlake.functions.text import address
-from commitlake.operators.joins import lookup
+from commitlake.operators.joins import lookup, probe
 from commitlake.operators.merge import first_per_key
-from commitlake.session import concurrently
 from commitlake.sources.scratch import pin
 
-WEIGHTS = {"name_similarity": 0.35, "handle_similarity": 0.35, "repository_overlap": 0.2, "hours_similarity": 0.1}
+WEIGHTS = {"name_similarity": 0.35, "handle_similarity": 0.35, "same_repository": 0.2, "hours_similarity": 0.1}
 # A name or a handle alone, with fitting hours, does not reach this score.
 MIN_SCORE = 0.6
 # What an equal name or handle is worth if other accounts have it too, as with "root".
 SHARED_CLUE = 0.4
+# Working hours are compared as the numbers of commits in this many parts of the day.
+DAY_PARTS = 8
 
-_AUTHOR = ["address", "name"]
-_DAY_PARTS = range(8)
-# Accented Latin letters and their base letters.
-_BASE_LETTERS = {
-    letter: base
-    for letter in map(chr, range(0xE0, 0x250))
-    if letter.islower() and (base := unicodedata.normalize("NFD", letter)[0]).isascii()
-}
+_AUTHOR = ["repo_id", "address", "signed_as"]
 
 
 def match_unattributed_authors(commits: DataFrame, contributors: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -39,63 +32,48 @@ def match_unattributed_authors(commits: DataFrame, contributors: DataFrame, min_
     Returns the commit, the account, a `score` from 0 to 1 and its four parts. Commits whose best
     candidate scores under `min_score` have no row.
     """
-    signed = commits.selectExpr("*", f"nvl({address('author_email')}, '') AS address")
-    hours = [F.expr(f"count_if(hour(committed_at) div 3 = {part}) AS part_{part}") for part in _DAY_PARTS]
-    activity = pin(
-        signed.groupBy("contributor_id", "address", "author_name", "repo_id")
-        .agg(F.count("*").alias("commits"), *hours)
-        .selectExpr("*", f"{_plain_name('author_name')} AS name", f"{_handle('address')} AS handle")
-    )
-    known = activity.where("contributor_id IS NOT NULL")
-    claimed = known.where("address != ''").select("address").distinct()
-    unknown = pin(lookup(activity.where("contributor_id IS NULL"), claimed, "address", "left_anti"))
-    logins = contributors.selectExpr("id AS contributor_id", "login", f"{_handle('login')} AS login_handle")
-
-    pairs, authors, accounts = concurrently(
-        commits.sparkSession,
-        lambda: pin(_candidates(unknown, known.join(logins, "contributor_id"))),
-        lambda: pin(_profiles(unknown, _AUTHOR, "author")),
-        lambda: pin(_profiles(known, ["contributor_id"], "account").join(logins, "contributor_id")),
+    signed = commits.selectExpr(
+        "*", f"nvl({address('author_email')}, '') AS address", "nvl(author_name, '') AS signed_as"
     )
-    compared = (
-        pairs.join(_shared_work(pairs, unknown, known), [*_AUTHOR, "contributor_id"], "left")
-        .join(authors, _AUTHOR)
-        .join(accounts, "contributor_id")
-        .selectExpr(
-            *_AUTHOR,
-            "contributor_id",
-            "login",
-            f"nvl(equal_name, {_likeness('name', 'account.name')}) AS name_similarity",
-            f"""nvl(equal_handle, greatest({_likeness("author.handle", "account.handle")},
-                                           {_likeness("author.handle", "login_handle")})) AS handle_similarity""",
-            "nvl(shared_commits, 0) / author.commits AS repository_overlap",
-            f"{_cosine('author', 'account')} AS hours_similarity",
-        )
-        .selectExpr("*", f"{' + '.join(f'{weight}D * {part}' for part, weight in WEIGHTS.items())} AS score")
-    )
-    best = first_per_key(compared.where(F.col("score") >= min_score), _AUTHOR, ["-score", "contributor_id"])
-    orphans = signed.where("contributor_id IS NULL").selectExpr(
-        "sha", "repo_id", "author_name", "author_email", "address", f"{_plain_name('author_name')} AS name"
-    )
-    return lookup(orphans, best, _AUTHOR).select(
+    activity = pin(_activity(signed))
+    claimed = activity.where("contributor_id IS NOT NULL AND address != ''").select("address").distinct()
+    unattributed = activity.where("contributor_id IS NULL").drop("contributor_id")
+    authors = pin(lookup(unattributed, claimed, "address", "left_anti"))
+    logins = contributors.selectExpr("id AS contributor_id", "login", f"{handle('login')} AS login_handle")
+    known = activity.join(logins, "contributor_id")
+
+    scored = _scored(pin(_nominations(authors, known)), known).where(F.col("score") >= min_score)
+    best = first_per_key(scored, _AUTHOR, ["-score", "contributor_id"])
+    return lookup(signed.where("contributor_id IS NULL").drop("contributor_id"), best, _AUTHOR).select(
         "sha", "repo_id", "author_name", "author_email", "contributor_id", "login", "score", *WEIGHTS
     )
 
 
-def _candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:
+def _activity(signed: DataFrame) -> DataFrame:
+    """One row per account, repository, address and name, with its `commits` and their `hours`."""
+    hours = ", ".join(f"count_if(day_part = {part})" for part in range(DAY_PARTS))
+    return (
+        signed.selectExpr("*", f"hour(committed_at) * {DAY_PARTS} div 24 AS day_part")
+        .groupBy("contributor_id", *_AUTHOR)
+        .agg(F.expr("count(*) AS commits"), F.expr(f"array({hours}) AS hours"))
+        .selectExpr("*", f"{plain_name('signed_as')} AS name", f"{handle('address')} AS handle")
+    )
+
+
+def _nominations(authors: DataFrame, known: DataFrame) -> DataFrame:
     """The accounts that each author's clues nominate, with the worth of an equal name and of an equal handle."""
+    offered = _clues(authors, ["handle"])
     nominees = (
-        _clues(known, ["handle", "nullif(login_handle, handle)"])
+        probe(_clues(known, ["handle", "nullif(login_handle, handle)"]), offered, ["clue"])
         .groupBy("clue")
         .agg(
-            # The fraction breaks ties by id, and keeps the aggregate one of plain numbers.
-            F.expr("max_by(contributor_id, commits + pmod(hash(contributor_id), 65536) / 65536) AS contributor_id"),
+            F.expr("min_by(contributor_id, struct(-commits, contributor_id)) AS contributor_id"),
             F.expr(f"if(min(contributor_id) = max(contributor_id), 1D, {SHARED_CLUE}D) AS worth"),
         )
     )
     return (
-        lookup(_clues(unknown.drop("contributor_id"), ["handle"]), nominees, "clue")
-        .groupBy(*_AUTHOR, "contributor_id")
+        lookup(offered, nominees, "clue")
+        .groupBy(*_AUTHOR, "name", "handle", "hours", "contributor_id")
         .agg(*(F.expr(f"max(if(by_{text}, worth, NULL)) AS equal_{text}") for text in ("name", "handle")))
     )
 
@@ -111,42 +89,36 @@ def _clues(activity: DataFrame, handles: list[str]) -> DataFrame:
     )
 
 
-def _profiles(activity: DataFrame, key: list[str], name: str) -> DataFrame:
-    """A struct per key: its usual name and handle, its commits, and those in each part of the day."""
-    usual = [f"max_by({text}, struct({text} != '', commits, {text})) AS {text}" for text in ("name", "handle")]
-    sums = [f"sum({count}) AS {count}" for count in ("commits", *(f"part_{part}" for part in _DAY_PARTS))]
-    return activity.groupBy(key).agg(F.expr(f"struct({', '.join(usual + sums)}) AS {name}"))
-
-
-def _shared_work(pairs: DataFrame, unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """Per pair, the author's commits in repositories where the account has commits too."""
-    places = unknown.select(*_AUTHOR, "repo_id", "commits").join(pairs, _AUTHOR)
-    shared = lookup(places, known.select("contributor_id", "repo_id").distinct(), ["contributor_id", "repo_id"])
-    return shared.groupBy(*_AUTHOR, "contributor_id").agg(F.sum("commits").alias("shared_commits"))
-
-
-def _plain(text: str) -> str:
-    return f"translate(lower(nvl({text}, '')), '{''.join(_BASE_LETTERS)}', '{''.join(_BASE_LETTERS.values())}')"
-
-
-def _plain_name(name: str) -> str:
-    """The words of a name in alphabetical order, without case, accents and punctuation."""
-    return rf"array_join(sort_array(regexp_extract_all({_plain(name)}, r'\p{{L}}+', 0)), ' ')"
-
-
-def _handle(text: str) -> str:
-    """The letters of a login or of an address's local part, without a +tag or a leading account number."""
-    return rf"regexp_replace({_plain(text)}, r'^\d+\+|[+@\[].*|\P{{L}}', '')"
+def _scored(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    nominated = probe(known, pairs, ["contributor_id"])
+    workplaces = nominated.selectExpr("contributor_id", "repo_id", "true AS works_there").distinct()
+    compared = lookup(pairs, workplaces, ["contributor_id", "repo_id"], "left")
+    similar_handle = f"greatest({likeness('handle', 'usual_handle')}, {likeness('handle', 'login_handle')})"
+    return (
+        lookup(compared, _profiles(nominated), "contributor_id")
+        .selectExpr(
+            *_AUTHOR,
+            "contributor_id",
+            "login",
+            f"nvl(equal_name, {likeness('name', 'usual_name')}) AS name_similarity",
+            f"nvl(equal_handle, {similar_handle}) AS handle_similarity",
+            "if(works_there, 1D, 0D) AS same_repository",
+            f"{_cosine('hours', 'usual_hours')} AS hours_similarity",
+        )
+        .selectExpr("*", f"{' + '.join(f'{weight}D * {part}' for part, weight in WEIGHTS.items())} AS score")
+    )
 
 
-def _likeness(left: str, right: str) -> str:
-    """1 for equal texts, falling to 0 when half of the characters have to change."""
-    changed = f"try_divide(levenshtein({left}, {right}), greatest(length({left}), length({right})))"
-    return f"greatest(1 - 2 * {changed}, 0D)"
+def _profiles(known: DataFrame) -> DataFrame:
+    """Each account's usual name, handle and hours."""
+    usual = [f"max_by({text}, struct({text} != '', commits, {text})) AS usual_{text}" for text in ("name", "handle")]
+    hours = ", ".join(f"sum(hours[{part}])" for part in range(DAY_PARTS))
+    accounts = known.groupBy("contributor_id", "login", "login_handle")
+    return accounts.agg(*map(F.expr, usual), F.expr(f"array({hours}) AS usual_hours"))
 
 
 def _cosine(left: str, right: str) -> str:
     def dot(one: str, other: str) -> str:
-        return " + ".join(f"double({one}.part_{part}) * {other}.part_{part}" for part in _DAY_PARTS)
+        return " + ".join(f"double({one}[{part}]) * {other}[{part}]" for part in range(DAY_PARTS))
 
     return f"least(nvl(try_divide({dot(left, right)}, sqrt(({dot(left, left)}) * ({dot(right, right)}))), 0D), 1D)"
