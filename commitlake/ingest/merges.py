@@ -59,10 +59,11 @@ def summary_rows(contributors: DataFrame, commits: DataFrame, inserted: DataFram
     deletion left stale.
     """
     counts = commits.groupBy("contributor_id").agg(F.expr("int(count(*)) AS total_commits"))
+    logins = contributors.selectExpr("id AS contributor_id", "login")
     if inserted is not None:
         # Spark moves this join below the aggregate when the batch is small enough to broadcast.
-        counts = probe(counts, inserted, ["contributor_id"])
-    logins = contributors.selectExpr("id AS contributor_id", "login")
+        counts = probe(counts, inserted, SUMMARY_RULE.key)
+        logins = narrowed(logins, inserted, SUMMARY_RULE.key)
     return counts.join(logins, "contributor_id").select("contributor_id", "login", "total_commits")
 
 

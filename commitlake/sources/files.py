@@ -15,11 +15,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    filesystem, location = _locate(spark, folder)
-    return filesystem.getContentSummary(location).getLength()
-
-
 def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, in descending order."""
     filesystem, location = _locate(spark, pattern)

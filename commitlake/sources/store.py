@@ -1,7 +1,7 @@
-"""A folder of tables that change together: write, check, then publish.
+"""An output folder for jobs that write several tables: write, check, then publish.
 
-Spark can neither write several tables atomically nor overwrite a table that it is reading. So a
-job writes into new folders and ends by publishing one small file that lists the current ones:
+Spark cannot overwrite a table that it is reading. So a job writes plain Parquet or JSON into new
+folders, and ends by leaving one small file that says it has finished and which folders now count:
 
     <path>/<table>/<version>-<random>/part-...
     <path>/_published/<version>.json
@@ -11,7 +11,6 @@ overwritten or removed, so a reader is never disturbed. There is one writer at a
 """
 
 import json
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -20,19 +19,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from commitlake.operators.joins import fits_broadcast, probe
-from commitlake.operators.merge import MergeRule, last_per_key, upsert
+from commitlake.operators.merge import MergeRule, upsert
 from commitlake.schema import Tables
 from commitlake.session import configure
 from commitlake.sources import files
 from commitlake.sources.scratch import pin, scratch_scope
 
-# A listing or a table's folder, with its version.
-_OWN_PATH = re.compile(r"/_published/(\d{10})\.json$|/(\d{10})-[0-9a-f]{12}$")
-
 
 @dataclass
 class Listing:
-    """The folders of one table: as last written whole, rows added since, and rows changed since by `key`.
+    """The folders of one table: the one in which it was last written whole, and those added since.
 
     A table that `extends_seed` has never been written whole, and begins with the seeded rows instead.
     """
@@ -40,8 +36,6 @@ class Listing:
     schema: str
     whole: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
-    changed: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
     extends_seed: bool = False
 
 
@@ -55,10 +49,6 @@ class Store(Mapping[str, DataFrame]):
 
     format = "parquet"
     options: Mapping[str, str] = {}
-    # An upsert rewrites a table below this size. Of a larger one it writes only the changed rows, in
-    # up to this many folders, and only while readers can still apply them without a shuffle.
-    rewrite_below_bytes = 128 * 1024 * 1024
-    max_changed_folders = 32
 
     def __init__(self, spark: SparkSession, path: str, seed: Tables | None = None, overlay: bool = False):
         self.spark = configure(spark)
@@ -97,19 +87,17 @@ class Store(Mapping[str, DataFrame]):
             yield update
         self._publish(update)
 
-    def unused_paths(self) -> list[str]:
-        """What earlier versions and stopped jobs have left, for a retention policy to remove.
+    def unused_folders(self) -> list[str]:
+        """The folders left by earlier versions and stopped jobs, for a retention policy to remove.
 
-        Folders of the next version are not listed, because a running job may be writing them.
+        Those of the next version are not listed, because a running job may be writing them.
         """
         current = self.snapshot()
         in_use = {_last_part(folder) for name in current.tables for folder in current.folders(name)}
-        in_use.add(f"{current.version:010d}.json")
         return sorted(
-            path
-            for path in files.matches(self.spark, f"{self.path}/{{*,*/*}}/{'[0-9]' * 10}*")
-            if (own := _OWN_PATH.search(path)) and int(own[1] or own[2]) <= current.version
-            if _last_part(path) not in in_use
+            folder
+            for folder in files.matches(self.spark, f"{self.path}/{{*,*/*}}/{'[0-9]' * 10}-{'[0-9a-f]' * 12}")
+            if _last_part(folder) not in in_use and int(_last_part(folder)[:10]) <= current.version
         )
 
     def writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
@@ -153,12 +141,7 @@ class Snapshot(Mapping[str, DataFrame]):
             return self.store.seed[name]
         table = self.tables[name]
         rows = self._scan(table.schema, table.whole + table.added)
-        if table.extends_seed:
-            rows = self.store.seed[name].unionByName(rows)
-        if not table.changed:
-            return rows
-        changes = last_per_key(self._scan(f"{table.schema}, change int", table.changed), table.key, ["change"])
-        return rows.join(changes, table.key, "left_anti").unionByName(changes.drop("change")).select(rows.columns)
+        return self.store.seed[name].unionByName(rows) if table.extends_seed else rows
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables or name in self.store.seed
@@ -178,7 +161,7 @@ class Snapshot(Mapping[str, DataFrame]):
     def folders(self, name: str) -> list[str]:
         """The folders that hold a written table, for programs that read its files themselves."""
         table = self.tables[name]
-        return [f"{self.store.path}/{part}" for part in table.whole + table.added + table.changed]
+        return [f"{self.store.path}/{part}" for part in table.whole + table.added]
 
     def _scan(self, schema: str, parts: Sequence[str]) -> DataFrame:
         if not parts:
@@ -188,7 +171,14 @@ class Snapshot(Mapping[str, DataFrame]):
 
 
 class Update(Snapshot):
-    """A version in the making. It reads its own writes; different tables may be written at once."""
+    """A version in the making. It reads its own writes; different tables may be written at once.
+
+    `touched` has, by table, at least the rows that its last append or upsert added or changed.
+    """
+
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self.touched: dict[str, DataFrame] = {}
 
     def create(self, name: str, schema: str) -> None:
         """Make the table empty, with the columns of a DDL string."""
@@ -213,25 +203,21 @@ class Update(Snapshot):
         part = self._write(name, rows)
         table = self.tables.setdefault(name, Listing(_ddl(rows)))
         table.added.append(part)
-        return self._scan(table.schema, [part])
+        self.touched[name] = self._scan(table.schema, [part])
+        return self.touched[name]
 
     def upsert(self, name: str, batch: DataFrame, rule: MergeRule) -> None:
-        """Merge a batch, which is read only once, into the table. A new table gets the batch's columns."""
+        """Write the table anew with a batch merged in. A new table gets the batch's columns."""
         stored = self[name] if name in self else batch.limit(0)
-        if self._is_large(name):
-            table, batch = self.tables[name], pin(batch)
-            keys = self._scan(table.schema, table.changed).selectExpr(*rule.key).union(batch.selectExpr(*rule.key))
-            if len(table.changed) < self.store.max_changed_folders and fits_broadcast(keys):
-                changed = upsert(probe(stored, batch, rule.key).select(stored.columns), batch, rule)
-                table.key = list(rule.key)
-                table.changed.append(self._write(name, changed.selectExpr("*", f"{len(table.changed)} AS change")))
-                return
-        self.replace(name, upsert(stored, batch, rule))
-
-    def upserted(self, name: str) -> DataFrame:
-        """The rows that the last upsert of the table wrote: all of them if it rewrote the table."""
-        table = self.tables[name]
-        return self._scan(table.schema, table.changed[-1:] or table.whole)
+        if fits_broadcast(stored) or not fits_broadcast(batch.selectExpr(*rule.key)):
+            self.replace(name, upsert(stored, batch, rule))
+            self.touched[name] = self[name]
+        else:
+            # The many rows that a small batch leaves alone are copied without a shuffle.
+            changed = pin(upsert(probe(stored, batch, rule.key), batch, rule))
+            untouched = stored.join(changed, list(rule.key), "left_anti")
+            self.replace(name, untouched.unionByName(changed).select(stored.columns))
+            self.touched[name] = changed
 
     def reset(self) -> None:
         """Forget every written table and finished batch."""
@@ -242,12 +228,6 @@ class Update(Snapshot):
         """Record, together with the tables, that `job` has done this batch."""
         self.finished[job] = batch
 
-    def _is_large(self, name: str) -> bool:
-        if name not in self.tables:
-            return False
-        size = sum(files.size_in_bytes(self.spark, folder) for folder in self.folders(name))
-        return size >= self.store.rewrite_below_bytes
-
     def _write(self, name: str, rows: DataFrame) -> str:
         part = f"{name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
         self.store.writer(name, rows).save(f"{self.store.path}/{part}")

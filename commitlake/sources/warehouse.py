@@ -18,8 +18,7 @@ class Warehouse(Store):
         table = WAREHOUSE_TABLES.get(name)
         if table is None:
             return super().writer(name, rows)
-        declared = [(field.name, field.type) for field in table.fields]
-        if rows.dtypes[: len(declared)] != declared:
+        if rows.dtypes != [(field.name, field.type) for field in table.fields]:
             raise TypeError(f"{name} has the columns {table.ddl}, not {rows.schema.simpleString()}")
         return super().writer(name, rows).options(**(table.parquet_options or {}))
 

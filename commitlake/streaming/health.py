@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from commitlake.operators.merge import MergeRule
 from commitlake.schema import Responses
 from commitlake.sources.landing import all_responses
+from commitlake.sources.scratch import pin
 from commitlake.sources.store import Store, Update
 from commitlake.streaming.sink import into_store
 
@@ -51,4 +52,5 @@ def stream_fetch_health(responses: Responses, store: Store, checkpoint: str) ->
 
 
 def _upsert_hours(update: Update, hours: DataFrame) -> None:
-    update.upsert(HEALTH, hours, MergeRule(["kind", "hour_start"]))
+    # Pinned, because every reading of the batch would run the stateful operators again.
+    update.upsert(HEALTH, pin(hours), MergeRule(["kind", "hour_start"]))

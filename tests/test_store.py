@@ -4,12 +4,11 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from commitlake.operators.merge import MergeRule
 from commitlake.sources.scratch import new_folder, pin, scratch_scope
 from commitlake.sources.store import Store
-from tests.support import bag
+from tests.support import bag, settings
 
 
 @pytest.fixture
@@ -51,31 +50,29 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert store["numbers"].count() == 1
 
 
-@pytest.mark.parametrize(("rewrite_below_bytes", "folders"), [(2**30, [1, 1, 1, 1]), (0, [1, 2, 3, 1])])
-def test_a_large_table_gets_only_its_changed_rows_written(spark, store, rewrite_below_bytes, folders):
-    store.rewrite_below_bytes, store.max_changed_folders = rewrite_below_bytes, 2
-    expected = {}
-    for batch, keys in enumerate([(1, 2, 3), (2, 4), (2, 3, 4), (5,)]):
-        arriving = spark.range(9).where(F.col("id").isin(*keys))
-        arriving = arriving.selectExpr(f"{batch} AS born", "id AS key", f"{batch} AS seen")
-        with store.update() as update:
-            update.upsert("keys", arriving, MergeRule(["key"], frozen=["born"]))
-        expected |= {key: (expected.get(key, [batch])[0], key, batch) for key in keys}
-        assert bag(store["keys"]) == sorted(expected.values())
-        assert len(store.snapshot().folders("keys")) == folders[batch]
+@pytest.mark.parametrize(("threshold", "touched"), [("10m", 1001), ("1k", 2), ("-1", 1001)])
+def test_an_upsert_gives_the_same_table_whatever_the_sizes(spark, store, threshold, touched):
+    def keys(batch, start, end):
+        return spark.range(start, end).selectExpr(f"{batch} AS born", "id AS key", f"{batch} AS seen")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), store.update() as update:
+        for batch in (keys(1, 0, 1000), keys(2, 999, 1001)):
+            update.upsert("keys", batch, MergeRule(["key"], frozen=["born"]))
+        assert update.touched["keys"].count() == touched
+    assert bag(store["keys"]) == [(1, key, 1) for key in range(999)] + [(1, 999, 2), (2, 1000, 2)]
 
 
 def test_replaced_folders_are_listed_but_not_removed(spark, store):
     (Path(store.path) / "landing" / "0000000001-not-the-stores").mkdir(parents=True)
-    written = [f"{store.path}/_published/0000000001.json"]
+    written = []
     for _ in range(2):
         with store.update() as update:
             update.replace("kind/nested", spark.range(1))
             update.replace("numbers", spark.range(1))
             written += update.folders("kind/nested") + update.folders("numbers")
-            assert store.unused_paths() == []
-    assert [path.removeprefix("file:") for path in store.unused_paths()] == written[:3]
-    assert all(Path(path).exists() for path in written)
+            assert store.unused_folders() == []
+    assert [folder.removeprefix("file:") for folder in store.unused_folders()] == written[:2]
+    assert all(Path(folder).exists() for folder in written)
 
 
 def test_a_warehouse_table_must_have_its_declared_columns(spark, warehouse):
