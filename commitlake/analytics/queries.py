@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.analytics import dashboard, estimates, languages, lookups, trends, views, workforce
 from commitlake.functions.dates import Moment
-from commitlake.sources.scratch import new_folder
+from commitlake.sources.scratch import output_folder
 from commitlake.sources.store import Store
 from commitlake.sources.tables import open_tables
 
@@ -174,7 +174,7 @@ def language_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_contributors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a contributor sketch per month, and estimate each month, year and all time from those."""
-    store = Store(spark, target or new_folder(spark, "sketches"))
+    store = Store(spark, target or output_folder(spark, "sketches"))
     with store.update() as update:
         update.replace("monthly_sketches", estimates.monthly_sketches(open_tables(spark, data_dir)["commits"]))
     return estimates.active_contributors(store["monthly_sketches"])

@@ -108,8 +108,7 @@ def _query(args: Namespace) -> None:
 
 def _list(args: Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:30} {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()))
 
 
 def _warehouse(args: Namespace) -> Warehouse:

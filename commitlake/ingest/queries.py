@@ -7,7 +7,7 @@ from commitlake.ingest import merges, records
 from commitlake.ingest.paging import MAX_COMMITS, page_records
 from commitlake.schema import PAGED_KINDS, RUN
 from commitlake.sources.landing import all_responses, land_responses, read_landing
-from commitlake.sources.scratch import new_folder
+from commitlake.sources.scratch import output_folder
 from commitlake.sources.tables import open_tables
 
 
@@ -18,7 +18,7 @@ def read_landed_pages(
 
     Each record comes with its place, whether the commit limit admits it, its sha or login, and its JSON.
     """
-    landing = landing or new_folder(spark, "landing")
+    landing = landing or output_folder(spark, "landing")
     land_responses(spark, open_tables(spark, data_dir).responses(*PAGED_KINDS), landing)
     pages = all_responses(read_landing(spark, landing, *PAGED_KINDS))
     key = "if(kind = 'commits', variant_get(record.value, '$.sha'), variant_get(record.value, '$.login'))"

@@ -1,7 +1,7 @@
 """The batch jobs, run on a folder that holds both the stored tables and the new input.
 
-That folder is only read. Each job writes to `target`, by default a new folder in the scratch
-space, and returns an account of what it wrote there.
+That folder is only read. Each job writes to `target`, by default a new folder under
+`spark.checkpoint.dir`, and returns an account of what it wrote there.
 """
 
 from contextlib import suppress
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commitlake.functions.dates import Moment
 from commitlake.ingest.paging import MAX_COMMITS
 from commitlake.plans import derived, feed, loads, maintenance, publishing, quarantine, receipts, sync
-from commitlake.sources.scratch import new_folder
+from commitlake.sources.scratch import output_folder
 from commitlake.sources.store import JsonStore
 from commitlake.sources.tables import open_tables
 from commitlake.sources.warehouse import Warehouse, working_copy
@@ -28,7 +28,7 @@ def sync_warehouse(
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build a warehouse from the landed history alone, and return its contributor summary."""
-    warehouse = Warehouse(spark, target or new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, target or output_folder(spark, "warehouse"))
     sync.bootstrap_warehouse(warehouse, open_tables(spark, data_dir).responses())
     return warehouse[derived.SUMMARY]
 
@@ -127,7 +127,7 @@ def backfill_contributor_summary(spark: SparkSession, data_dir: str, target: str
 
 def store_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the stored tables in a layout for lookups, and return a manifest of what reads back."""
-    warehouse = Warehouse(spark, target or new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, target or output_folder(spark, "warehouse"))
     maintenance.store_tables(warehouse, open_tables(spark, data_dir))
     return receipts.manifest(warehouse.snapshot())
 
@@ -169,4 +169,4 @@ def export_contributors_feed(spark: SparkSession, data_dir: str, target: str | N
 
 
 def _report(spark: SparkSession, target: str | None) -> JsonStore:
-    return JsonStore(spark, target or new_folder(spark, "report"))
+    return JsonStore(spark, target or output_folder(spark, "report"))

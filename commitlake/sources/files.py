@@ -67,3 +67,6 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._filesystem.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        self._filesystem.deleteOnExit(self._location)

@@ -1,11 +1,13 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor.
+
+They are removed at the end of their `scratch_scope`, or else when the application ends.
+"""
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -17,12 +19,13 @@ from commitlake.sources.files import OwnFolder
 SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-_local_root_lock = Lock()
+# By shared folder, where this application keeps what is pinned outside any scope.
+_application_folders: dict[str, str] = {}
 
 
 @cache
-def _local_root() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="commitlake-", ignore_cleanup_errors=True)
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="commitlake-")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -31,13 +34,29 @@ def _shared_root(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    with _local_root_lock:
-        return _local_root().name
+    return _local_root()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    if root not in _application_folders:
+        folder = OwnFolder(spark, f"{root}/scratch-{uuid4().hex}")
+        folder.remove_on_exit()
+        _application_folders[root] = folder.path
+    return _application_folders[root]
+
+
+def output_folder(spark: SparkSession, label: str) -> str:
+    """An unused path under `spark.checkpoint.dir` for a job that was given no target. It is never removed.
+
+    Only local mode may leave that setting unset.
+    """
+    return f"{_shared_root(spark)}/{label}-{uuid4().hex}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under `spark.checkpoint.dir`. Only local mode may leave that setting unset."""
-    return f"{_scope.get() or _shared_root(spark)}/{label}-{uuid4().hex}"
+    """An unused path for intermediate tables."""
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager

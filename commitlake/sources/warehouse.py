@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.schema import WAREHOUSE_TABLES, Table, Tables
-from commitlake.sources.scratch import new_folder
+from commitlake.sources.scratch import output_folder
 from commitlake.sources.store import Store, Update
 from commitlake.sources.tables import TableFolder, open_tables
 
@@ -61,6 +61,6 @@ def clustered(rows: DataFrame, table: Table) -> DataFrame:
 def working_copy(
     spark: SparkSession, data_dir: str, path: str | None = None, overlay: bool = False
 ) -> tuple[TableFolder, Warehouse]:
-    """A data folder to read, and a warehouse that starts from it; in the scratch space by default."""
+    """A data folder to read, and a warehouse that starts from it; by default in a new output folder."""
     tables = open_tables(spark, data_dir)
-    return tables, Warehouse(spark, path or new_folder(spark, "warehouse"), tables, overlay)
+    return tables, Warehouse(spark, path or output_folder(spark, "warehouse"), tables, overlay)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -80,15 +81,15 @@ def test_a_warehouse_table_must_have_its_declared_columns(spark, warehouse):
         update.replace("commits", spark.range(1))
 
 
-def test_a_scratch_scope_removes_only_its_own_folder(spark):
-    root = Path(spark.conf.get("spark.checkpoint.dir"))
-    kept = pin(spark.range(3))
-    before = set(root.iterdir())
+def test_a_scratch_scope_removes_only_what_was_pinned_inside_it(spark):
+    def pinned_file():
+        return Path(urlparse(pin(spark.range(3)).inputFiles()[0]).path)
+
+    outside = pinned_file()
     with scratch_scope(spark):
-        pin(spark.range(3))
-        assert len(set(root.iterdir()) - before) == 1
-    assert set(root.iterdir()) == before
-    assert kept.count() == 3
+        inside = pinned_file()
+        assert inside.exists() and inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert outside.exists() and not inside.exists()
 
 
 def test_a_cluster_has_to_name_a_shared_folder():
