@@ -1,7 +1,7 @@
 """The network of who commits where, laid out once for algorithms that walk it again and again.
 
 Each link is held in both directions, partitioned and sorted by the node that it leaves. A step
-therefore shuffles only the nodes that take it. The links of a hub are dealt into several lanes,
+therefore moves only the nodes that take it. The links of a hub are dealt into several lanes,
 so no task has more than its share of them.
 """
 
@@ -36,7 +36,7 @@ class Network:
         """For each link of each sender: the `NODE` at its other end, and `values` of the sender and the link."""
         laned = senders.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
         arrived = ("NOT is_person AS is_person", "neighbour AS node_id", "neighbour_lanes AS lanes")
-        return self.arcs.join(laned.hint("merge"), _LANE).selectExpr(*arrived, *values)
+        return self.arcs.join(laned, _LANE).selectExpr(*arrived, *values)
 
 
 @contextmanager

@@ -99,6 +99,7 @@ def stream_fetch_health(
         _LANDING_ORDER,
         lambda streams, checkpoint: health.stream_fetch_health(streams, warehouse, checkpoint),
         deliveries,
+        stateful=True,
     )
     return warehouse[health.HEALTH]
 

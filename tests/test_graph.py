@@ -82,7 +82,8 @@ def test_fork_families_share_stored_and_unstored_commits(spark, shapes):
 
 def test_the_links_of_a_hub_are_spread_over_tasks(spark, small_lanes):
     commits = table(spark, "commits", [commit(f"s{person}", 1, person) for person in range(400)])
-    with network.open_network(commits, table(spark, "contributors", [])) as opened:
+    contributors = table(spark, "contributors", [])
+    with settings(spark, LIKE_A_LARGE_TABLE), network.open_network(commits, contributors) as opened:
         reached = opened.step(opened.nodes.where("NOT is_person"), "spark_partition_id() AS task")
         people, tasks = zip(*bag(reached, "node_id", "task"))
     assert list(people) == list(range(400))
