@@ -149,12 +149,12 @@ def unpack_pages(pages: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
 
 
 def response_records(responses: DataFrame) -> DataFrame:
-    """The `record` of each unpaged response with status 200 and a complete JSON object as body."""
+    """The `record` and its `text` for each unpaged response with status 200 and a complete JSON object as body."""
     return (
         responses.where("status = 200")
         .select(*RUN, "body")
         .dropDuplicates(RUN)
-        .selectExpr(*RUN, evaluated_once(found=array_elements("concat('[', body, ']')")))
+        .selectExpr("*", evaluated_once(found=array_elements("concat('[', body, ']')")))
         .where(f"array_size(found) = 1 AND {is_object('get(found, 0)')}")
-        .selectExpr(*RUN, "1 AS page", "0 AS pos", "get(found, 0) AS record")
+        .selectExpr(*RUN, "1 AS page", "0 AS pos", "get(found, 0) AS record", "body AS text")
     )

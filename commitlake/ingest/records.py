@@ -8,7 +8,8 @@ A parser keeps every record. It returns where the record was found, its typed co
 - `bad_value`: the wrong JSON type, an integer out of range or an invalid time;
 - `too_long`: a string over the limit of its column.
 
-`record` holds the JSON of every record that may end up in quarantine.
+`record` holds the JSON text of every record that may end up in quarantine. It is not left a variant,
+whose assumed width of 2 KB would make the other columns look small enough to broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.variants import evaluated_once, has_value, typed
+from commitlake.functions.variants import array_elements_with_text, evaluated_once, has_value, typed
 from commitlake.ingest.paging import page_records, response_records
 from commitlake.schema import COMMITS, CONTRIBUTORS, LANGUAGES, PAGE, REPOSITORIES, RUN, Field
 
@@ -76,17 +77,20 @@ LANGUAGE_RECORD = "map<string, variant>"
 
 def parse_repositories(responses: DataFrame) -> DataFrame:
     """Repository records. `id` is the repository that was asked for, whatever the body says."""
-    return _parse(response_records(responses), REPOSITORY_RECORD).withColumn("id", F.col("repo_id"))
+    parsed = _parse(response_records(responses), REPOSITORY_RECORD)
+    return _text_of_all(parsed).withColumn("id", F.col("repo_id"))
 
 
 def parse_contributors(pages: DataFrame) -> DataFrame:
     """Contributor records, with the reason `ANONYMOUS` for entries without an account."""
-    return _parse(page_records(pages).drop("seq"), CONTRIBUTOR_RECORD, {ANONYMOUS: ["type = 'Anonymous'"]})
+    elements = page_records(pages, parse=array_elements_with_text)
+    records = elements.selectExpr(*LOCATION, "record.value AS record", "record.text")
+    return _text_of_all(_parse(records, CONTRIBUTOR_RECORD, {ANONYMOUS: ["type = 'Anonymous'"]}))
 
 
 def parse_commits(pages: DataFrame, max_commits: int | None = None) -> DataFrame:
     """Flattened commit records up to each run's `seq` of `max_commits`. `login` is the author's account."""
-    return _json_if_malformed(_parse(page_records(pages, max_commits), COMMIT_RECORD))
+    return _text_of_malformed(_parse(page_records(pages, max_commits), COMMIT_RECORD))
 
 
 def parse_languages(responses: DataFrame) -> DataFrame:
@@ -98,8 +102,8 @@ def parse_languages(responses: DataFrame) -> DataFrame:
         "bad_value": ["exists(sizes, size -> size.is_given AND size.bytes IS NULL)"],
         "too_long": [f"exists(sizes, size -> length(size.language) > {LANGUAGES['language'].max_length})"],
     }
-    parsed = response_records(responses).selectExpr("*", evaluated_once(sizes=sizes))
-    return _json_if_malformed(parsed.selectExpr("*", f"{_first_fault(faults)} AS reason"))
+    parsed = response_records(responses).selectExpr(*LOCATION, "record", evaluated_once(sizes=sizes))
+    return _text_of_malformed(parsed.selectExpr("*", f"{_first_fault(faults)} AS reason"))
 
 
 def language_sizes(records: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ def usable(records: DataFrame) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     """Location, reason and text of the records that belong in quarantine."""
-    return records.where(f"reason != '{ANONYMOUS}'").selectExpr(*LOCATION, "reason", "to_json(record) AS record")
+    return records.where(f"reason != '{ANONYMOUS}'").selectExpr(*LOCATION, "reason", "record")
 
 
 def record_schema(keys: Sequence[Key], parent: str = "") -> str:
@@ -163,5 +167,10 @@ def _first_fault(faults: Mapping[str, list[str]]) -> str:
     return f"CASE {cases} END"
 
 
-def _json_if_malformed(records: DataFrame) -> DataFrame:
-    return records.withColumn("record", F.expr("if(reason IS NULL, NULL, record)"))
+def _text_of_all(records: DataFrame) -> DataFrame:
+    """For the kinds whose well-formed records may still clash."""
+    return records.withColumn("record", F.col("text")).drop("text")
+
+
+def _text_of_malformed(records: DataFrame) -> DataFrame:
+    return records.withColumn("record", F.expr("if(reason IS NULL, NULL, to_json(record))"))

@@ -19,8 +19,6 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # The default, INT96, has no min/max statistics, so a time filter could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Raw JSON is only ever read back whole, so splitting it into columns is wasted work.
-    "spark.sql.variant.inferShreddingSchema": "false",
     # One repository or bot can hold a third of a table. Its join partition has to be split
     # even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

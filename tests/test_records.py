@@ -1,8 +1,11 @@
 """What the parsers take from a record, and what they hold against it. The bad records are made up for the tests."""
 
+from commitlake import open_tables
 from commitlake.ingest import records
+from commitlake.operators.joins import fits_broadcast
+from commitlake.sources.scratch import pin
 from tests.samples import commit_json, repository_json, response
-from tests.support import at, bag, table
+from tests.support import at, bag, data_folder, settings, table
 
 
 def parsed_page(spark, parse, elements, *columns):
@@ -95,3 +98,9 @@ def test_one_unfit_language_spoils_its_record(spark):
     ]
     bodies, reasons = zip(*cases)
     assert reasons_of_responses(spark, records.parse_languages, bodies) == list(reasons)
+
+
+def test_the_keys_of_parsed_records_do_not_look_far_smaller_than_they_are(spark):
+    shas = pin(records.parse_commits(open_tables(spark, data_folder("0.01"))["commit_pages"])).select("sha")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(shas.count() * 40 // 4)}):
+        assert not fits_broadcast(shas)
