@@ -1,7 +1,14 @@
 """A warehouse of source-repository activity on Spark: ingestion, audits, analytics and streams."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from commitlake.session import build_session, configure
 from commitlake.sources.tables import open_tables
 from commitlake.sources.warehouse import Warehouse
 
 __all__ = ["Warehouse", "build_session", "configure", "open_tables"]
+
+# A task carries the functions that it runs, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

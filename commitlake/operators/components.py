@@ -7,6 +7,7 @@ is widened to all that a task can reach through its own edges, which saves most
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     while True:
         priorities = [f"xxhash64({end}, {len(passes)}) AS {end}_priority" for end in edges.columns]
         ranked = edges.selectExpr("*", *priorities)
-        stars = pin(ranked.mapInArrow(_star_finder(edges_per_chunk), "node long, root long, priority long"))
+        stars = pin(ranked.mapInArrow(partial(_find_stars, edges_per_chunk), "node long, root long, priority long"))
         merged, bridges = pin_and_measure(
             stars.groupBy("node").agg(
                 F.expr("min_by(root, priority) AS label"), F.expr("min(root) < max(root) AS bridges")
@@ -59,33 +60,33 @@ def final_labels(passes: Sequence[DataFrame]) -> DataFrame:
     return labels
 
 
-def _star_finder(edges_per_chunk: int):
-    """A task's function from edges to (node, root) stars. It is nested so that it ships by value."""
-
-    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        source, target, *priorities = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        # The hash of a bigint is one-to-one, so numbering the priorities numbers the nodes.
-        priority, first, ends = np.unique(np.concatenate(priorities), return_index=True, return_inverse=True)
-        nodes = np.concatenate([source, target])[first]
-        root = np.arange(len(nodes))
-        left, right = ends.reshape(2, -1)
-        while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            apart = root[left] != root[right]
-            left, right = root[left[apart]], root[right[apart]]
-        return pa.record_batch({"node": nodes, "root": nodes[root], "priority": priority[root]})
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            size += batch.num_rows
-            if size >= edges_per_chunk:
-                yield stars(chunk)
-                chunk, size = [], 0
-        if size:
-            yield stars(chunk)
-
-    return find
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the trees of `left[i]` and `right[i]`. Before and after, `root` gives each node the lowest of its tree."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+    return root
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    source, target, *priorities = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    # The hash of a bigint is one-to-one, so numbering the priorities numbers the nodes.
+    priority, first, ends = np.unique(np.concatenate(priorities), return_index=True, return_inverse=True)
+    nodes = np.concatenate([source, target])[first]
+    root = merge_roots(np.arange(len(nodes)), *ends.reshape(2, -1))
+    return pa.record_batch({"node": nodes, "root": nodes[root], "priority": priority[root]})
+
+
+def _find_stars(edges_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a task's edges into (node, root) stars."""
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.num_rows
+        if size >= edges_per_chunk:
+            yield _stars(chunk)
+            chunk, size = [], 0
+    if size:
+        yield _stars(chunk)

@@ -1,4 +1,4 @@
-"""Joins and unions. Nothing is broadcast by hint: Spark does so only for a side it knows is small."""
+"""Joins and unions. A side is broadcast only if Spark knows it to be small, or after it has been counted."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.sources.scratch import pin
+
+# A million rows of one or two numbers make a hash table of some tens of MB.
+BROADCAST_ROWS = 1_000_000
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may have hot keys to an aggregate by the same key.
@@ -18,6 +23,16 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
     return rows.join(per_key.withColumns({name: F.expr(f"greatest({name}, {name})") for name in key}), key, how)
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Pin and count rows of a few fixed-width columns, and have joins broadcast them if there are at most `max_rows`.
+
+    More rows are joined by a shuffle, as are all rows in a session that has broadcasts switched off.
+    """
+    pinned = pin(rows)
+    switched_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return pinned if switched_off or pinned.count() > max_rows else F.broadcast(pinned)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, going by the size of their files, would broadcast these rows in a join."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
