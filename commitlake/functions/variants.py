@@ -6,8 +6,11 @@ are read as variants first: an absent key is a SQL null, and anything else keeps
 """
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-# An ISO 8601 date and time with Z or a zone offset. The seconds may be left out.
-_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# An ISO 8601 date and time with Z or a zone offset, with or without separators. The seconds may be left out.
+_INSTANT = (
+    r"^(\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?|\d{8}T\d{4}(\d\d([.,]\d+)?)?)(Z|[+-]\d\d(:?\d\d)?)\z"
+)
+_UP_TO_MINUTES = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d):?"
 
 
 def array_elements(text: str) -> str:
@@ -47,7 +50,8 @@ def typed(value: str, sql_type: str) -> str:
     """A variant as string, int, bigint or timestamp; null unless it is one in JSON."""
     if sql_type == "timestamp":
         text = f"regexp_extract(try_cast({value} AS string), r'{_INSTANT}', 0)"
-        respelled = f"regexp_replace(replace({text}, ',', '.'), '(?<=T..:..)(?!:)', ':00')"
+        separated = f"regexp_replace(replace({text}, ',', '.'), r'{_UP_TO_MINUTES}', '$1-$2-$3T$4:$5:')"
+        respelled = f"regexp_replace({separated}, ':(?=[Z+-])', ':00')"
         return f"nvl(try_cast({text} AS timestamp), try_cast({respelled} AS timestamp))"
     json_type = "STRING" if sql_type == "string" else "BIGINT"
     return f"if(schema_of_variant({value}) = '{json_type}', try_cast({value} AS {sql_type}), NULL)"

@@ -39,6 +39,8 @@ def test_a_time_needs_a_zone_and_has_to_exist(spark):
         "2024-01-31T23:30:00.123456Z": "2024-01-31 23:30:00.123456",
         "2024-01-31T23:30:00,5Z": "2024-01-31 23:30:00.5",
         "2024-01-31T23:30Z": "2024-01-31 23:30",
+        "20240101T000000Z": "2024-01-01",
+        "20240131T2330-0500": "2024-02-01 04:30",
     }
     invalid = ["2024-01-31T23:30:00", "2024-01-31", "2024-02-30T00:00:00Z", "2024-01-31T23:30:00Z\n", "", 1706743800]
     commits = [commit_json("sha", date=date) for date in [*valid, *invalid]]
