@@ -1,64 +1,39 @@
 """Technology stacks: k-means clusters of the repositories' language mixes."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.analytics.languages import language_mix
+from commitlake.learning.kmeans import with_clusters
 from commitlake.operators.joins import lookup
 from commitlake.operators.ordered import top_per_group
 from commitlake.sources.scratch import pin, pin_and_measure
 
-# Beyond this many languages, those with the least code share one dimension while centres are fitted.
-MAX_DIMENSIONS = 256
-REPOSITORIES_PER_TASK = 20_000
-MAX_TASKS = 10_000
-
 
 def cluster_repositories(languages: DataFrame, k: int = 8) -> DataFrame:
     """Each repository's cluster, and the squared distance from its mix to the cluster's mean mix."""
     mix = F.expr("sort_array(collect_list(struct(language, share))) AS mix")
-    mixes, repositories = pin_and_measure(language_mix(languages).groupBy("repo_id").agg(mix), "count(*)")
-    members = _assign(mixes, repositories, k) if repositories else mixes.selectExpr("*", "0 AS cluster")
+    mixes = pin(language_mix(languages).groupBy("repo_id").agg(mix))
+    members, used = pin_and_measure(with_clusters(mixes, k), "collect_set(cluster)")
+    if empty := sorted(set(range(k)).difference(used)):
+        members = _fill_empty_clusters(members, empty, k)
 
     shares = members.selectExpr("repo_id", "cluster", "mix[0].language AS first_language", "inline(mix)")
     in_cluster = "OVER (PARTITION BY cluster)"
     centres = (
         shares.groupBy("cluster", "language")
-        .agg(F.expr("sum(share) AS total"), F.expr("count_if(language = first_language) AS repositories"))
+        .agg(F.expr(f"{_sum('share')} AS total"), F.expr("count_if(language = first_language) AS repositories"))
         .selectExpr("cluster", "language", f"total / sum(repositories) {in_cluster} AS centre")
-        .selectExpr("*", f"sum(centre * centre) {in_cluster} AS centre_norm")
+        .selectExpr("*", f"{_sum('centre * centre', in_cluster)} AS centre_norm")
     )
     # A language that a repository lacks adds the square of the centre's share, as in centre_norm.
-    distance = "round(greatest(max(centre_norm) + sum(share * (share - 2 * centre)), 0D), 12) AS squared_distance"
+    distance = f"round(greatest(max(centre_norm) + {_sum('share * (share - 2 * centre)')}, 0D), 12) AS squared_distance"
     return lookup(shares, centres, ["cluster", "language"]).groupBy("repo_id", "cluster").agg(F.expr(distance))
 
 
-def _assign(mixes: DataFrame, repositories: int, k: int) -> DataFrame:
-    """Add each repository's `cluster`."""
-    # The seeding draws by position, so the positions must depend on the data alone.
-    tasks = min(repositories // REPOSITORIES_PER_TASK + 1, MAX_TASKS)
-    points = _with_features(mixes.repartition(tasks, "repo_id").sortWithinPartitions("repo_id"), mixes).persist()
-    try:
-        model = KMeans(k=k, seed=1, maxIter=100, tol=1e-4, predictionCol="cluster").fit(points)
-        members = pin(model.transform(points).drop("features"))
-    finally:
-        points.unpersist()
-    empty = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if not size]
-    return _fill_empty_clusters(members, empty, k) if empty else members
-
-
-def _with_features(rows: DataFrame, mixes: DataFrame) -> DataFrame:
-    usage = mixes.selectExpr("inline(mix)").groupBy("language").agg(F.expr("sum(bigint(share * 1e6)) AS usage"))
-    vocabulary = [row.language for row in usage.orderBy(F.desc("usage"), "language").take(MAX_DIMENSIONS)]
-    shares = [f"nvl(shares[vocabulary[{place}]], 0D)" for place in range(len(vocabulary))]
-    rest = "1 - aggregate(known, 0D, (total, share) -> total + share)"
-    return (
-        rows.withColumns({"shares": F.map_from_entries("mix"), "vocabulary": F.lit(vocabulary)})
-        .selectExpr(*rows.columns, f"array({', '.join(shares)}) AS known")
-        .select(*rows.columns, array_to_vector(F.expr(f"concat(known, array(round({rest}, 9)))")).alias("features"))
-    )
+def _sum(term: str, window: str = "") -> str:
+    """A sum of shares that is the same in any order."""
+    return f"double(sum(cast({term} AS decimal(28,16))) {window})"
 
 
 def _fill_empty_clusters(members: DataFrame, empty: list[int], k: int) -> DataFrame:
