@@ -1,15 +1,11 @@
 """Recognising automated accounts by how they commit, never by what they are called."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.learning.models import with_probability
-from commitlake.sources.scratch import pin
-
-# This many of the words that known bots use most widely become features.
-VOCABULARY_SIZE = 24
+from commitlake.operators.joins import lookup
+from commitlake.sources.scratch import pin, pin_and_measure
 
 
 def classify_bot_accounts(commits: DataFrame, contributors: DataFrame, hold_out_every: int = 5) -> DataFrame:
@@ -23,23 +19,42 @@ def classify_bot_accounts(commits: DataFrame, contributors: DataFrame, hold_out_
         "CASE type WHEN 'Bot' THEN true WHEN 'User' THEN false END AS labelled_bot",
         f"id % {hold_out_every:d} = 0 AS held_out",
     )
-    by_known_bots = commits.join(accounts.where("labelled_bot AND NOT held_out"), "contributor_id", "left_semi")
-    features = behaviour(commits, widespread_words(by_known_bots))
-    described = pin(accounts.join(features, "contributor_id").sortWithinPartitions("contributor_id"))
+    taught = "if(held_out, NULL, labelled_bot) AS taught"
+    described, (bots, users) = pin_and_measure(
+        accounts.selectExpr("*", taught).join(behaviour(commits), "contributor_id"),
+        "struct(count_if(taught), count_if(NOT taught))",
+    )
+    verdicts = wording(commits, described.select("contributor_id", "taught"), (bots + 1) / (bots + users + 2))
+    described = pin(
+        described.join(verdicts, "contributor_id", "left")
+        .selectExpr(*accounts.columns, "concat(features, nvl(wording, array(0F, 0F))) AS features")
+        .sortWithinPartitions("contributor_id")
+    )
     examples = described.where("labelled_bot IS NOT NULL AND NOT held_out")
     examples = examples.selectExpr("features", "double(labelled_bot) AS label")
     return with_probability(described, examples, "bot_score", 0.1).drop("features")
 
 
-def widespread_words(commits: DataFrame, n: int = VOCABULARY_SIZE) -> list[str]:
-    """The `n` words of three letters or more that most contributors have used in a message."""
-    words = commits.selectExpr("contributor_id", r"explode(regexp_extract_all(message, r'\p{L}{3,}', 0)) AS word")
-    reach = words.groupBy("word").agg(F.count_distinct("contributor_id").alias("users"))
-    return [row.word for row in reach.orderBy(F.desc("users"), "word").take(n)]
+def wording(commits: DataFrame, accounts: DataFrame, bot_share: float) -> DataFrame:
+    """Two features in `wording`: how much the words of an account's messages speak for a bot, and how much against.
+
+    Every word counts, with the log odds by which the `taught` accounts that use it are bots more often
+    than `bot_share`. An account's own label is left out of its evidence.
+    """
+    words = commits.selectExpr("contributor_id", r"explode(regexp_extract_all(message, r'\p{L}+', 0)) AS word")
+    uses = words.groupBy("contributor_id", F.xxhash64("word").alias("word")).count()
+    uses = pin(lookup(uses, accounts, "contributor_id"))
+    users = uses.groupBy("word").agg(F.expr("count_if(taught) AS bots"), F.expr("count_if(NOT taught) AS users"))
+    for_bots = f"(bots - int(taught <=> true)) / {bot_share}D + 2"
+    for_users = f"(users - int(taught <=> false)) / {1 - bot_share}D + 2"
+    # As decimals, the terms add up to the same in any order.
+    evidence = f"cast(ln(({for_bots}) / ({for_users})) AS decimal(9,6)) * count"
+    sides = (f"float(sum({side}({evidence}, 0)) / (sum(count) + 1))" for side in ("greatest", "least"))
+    return lookup(uses, users, "word").groupBy("contributor_id").agg(F.expr(f"array({', '.join(sides)}) AS wording"))
 
 
-def behaviour(commits: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Each contributor's `features`: volume, reach, daily and weekly rhythm, and their use of `words`.
+def behaviour(commits: DataFrame) -> DataFrame:
+    """Each contributor's `features`: volume, reach, daily and weekly rhythm, and the length of their messages.
 
     Shares are taken of one commit more than there are, so that a single commit proves little.
     """
@@ -53,7 +68,6 @@ def behaviour(commits: DataFrame, words: Sequence[str]) -> DataFrame:
         f"count_if(on_weekend) {per_dated}",
         "avg(size)",
         "stddev_pop(size)",
-        *(f"count_if(contains(message, '{word}')) / (count(*) + 1)" for word in words),
     ]
     return (
         commits.where("contributor_id IS NOT NULL")
