@@ -1,21 +1,23 @@
-"""Which repositories a person is likely to join next: a nearest-neighbour model with a popularity prior."""
+"""Which repositories a person is likely to join next: a random walk with a popularity prior.
+
+The walk goes from the person to one of their repositories, on to one of its people, and on to one of
+that colleague's repositories (Eksombatchai et al., "Pixie", 2018). Every link can be taken, and the
+cost per person does not depend on how large or widespread their repositories and colleagues are.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.analytics.people import without_bots
 from commitlake.functions.dates import Moment, instant
-from commitlake.graph.overlap import nearest_repositories
 from commitlake.operators.joins import lookup, union_all
-from commitlake.operators.ordered import numbered, top_per_group
+from commitlake.operators.ordered import numbered, scan, slice_hot_keys, sum_before, top_per_group
 from commitlake.session import concurrently
 from commitlake.sources.scratch import pin, pin_and_measure
 
-NEIGHBOURS = 10
-# A repository's people are taken to be this many more, so that one shared person proves little.
-SHRINKAGE = 2
-# The scores that popularity hands out to all repositories together.
-PRIOR_WEIGHT = 5
+WALKERS = 256
+# The scores that popularity hands out to all repositories together. The walk hands out 1.
+PRIOR_WEIGHT = 0.5
 # A person's interest in a repository fades by the factor e over this many days without a commit.
 FADING_DAYS = 365
 
@@ -25,12 +27,14 @@ _PLACES_PER_ROW = 10_000
 _SCORE = "decimal(24,15)"
 
 
-def recommend_repositories(commits: DataFrame, contributors: DataFrame, cutoff: Moment, n: int = 5) -> DataFrame:
+def recommend_repositories(
+    commits: DataFrame, contributors: DataFrame, cutoff: Moment, n: int = 5, walkers: int = WALKERS
+) -> DataFrame:
     """For each person with a commit before the cutoff, the `n` best repositories that they had not joined.
 
-    A repository scores, for each of the person's own that has it as a nearest neighbour, the
-    share of that one's people who work in both. Recent popularity is added, and alone ranks the
-    rest. The result is the exact top `n` of that model over all repositories.
+    A repository scores the probability that the person's walk ends there. That is exact while the
+    `walkers` suffice for every link on the way, and beyond that an unbiased estimate which the same
+    input repeats. Recent popularity is added, and alone ranks the rest.
     """
     interest = f"exp(date_diff(date(max(committed_at)), date({instant(cutoff)})) / {FADING_DAYS})"
     history = commits.where(f"committed_at < {instant(cutoff)}").groupBy(_LINK)
@@ -38,16 +42,16 @@ def recommend_repositories(commits: DataFrame, contributors: DataFrame, cutoff:
     links, total = pin_and_measure(without_bots(history, contributors), "double(sum(interest))")
 
     prior = f"cast(double(sum(interest)) * {PRIOR_WEIGHT / (total or 1)}D AS {_SCORE}) AS prior"
-    popularity, neighbours = concurrently(
+    popularity, to_repositories, to_people = concurrently(
         commits.sparkSession,
         lambda: pin(numbered(links.groupBy("repo_id").agg(F.expr(prior)), ["-prior", "repo_id"], "place")),
-        lambda: nearest_repositories(links.select(_LINK), NEIGHBOURS),
-    )
-    nearby = lookup(links, neighbours, "repo_id").selectExpr(
-        "contributor_id",
-        "related_repo_id AS repo_id",
-        f"cast(shared_contributors / (people + {SHRINKAGE}) AS {_SCORE}) AS affinity",
+        lambda: _exits(links, "contributor_id", "repo_id"),
+        lambda: _exits(links, "repo_id", "contributor_id"),
     )
+    walks = _degrees(links, "contributor_id").selectExpr("*", "contributor_id AS node", "1D AS affinity")
+    for exits in (to_repositories, to_people, to_repositories):
+        walks = _step(walks, exits, walkers)
+    nearby = walks.selectExpr("contributor_id", "node AS repo_id", "affinity")
     popular = _popular_places(links, n).join(popularity, "place").select(_LINK)
 
     scored = (
@@ -62,6 +66,33 @@ def recommend_repositories(commits: DataFrame, contributors: DataFrame, cutoff:
     return best.select("contributor_id", "rank", "repo_id", "score")
 
 
+def _degrees(links: DataFrame, end: str) -> DataFrame:
+    return links.groupBy(end).agg(F.count("*").alias("degree"))
+
+
+def _exits(links: DataFrame, source: str, target: str) -> DataFrame:
+    """Each `node`'s links, numbered from 0 in `exit`, with the `target` that each leads to and its `degree`."""
+    sliced = slice_hot_keys(lookup(links.select(_LINK), _degrees(links, target), target), [source], [target])
+    exits = scan(sliced, [source], [target], exit=sum_before("1"))
+    return pin(exits.selectExpr(f"{source} AS node", "exit", f"{target} AS target", "degree"))
+
+
+def _step(walks: DataFrame, exits: DataFrame, walkers: int) -> DataFrame:
+    """Move each person's probability at a node, its `affinity`, one link on.
+
+    It is shared among all exits if it has a walker for each, and else among as many as it has walkers,
+    evenly spaced from a random first one.
+    """
+    spacing = "taken * degree div ways + pmod(xxhash64(contributor_id, node), degree)"
+    leaving = (
+        walks.selectExpr("*", f"greatest(least(degree, ceil(double(affinity) * {walkers:d})), 1) AS ways")
+        .selectExpr("*", "explode(sequence(0, ways - 1)) AS taken")
+        .selectExpr("contributor_id", "node", f"({spacing}) % degree AS exit", "double(affinity) / ways AS share")
+    )
+    arrived = leaving.join(exits, ["node", "exit"]).groupBy("contributor_id", F.col("target").alias("node"), "degree")
+    return arrived.agg(F.expr(f"sum(cast(share AS {_SCORE})) AS affinity"))
+
+
 def _popular_places(links: DataFrame, n: int) -> DataFrame:
     """Each `place` in the popularity ranking that a person needs.
 
