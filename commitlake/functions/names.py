@@ -15,6 +15,22 @@ def plain_name(name: str) -> str:
     return rf"array_join(sort_array(regexp_extract_all({_plain(name)}, r'\p{{L}}+', 0)), ' ')"
 
 
+def name_spellings(name: str) -> str:
+    """A name's first and last word run together in both orders, and then each after the other's initial."""
+    ends = ["try_element_at(words, 1)", "if(size(words) > 1, element_at(words, -1), '')"]
+    in_full = [f"{one} || {other}" for one, other in permutations(ends)]
+    shortened = [f"left({one}, 1) || {other}" for one, other in permutations(ends)]
+    spellings = f"slice(array({', '.join(in_full + shortened)}), 1, if(size(words) > 1, 4, 1))"
+    words = rf"regexp_extract_all(translate({_plain(name)}, '-\'', ''), r'\p{{L}}+', 0)"
+    return f"transform(array({words}), words -> {spellings})[0]"
+
+
+def with_one_left_out(text: str) -> str:
+    """A text and, if it has five letters or more, each way to drop one. Texts one typo apart share an element."""
+    shortened = f"transform(sequence(1, length({text})), place -> overlay({text}, '', place, 1))"
+    return f"array_union(array({text}), if(length({text}) >= 5, {shortened}, array()))"
+
+
 def handle(text: str) -> str:
     """The letters of a login or of an address's local part, without a +tag or a leading account number."""
     return rf"regexp_replace({_plain(text)}, r'^\d+\+|[+@\[].*|\P{{L}}', '')"

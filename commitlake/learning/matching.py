@@ -1,36 +1,43 @@
 """Record linkage for commits that neither a login nor an email ties to an account.
 
-An *author* is a distinct name and address among such commits of one repository. An author has six
-*clues*: the name, the handle and both together, each in that repository or anywhere. A clue
-nominates the account that has used it most, so however many accounts share it, it yields one pair.
-The pairs are then scored on names, handles, repositories and working hours.
+An *author* is a distinct name and address among such commits of one repository. Authors and accounts
+each have *spellings*: their names, their handles, and the handles that people make from such a name.
+Two that differ by a typo have a *block* in common, because a spelling is also filed under each way
+of leaving one letter out. All accounts in an author's blocks are scored on names, handles,
+repositories and working hours.
+
+A block with very many accounts, such as "root", is refined by repository and then by the other half
+of the signature. Accounts that are still a crowd cannot be told apart, and that block names none.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.names import handle, likeness, plain_name
+from commitlake.functions.names import handle, likeness, name_spellings, plain_name, with_one_left_out
 from commitlake.functions.text import address
-from commitlake.operators.joins import lookup, probe
-from commitlake.operators.merge import first_per_key
+from commitlake.operators.joins import lookup, probe, union_all
+from commitlake.operators.ordered import top_per_group
 from commitlake.sources.scratch import pin
 
 WEIGHTS = {"name_similarity": 0.35, "handle_similarity": 0.35, "same_repository": 0.2, "hours_similarity": 0.1}
 # A name or a handle alone, with fitting hours, does not reach this score.
-MIN_SCORE = 0.6
-# What an equal name or handle is worth if other accounts have it too, as with "root".
-SHARED_CLUE = 0.4
+MIN_SCORE = 0.55
+# A block with more accounts than this is refined.
+BLOCK_ACCOUNTS = 50
 # Working hours are compared as the numbers of commits in this many parts of the day.
 DAY_PARTS = 8
 
 _AUTHOR = ["repo_id", "address", "signed_as"]
+_REFINEMENTS = ([], ["repo_id"], ["name", "handle"])
 
 
-def match_unattributed_authors(commits: DataFrame, contributors: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def match_unattributed_authors(
+    commits: DataFrame, contributors: DataFrame, min_score: float = MIN_SCORE, block_accounts: int = BLOCK_ACCOUNTS
+) -> DataFrame:
     """The likeliest contributor of each unattributed commit whose address no attributed commit has.
 
-    Returns the commit, the account, a `score` from 0 to 1 and its four parts. Commits whose best
-    candidate scores under `min_score` have no row.
+    Returns the commit, the account, a `score` from 0 to 1 and its four parts. A commit has no row if
+    its best candidate scores under `min_score`, or if only working hours set it apart from two others.
     """
     signed = commits.selectExpr(
         "*", f"nvl({address('author_email')}, '') AS address", "nvl(author_name, '') AS signed_as"
@@ -42,8 +49,10 @@ def match_unattributed_authors(commits: DataFrame, contributors: DataFrame, min_
     logins = contributors.selectExpr("id AS contributor_id", "login", f"{handle('login')} AS login_handle")
     known = activity.join(logins, "contributor_id")
 
-    scored = _scored(pin(_nominations(authors, known)), known).where(F.col("score") >= min_score)
-    best = first_per_key(scored, _AUTHOR, ["-score", "contributor_id"])
+    scored = _scored(pin(_candidates(authors, known, block_accounts)), known).where(F.col("score") >= min_score)
+    evidence = ", ".join([*_AUTHOR, "name_similarity", "handle_similarity", "same_repository"])
+    counted = scored.selectExpr("*", f"count(*) OVER (PARTITION BY {evidence}) AS equals")
+    best = top_per_group(counted, _AUTHOR, "score DESC, contributor_id", 1).where("equals <= 2")
     return lookup(signed.where("contributor_id IS NULL").drop("contributor_id"), best, _AUTHOR).select(
         "sha", "repo_id", "author_name", "author_email", "contributor_id", "login", "score", *WEIGHTS
     )
@@ -56,36 +65,47 @@ def _activity(signed: DataFrame) -> DataFrame:
         signed.selectExpr("*", f"hour(committed_at) * {DAY_PARTS} div 24 AS day_part")
         .groupBy("contributor_id", *_AUTHOR)
         .agg(F.expr("count(*) AS commits"), F.expr(f"array({hours}) AS hours"))
-        .selectExpr("*", f"{plain_name('signed_as')} AS name", f"{handle('address')} AS handle")
+        .selectExpr(
+            "*",
+            f"{plain_name('signed_as')} AS name",
+            f"{name_spellings('signed_as')} AS name_spellings",
+            f"{handle('address')} AS handle",
+        )
     )
 
 
-def _nominations(authors: DataFrame, known: DataFrame) -> DataFrame:
-    """The accounts that each author's clues nominate, with the worth of an equal name and of an equal handle."""
-    offered = _clues(authors, ["handle"])
-    nominees = (
-        probe(_clues(known, ["handle", "nullif(login_handle, handle)"]), offered, ["clue"])
-        .groupBy("clue")
-        .agg(
-            F.expr("min_by(contributor_id, struct(-commits, contributor_id)) AS contributor_id"),
-            F.expr(f"if(min(contributor_id) = max(contributor_id), 1D, {SHARED_CLUE}D) AS worth"),
-        )
-    )
+def _candidates(authors: DataFrame, known: DataFrame, block_accounts: int) -> DataFrame:
+    """The accounts in each author's blocks, with the best likeness that brought them there by name and by handle."""
+    offered = pin(_filed(authors, "handle"))
+    crowded, found = probe(_filed(known, "handle, login_handle"), offered, ["block"]), []
+    for refinement in _REFINEMENTS:
+        offered, filed = (rows.withColumn("block", F.xxhash64("block", *refinement)) for rows in (offered, crowded))
+        filed = pin(filed.select("block", "contributor_id", "spelling", "repo_id", "name", "handle"))
+        accounts = F.count_distinct("contributor_id").alias("accounts")
+        sized = lookup(filed, filed.groupBy("block").agg(accounts), "block")
+        fitting = sized.where(F.col("accounts") <= block_accounts)
+        members = fitting.selectExpr("block", "contributor_id", "spelling AS known_spelling").distinct()
+        found.append(offered.join(members, "block"))
+        crowded = sized.where(F.col("accounts") > block_accounts)
     return (
-        lookup(offered, nominees, "clue")
+        union_all(found)
+        .selectExpr("*", f"{likeness('spelling', 'known_spelling')} * worth AS alike")
         .groupBy(*_AUTHOR, "name", "handle", "hours", "contributor_id")
-        .agg(*(F.expr(f"max(if(by_{text}, worth, NULL)) AS equal_{text}") for text in ("name", "handle")))
+        .agg(F.expr("max(if(of_name, alike, 0D)) AS by_name"), F.expr("max(if(of_name, 0D, alike)) AS by_handle"))
     )
 
 
-def _clues(activity: DataFrame, handles: list[str]) -> DataFrame:
-    """A row for each `clue`, as a hash, and whether it goes `by_name`, `by_handle` or by both."""
-    texts = ["true, false, name, '*'", "true, true, name, handle", *(f"false, true, '*', {text}" for text in handles)]
-    both = "clue_name, clue_handle"
+def _filed(activity: DataFrame, handles: str) -> DataFrame:
+    """A row for each `block` of each `spelling`. A name cut down to initial and surname is `worth` less."""
+    spellings = f"""concat(
+        transform(name_spellings, (spelling, place) -> struct(spelling, true AS of_name, if(place < 2, 1D, 0.6D))),
+        transform(array_distinct(array({handles})), spelling -> struct(spelling, false AS of_name, 1D))
+    )"""
     return (
-        activity.selectExpr("*", f"stack({len(texts)}, {', '.join(texts)}) AS (by_name, by_handle, {both})")
-        .where("clue_name != '' AND clue_handle != ''")
-        .selectExpr("*", f"explode(array(xxhash64({both}), xxhash64({both}, repo_id))) AS clue")
+        activity.selectExpr("*", f"inline({spellings}) AS (spelling, of_name, worth)")
+        .where("spelling != ''")
+        .selectExpr("*", f"explode(transform({with_one_left_out('spelling')}, text -> xxhash64(text))) AS block")
+        .drop("name_spellings")
     )
 
 
@@ -93,15 +113,15 @@ def _scored(pairs: DataFrame, known: DataFrame) -> DataFrame:
     nominated = probe(known, pairs, ["contributor_id"])
     workplaces = nominated.selectExpr("contributor_id", "repo_id", "true AS works_there").distinct()
     compared = lookup(pairs, workplaces, ["contributor_id", "repo_id"], "left")
-    similar_handle = f"greatest({likeness('handle', 'usual_handle')}, {likeness('handle', 'login_handle')})"
+    similar_handles = f"{likeness('handle', 'usual_handle')}, {likeness('handle', 'login_handle')}"
     return (
         lookup(compared, _profiles(nominated), "contributor_id")
         .selectExpr(
             *_AUTHOR,
             "contributor_id",
             "login",
-            f"nvl(equal_name, {likeness('name', 'usual_name')}) AS name_similarity",
-            f"nvl(equal_handle, {similar_handle}) AS handle_similarity",
+            f"greatest(by_name, {likeness('name', 'usual_name')}) AS name_similarity",
+            f"greatest(by_handle, {similar_handles}) AS handle_similarity",
             "if(works_there, 1D, 0D) AS same_repository",
             f"{_cosine('hours', 'usual_hours')} AS hours_similarity",
         )

@@ -81,13 +81,21 @@ def test_held_out_bots_are_recognised_without_names_or_their_own_type(tables):
     assert blind == [(row[0], row[3]) for row in scored]
 
 
+def test_bots_are_recognised_by_words_that_only_a_few_of_them_use(spark):
+    common = " ".join(first + second for first in "abcdef" for second in "uvwxyz")
+    accounts = [contributor(number, f"n{number}", "Bot" if number % 2 else "User") for number in range(600)]
+    commits = [commit(f"s{n}", 1, n, message=f"{common} {chr(0x4E00 + n % 86)}") for n in range(600)]
+    scored = bag(bots.classify_bot_accounts(table(spark, "commits", commits), table(spark, "contributors", accounts)))
+    assert ranking_accuracy([(score, label) for _, label, held_out, score in scored if held_out]) == 1
+
+
 def test_every_account_with_a_commit_gets_a_bot_score(spark, odd_folder, example_folder):
     for folder, accounts in ((odd_folder, 7), (example_folder, 3)):
         scores = rows(queries.classify_bot_accounts(spark, folder), "bot_score")
         assert len(scores) == accounts and all(0 <= score <= 1 for (score,) in scores)
 
 
-def checked_clusters(languages):
+def checked_clusters(languages, tightness=0.6):
     """The result, and each repository's squared distance to every centre."""
     ids, sizes = byte_matrix(languages)
     mixes = sizes / sizes.sum(axis=1, keepdims=True)
@@ -98,7 +106,7 @@ def checked_clusters(languages):
     assert distances == pytest.approx(((mixes - [centres[cluster] for cluster in clusters]) ** 2).sum(axis=1), abs=1e-9)
     nearest = np.min([((mixes - centre) ** 2).sum(axis=1) for centre in centres.values()], axis=0)
     assert np.mean(distances <= nearest + 1e-9) >= 0.98
-    assert distances.sum() <= 0.6 * ((mixes - mixes.mean(axis=0)) ** 2).sum() + 1e-9
+    assert distances.sum() <= tightness * ((mixes - mixes.mean(axis=0)) ** 2).sum() + 1e-9
     return result
 
 
@@ -116,6 +124,12 @@ def test_each_different_mix_can_have_its_own_stack(spark, mixes):
     assert len({cluster for _, cluster, _ in result}) == mixes
 
 
+def test_stacks_take_every_one_of_many_languages_into_account(spark):
+    chance, names = random.Random(5), range(700)
+    sizes = [(repo, f"L{name}", chance.randint(1, 99)) for repo in range(6000) for name in chance.sample(names, 2)]
+    checked_clusters(table(spark, "languages", samples.languages(*sizes)), tightness=1)
+
+
 def share_of_near_best_partners(languages, **options):
     ids, sizes = byte_matrix(languages)
     units = sizes / np.linalg.norm(sizes, axis=1, keepdims=True)
@@ -171,7 +185,15 @@ def test_recommendations_hit_more_movers_than_popularity(tables):
     popular_hits = sum(
         bool(later[person] & set([repo for repo in popular if repo not in own][:5])) for person, own in history.items()
     )
-    assert hits > popular_hits
+    assert hits > 2 * popular_hits
+
+
+def test_someone_in_many_close_repositories_is_still_offered_the_remaining_ones(spark):
+    close = [(person, repo) for person in range(1, 6) for repo in range(20)] + [(0, repo) for repo in range(15)]
+    popular = [(person, repo) for person in range(100, 108) for repo in range(100, 130)]
+    commits = [commit(f"{person} {repo}", repo, person, "2024-06-01") for person, repo in close + popular]
+    tables = {"commits": table(spark, "commits", commits), "contributors": table(spark, "contributors", [])}
+    assert list(checked_recommendations(tables)[0][0]) == [15, 16, 17, 18, 19]
 
 
 def test_recommendations_end_when_candidates_run_out(spark, odd_folder):
@@ -194,7 +216,21 @@ def test_authors_are_found_again_after_their_account_is_hidden(tables):
     assert sum(verdicts) >= 0.9 * len(truth)
 
 
-def test_a_match_needs_more_than_a_name_that_many_share(spark):
+def test_misspelt_signatures_are_matched_among_namesakes(spark, tables):
+    """Mailed patches have typos, shortened names, and authors who have a namesake's account but none of their own."""
+    mailed = spark.read.parquet(f"{tables.folder}/mailed_commits.parquet").withColumnRenamed("patch_id", "sha")
+    signed = mailed.where("contributor_id IS NOT NULL").withColumn("sha", F.col("sha").cast("string"))
+    truth, stored = dict(rows(signed, "sha", "contributor_id")), set(tables["contributors"].toArrow()["id"].to_pylist())
+    hidden = signed.drop("contributor_id").withColumn("author_email", F.concat(F.trim("author_email"), F.lit(".new")))
+    commits = tables["commits"].unionByName(hidden, allowMissingColumns=True)
+    suggested = rows(matching.match_unattributed_authors(commits, tables["contributors"]), "sha", "contributor_id")
+    verdicts = [truth[sha] == account for sha, account in suggested if sha in truth]
+    assert np.mean(verdicts) >= 0.95
+    assert sum(verdicts) >= 0.85 * sum(account in stored for account in truth.values())
+
+
+@pytest.mark.parametrize("block_accounts", [2, matching.BLOCK_ACCOUNTS])
+def test_a_match_needs_more_than_a_name_that_many_share(spark, block_accounts):
     def signed(sha, repo_id, account, name, email):
         return commit(sha, repo_id, account, "2024-01-01 10:00", author_name=name, author_email=email)
 
@@ -202,6 +238,9 @@ def test_a_match_needs_more_than_a_name_that_many_share(spark):
         signed("k1", 1, 1, "Zoë Marsh", "zmarsh@work.example"),
         signed("k2", 2, 2, "Zoë Marsh", "zoe@home.example"),
         *(signed(f"r{account}", 3, account, "root", f"root@{account}.example") for account in range(3, 40)),
+        signed("k3", 4, 40, "Jonathan Smithers", "jsmithers@work.example"),
+        *(signed(f"b{n}", 5, 41 + n % 3, "Jonathan Smithers", f"jsmithers@{n % 3}.example") for n in range(30)),
+        signed("misspelt", 4, None, "Jonathon Smithers", "jsmither@laptop.example"),
         signed("respelled", 1, None, "MARSH, Zoe", "z.marsh+git@laptop.example"),
         signed("namesake", 2, None, "Zoë Marsh", None),
         signed("known address", 1, None, "Zoë Marsh", "ZMARSH@work.example"),
@@ -209,9 +248,9 @@ def test_a_match_needs_more_than_a_name_that_many_share(spark):
         signed("stranger", 1, None, "Ivo Brandt", "ivo@work.example"),
         signed("blank", 1, None, None, None),
     ]
-    accounts = table(spark, "contributors", [contributor(account, f"user{account}") for account in range(40)])
-    matches = matching.match_unattributed_authors(table(spark, "commits", commits), accounts)
-    assert bag(matches, "sha", "contributor_id") == [("namesake", 2), ("respelled", 1)]
+    accounts = table(spark, "contributors", [contributor(account, f"user{account}") for account in range(44)])
+    matches = matching.match_unattributed_authors(table(spark, "commits", commits), accounts, 0.55, block_accounts)
+    assert bag(matches, "sha", "contributor_id") == [("misspelt", 40), ("namesake", 2), ("respelled", 1)]
 
 
 @pytest.mark.parametrize(
