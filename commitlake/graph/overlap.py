@@ -1,18 +1,19 @@
 """Each repository's exact nearest neighbours by the Jaccard overlap of their people.
 
 Pairing all repositories of a person would be quadratic for someone who is everywhere. Instead a
-repository is compared only with each of its people's *shortlists*:
-
-1. Put every repository's people in one global order, most widespread first. For a person in it,
-   the *prefix* is that person together with all before them.
-2. Among the repositories with the same prefix, shortlist the n + 1 smallest, ties by id.
-
-Nothing is lost. Let p be the last person whom A and B share, so that B's prefix at p holds all
-they share. If B is not on that prefix's shortlist, then n others than A are, each sharing at least
-as many people with A while being no larger, and B is not among A's best n.
-
-The most widespread person has one prefix, hence n + 1 candidates in all, and the k-th at most
-2^(k-1) prefixes. Any number of repositories with the same people count as n + 1.
+repository is compared only with *shortlists*: the n + 1 smallest repositories, ties by id, among
+those that have a certain set of people. If that set holds all whom A and B share and B is not on its
+shortlist, then n others than A are, each sharing at least as many people with A while being no
+larger. So B is not among A's best n, and nothing is lost. Two kinds of set are used.
+
+*Prefixes.* Every repository's people are put in one order, most widespread first. A prefix is one of
+them with all before. A is compared with the shortlists of all prefixes that end in one of its people.
+For an ordinary person those are few, and any number of equal repositories count as n + 1.
+
+*Combinations of hubs.* Widespread people in ever different company have about as many prefixes as
+repositories. So a repository lists every combination of its hubs, and is compared with the shortlists
+of just these, at a cost that does not grow with the number of repositories. Only one with so many hubs
+that pairing is the cheaper way goes by prefixes for them too, and its pairs are spread over tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -23,57 +24,99 @@ from commitlake.operators.joins import lookup, union_all
 from commitlake.operators.ordered import scan, sum_before, top_per_group
 from commitlake.sources.scratch import pin
 
+# Someone in more repositories than this is a hub. Like the limits below, this decides only the cost.
+HUB_REACH = 128
+MAX_COMBINED_HUBS = 20
+REPOSITORIES_PER_SALT = 1024
+
 _LINK = ["repo_id", "contributor_id"]
+_PAIR = ["repo_id", "people", "related_repo_id", "related_people"]
+_AS_RELATED = ["repo_id AS related_repo_id", "people AS related_people"]
 # A repository's equally widespread people are put in order by this many tasks.
 _LANES = 1024
 
 
 def related_repositories(commits: DataFrame, contributors: DataFrame, n: int = 5) -> DataFrame:
-    """For each repository, the `n` others whose people overlap most with its own. Bots are not people."""
-    related = nearest_repositories(pin(contributions(commits, contributors).select(_LINK)), n)
-    return related.select("repo_id", "rank", "related_repo_id", "shared_contributors", "similarity")
-
-
-def nearest_repositories(links: DataFrame, n: int) -> DataFrame:
-    """The best `n` neighbours of each repository in distinct links, and its own number of `people`.
+    """For each repository, the `n` others whose people overlap most with its own. Bots are not people.
 
     They rank by similarity, then by more shared people, then by lower id.
     """
-    members = pin(with_prefixes(links))
-    listed = pin(shortlists(members, n))
-
-    pair = ["repo_id", "people", "related_repo_id", "related_people"]
-    candidates = listed.selectExpr("contributor_id", "repo_id AS related_repo_id", "people AS related_people")
-    met = members.join(candidates, "contributor_id").where("repo_id != related_repo_id").groupBy(pair).count()
-    # The two may also share people under whom the candidate is not shortlisted.
-    unlisted = members.join(listed, _LINK, "left_anti").selectExpr("repo_id AS related_repo_id", "contributor_id")
-    unseen = met.join(unlisted, "related_repo_id").join(members, _LINK, "left_semi").selectExpr(*pair, "1L AS count")
-
+    members = with_prefixes(pin(contributions(commits, contributors).select(_LINK)))
+    listed = pin(shortlists(members, "prefix", n))
+    exact = _completed(met_by_prefix(members, listed), members, listed)
+    # A combination understates the overlap of a pair that shares more, but such a pair is found at its full worth too.
     overlaps = (
-        union_all([met, unseen])
-        .groupBy(pair)
-        .agg(F.sum("count").alias("shared_contributors"))
+        union_all([exact, met_by_combination(members, n)])
+        .groupBy(_PAIR)
+        .agg(F.max("shared").alias("shared_contributors"))
         .selectExpr("*", "shared_contributors / (people + related_people - shared_contributors) AS similarity")
     )
-    return top_per_group(overlaps, ["repo_id"], "similarity DESC, shared_contributors DESC, related_repo_id", n)
+    best = top_per_group(overlaps, ["repo_id"], "similarity DESC, shared_contributors DESC, related_repo_id", n)
+    return best.select("repo_id", "rank", "related_repo_id", "shared_contributors", "similarity")
 
 
 def with_prefixes(links: DataFrame) -> DataFrame:
-    """The links of people with several repositories, with the repository's `people` and the `prefix` there.
+    """The links of people with several repositories, pinned.
 
-    A prefix is identified by its last person and two sums of independent 64-bit hashes of the others.
+    Each has the person's `reach`, the repository's `people`, the `prefix` there, and `combined` if it
+    is to a hub whose combinations the repository lists. A prefix is identified by its last person and
+    two sums of independent 64-bit hashes of the others.
     """
-    sizes = links.groupBy("repo_id").agg(F.count("*").alias("people"))
-    reach = links.groupBy("contributor_id").agg(F.count("*").alias("reach")).where("reach > 1")
-    members = lookup(lookup(links, reach, "contributor_id"), sizes, "repo_id").selectExpr(
-        *_LINK, "people", f"pmod(xxhash64(contributor_id), {_LANES}) - reach * {_LANES} AS slice"
+    reaches = links.groupBy("contributor_id").agg(F.count("*").alias("reach"))
+    reached, is_hub = pin(lookup(links, reaches, "contributor_id")), f"reach > {HUB_REACH}"
+    combines = f"power(2, count_if({is_hub})) <= least(sum(if({is_hub}, reach, 0)), {2**MAX_COMBINED_HUBS})"
+    sizes = reached.groupBy("repo_id").agg(F.count("*").alias("people"), F.expr(f"{combines} AS combines"))
+    members = lookup(reached.where("reach > 1"), sizes, "repo_id").selectExpr(
+        "*",
+        f"combines AND {is_hub} AS combined",
+        f"pmod(xxhash64(contributor_id), {_LANES}) - reach * {_LANES} AS slice",
     )
     sums = {f"sum_{seed}": sum_before(f"cast(xxhash64({seed}, contributor_id) AS decimal(19,0))") for seed in (1, 2)}
-    return scan(members, ["repo_id"], ["contributor_id"], **sums).selectExpr(
-        *_LINK, "people", f"struct(contributor_id, {', '.join(sums)}) AS prefix"
-    )
+    prefix = f"struct(contributor_id, {', '.join(sums)}) AS prefix"
+    return pin(scan(members, ["repo_id"], ["contributor_id"], **sums).selectExpr("*", prefix).drop("slice", *sums))
+
+
+def shortlists(rows: DataFrame, people: str, n: int) -> DataFrame:
+    """The rows of the `n` + 1 smallest repositories for each set in the column `people`."""
+    return top_per_group(rows, [people], "people, repo_id", n + 1)
+
 
+def met_by_prefix(members: DataFrame, listed: DataFrame) -> DataFrame:
+    """A row for each pair and each person under whom the second is shortlisted, unless both combine that hub."""
+    salts = f"ceil(reach / {REPOSITORIES_PER_SALT})"
+    own_salt, every_salt = f"pmod(xxhash64(repo_id), {salts}) AS salt", f"explode(sequence(0, {salts} - 1)) AS salt"
 
-def shortlists(members: DataFrame, n: int) -> DataFrame:
-    """The `n` + 1 smallest repositories of each prefix."""
-    return top_per_group(members, ["prefix"], "people, repo_id", n + 1).select(*_LINK, "people")
+    def paired(ones: DataFrame, salt: str, others: DataFrame, their_salt: str) -> DataFrame:
+        related = others.selectExpr("contributor_id", their_salt, *_AS_RELATED)
+        return ones.selectExpr("*", salt).join(related, ["contributor_id", "salt"]).select(*_PAIR, "combines")
+
+    return union_all(
+        [
+            paired(members.where("NOT combined"), every_salt, listed, own_salt),
+            paired(members.where("combined"), own_salt, listed.where("NOT combined"), every_salt),
+        ]
+    ).where("repo_id != related_repo_id")
+
+
+def met_by_combination(members: DataFrame, n: int) -> DataFrame:
+    """A row for each pair and each combination of hubs on whose shortlist the second is; its size is `shared`."""
+    hubs = F.expr("sort_array(collect_list(contributor_id)) AS hubs")
+    combinations = (
+        members.where("combined")
+        .groupBy("repo_id", "people")
+        .agg(hubs)
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(hubs)) - 1)) AS choice")
+        .selectExpr("repo_id", "people", "filter(hubs, (hub, place) -> getbit(choice, place) = 1) AS hubs")
+    )
+    met = lookup(combinations, shortlists(combinations, "hubs", n).selectExpr("hubs", *_AS_RELATED), "hubs")
+    return met.where("repo_id != related_repo_id").selectExpr(*_PAIR, "bigint(size(hubs)) AS shared")
+
+
+def _completed(met: DataFrame, members: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each pair that met by prefix, with all its `shared` people: also those under whom it did not meet."""
+    counted = met.groupBy(*_PAIR, "combines").agg(F.count("*").alias("shared"))
+    unlisted = members.join(listed, _LINK, "left_anti").selectExpr(*_LINK, "explode(array(true, false)) AS combines")
+    unmet = union_all([unlisted, listed.where("combined").select(*_LINK, "combines")])
+    unseen = counted.join(unmet.withColumnRenamed("repo_id", "related_repo_id"), ["related_repo_id", "combines"])
+    found = unseen.join(members, _LINK, "left_semi").selectExpr(*_PAIR, "1L AS shared")
+    return union_all([counted, found]).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))

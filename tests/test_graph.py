@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from commitlake.graph import network, queries
+from commitlake.graph import network, overlap, queries
 from commitlake.plain_sql import plain_sql
 from tests.samples import commit, commit_json, contributor, response
 from tests.support import (
@@ -119,7 +119,35 @@ def test_distances_are_the_fewest_shared_repositories(spark, shapes, small_lanes
     assert bag(queries.collaboration_distance(spark, shapes, origin)) == expected
 
 
-def test_shortlists_lose_no_related_repository(spark, shapes):
+def hub_links(repositories):
+    """Twenty accounts that are each in 30% of the repositories, among ordinary people, and one that has them all."""
+    chance = random.Random(repositories)
+    links = {(-hub, repo) for repo in range(repositories) for hub in range(1, 21) if chance.random() < 0.3 or not repo}
+    return links | {(chance.randrange(repositories), repo) for repo in range(repositories) for _ in range(repo % 5)}
+
+
+def test_widespread_accounts_lose_no_related_repository(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(overlap, "REPOSITORIES_PER_SALT", 50)
+    commits = [commit(f"{person} {repo}", repo, person) for person, repo in hub_links(440)]
+    folder = write_folder(tmp_path, {"commits": commits})
+    related = queries.related_repositories(spark, folder).toArrow()
+    assert_same_rows(related, run_sql(folder, plain_sql("related_repositories")))
+
+
+def test_candidates_grow_in_proportion_despite_widespread_accounts(spark):
+    def candidates(repositories):
+        links = spark.createDataFrame(list(hub_links(repositories)), "contributor_id long, repo_id long")
+        members = overlap.with_prefixes(links)
+        by_prefix = overlap.met_by_prefix(members, overlap.shortlists(members, "prefix", 5))
+        return by_prefix.count() + overlap.met_by_combination(members, 5).count()
+
+    # Pairing would give four times as many.
+    assert candidates(4000) < 2.5 * candidates(2000)
+
+
+@pytest.mark.parametrize("hub_reach", [2, overlap.HUB_REACH])
+def test_shortlists_lose_no_related_repository(spark, shapes, monkeypatch, hub_reach):
+    monkeypatch.setattr(overlap, "HUB_REACH", hub_reach)
     with settings(spark, LIKE_A_LARGE_TABLE):
         related = queries.related_repositories(spark, shapes).toArrow()
     assert_same_rows(related, run_sql(shapes, plain_sql("related_repositories")))
