@@ -11,6 +11,7 @@ from commitlake.functions.text import PLACEHOLDER, display_count, display_date
 from commitlake.operators.ordered import numbered, top_per_group
 
 LEADERBOARD_SIZE = 15
+LEADERBOARD_LANES = 1024
 CHART_MONTHS = 18
 FEED_SIZE = 20
 REPOSITORY_CARDS = ("total_commits", "total_contributors", "stars", "forks", "open_issues")
@@ -48,8 +49,14 @@ def repo_leaderboards(contributors: DataFrame, commits: DataFrame, n: int = LEAD
         )
         .join(contributors.selectExpr("id AS contributor_id", "login"), "contributor_id")
     )
-    totals = counts.groupBy("repo_id").agg(F.sum("total_commits").alias("repo_commits"))
-    leaders = top_per_group(counts, ["repo_id"], "total_commits DESC, login", n).join(totals, "repo_id")
+    # A repository may have any number of contributors. Each lane of them passes on only its sum and its best n.
+    order = "total_commits DESC, login"
+    laned = counts.selectExpr("*", f"pmod(hash(contributor_id), {LEADERBOARD_LANES}) AS lane")
+    summed = laned.selectExpr("*", "sum(total_commits) OVER (PARTITION BY repo_id, lane) AS lane_commits")
+    contenders = top_per_group(summed, ["repo_id", "lane"], order, n).selectExpr(
+        *counts.columns, "sum(if(rank = 1, lane_commits, 0)) OVER (PARTITION BY repo_id) AS repo_commits"
+    )
+    leaders = top_per_group(contenders, ["repo_id"], order, n)
     share = percentage("total_commits", "repo_commits")
     return leaders.selectExpr("repo_id", "rank", *_leaderboard_cells(share))
 

@@ -1,8 +1,8 @@
 """The five core views and three parameterised reports.
 
 Each is defined once, as SQL over `{table}` placeholders. The functions here run that SQL on
-DataFrames, and `register_sql` installs it under a name. Commits are always reduced to one row
-per group before they are joined, so the join sees no hot key.
+DataFrames, and `register_sql` installs it under a name. Commits are reduced to one row per
+group before they are joined, so the join sees no hot key, unless the join is what selects them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,9 @@ _CONTRIBUTOR_TOTALS = """
     ) JOIN {contributors} USING (id)
 """
 
+# The generator keeps Spark from pruning the totals for the grand total. Both then share one scan and shuffle.
 TOP_CONTRIBUTORS = f"""
-    WITH totals AS ({_CONTRIBUTOR_TOTALS})
+    WITH totals AS (SELECT inline(array(struct(*))) FROM ({_CONTRIBUTOR_TOTALS}))
     SELECT * EXCEPT (all_commits), {percentage("total_commits", "all_commits")} AS commit_percentage
     FROM (SELECT *, (SELECT sum(total_commits) FROM totals) AS all_commits FROM totals)
     ORDER BY total_commits DESC, login
@@ -87,23 +88,31 @@ def _commits_in_range(start_date: str, end_date: str) -> str:
 
 
 def _contributor_report(pattern: str) -> str:
+    matching = f"SELECT id, login FROM {{contributors}} WHERE {matches_pattern('login', pattern)}"
     return f"""
         SELECT login, total_commits, months_active, first_commit, latest_commit,
                {ratio("total_commits", "months_active")} AS avg_commits_per_month
         FROM (
-            SELECT contributor_id AS id, count(*) AS total_commits, count(DISTINCT {_MONTH}) AS months_active,
+            SELECT login, count(*) AS total_commits, count(DISTINCT {_MONTH}) AS months_active,
                    min(committed_at) AS first_commit, max(committed_at) AS latest_commit
-            FROM {{commits}} GROUP BY contributor_id
-        ) JOIN {{contributors}} USING (id)
-        WHERE {matches_pattern("login", pattern)}
+            FROM {{commits}} JOIN ({matching}) ON contributor_id = id
+            GROUP BY id, login
+        )
     """
 
 
-# LIMIT cannot take a function's parameter. Spark plans this filter on a row number as a top-k.
+# LIMIT cannot take a function's parameter, and Spark plans a filter on a row number as a top-k only up to
+# 1000. So each of 64 lanes first keeps its own best n, and the one task that ranks them sees no more.
+_WITHIN_N = "n IS NULL OR place <= if(n < 0, raise_error('n must not be negative'), n)"
 _TOP_N_CONTRIBUTORS = f"""
-    SELECT login, total_commits, first_commit, latest_commit
-    FROM (SELECT *, row_number() OVER (ORDER BY total_commits DESC, login) AS place FROM ({_CONTRIBUTOR_TOTALS}))
-    WHERE n IS NULL OR place <= if(n < 0, raise_error('n must not be negative'), n)
+    WITH lanes AS (
+        SELECT *, row_number() OVER (PARTITION BY pmod(hash(login), 64) ORDER BY total_commits DESC, login) AS place
+        FROM ({_CONTRIBUTOR_TOTALS})
+    ), ranked AS (
+        SELECT * EXCEPT (place), row_number() OVER (ORDER BY total_commits DESC, login) AS place
+        FROM lanes WHERE {_WITHIN_N}
+    )
+    SELECT login, total_commits, first_commit, latest_commit FROM ranked WHERE {_WITHIN_N}
     ORDER BY total_commits DESC, login
 """
 
