@@ -47,7 +47,8 @@ def get_commits_in_range(
     spark: SparkSession, data_dir: str, start_date: Moment = "2024-01-01", end_date: Moment = "2024-12-31"
 ) -> DataFrame:
     """Author and message of the commits between two dates, newest first."""
-    return views.get_commits_in_range(open_tables(spark, data_dir)["commits"], start_date, end_date)
+    commits = open_tables(spark, data_dir).commits_around(start_date, end_date)
+    return views.get_commits_in_range(commits, start_date, end_date)
 
 
 def get_contributor_report(spark: SparkSession, data_dir: str, pattern: str = "%A_O%") -> DataFrame:
@@ -65,7 +66,7 @@ def commits_between(
     spark: SparkSession, data_dir: str, start: Moment = "2024-01-01", end: Moment = "2024-12-31"
 ) -> DataFrame:
     """Whole commit rows in a closed time range, newest first."""
-    return lookups.commits_between(open_tables(spark, data_dir)["commits"], start, end)
+    return lookups.commits_between(open_tables(spark, data_dir).commits_around(start, end), start, end)
 
 
 def commits_for_repository(spark: SparkSession, data_dir: str, repo_id: int | None = None) -> DataFrame:
@@ -161,6 +162,11 @@ def commit_punch_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.commit_punch_card(tables["commits"], tables["contributors"])
 
 
+def commit_work_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each repository's commits divide into fixes, features, merges and other kinds, year by year."""
+    return workforce.commit_work_mix(open_tables(spark, data_dir)["commits"])
+
+
 def language_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages ranked by code size, with the repositories that use them and that they lead."""
     return languages.language_totals(open_tables(spark, data_dir)["languages"])

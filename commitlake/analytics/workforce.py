@@ -1,11 +1,12 @@
-"""Who does the work: how concentrated it is, whose repositories it goes to, and when it happens."""
+"""Who does the work: how concentrated it is, whose repositories it goes to, when it happens and what it is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.analytics.people import bot_accounts, contributions
 from commitlake.functions.numbers import percentage
-from commitlake.operators.joins import fits_broadcast, union_all
+from commitlake.operators.joins import fits_broadcast, lookup, union_all
+from commitlake.sources.scratch import pin
 
 
 def repo_bus_factor(commits: DataFrame, contributors: DataFrame) -> DataFrame:
@@ -83,3 +84,22 @@ def commit_punch_card(commits: DataFrame, contributors: DataFrame) -> DataFrame:
             f"{percentage('commit_count', 'kind_commits')} AS percentage",
         )
     )
+
+
+def commit_work_mix(commits: DataFrame) -> DataFrame:
+    """Per repository, year and kind of work: commits, contributors, and the share of that year's commits.
+
+    The kind is the tag of a message such as "fix(parser)!: ...", or else `merge` or `other`.
+    """
+    tag = r"regexp_extract(message, r'^([A-Za-z]++)(?:\([^()\n]*+\))?!?: ', 1)"
+    kind = f"nvl(nullif(lower({tag}), ''), if(left(message, 6) RLIKE '(?i)merge ', 'merge', 'other'))"
+    kinds = pin(
+        commits.groupBy("repo_id", F.year("committed_at").alias("year"), F.expr(f"{kind} AS kind")).agg(
+            F.count("*").alias("commit_count"), F.count_distinct("contributor_id").alias("contributor_count")
+        )
+    )
+    # Anyone can invent a tag, so a year's kinds are not left to one window.
+    keyed = kinds.withColumn("repo_year", F.struct("repo_id", "year"))
+    totals = keyed.groupBy("repo_year").agg(F.sum("commit_count").alias("total"))
+    share = percentage("commit_count", "total")
+    return lookup(keyed, totals, "repo_year").selectExpr(*kinds.columns, f"{share} AS percentage")

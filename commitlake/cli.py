@@ -13,11 +13,10 @@ from commitlake.analytics.views import register_sql
 from commitlake.audit import constraints
 from commitlake.catalog import QUERIES
 from commitlake.ingest.paging import MAX_COMMITS
-from commitlake.plans import derived, maintenance, publishing, sync
+from commitlake.plans import changes, compaction, derived, maintenance, publishing, sync
 from commitlake.schema import COMMIT_FEED, DELETE_REQUESTS, Responses
 from commitlake.session import build_session
-from commitlake.sources.landing import read_landing
-from commitlake.sources.store import JsonStore
+from commitlake.sources.landing import BATCH_BYTES, read_landing
 from commitlake.sources.tables import open_tables
 from commitlake.sources.warehouse import Warehouse, register_tables
 from commitlake.streaming.commits import stream_commits
@@ -37,13 +36,20 @@ def _import(args: Namespace) -> None:
 
 
 def _sync(args: Namespace) -> None:
-    """Merge the landed responses as one batch."""
-    print(f"{sync.sync_warehouse(_warehouse(args), _landed(args), args.max_commits).count()} commits inserted")
+    """Merge the landed responses as one batch, and if asked, export the changes and publish the reports."""
+    warehouse = _warehouse(args)
+    before = warehouse.current()
+    print(f"{sync.sync_warehouse(warehouse, _landed(args), args.max_commits).count()} commits inserted")
+    if args.changes:
+        changes.export_changes(before, warehouse.current(), args.changes)
+    if args.publish:
+        publishing.publish(warehouse.current(), args.publish)
 
 
 def _stream_sync(args: Namespace) -> None:
     """Merge each run as soon as all its responses have landed."""
-    _run_stream(stream_sync(_landed(args, streaming=True), _warehouse(args), args.checkpoint, args.max_commits), args)
+    responses = _landed(args, streaming=True, batch_bytes=args.batch_bytes)
+    _run_stream(stream_sync(responses, _warehouse(args), args.checkpoint, args.max_commits), args)
 
 
 def _sync_waiting(args: Namespace) -> None:
@@ -54,8 +60,8 @@ def _sync_waiting(args: Namespace) -> None:
 def _stream_commits(args: Namespace) -> None:
     """Insert flat commit rows as their Parquet files arrive."""
     warehouse = _warehouse(args)
-    feed = warehouse.spark.readStream.schema(COMMIT_FEED.ddl).parquet(args.feed)
-    _run_stream(stream_commits(feed, warehouse, args.checkpoint), args)
+    reader = warehouse.spark.readStream.schema(COMMIT_FEED.ddl).option("maxBytesPerTrigger", args.batch_bytes)
+    _run_stream(stream_commits(reader.parquet(args.feed), warehouse, args.checkpoint), args)
 
 
 def _delete(args: Namespace) -> None:
@@ -67,10 +73,10 @@ def _delete(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Rewrite the tables in their layout for lookups, and list the folders that are no longer in use."""
+    """Merge the small files that loads have left."""
     warehouse = _warehouse(args)
-    maintenance.compact(warehouse)
-    print(*warehouse.unused_folders(), sep="\n")
+    print(f"{compaction.compact_commits(warehouse, args.target_bytes)} files of commits merged")
+    compaction.compact_logs(warehouse)
 
 
 def _check(args: Namespace) -> int:
@@ -83,14 +89,9 @@ def _check(args: Namespace) -> int:
 
 
 def _publish(args: Namespace) -> None:
-    """Write the dashboard's datasets and the two feeds as JSON, and say where they are."""
-    report = JsonStore(build_session(), args.report)
-    tables = open_tables(report.spark, args.folder)
-    publishing.publish_dashboard(tables, report)
-    publishing.export_summary_feed(tables, report)
-    publishing.export_contributors_feed(tables, report)
-    published = report.snapshot()
-    print(json.dumps({name: published.folders(name) for name in published}, indent=1))
+    """Write the dashboard's datasets and the two feeds as JSON Lines, each to <report>/<name>."""
+    published = publishing.publish(open_tables(build_session(), args.folder), args.report)
+    print(*(f"{args.report}/{name}" for name in published), sep="\n")
 
 
 def _sql(args: Namespace) -> None:
@@ -115,8 +116,8 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.folder)
 
 
-def _landed(args: Namespace, streaming: bool = False) -> Responses:
-    return read_landing(build_session(), args.landing or f"{args.folder}/landing", streaming=streaming)
+def _landed(args: Namespace, **options) -> Responses:
+    return read_landing(build_session(), args.landing or f"{args.folder}/landing", **options)
 
 
 def _run_stream(writer: DataStreamWriter, args: Namespace) -> None:
@@ -153,6 +154,10 @@ _ARGUMENTS = {
     "--feed": {"required": True, "help": "the folder in which the feed's files arrive"},
     "--requests": {"required": True, "help": "a Parquet table of delete requests"},
     "--report": {"required": True, "help": "the report folder"},
+    "--publish": {"help": "afterwards, publish the reports to this folder"},
+    "--changes": {"help": "afterwards, write each table's inserted and overwritten rows to this folder"},
+    "--target-bytes": {"type": int, "default": compaction.TARGET_BYTES, "help": "the size of a merged file"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most input per batch and source"},
     "--before": {"required": True, "help": "merge the runs that began before this ISO 8601 time"},
     "--checkpoint": {"required": True, "help": "the stream's checkpoint folder"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: stop once caught up)"},
@@ -163,12 +168,12 @@ _ARGUMENTS = {
 _COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], list[str]]] = {
     "bootstrap": (_bootstrap, ["folder", "--landing"]),
     "import": (_import, ["folder", "--tables"]),
-    "sync": (_sync, ["folder", "--landing", "--max-commits"]),
-    "stream-sync": (_stream_sync, ["folder", "--checkpoint", "--landing", "--max-commits", "--every"]),
+    "sync": (_sync, ["folder", "--landing", "--max-commits", "--publish", "--changes"]),
+    "stream-sync": (_stream_sync, ["folder", "--checkpoint", "--landing", "--max-commits", "--every", "--batch-bytes"]),
     "sync-waiting": (_sync_waiting, ["folder", "--before", "--max-commits"]),
-    "stream-commits": (_stream_commits, ["folder", "--checkpoint", "--feed", "--every"]),
+    "stream-commits": (_stream_commits, ["folder", "--checkpoint", "--feed", "--every", "--batch-bytes"]),
     "delete": (_delete, ["folder", "--requests"]),
-    "compact": (_compact, ["folder"]),
+    "compact": (_compact, ["folder", "--target-bytes"]),
     "check": (_check, ["folder"]),
     "publish": (_publish, ["folder", "--report"]),
     "sql": (_sql, ["folder", "statement", "--output"]),

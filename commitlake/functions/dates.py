@@ -7,17 +7,20 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 Moment = datetime | date | str
 
 
-def instant(moment: Moment | None) -> str:
-    """A timestamp literal. A date means its first midnight, and a time without a zone is UTC."""
-    if moment is None:
-        return "cast(NULL AS timestamp)"
+def utc(moment: Moment) -> datetime:
+    """A moment in UTC. A date means its first midnight, and a time without a zone is UTC."""
     if isinstance(moment, str):
         moment = datetime.fromisoformat(moment)
     if not isinstance(moment, datetime):
         moment = datetime.combine(moment, time())
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=UTC)
-    return f"timestamp_micros({(moment - _EPOCH) // timedelta(microseconds=1)})"
+    return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
+
+
+def instant(moment: Moment | None) -> str:
+    """A timestamp literal for the `utc` moment."""
+    if moment is None:
+        return "cast(NULL AS timestamp)"
+    return f"timestamp_micros({(utc(moment) - _EPOCH) // timedelta(microseconds=1)})"
 
 
 def month_number(timestamp: str) -> str:

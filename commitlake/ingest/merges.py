@@ -52,19 +52,18 @@ def touch_rows(inserted: DataFrame) -> DataFrame:
     return inserted.selectExpr("repo_id AS id", "inserted_at AS last_synced_at", "inserted_at")
 
 
-def summary_rows(contributors: DataFrame, commits: DataFrame, inserted: DataFrame | None = None) -> DataFrame:
-    """A batch for `SUMMARY_RULE`: the totals of the contributors in `inserted`, or of all with a commit.
+def commit_counts(commits: DataFrame) -> DataFrame:
+    """The number of `commits` under each contributor id."""
+    return commits.where("contributor_id IS NOT NULL").groupBy("contributor_id").agg(F.count("*").alias("commits"))
 
-    `commits` includes the inserted ones. Recounting, unlike adding, also repairs a total that a
-    deletion left stale.
-    """
-    counts = commits.groupBy("contributor_id").agg(F.expr("int(count(*)) AS total_commits"))
+
+def summary_rows(contributors: DataFrame, counts: DataFrame, inserted: DataFrame | None = None) -> DataFrame:
+    """A batch for `SUMMARY_RULE` from `commit_counts`: the totals of the contributors in `inserted`, or of all."""
     logins = contributors.selectExpr("id AS contributor_id", "login")
     if inserted is not None:
-        # Spark moves this join below the aggregate when the batch is small enough to broadcast.
         counts = probe(counts, inserted, SUMMARY_RULE.key)
         logins = narrowed(logins, inserted, SUMMARY_RULE.key)
-    return counts.join(logins, "contributor_id").select("contributor_id", "login", "total_commits")
+    return counts.join(logins, "contributor_id").selectExpr("contributor_id", "login", "int(commits) AS total_commits")
 
 
 def first_unstored(commits: DataFrame, offered: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.operators.joins import union_all
+from commitlake.operators.joins import fits_broadcast, probe, union_all
+from commitlake.sources.scratch import pin
 
 # New ids are handed out by this many independent counters.
 ID_LANES = 4096
@@ -46,6 +47,17 @@ def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
     )
 
 
+def merged_and_touched(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> tuple[DataFrame, DataFrame | None]:
+    """The result of `upsert`, and the rows of it that the batch has touched, or None if any row may be one.
+
+    The many rows that a small batch leaves alone in a large table are passed on without a shuffle.
+    """
+    if fits_broadcast(stored) or not fits_broadcast(batch.selectExpr(*rule.key)):
+        return upsert(stored, batch, rule), None
+    touched = pin(upsert(probe(stored, batch, rule.key), batch, rule))
+    return stored.join(touched, list(rule.key), "left_anti").unionByName(touched).select(stored.columns), touched
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row by the `order` expressions, in which null sorts first."""
     return _one_per_key(rows, key, order, "min_by")

@@ -1,13 +1,23 @@
-"""Data that follows from the commits: the contributor summary and each repository's last sync time."""
+"""Inserting commits, and the data that follows from them: the contributor summary and the last sync times."""
+
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from commitlake.ingest.merges import SUMMARY_RULE, TOUCH_RULE, summary_rows, touch_rows
-from commitlake.schema import CONTRIBUTOR_SUMMARY
+from commitlake.ingest.merges import SUMMARY_RULE, TOUCH_RULE, commit_counts, summary_rows, touch_rows
+from commitlake.schema import COMMIT_COUNTS, CONTRIBUTOR_SUMMARY
+from commitlake.session import concurrently
 from commitlake.sources.store import Update
 from commitlake.sources.warehouse import Warehouse
 
 SUMMARY = CONTRIBUTOR_SUMMARY.name
+# The exact number of commits under every contributor id. Any job that would leave it stale drops it instead.
+COUNTS = COMMIT_COUNTS.name
+
+# A follower brings one derived table in step with the commits that an update has just inserted.
+Follower = Callable[[Update, DataFrame], None]
 
 
 def touch_last_synced(update: Update, inserted: DataFrame) -> None:
@@ -16,12 +26,41 @@ def touch_last_synced(update: Update, inserted: DataFrame) -> None:
 
 
 def refresh_summary(update: Update, inserted: DataFrame | None) -> None:
-    """Recount the contributors of `inserted`, commits that the update already holds.
+    """Give the contributors of `inserted`, commits that the update already holds, their true totals.
 
-    Everyone is counted for None, and also when the warehouse has no summary yet.
+    That also repairs a total which a deletion left stale. The batch is added to the running counts;
+    stored commits are counted only if there are none. Everyone is refreshed for None, and also when
+    the warehouse has no summary yet.
     """
-    totals = summary_rows(update["contributors"], update["commits"], inserted if SUMMARY in update else None)
-    update.upsert(SUMMARY, totals, SUMMARY_RULE)
+    gainers = inserted if SUMMARY in update else None
+
+    def merge(counts: DataFrame) -> None:
+        update.upsert(SUMMARY, summary_rows(update["contributors"], counts, gainers), SUMMARY_RULE)
+
+    if inserted is None or COUNTS not in update:
+        update.replace(COUNTS, commit_counts(update["commits"]))
+        merge(update[COUNTS])
+    else:
+        added = inserted.where("contributor_id IS NOT NULL").selectExpr("contributor_id", "1L")
+        counts = update[COUNTS].union(added).groupBy("contributor_id").agg(F.sum("commits").alias("commits"))
+        concurrently(update.spark, partial(merge, counts), partial(update.replace, COUNTS, counts))
+
+
+FOLLOWERS = (touch_last_synced, refresh_summary)
+
+
+def add_commits(update: Update, fresh: DataFrame, followers: Sequence[Follower]) -> DataFrame:
+    """Append commits whose shas are not stored, run the `followers`, and return the commits as written."""
+    inserted = update.append("commits", fresh)
+    if refresh_summary not in followers:
+        forget_counts(update)
+    concurrently(update.spark, *(partial(follow, update, inserted) for follow in followers))
+    return inserted
+
+
+def forget_counts(update: Update) -> None:
+    """Have the next refresh of the summary count the stored commits."""
+    update.folders.pop(COUNTS, None)
 
 
 def backfill_contributor_summary(warehouse: Warehouse) -> None:

@@ -1,22 +1,17 @@
 """Merging a batch of the commit feed into the warehouse."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from commitlake.ingest.feed import check_feed, feed_commits, feed_outcomes
-from commitlake.plans.derived import refresh_summary, touch_last_synced
+from commitlake.plans.derived import FOLLOWERS, Follower, add_commits
 from commitlake.plans.quarantine import quarantine_feed_rows
 from commitlake.session import concurrently
 from commitlake.sources.scratch import pin
 from commitlake.sources.store import Update
 from commitlake.sources.warehouse import Warehouse
 
-# A follower brings one derived table in step with the commits that an update has just inserted.
-Follower = Callable[[Update, DataFrame], None]
-FOLLOWERS = (touch_last_synced, refresh_summary)
-
 
 def merge_feed(update: Update, feed: DataFrame, followers: Sequence[Follower], account: bool = False) -> DataFrame:
     """Insert the new commits among feed rows, quarantine invalid rows, and return the inserted commits.
@@ -24,18 +19,11 @@ def merge_feed(update: Update, feed: DataFrame, followers: Sequence[Follower], a
     With `account`, the table `feed_outcomes` is replaced by what became of each row.
     """
     stored = update["commits"]
-    checked, _ = concurrently(
-        update.spark,
-        lambda: pin(check_feed(feed, update["repositories"], update["contributors"])),
-        lambda: update.adopt("commits"),
-    )
-
-    def insert() -> DataFrame:
-        inserted = update.append("commits", feed_commits(checked, stored))
-        concurrently(update.spark, *(partial(follow, update, inserted) for follow in followers))
-        return inserted
-
-    actions = [insert, lambda: quarantine_feed_rows(update, checked)]
+    checked = pin(check_feed(feed, update["repositories"], update["contributors"]))
+    actions = [
+        lambda: add_commits(update, feed_commits(checked, stored), followers),
+        lambda: quarantine_feed_rows(update, checked),
+    ]
     if account:
         actions.append(lambda: update.replace("feed_outcomes", feed_outcomes(checked, stored)))
     return concurrently(update.spark, *actions)[0]

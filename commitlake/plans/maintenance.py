@@ -1,16 +1,13 @@
-"""Laying the warehouse out for lookups, and deleting from it."""
-
-from functools import partial
+"""Filling the warehouse with whole tables, and deleting from it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.plans.derived import SUMMARY
+from commitlake.plans.derived import SUMMARY, forget_counts
 from commitlake.schema import WAREHOUSE_TABLES, Tables
-from commitlake.session import concurrently
 from commitlake.sources.scratch import pin
 from commitlake.sources.store import Update
-from commitlake.sources.warehouse import Warehouse, clustered
+from commitlake.sources.warehouse import Warehouse, replace_tables
 
 # The tables whose rows go with their repository.
 OWNED_BY_REPOSITORY = tuple(
@@ -21,16 +18,9 @@ OWNED_BY_REPOSITORY = tuple(
 
 
 def store_tables(warehouse: Warehouse, tables: Tables) -> None:
-    """Replace the warehouse's tables by the given ones, clustered for lookups."""
-    with warehouse.update() as update:
-        _replace_all(update, _clustered_tables(tables))
-
-
-def compact(warehouse: Warehouse) -> None:
-    """Rewrite every table, which batches leave spread over many folders, as one, and restore its layout."""
+    """Replace the warehouse's tables by the given ones, laid out for lookups."""
     with warehouse.update() as update:
-        written = {name: update[name] for name in update.tables}
-        _replace_all(update, written | _clustered_tables(written))
+        _rewrite(update, {name: tables[name] for name in WAREHOUSE_TABLES if name in tables})
 
 
 def requested_repositories(repositories: DataFrame, requests: DataFrame) -> DataFrame:
@@ -47,7 +37,7 @@ def delete_repositories(warehouse: Warehouse, requests: DataFrame) -> None:
         repositories = update["repositories"]
         doomed = requested_repositories(repositories, requests)
         survivors = {name: _without(update[name], "repo_id", doomed) for name in OWNED_BY_REPOSITORY}
-        _replace_all(update, survivors | {"repositories": _without(repositories, "id", doomed)})
+        _rewrite(update, survivors | {"repositories": _without(repositories, "id", doomed)})
 
 
 def delete_contributors(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -75,17 +65,14 @@ def delete_contributors(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
             .withColumn("contributor_id", F.expr("nullif(contributor_id, deleted_id)"))
             .drop("deleted_id")
         )
-        _replace_all(update, {"contributors": _without(contributors, "id", deleted), "commits": detached})
+        _rewrite(update, {"contributors": _without(contributors, "id", deleted), "commits": detached})
     return outcomes
 
 
-def _clustered_tables(tables: Tables) -> dict[str, DataFrame]:
-    return {name: clustered(tables[name], table) for name, table in WAREHOUSE_TABLES.items() if name in tables}
-
-
 def _without(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return rows.join(ids.toDF(column), column, "left_anti").select(rows.columns)
 
 
-def _replace_all(update: Update, tables: Tables) -> None:
-    concurrently(update.spark, *(partial(update.replace, name, rows) for name, rows in tables.items()))
+def _rewrite(update: Update, tables: Tables) -> None:
+    replace_tables(update, tables)
+    forget_counts(update)

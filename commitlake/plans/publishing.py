@@ -1,17 +1,31 @@
 """Handing the analytics to others: a layer of SQL objects, and JSON reports for programs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from commitlake.analytics import dashboard, views
+from commitlake.ingest.paging import MAX_COMMITS
 from commitlake.plans.derived import backfill_contributor_summary
-from commitlake.schema import Tables
+from commitlake.plans.sync import sync_warehouse
+from commitlake.schema import Responses, Tables
 from commitlake.session import concurrently
-from commitlake.sources.store import JsonStore
+from commitlake.sources.reports import export
+from commitlake.sources.scratch import scratch_scope
 from commitlake.sources.warehouse import Warehouse
 
+# By name, each dataset's function and the tables that it takes.
+DATASETS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
+    "cards": (dashboard.summary_cards, ["repositories", "commits", "languages"]),
+    "leaderboard": (dashboard.contributor_leaderboard, ["contributors", "commits"]),
+    "months": (dashboard.recent_monthly_commits, ["commits"]),
+    "languages": (dashboard.language_shares, ["languages"]),
+    "summary_feed": (dashboard.summary_feed, ["repositories", "commits"]),
+    "contributors_feed": (dashboard.contributors_feed, ["contributors", "commits"]),
+}
+DASHBOARD = ("cards", "leaderboard", "months", "languages")
+
 
 def build_analytics_layer(warehouse: Warehouse) -> None:
     """Backfill the summary, and make the tables, five views and three reports available to `spark.sql`."""
@@ -20,33 +34,22 @@ def build_analytics_layer(warehouse: Warehouse) -> None:
     views.register_sql(warehouse.spark)
 
 
-def publish_dashboard(tables: Tables, report: JsonStore) -> None:
-    """Replace the report's `cards`, `leaderboard`, `months` and `languages`, all four at once."""
-    repositories, contributors = tables["repositories"], tables["contributors"]
-    commits, languages = tables["commits"], tables["languages"]
-    _export(
-        report,
-        cards=lambda: dashboard.summary_cards(repositories, commits, languages),
-        leaderboard=lambda: dashboard.contributor_leaderboard(contributors, commits),
-        months=lambda: dashboard.recent_monthly_commits(commits),
-        languages=lambda: dashboard.language_shares(languages),
-    )
-
-
-def export_summary_feed(tables: Tables, report: JsonStore) -> None:
-    """Replace the report's `summary_feed`: the summary of the first repository."""
-    _export(report, summary_feed=lambda: dashboard.summary_feed(tables["repositories"], tables["commits"]))
-
-
-def export_contributors_feed(tables: Tables, report: JsonStore) -> None:
-    """Replace the report's `contributors_feed`: the twenty busiest contributors, in order."""
-    _export(report, contributors_feed=lambda: dashboard.contributors_feed(tables["contributors"], tables["commits"]))
+def publish(tables: Tables, report: str, names: Iterable[str] = tuple(DATASETS)) -> dict[str, DataFrame]:
+    """Write the named datasets to `<report>/<name>` in place of the earlier ones, and return them as read back."""
+    inputs = {table: tables[table] for name in names for table in DATASETS[name][1]}
+    spark = next(iter(inputs.values())).sparkSession
 
+    def write(name: str) -> DataFrame:
+        dataset, needed = DATASETS[name]
+        return export(dataset(*(inputs[table] for table in needed)), report, name)
 
-def _export(report: JsonStore, **datasets: Callable[[], DataFrame]) -> None:
-    with report.update() as update:
+    with scratch_scope(spark):
+        return dict(zip(names, concurrently(spark, *(partial(write, name) for name in names))))
 
-        def write(name: str) -> None:
-            update.replace(name, datasets[name]())
 
-        concurrently(report.spark, *(partial(write, name) for name in datasets))
+def sync_and_publish(
+    warehouse: Warehouse, responses: Responses, report: str, max_commits: int | None = MAX_COMMITS
+) -> dict[str, DataFrame]:
+    """Merge landed responses into the warehouse, then `publish` all six datasets from what was written."""
+    sync_warehouse(warehouse, responses, max_commits)
+    return publish(warehouse.current(), report)

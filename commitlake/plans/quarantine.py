@@ -40,7 +40,7 @@ def quarantine_bad_records(warehouse: Store, responses: Responses) -> None:
 
 def quarantined_records(warehouse: Store) -> DataFrame:
     """All quarantined JSON records, with their `kind`."""
-    tables = warehouse.snapshot()
+    tables = warehouse.current()
     kinds = [kind for kind in RESPONSES if f"quarantine/{kind}" in tables]
     return union_all(tables[f"quarantine/{kind}"].selectExpr(f"'{kind}' AS kind", "*") for kind in kinds)
 

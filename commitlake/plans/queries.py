@@ -10,20 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.functions.dates import Moment
 from commitlake.ingest.paging import MAX_COMMITS
-from commitlake.plans import derived, feed, loads, maintenance, publishing, quarantine, receipts, sync
+from commitlake.plans import (
+    changes,
+    compaction,
+    derived,
+    feed,
+    loads,
+    maintenance,
+    publishing,
+    quarantine,
+    receipts,
+    sync,
+)
 from commitlake.sources.scratch import output_folder
-from commitlake.sources.store import JsonStore
 from commitlake.sources.tables import open_tables
-from commitlake.sources.warehouse import Warehouse, working_copy
+from commitlake.sources.warehouse import Warehouse, appended, working_copy
 
 
 def sync_warehouse(
     spark: SparkSession, data_dir: str, target: str | None = None, max_commits: int | None = MAX_COMMITS
 ) -> DataFrame:
     """Merge all landed responses into the stored tables and log every run."""
-    tables, warehouse = working_copy(spark, data_dir, target)
+    tables, warehouse = working_copy(spark, data_dir, target, sync.APPENDED)
     sync.sync_warehouse(warehouse, tables.responses(), max_commits)
-    return receipts.repository_status(warehouse.snapshot())
+    return receipts.repository_status(warehouse.current())
 
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -37,8 +47,8 @@ def resume_sync(
     spark: SparkSession, data_dir: str, target: str | None = None, cut: Moment = "2025-10-01"
 ) -> DataFrame:
     """A recovery drill: sync two batches, stop the second after its commits, and restart from disk."""
-    tables, warehouse = working_copy(spark, data_dir, target)
-    job = f"sync cut at {cut}"
+    tables, warehouse = working_copy(spark, data_dir, target, sync.APPENDED)
+    before, job = warehouse.current(), f"sync cut at {cut}"
 
     def stop_in_second_batch(step: str) -> None:
         if step == "commits" and warehouse.has_finished(job, 0):
@@ -49,8 +59,8 @@ def resume_sync(
 
     tables, restarted = working_copy(spark, data_dir, warehouse.path)
     sync.sync_in_batches(restarted, tables.responses(), job, [cut])
-    written = restarted.snapshot()
-    return receipts.commit_status(written, written.appended("commits"))
+    written = restarted.current()
+    return receipts.commit_status(written, appended(before, written, "commits"))
 
 
 def load_repositories(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -71,7 +81,7 @@ def load_commits(
     spark: SparkSession, data_dir: str, target: str | None = None, max_commits: int | None = MAX_COMMITS
 ) -> DataFrame:
     """Insert the unstored commits of the landed commit pages, and return them."""
-    tables, warehouse = working_copy(spark, data_dir, target)
+    tables, warehouse = working_copy(spark, data_dir, target, ["commits"])
     return loads.load_commits(warehouse, tables["commit_pages"], max_commits)
 
 
@@ -84,7 +94,7 @@ def load_languages(spark: SparkSession, data_dir: str, target: str | None = None
 
 def log_sync_runs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Log each landed run with the records that it fetched, and return the new log rows."""
-    tables, warehouse = working_copy(spark, data_dir, target)
+    tables, warehouse = working_copy(spark, data_dir, target, ["sync_log"])
     return loads.log_sync_runs(warehouse, tables.responses("repositories", "contributors", "commits"))
 
 
@@ -97,21 +107,21 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, target: str | Non
 
 def insert_commits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the commit feed into the commits table alone, and account for every row."""
-    tables, warehouse = working_copy(spark, data_dir, target)
+    tables, warehouse = working_copy(spark, data_dir, target, ["commits"])
     feed.insert_commits(warehouse, tables["commit_feed"], followers=(), account=True)
     return warehouse["feed_outcomes"]
 
 
 def touch_last_synced(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the commit feed, and move last_synced_at on the repositories that gain a commit."""
-    tables, warehouse = working_copy(spark, data_dir, target, overlay=True)
+    tables, warehouse = working_copy(spark, data_dir, target)
     inserted = feed.insert_commits(warehouse, tables["commit_feed"], [derived.touch_last_synced])
     return receipts.repository_gains(warehouse["repositories"], inserted)
 
 
 def refresh_contributor_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the commit feed, and recount the contributors who gain a commit."""
-    tables, warehouse = working_copy(spark, data_dir, target, overlay=True)
+    tables, warehouse = working_copy(spark, data_dir, target)
     derived.backfill_contributor_summary(warehouse)
     previous = warehouse[derived.SUMMARY]
     inserted = feed.insert_commits(warehouse, tables["commit_feed"], [derived.refresh_summary])
@@ -129,15 +139,35 @@ def store_warehouse(spark: SparkSession, data_dir: str, target: str | None = Non
     """Write the stored tables in a layout for lookups, and return a manifest of what reads back."""
     warehouse = Warehouse(spark, target or output_folder(spark, "warehouse"))
     maintenance.store_tables(warehouse, open_tables(spark, data_dir))
-    return receipts.manifest(warehouse.snapshot())
+    return receipts.manifest(warehouse.current())
+
+
+def compact_commits(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    batches: int = 3,
+    target_bytes: int = compaction.TARGET_BYTES,
+) -> DataFrame:
+    """Load the commit pages in successive batches, compact, and account for each month's commits and files."""
+    tables, warehouse = working_copy(spark, data_dir, target, ["commits"])
+    stored, pages = warehouse.current(), tables["commit_pages"]
+    shares = [batch / batches for batch in range(1, batches)]
+    cuts = pages.selectExpr("unix_seconds(run_at) AS second").approxQuantile("second", shares, 0.01)
+    batch_of_run = " + ".join(["0", *(f"int(unix_seconds(run_at) > {int(cut)})" for cut in cuts)])
+    for batch in range(batches):
+        loads.load_commits(warehouse, pages.where(f"{batch_of_run} = {batch}"))
+    loaded = warehouse.current()
+    compaction.compact_commits(warehouse, target_bytes)
+    return receipts.compacted_months(appended(stored, loaded, "commits"), loaded["commits"], warehouse["commits"])
 
 
 def delete_repositories(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Delete the requested repositories with all their rows, and count what is left of each."""
     tables, warehouse = working_copy(spark, data_dir, target)
-    before = warehouse.snapshot()
+    before = warehouse.current()
     maintenance.delete_repositories(warehouse, tables["delete_requests"])
-    return receipts.repository_deletions(before, warehouse.snapshot())
+    return receipts.repository_deletions(before, warehouse.current())
 
 
 def build_analytics_layer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -149,24 +179,40 @@ def build_analytics_layer(spark: SparkSession, data_dir: str, target: str | None
 
 def publish_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the four datasets of the dashboard as JSON, and return their items as read back."""
-    report = _report(spark, target)
-    publishing.publish_dashboard(open_tables(spark, data_dir), report)
-    return receipts.dashboard_items(report.snapshot())
+    return receipts.report_items(_publish(spark, data_dir, target, *publishing.DASHBOARD))
 
 
 def export_summary_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the first repository's summary as JSON, and return it as read back."""
-    report = _report(spark, target)
-    publishing.export_summary_feed(open_tables(spark, data_dir), report)
-    return report["summary_feed"]
+    return _publish(spark, data_dir, target, "summary_feed")["summary_feed"]
 
 
 def export_contributors_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the twenty busiest contributors as JSON, and return them as read back."""
-    report = _report(spark, target)
-    publishing.export_contributors_feed(open_tables(spark, data_dir), report)
-    return report["contributors_feed"]
+    return _publish(spark, data_dir, target, "contributors_feed")["contributors_feed"]
+
+
+def sync_and_publish(
+    spark: SparkSession, data_dir: str, target: str | None = None, report: str | None = None
+) -> DataFrame:
+    """Publish the stored tables' reports, sync, publish again, and return what then lies at the six addresses."""
+    tables, warehouse = working_copy(spark, data_dir, target, sync.APPENDED)
+    report = report or output_folder(spark, "report")
+    publishing.publish(warehouse.current(), report)
+    return receipts.report_items(publishing.sync_and_publish(warehouse, tables.responses(), report))
+
+
+def export_sync_changes(
+    spark: SparkSession, data_dir: str, target: str | None = None, report: str | None = None
+) -> DataFrame:
+    """Sync, write every inserted and overwritten row as JSON, and return those changes as read back."""
+    tables, warehouse = working_copy(spark, data_dir, target, sync.APPENDED)
+    derived.backfill_contributor_summary(warehouse)
+    before = warehouse.current()
+    sync.sync_warehouse(warehouse, tables.responses())
+    exported = changes.export_changes(before, warehouse.current(), report or output_folder(spark, "changes"))
+    return changes.change_list(exported)
 
 
-def _report(spark: SparkSession, target: str | None) -> JsonStore:
-    return JsonStore(spark, target or output_folder(spark, "report"))
+def _publish(spark: SparkSession, data_dir: str, report: str | None, *names: str) -> dict[str, DataFrame]:
+    return publishing.publish(open_tables(spark, data_dir), report or output_folder(spark, "report"), names)

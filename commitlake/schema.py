@@ -33,13 +33,14 @@ class Field:
 class Table:
     """A table, whose first column identifies a row.
 
-    `unique` lists further keys, `layout` the order in which it is clustered for lookups, and
-    `parquet_options` how its files are written.
+    `unique` lists further keys. Each write makes one folder per `period`, a name and an integer
+    expression, and gives each file its own sorted range of the `layout`.
     """
 
     name: str
     fields: tuple[Field, ...]
     unique: tuple[tuple[str, ...], ...] = ()
+    period: tuple[str, str] | None = None
     layout: tuple[str, ...] = ()
     parquet_options: Mapping[str, str] | None = None
 
@@ -83,7 +84,6 @@ REPOSITORIES = Table(
         Field("last_synced_at", "timestamp", default=NOW),
     ),
     unique=(("full_name",),),
-    layout=("id",),
 )
 
 CONTRIBUTORS = Table(
@@ -96,7 +96,6 @@ CONTRIBUTORS = Table(
         Field("type", "string", max_length=50, default="User"),
     ),
     unique=(("login",),),
-    layout=("id",),
 )
 
 COMMITS = Table(
@@ -111,6 +110,7 @@ COMMITS = Table(
         Field("committed_at", "timestamp"),
         Field("inserted_at", "timestamp", default=NOW),
     ),
+    period=("year", "nvl(year(committed_at), 0)"),
     # The sha comes last so that the busiest month of the busiest repository can span many files.
     layout=("date_trunc('month', committed_at)", "repo_id", "contributor_id", "sha"),
     parquet_options={
@@ -155,7 +155,31 @@ CONTRIBUTOR_SUMMARY = Table(
         Field("login", "string", max_length=255),
         Field("total_commits", "int", default=0),
     ),
-    layout=("contributor_id",),
+)
+
+COMMIT_COUNTS = Table("commit_counts", (Field("contributor_id", "bigint"), Field("commits", "bigint")))
+
+# The rows that bursts are counted from, and the bursts, each listed under every day that it reaches into.
+BURST_DELIVERIES = Table(
+    "burst_deliveries",
+    (
+        *(Field(name, "bigint") for name in ("feed_id", "repo_id", "slot", "contributor_id")),
+        Field("sha", "string"),
+        Field("received_at", "timestamp"),
+    ),
+    period=("day", "unix_date(date(received_at))"),
+    layout=("repo_id", "feed_id"),
+)
+BURSTS = Table(
+    "bursts",
+    (
+        Field("repo_id", "bigint"),
+        *(Field(name, "timestamp") for name in ("burst_start", "burst_end")),
+        *(Field(name, "bigint") for name in ("deliveries", "commit_count", "contributor_count")),
+        Field("listed_on", "date"),
+    ),
+    period=("day", "unix_date(listed_on)"),
+    layout=("repo_id",),
 )
 
 # Flat commits as they arrive, unchecked. The rules are those that they must meet to be stored.
@@ -197,6 +221,7 @@ WAREHOUSE_TABLES = {
     table.name: table
     for table in (REPOSITORIES, CONTRIBUTORS, COMMITS, LANGUAGES, SYNC_LOG, CONTRIBUTOR_SUMMARY)
 }
+STORED_TABLES = WAREHOUSE_TABLES | {table.name: table for table in (COMMIT_COUNTS, BURST_DELIVERIES, BURSTS)}
 TABLES = WAREHOUSE_TABLES | {
     table.name: table for table in (*RESPONSES.values(), COMMIT_FEED, DELETE_REQUESTS)
 }

@@ -19,6 +19,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # The default, INT96, has no min/max statistics, so a time filter could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A table has a folder per batch and period. Listing this many one by one is quicker than a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One repository or bot can hold a third of a table. Its join partition has to be split
     # even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in a form that does not depend on the working directory or the default file system."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
@@ -36,6 +42,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, in place of any that has the target's name. Where the file system can, that is one step."""
+    hadoop, (filesystem, destination) = spark._jvm.org.apache.hadoop.fs, _locate(spark, target)
+    origin = _locate(spark, source)[1]
+    # Only some file systems let a plain rename replace a file.
+    if filesystem.getScheme() == "file" or not filesystem.exists(destination):
+        if not filesystem.rename(origin, destination):
+            raise OSError(f"could not move {source} to {target}")
+    else:
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+        context.rename(origin, destination, options)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)

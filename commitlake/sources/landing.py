@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from commitlake.operators.joins import union_all
 from commitlake.schema import PAGED_KINDS, RESPONSES, Responses
 from commitlake.session import concurrently, configure
-from commitlake.sources.store import JsonStore
+from commitlake.sources.reports import JSON_OPTIONS
+
+# A stream works through a backlog in batches of about this much input per source.
+BATCH_BYTES = 64 << 30
 
 
 def land_responses(spark: SparkSession, responses: Responses, folder: str) -> None:
@@ -20,17 +23,19 @@ def land_responses(spark: SparkSession, responses: Responses, folder: str) -> No
 
     def land(kind: str) -> None:
         rows = responses[kind].select(RESPONSES[kind].columns)
-        rows.write.mode("append").options(**JsonStore.options).json(f"{folder}/{kind}")
+        rows.write.mode("append").options(**JSON_OPTIONS).json(f"{folder}/{kind}")
 
     concurrently(configure(spark), *(partial(land, kind) for kind in responses))
 
 
-def read_landing(spark: SparkSession, folder: str, *kinds: str, streaming: bool = False) -> dict[str, DataFrame]:
+def read_landing(
+    spark: SparkSession, folder: str, *kinds: str, streaming: bool = False, batch_bytes: int = BATCH_BYTES
+) -> dict[str, DataFrame]:
     """The responses in a landing folder by kind, as tables or as streams; all four kinds unless some are named."""
 
     def read(kind: str) -> DataFrame:
-        reader = spark.readStream if streaming else spark.read
-        return reader.schema(RESPONSES[kind].ddl).options(**JsonStore.options).json(f"{folder}/{kind}")
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes) if streaming else spark.read
+        return reader.schema(RESPONSES[kind].ddl).options(**JSON_OPTIONS).json(f"{folder}/{kind}")
 
     configure(spark)
     return {kind: read(kind) for kind in kinds or RESPONSES}

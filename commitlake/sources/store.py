@@ -1,242 +1,123 @@
-"""An output folder for jobs that write several tables: write, check, then publish.
+"""A folder of Parquet tables, with a record of the batches that have finished writing to it.
 
-Spark cannot overwrite a table that it is reading. So a job writes plain Parquet or JSON into new
-folders, and ends by leaving one small file that says it has finished and which folders now count:
+Spark cannot overwrite a table that it is reading. So a batch writes into new folders, and ends by
+recording which folders now make up each table. A batch that stops before that has changed nothing.
 
-    <path>/<table>/<version>-<random>/part-...
-    <path>/_published/<version>.json
-
-A job that stops half way has changed nothing, and can simply be run again. No file is ever
-overwritten or removed, so a reader is never disturbed. There is one writer at a time.
+    <path>/<table>/<batch>-<random>/...
+    <path>/_finished/<batch>.json
 """
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.operators.joins import fits_broadcast, probe
-from commitlake.operators.merge import MergeRule, upsert
-from commitlake.schema import Tables
+from commitlake.operators.merge import MergeRule, merged_and_touched
 from commitlake.session import configure
 from commitlake.sources import files
-from commitlake.sources.scratch import pin, scratch_scope
-
-
-@dataclass
-class Listing:
-    """The folders of one table: the one in which it was last written whole, and those added since.
-
-    A table that `extends_seed` has never been written whole, and begins with the seeded rows instead.
-    """
+from commitlake.sources.layout import read_folders, write_folders
+from commitlake.sources.scratch import scratch_scope
 
-    schema: str
-    whole: list[str] = field(default_factory=list)
-    added: list[str] = field(default_factory=list)
-    extends_seed: bool = False
+Folders = Mapping[str, Sequence[str]]
 
 
 class Store(Mapping[str, DataFrame]):
-    """Maps table names to their last published rows.
-
-    `seed` supplies the tables that the store has not written yet. A seeded table is read where
-    it lies until a job first changes it; from then on the store holds all of it. An `overlay`
-    does not copy a table just to append to it, and therefore needs the same seed whenever it is opened.
-    """
-
-    format = "parquet"
-    options: Mapping[str, str] = {}
+    """Maps table names to their rows after the last finished batch, or before the first to the `initial` folders."""
 
-    def __init__(self, spark: SparkSession, path: str, seed: Tables | None = None, overlay: bool = False):
+    def __init__(self, spark: SparkSession, path: str, initial: Folders | None = None):
         self.spark = configure(spark)
         self.path = str(path).rstrip("/")
-        self.seed = {} if seed is None else seed
-        self.overlay = overlay
+        self.initial = initial or {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.snapshot()[name]
+        return self.current()[name]
 
     def __contains__(self, name: object) -> bool:
-        return name in self.snapshot()
+        return name in self.current()
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self.snapshot())
+        return iter(self.current())
 
     def __len__(self) -> int:
-        return len(self.snapshot())
+        return len(self.current())
 
-    def snapshot(self) -> "Snapshot":
-        """All tables as of now, whatever is published later."""
-        return Snapshot(self)
+    def current(self) -> "Update":
+        """The tables as the next batch finds them."""
+        latest = next(files.matches(self.spark, f"{self.path}/_finished/*.json"), None)
+        if latest is None:
+            return Update(self, 1, self.initial, {})
+        record = json.loads(files.read_text(self.spark, latest))
+        return Update(self, record["batch"] + 1, _moved(record["folders"], "./", f"{self.path}/"), record["jobs"])
 
     def has_finished(self, job: str, batch: int) -> bool:
-        """Whether `job` has published this batch, or a later one."""
-        return self.snapshot().finished.get(job, -1) >= batch
+        """Whether `job` has finished this one of its own batches, or a later one."""
+        return self.current().jobs.get(job, -1) >= batch
 
     @contextmanager
     def update(self) -> Iterator["Update"]:
-        """Open an update, and publish it if the block ends without an error.
-
-        Whatever is pinned inside the block is gone after it.
-        """
-        update = Update(self)
+        """Begin a batch, and record it if the block ends without an error. What is pinned inside is gone after it."""
+        update = self.current()
         with scratch_scope(self.spark):
             yield update
-        self._publish(update)
-
-    def unused_folders(self) -> list[str]:
-        """The folders left by earlier versions and stopped jobs, for a retention policy to remove.
-
-        Those of the next version are not listed, because a running job may be writing them.
-        """
-        current = self.snapshot()
-        in_use = {_last_part(folder) for name in current.tables for folder in current.folders(name)}
-        return sorted(
-            folder
-            for folder in files.matches(self.spark, f"{self.path}/{{*,*/*}}/{'[0-9]' * 10}-{'[0-9a-f]' * 12}")
-            if _last_part(folder) not in in_use and int(_last_part(folder)[:10]) <= current.version
-        )
-
-    def writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        """How rows of the named table are written."""
-        return rows.write.format(self.format).options(**self.options)
-
-    def _publish(self, update: "Update") -> None:
-        version = update.version + 1
-        tables = {name: asdict(listing) for name, listing in update.tables.items()}
-        contents = json.dumps({"version": version, "tables": tables, "finished": update.finished}, indent=1)
-        draft = f"{self.path}/_published/{uuid4().hex}.draft"
-        files.write_text(self.spark, draft, contents)
-        files.move(self.spark, draft, f"{self.path}/_published/{version:010d}.json")
-
-
-class JsonStore(Store):
-    """A store of JSON Lines for other programs: nulls are written out, and times are ISO 8601."""
-
-    format = "json"
-    options = {
-        "ignoreNullFields": "false",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-        "mode": "FAILFAST",
-    }
+        self._record(update)
 
+    def _record(self, update: "Update") -> None:
+        record = {"batch": update.batch, "folders": _moved(update.folders, f"{self.path}/", "./"), "jobs": update.jobs}
+        draft = f"{self.path}/_finished/{uuid4().hex}.draft"
+        files.write_text(self.spark, draft, json.dumps(record, indent=1))
+        files.move(self.spark, draft, f"{self.path}/_finished/{update.batch:010d}.json")
 
-class Snapshot(Mapping[str, DataFrame]):
-    """The tables of a store in one version."""
 
-    def __init__(self, store: Store):
-        self.store = store
-        self.spark = store.spark
-        latest = next(files.matches(self.spark, f"{store.path}/_published/*.json"), None)
-        published = json.loads(files.read_text(self.spark, latest)) if latest else {}
-        self.version: int = published.get("version", 0)
-        self.tables = {name: Listing(**listing) for name, listing in published.get("tables", {}).items()}
-        self.finished: dict[str, int] = published.get("finished", {})
+class Update(Mapping[str, DataFrame]):
+    """A batch in the making. It reads its own writes; different tables may be written at once.
+
+    `jobs` has the last batch that each job has done, by the job's own count. `touched` has, by table,
+    at least the rows that its last append or upsert added or changed.
+    """
+
+    def __init__(self, store: Store, batch: int, folders: Folders, jobs: dict[str, int]):
+        self.spark, self.path, self.batch, self.jobs = store.spark, store.path, batch, jobs
+        self.folders = {name: list(listed) for name, listed in folders.items()}
+        self.touched: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self.tables:
-            return self.store.seed[name]
-        table = self.tables[name]
-        rows = self._scan(table.schema, table.whole + table.added)
-        return self.store.seed[name].unionByName(rows) if table.extends_seed else rows
+        return read_folders(self.spark, name, self.folders[name])
 
     def __contains__(self, name: object) -> bool:
-        return name in self.tables or name in self.store.seed
+        return name in self.folders
 
     def __iter__(self) -> Iterator[str]:
-        return iter(dict.fromkeys([*self.tables, *self.store.seed]))
+        return iter(list(self.folders))
 
     def __len__(self) -> int:
-        return sum(1 for _ in self)
-
-    def appended(self, name: str) -> DataFrame:
-        """The rows appended to a table since it was last written whole."""
-        if name not in self.tables:
-            return self[name].limit(0)
-        return self._scan(self.tables[name].schema, self.tables[name].added)
-
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold a written table, for programs that read its files themselves."""
-        table = self.tables[name]
-        return [f"{self.store.path}/{part}" for part in table.whole + table.added]
-
-    def _scan(self, schema: str, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return self.spark.sql(f"SELECT blank.* FROM (SELECT cast(NULL AS struct<{schema}>) AS blank) LIMIT 0")
-        reader = self.spark.read.format(self.store.format).options(**self.store.options).schema(schema)
-        return reader.load([f"{self.store.path}/{part}" for part in parts])
-
-
-class Update(Snapshot):
-    """A version in the making. It reads its own writes; different tables may be written at once.
-
-    `touched` has, by table, at least the rows that its last append or upsert added or changed.
-    """
-
-    def __init__(self, store: Store):
-        super().__init__(store)
-        self.touched: dict[str, DataFrame] = {}
-
-    def create(self, name: str, schema: str) -> None:
-        """Make the table empty, with the columns of a DDL string."""
-        self.tables[name] = Listing(schema)
+        return len(self.folders)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self.tables[name] = Listing(_ddl(rows), [self._write(name, rows)])
-
-    def adopt(self, name: str) -> None:
-        """Take a table that is still only seeded into the store. `append` does so too, if need be."""
-        if name in self.tables or name not in self:
-            return
-        if self.store.overlay:
-            self.tables[name] = Listing(_ddl(self[name]), extends_seed=True)
-        else:
-            self.replace(name, self[name])
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to the table, and return just these as written."""
-        self.adopt(name)
-        part = self._write(name, rows)
-        table = self.tables.setdefault(name, Listing(_ddl(rows)))
-        table.added.append(part)
-        self.touched[name] = self._scan(table.schema, [part])
+        self.folders[name] = self._write(name, rows)
+
+    def append(self, name: str, rows: DataFrame, instead_of: Sequence[str] = ()) -> DataFrame:
+        """Add rows to the table, perhaps `instead_of` some of its folders, and return just these as written."""
+        written, dropped = self._write(name, rows), set(instead_of)
+        self.folders[name] = [folder for folder in self.folders.get(name, []) if folder not in dropped] + written
+        self.touched[name] = read_folders(self.spark, name, written)
         return self.touched[name]
 
     def upsert(self, name: str, batch: DataFrame, rule: MergeRule) -> None:
         """Write the table anew with a batch merged in. A new table gets the batch's columns."""
-        stored = self[name] if name in self else batch.limit(0)
-        if fits_broadcast(stored) or not fits_broadcast(batch.selectExpr(*rule.key)):
-            self.replace(name, upsert(stored, batch, rule))
-            self.touched[name] = self[name]
-        else:
-            # The many rows that a small batch leaves alone are copied without a shuffle.
-            changed = pin(upsert(probe(stored, batch, rule.key), batch, rule))
-            untouched = stored.join(changed, list(rule.key), "left_anti")
-            self.replace(name, untouched.unionByName(changed).select(stored.columns))
-            self.touched[name] = changed
-
-    def reset(self) -> None:
-        """Forget every written table and finished batch."""
-        self.tables.clear()
-        self.finished.clear()
-
-    def finish(self, job: str, batch: int) -> None:
-        """Record, together with the tables, that `job` has done this batch."""
-        self.finished[job] = batch
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"{name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
-        self.store.writer(name, rows).save(f"{self.store.path}/{part}")
-        return part
-
-
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
-
-
-def _last_part(path: str) -> str:
-    return path.rpartition("/")[2]
+        merged, touched = merged_and_touched(self[name] if name in self else batch.limit(0), batch, rule)
+        self.replace(name, merged)
+        self.touched[name] = self[name] if touched is None else touched
+
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        return write_folders(rows, name, f"{self.path}/{name}/{self.batch:010d}-{uuid4().hex[:12]}")
+
+
+def _moved(folders: Folders, old: str, new: str) -> Folders:
+    """The store's own folders are recorded relative to it, so that it can be copied elsewhere."""
+    return {
+        name: [new + folder.removeprefix(old) if folder.startswith(old) else folder for folder in listed]
+        for name, listed in folders.items()
+    }

@@ -4,9 +4,11 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commitlake.functions.dates import Moment, utc
 from commitlake.schema import RESPONSES, TABLES, WAREHOUSE_TABLES
 from commitlake.sources import files
 from commitlake.sources.landing import read_landing
+from commitlake.sources.layout import of_periods, read_folders
 from commitlake.sources.store import Store
 
 _KIND_OF_TABLE = {table.name: kind for kind, table in RESPONSES.items()}
@@ -15,19 +17,19 @@ _KIND_OF_TABLE = {table.name: kind for kind, table in RESPONSES.items()}
 class TableFolder(Mapping[str, DataFrame]):
     """Maps table names to scans with the declared schemas. Nothing is inferred or read ahead.
 
-    A table is taken from the warehouse published in the folder, from the landing folder
+    A table is taken from the warehouse in the folder, from the landing folder
     `<folder>/landing`, or else from `<folder>/<table>.parquet`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._published = Store(spark, self.folder).snapshot()
+        self._written = Store(spark, self.folder).current()
         self._landing = f"{self.folder}/landing"
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._published:
-            return self._published[name]
+        if name in self._written:
+            return self._written[name]
         if self._has_landed(name):
             kind = _KIND_OF_TABLE[name]
             return read_landing(self.spark, self._landing, kind)[kind]
@@ -36,7 +38,7 @@ class TableFolder(Mapping[str, DataFrame]):
     def __contains__(self, name: object) -> bool:
         if name not in TABLES:
             return False
-        return name in self._published or self._has_landed(name) or files.exists(self.spark, self._path(name))
+        return name in self._written or self._has_landed(name) or files.exists(self.spark, self._path(name))
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in TABLES if name in self)
@@ -44,6 +46,17 @@ class TableFolder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def folders(self, name: str) -> list[str]:
+        """Where the rows of a warehouse table lie."""
+        if name in self._written:
+            return self._written.folders[name]
+        return [files.qualified(self.spark, self._path(name))]
+
+    def commits_around(self, start: Moment | None, end: Moment | None) -> DataFrame:
+        """At least the commits from `start` to `end`. The folders of other years are not even listed."""
+        years = range(utc(start).year, utc(end).year + 1) if start and end else ()
+        return read_folders(self.spark, "commits", of_periods(self.folders("commits"), years))
+
     def stored(self) -> dict[str, DataFrame]:
         """The warehouse tables that the folder has, by name."""
         return {name: self[name] for name in WAREHOUSE_TABLES if name in self}

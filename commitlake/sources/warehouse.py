@@ -1,34 +1,30 @@
-"""The warehouse: a store whose six tables have declared types and a layout for lookups."""
+"""The warehouse: a store of the six tables, which it can show to SQL."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+from functools import partial
 
-from commitlake.schema import WAREHOUSE_TABLES, Table, Tables
+from pyspark.sql import DataFrame, SparkSession
+
+from commitlake.schema import WAREHOUSE_TABLES, Tables
+from commitlake.session import concurrently
+from commitlake.sources.layout import read_folders
 from commitlake.sources.scratch import output_folder
 from commitlake.sources.store import Store, Update
 from commitlake.sources.tables import TableFolder, open_tables
 
 
 class Warehouse(Store):
-    """Refuses rows that lack the declared columns of a warehouse table, and can show the tables to SQL."""
+    """A store whose tables can be queried by name."""
 
     _exposed = False
 
-    def writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        table = WAREHOUSE_TABLES.get(name)
-        if table is None:
-            return super().writer(name, rows)
-        if rows.dtypes != [(field.name, field.type) for field in table.fields]:
-            raise TypeError(f"{name} has the columns {table.ddl}, not {rows.schema.simpleString()}")
-        return super().writer(name, rows).options(**(table.parquet_options or {}))
-
     def expose(self) -> None:
         """Make the tables queryable by name in SQL, now and after every update made through this object."""
         self._exposed = True
-        register_tables(self.snapshot())
+        register_tables(self.current())
 
-    def _publish(self, update: Update) -> None:
-        super()._publish(update)
+    def _record(self, update: Update) -> None:
+        super()._record(update)
         if self._exposed:
             register_tables(update)
 
@@ -42,25 +38,32 @@ def register_tables(tables: Tables) -> None:
 
 def create_tables(update: Update) -> None:
     """Start over with the six empty, typed tables."""
-    update.reset()
-    for table in WAREHOUSE_TABLES.values():
-        update.create(table.name, table.ddl)
+    update.folders = {name: [] for name in WAREHOUSE_TABLES}
+    update.jobs.clear()
 
 
-def clustered(rows: DataFrame, table: Table) -> DataFrame:
-    """Give each file its own sorted range of the table's layout, so that Parquet statistics act as indexes.
+def replace_tables(update: Update, tables: Tables) -> None:
+    """Write several whole tables side by side."""
+    concurrently(update.spark, *(partial(update.replace, name, rows) for name, rows in tables.items()))
 
-    Commits are ranged by month, then repository: a time filter skips by file and a repository
-    filter by file or row group within each month. Contributors are found by Bloom filter.
-    """
-    layout = {f"layout_{place}": F.expr(expression) for place, expression in enumerate(table.layout)}
-    # As columns, the sort keys are computed once per row instead of once per comparison.
-    return rows.withColumns(layout).orderBy(*layout).drop(*layout)
+
+def appended(before: Update, after: Update, name: str) -> DataFrame:
+    """The rows in those folders of a table that it has gained."""
+    earlier = set(before.folders[name])
+    return read_folders(after.spark, name, [folder for folder in after.folders[name] if folder not in earlier])
 
 
 def working_copy(
-    spark: SparkSession, data_dir: str, path: str | None = None, overlay: bool = False
+    spark: SparkSession, data_dir: str, path: str | None = None, copy: Sequence[str] = ()
 ) -> tuple[TableFolder, Warehouse]:
-    """A data folder to read, and a warehouse that starts from it; by default in a new output folder."""
+    """A data folder to read, and a warehouse that starts from it; by default in a new output folder.
+
+    A new warehouse gets a `copy` of the named tables, and reads the others where they lie until a job rewrites them.
+    """
     tables = open_tables(spark, data_dir)
-    return tables, Warehouse(spark, path or output_folder(spark, "warehouse"), tables, overlay)
+    initial = {name: tables.folders(name) for name in WAREHOUSE_TABLES if name in tables}
+    warehouse = Warehouse(spark, path or output_folder(spark, "warehouse"), initial)
+    if copy and warehouse.current().batch == 1:
+        with warehouse.update() as update:
+            replace_tables(update, {name: update[name] for name in copy})
+    return tables, warehouse

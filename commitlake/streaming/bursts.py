@@ -12,15 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from commitlake.operators.joins import lookup, probe, union_all
-from commitlake.operators.merge import MergeRule
-from commitlake.schema import Tables
+from commitlake.operators.joins import lookup, probe
+from commitlake.schema import BURST_DELIVERIES, BURSTS, Table, Tables
+from commitlake.sources.layout import of_periods, read_folders
 from commitlake.sources.scratch import pin
 from commitlake.sources.store import Store, Update
 from commitlake.streaming.sink import into_store
 
-BURSTS = "bursts"
-DELIVERIES = "burst_deliveries"
 GAP = timedelta(minutes=30)
 
 _BURST = ["repo_id", "burst_start"]
@@ -30,33 +28,45 @@ _SLOT = ["repo_id", "slot"]
 def stream_push_bursts(feed: DataFrame, store: Store, checkpoint: str, gap: timedelta = GAP) -> DataStreamWriter:
     """Keep each repository's bursts: rows that were received no more than `gap` after the one before.
 
-    A batch recounts only the bursts that its rows touch.
+    Rows and bursts are stored by day. A batch recounts only the bursts that its rows touch, and reads
+    and writes only the days that those reach into.
     """
     return into_store(feed, store, checkpoint, partial(_merge_bursts, gap=gap // timedelta(microseconds=1)))
 
 
 def current_bursts(tables: Tables) -> DataFrame:
-    """The bursts so far, without those that have since become part of another."""
-    return tables[BURSTS].where("NOT absorbed").drop("absorbed")
+    """The bursts so far, each once."""
+    return tables[BURSTS.name].where("listed_on = date(burst_start)").drop("listed_on")
 
 
 def _merge_bursts(update: Update, feed: DataFrame, gap: int) -> None:
-    located = feed.where("repo_id IS NOT NULL AND sha IS NOT NULL").selectExpr(
-        "repo_id", f"{_slot('received_at', gap)} AS slot", "received_at", "feed_id", "sha", "contributor_id"
-    )
-    arrived = update.append(DELIVERIES, located)
-    if BURSTS not in update:
-        update.replace(BURSTS, _bursts(arrived, gap))
-        return
+    counted = feed.where("repo_id IS NOT NULL AND sha IS NOT NULL")
+    located = counted.selectExpr("*", f"{_slot('received_at', gap)} AS slot")
+    arrived = update.append(BURST_DELIVERIES.name, located.select(BURST_DELIVERIES.columns))
+
+    def stored(table: Table, days: set[int]) -> tuple[list[str], DataFrame]:
+        folders = of_periods(update.folders.get(table.name, []), days)
+        return folders, read_folders(update.spark, table.name, folders)
 
+    reach = f"INTERVAL {gap} MICROSECONDS"
+    _, nearby = stored(BURSTS, _days(arrived.selectExpr(f"received_at - {reach}", f"received_at + {reach}")))
     first, last = _slot("burst_start", gap), _slot("burst_end", gap)
-    reach = current_bursts(update).selectExpr("*", f"explode(sequence({first} - 1, {last} + 1)) AS slot")
-    touched = pin(probe(reach, arrived, _SLOT).select(*_BURST, "burst_end").distinct())
+    spans = nearby.select(*_BURST, "burst_end").distinct()
+    adjoining = spans.selectExpr("*", f"explode(sequence({first} - 1, {last} + 1)) AS slot")
+    touched = pin(probe(adjoining, arrived, _SLOT).select(spans.columns).distinct())
+
+    days = _days(touched.select("burst_start", "burst_end").union(arrived.select("received_at", "received_at")))
     slots = touched.selectExpr("repo_id", f"explode(sequence({first}, {last})) AS slot").union(arrived.select(_SLOT))
-    recounted = _bursts(pin(probe(update[DELIVERIES], slots, _SLOT)), gap)
-    # A touched burst counts as absorbed unless a recounted one still starts where it did.
-    versions = [touched.selectExpr("*", "true AS absorbed", "1 AS step"), recounted.selectExpr("*", "2 AS step")]
-    update.upsert(BURSTS, union_all(versions), MergeRule(_BURST, ["step"]))
+    recounted = _bursts(pin(probe(stored(BURST_DELIVERIES, days)[1], slots, _SLOT)), gap)
+    listed = recounted.selectExpr("*", "explode(sequence(date(burst_start), date(burst_end))) AS listed_on")
+    folders, earlier = stored(BURSTS, days)
+    update.append(BURSTS.name, earlier.join(touched, _BURST, "left_anti").union(listed), instead_of=folders)
+
+
+def _days(spans: DataFrame) -> set[int]:
+    """The numbers of the days that spans from a start to an end reach into. The calendar bounds how many."""
+    ends = spans.toDF("start", "end").selectExpr("unix_date(date(start)) AS first", "unix_date(date(end)) AS last")
+    return {row.day for row in ends.selectExpr("explode(sequence(first, last)) AS day").distinct().collect()}
 
 
 def _bursts(deliveries: DataFrame, gap: int) -> DataFrame:
@@ -75,7 +85,6 @@ def _bursts(deliveries: DataFrame, gap: int) -> DataFrame:
             F.expr("count(DISTINCT feed_id) AS deliveries"),
             F.expr("count(DISTINCT sha) AS commit_count"),
             F.expr("count(DISTINCT contributor_id) AS contributor_count"),
-            F.expr("false AS absorbed"),
         )
     )
 

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from commitlake.functions.dates import month_label, month_number
 from commitlake.operators.joins import not_stored, union_all
-from commitlake.plans.feed import FOLLOWERS, Follower, merge_feed
+from commitlake.plans.derived import FOLLOWERS, Follower
+from commitlake.plans.feed import merge_feed
 from commitlake.sources.store import Update
 from commitlake.sources.warehouse import Warehouse
 from commitlake.streaming.sink import into_store

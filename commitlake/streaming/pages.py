@@ -4,58 +4,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from commitlake.functions.variants import array_elements_with_text
-from commitlake.ingest.paging import mark_accepted, unpack_pages
-from commitlake.operators.joins import probe, union_all
+from commitlake.functions.variants import array_elements_with_text, evaluated_once
+from commitlake.ingest.paging import PAGE_SIZE, mark_accepted, unpack_pages
+from commitlake.operators.joins import lookup, probe, union_all
 from commitlake.operators.ordered import max_so_far
 from commitlake.schema import PAGE, RUN
 from commitlake.session import concurrently
 from commitlake.sources.scratch import pin
 from commitlake.sources.store import Store, Update
+from commitlake.streaming.backlog import Backlog
 from commitlake.streaming.sink import into_store
 
 RELEASED_PAGES = "released_pages"
 RELEASED_RECORDS = "released_records"
 WAITING_PAGES = "waiting_pages"
+# For runs that have a failed or short page, the `last_page` that can still be released.
+ENDED_RUNS = "ended_runs"
 
 
 def stream_commit_pages(pages: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
     """Release each accepted page, and its records, once all earlier pages of its run have landed.
 
-    Readable pages that cannot be released yet wait, without a time limit, in the table
-    `waiting_pages`. In a state store, all waiting bodies of a run would be one task's value.
+    A page waits, listed in the table `waiting_pages`, for as long as it can still be released: until
+    a page before it turns out to have failed or to be short.
     """
     return into_store(pages, store, checkpoint, _release_pages)
 
 
 def _release_pages(update: Update, landed: DataFrame) -> None:
-    pool = _readable_pages(update, landed)
-    ledger = pin(mark_accepted(_known_pages(update, pool), released_at=max_so_far("landed_at")).where("NOT is_out"))
-    released = ledger.where("accepted").select(*PAGE, "records", F.expr("int(records_before)"), "released_at")
-    waiting = pool.join(ledger.where("NOT accepted"), PAGE, "left_semi")
+    elements = evaluated_once(body=f"if(status = 200, {array_elements_with_text('body')}.text, NULL)")
+    parsed = landed.where("page >= 1").dropDuplicates(PAGE).selectExpr(*PAGE, "landed_at", elements)
+    backlog = Backlog(update, WAITING_PAGES, parsed.selectExpr("*", "array_size(body) AS records"), PAGE)
+
+    ends = backlog.ledger.where(f"records IS NULL OR records < {PAGE_SIZE}")
+    marked = mark_accepted(_known_pages(update, backlog.ledger), released_at=max_so_far("landed_at"))
+    unreleased, _ = concurrently(
+        update.spark,
+        lambda: pin(marked.where("NOT is_out")),
+        lambda: update.append(ENDED_RUNS, ends.selectExpr(*RUN, "nvl2(records, page, page - 1) AS last_page")),
+    )
+    due, pending = unreleased.where("accepted"), unreleased.where("NOT accepted")
+    released = due.select(*PAGE, "records", F.expr("int(records_before)"), "released_at")
+    records = unpack_pages(backlog.bodies(due).selectExpr(*PAGE, "body AS elements").join(released, PAGE))
+    last_pages = probe(update[ENDED_RUNS], pending, RUN).groupBy(RUN).agg(F.min("last_page").alias("last_page"))
     concurrently(
         update.spark,
         lambda: update.append(RELEASED_PAGES, released),
-        lambda: update.append(RELEASED_RECORDS, unpack_pages(pool.join(released, PAGE))),
-        lambda: update.replace(WAITING_PAGES, waiting),
+        lambda: update.append(RELEASED_RECORDS, records),
+        lambda: backlog.keep(lookup(pending, last_pages, RUN, "left").where("page <= nvl(last_page, page)")),
     )
 
 
-def _readable_pages(update: Update, landed: DataFrame) -> DataFrame:
-    """The distinct readable pages that have just landed or were waiting, with the text of their `elements`."""
-    arrived = landed.where("status = 200 AND page >= 1").dropDuplicates(PAGE)
-    if WAITING_PAGES in update:
-        arrived = arrived.join(update[WAITING_PAGES], PAGE, "left_anti")
-    parsed = arrived.selectExpr(*PAGE, "landed_at", f"{array_elements_with_text('body')}.text AS elements")
-    readable = pin(parsed.selectExpr("*", "array_size(elements) AS records")).where("records IS NOT NULL")
-    return readable.unionByName(update[WAITING_PAGES]) if WAITING_PAGES in update else readable
-
-
-def _known_pages(update: Update, pool: DataFrame) -> DataFrame:
-    """The sizes of the pooled pages and of those that their runs have released, which are marked `is_out`."""
-    known = [pool.selectExpr(*PAGE, "records", "landed_at", "false AS is_out")]
+def _known_pages(update: Update, ledger: DataFrame) -> DataFrame:
+    """The pages of the ledger and those that their runs have released, which are marked `is_out`."""
+    known = [ledger.selectExpr("*", "false AS is_out")]
     if RELEASED_PAGES in update:
-        earlier = probe(update[RELEASED_PAGES], pool, RUN)
+        earlier = probe(update[RELEASED_PAGES], ledger, RUN)
         known.append(earlier.selectExpr(*PAGE, "records", "released_at AS landed_at", "true AS is_out"))
-    merged = [F.expr("max(landed_at) AS landed_at"), F.expr("bool_or(is_out) AS is_out")]
-    return union_all(known).groupBy(*PAGE, "records").agg(*merged)
+    merged = ["max(landed_at) AS landed_at", "max(batch) AS batch", "bool_or(is_out) AS is_out"]
+    return union_all(known).groupBy(*PAGE, "records").agg(*map(F.expr, merged))

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.plans.derived import SUMMARY, refresh_summary
-from commitlake.plans.feed import FOLLOWERS, Follower
+from commitlake.plans.derived import FOLLOWERS, SUMMARY, Follower, refresh_summary
 from commitlake.plans.receipts import repository_status
-from commitlake.sources.warehouse import Warehouse, working_copy
+from commitlake.plans.sync import APPENDED
+from commitlake.sources.warehouse import Warehouse, appended, working_copy
 from commitlake.streaming import bursts, commits, health, pages, repositories, sync
 from commitlake.streaming.replay import DELIVERIES, replay
 
@@ -22,16 +22,17 @@ def stream_commits(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Insert the feed's commits as they arrive, with sync times and summary in step; return the new ones."""
-    tables, warehouse = working_copy(spark, data_dir, target)
+    tables, warehouse = working_copy(spark, data_dir, target, ["commits"])
+    before = warehouse.current()
     _replay_feed(tables["commit_feed"], warehouse, FOLLOWERS, deliveries)
-    return warehouse.snapshot().appended("commits")
+    return appended(before, warehouse.current(), "commits")
 
 
 def stream_contributor_summary(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep every contributor's commit total current while commits stream in."""
-    tables, warehouse = working_copy(spark, data_dir, target, overlay=True)
+    tables, warehouse = working_copy(spark, data_dir, target)
     _replay_feed(tables["commit_feed"], warehouse, [refresh_summary], deliveries)
     return warehouse[SUMMARY]
 
@@ -40,7 +41,7 @@ def stream_monthly_commits(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep monthly commit and contributor counts current, also when back-dated commits arrive."""
-    tables, warehouse = working_copy(spark, data_dir, target, overlay=True)
+    tables, warehouse = working_copy(spark, data_dir, target)
     _replay_feed(tables["commit_feed"], warehouse, [commits.update_monthly_commits], deliveries)
     return warehouse[commits.MONTHLY]
 
@@ -107,15 +108,19 @@ def stream_fetch_health(
 def stream_sync_warehouse(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Sync each run once it is complete. Returns every repository's status, and how many of its runs wait."""
-    tables, warehouse = working_copy(spark, data_dir, target)
+    """Sync each run once it is complete. Returns every repository's status, and how many of its runs wait.
+
+    When the input ends, so does all paging. Only runs that lack a kind of response are left waiting.
+    """
+    tables, warehouse = working_copy(spark, data_dir, target, APPENDED)
     replay(
         tables.responses(),
         _LANDING_ORDER,
         lambda streams, checkpoint: sync.stream_sync(streams, warehouse, checkpoint),
         deliveries,
     )
-    status = repository_status(warehouse.snapshot())
+    sync.sync_landed_runs(warehouse)
+    status = repository_status(warehouse.current())
     return status.join(sync.waiting_runs(warehouse), "repo_id", "left").fillna(0, ["waiting_runs"])
 
 

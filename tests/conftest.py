@@ -2,8 +2,9 @@
 
 import pytest
 
-from commitlake import Warehouse, build_session, open_tables
+from commitlake import Warehouse, build_session
 from commitlake.plans.derived import backfill_contributor_summary
+from commitlake.sources.warehouse import working_copy
 from tests import samples
 from tests.support import write_folder
 
@@ -43,12 +44,12 @@ def example_folder(tmp_path_factory):
 @pytest.fixture(scope="session")
 def example(spark, example_folder, tmp_path_factory):
     """The six tables of the worked example, with the summary filled."""
-    filled = Warehouse(spark, tmp_path_factory.mktemp("filled"), open_tables(spark, example_folder).stored())
+    _, filled = working_copy(spark, example_folder, tmp_path_factory.mktemp("filled"))
     backfill_contributor_summary(filled)
-    return filled.snapshot()
+    return filled.current()
 
 
 @pytest.fixture
 def warehouse(spark, example, tmp_path):
     """A warehouse of the test's own that starts as the worked example."""
-    return Warehouse(spark, tmp_path / "warehouse", seed=example)
+    return Warehouse(spark, tmp_path / "warehouse", example.folders)

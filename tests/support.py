@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from commitlake.schema import TABLES
 
@@ -23,6 +25,8 @@ LIKE_A_LARGE_TABLE = {
 
 
 def data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / f"sf{scale}")
 
 
@@ -74,6 +78,34 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(frame):
+    """The plan as it was run, with its subqueries, and without the plans that adaptive execution began with."""
+    frame.collect()
+    lines, skipped_depth = [], None
+    for line in plan_of(frame).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if "== Initial Plan ==" in line and skipped_depth is None:
+            skipped_depth = depth
+        elif skipped_depth is None or depth < skipped_depth:
+            skipped_depth = depth if "== Initial Plan ==" in line else None
+            lines.append(line)
+    return "\n".join(lines)
+
+
+@contextmanager
+def written_frames():
+    """A list of every DataFrame that is written or pinned inside the block, which is where jobs do their work."""
+    frames, create = [], DataFrameWriter.__init__
+
+    def recording(writer, frame):
+        frames.append(frame)
+        create(writer, frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", recording)
+        yield frames
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}

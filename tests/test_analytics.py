@@ -3,7 +3,6 @@
 import json
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -11,9 +10,9 @@ from pyspark.errors import SparkRuntimeException
 from commitlake.analytics import dashboard, lookups, views
 from commitlake.functions.numbers import percentage, wide_percentage
 from commitlake.plans import feed, publishing
-from commitlake.sources.store import JsonStore
+from commitlake.sources.reports import export
 from tests.samples import commit, contributor, feed_row
-from tests.support import at, bag, plan_of, rows, table
+from tests.support import LIKE_A_LARGE_TABLE, at, bag, final_plan, plan_of, rows, settings, table
 
 
 def test_top_contributors_leave_unattributed_commits_out_of_the_shares(example):
@@ -119,6 +118,7 @@ def test_unattributed_commits_compete_as_a_group(example):
 def test_commits_for_repository_default_to_the_first(example, repo_id, shas):
     commits = lookups.commits_for_repository(example["repositories"], example["commits"], repo_id)
     assert [sha for (sha,) in bag(commits, "sha")] == shas.split()
+    assert repo_id is None or f"PushedFilters: [IsNotNull(repo_id), EqualTo(repo_id,{repo_id})]" in plan_of(commits)
 
 
 def test_the_dashboard_shows_a_dash_for_what_is_missing(example):
@@ -130,16 +130,45 @@ def test_the_dashboard_shows_a_dash_for_what_is_missing(example):
 
 
 def test_a_feed_spells_out_nulls_and_replaces_the_earlier_one(spark, example, tmp_path):
-    report = JsonStore(spark, tmp_path)
-    publishing.export_contributors_feed(example, report)
-    publishing.export_contributors_feed(example, report)
-    (folder,) = report.snapshot().folders("contributors_feed")
-    (file,) = Path(folder).glob("*.json")
+    for _ in range(2):
+        publishing.publish(example, str(tmp_path))
+    sizes = {name: spark.read.json(f"{tmp_path}/{name}").count() for name in publishing.DATASETS}
+    assert list(sizes.values()) == [1, 3, 4, 4, 1, 3] and {path.name for path in tmp_path.iterdir()} == sizes.keys()
+    (file,) = tmp_path.glob("contributors_feed/*.json")
     first, _, last = map(json.loads, file.read_text().splitlines())
     assert first["first_commit"] == "2024-01-01T00:00:00.000000Z"
     assert last == dict.fromkeys(first) | {"login": "ci[bot]", "total_commits": 1, "commit_percentage": 14.29}
 
 
+def test_a_smaller_export_leaves_no_earlier_row_and_spares_other_files(spark, tmp_path):
+    export(spark.range(0, 30, numPartitions=3), str(tmp_path), "numbers")
+    (tmp_path / "numbers" / "_notes.txt").write_text("mine")
+    assert bag(export(spark.range(7, 8, numPartitions=1), str(tmp_path), "numbers")) == [(7,)]
+    assert export(spark.range(0), str(tmp_path), "numbers").isEmpty()
+    assert (tmp_path / "numbers" / "_notes.txt").read_text() == "mine"
+
+
+@pytest.mark.parametrize("large", [False, True])
+@pytest.mark.parametrize(
+    "report", [views.top_contributors, dashboard.contributor_leaderboard, dashboard.repo_leaderboards]
+)
+def test_shares_of_a_total_scan_the_commits_once(spark, example, report, large):
+    with settings(spark, LIKE_A_LARGE_TABLE if large else {}):
+        plan = final_plan(report(example["contributors"], example["commits"]))
+    assert sum("FileScan" in line and "contributor_id" in line for line in plan.splitlines()) == 1
+
+
+def test_a_pattern_selects_commits_before_they_are_aggregated(example):
+    plan = final_plan(views.get_contributor_report(example["contributors"], example["commits"], "Ann"))
+    assert plan.rindex("Aggregate") < plan.index("Join")
+
+
+def test_a_large_n_is_cut_in_lanes_before_one_task_ranks_it(spark, warehouse):
+    publishing.build_analytics_layer(warehouse)
+    plan = final_plan(spark.sql("SELECT * FROM get_top_contributors(5000)"))
+    assert plan.index("SinglePartition") < plan.rindex("<= 5000")
+
+
 def test_the_sql_reports_take_any_arguments(spark, warehouse):
     publishing.build_analytics_layer(warehouse)
     calls = {

@@ -30,13 +30,18 @@ def test_from_landed_responses_to_a_report(spark, command, tmp_path):
     land(RUN_1, "a")
     assert command("bootstrap", tmp_path) == "1 commits loaded\n"
     land(RUN_2, "c", "b", "a")
-    assert command("sync", tmp_path, "--max-commits", 1) == "1 commits inserted\n"
+    report, changes = tmp_path / "report", tmp_path / "changes"
+    outputs = ("--publish", report, "--changes", changes)
+    assert command("sync", tmp_path, "--max-commits", 1, *outputs) == "1 commits inserted\n"
+    assert [row.row_key for row in spark.read.json(f"{changes}/commits").collect()] == ["c"]
     command("stream-sync", tmp_path, "--checkpoint", tmp_path / "checkpoint", "--max-commits", "all")
 
     assert "ann:3" in command("sql", tmp_path, "SELECT login || ':' || total_commits FROM vw_top_contributors")
     assert "complete" in command("query", tmp_path, "paging_outcomes")
-    published = json.loads(command("publish", tmp_path, "--report", tmp_path / "report"))
-    assert published.keys() == {"cards", "leaderboard", "months", "languages", "summary_feed", "contributors_feed"}
+    names = ["cards", "leaderboard", "months", "languages", "summary_feed", "contributors_feed"]
+    assert spark.read.json(f"{report}/summary_feed").first().total_commits == 2
+    assert command("publish", tmp_path, "--report", report).split() == [f"{report}/{name}" for name in names]
+    assert [row.total_commits for row in spark.read.json(f"{report}/summary_feed").collect()] == [3]
 
 
 def test_looking_after_an_imported_warehouse(command, example_folder, tmp_path):
@@ -48,7 +53,7 @@ def test_looking_after_an_imported_warehouse(command, example_folder, tmp_path):
     command("import", warehouse, "--tables", example_folder)
     command("stream-commits", warehouse, "--feed", feed, "--checkpoint", tmp_path / "checkpoint")
     assert "deleted" in command("delete", warehouse, "--requests", requests)
-    assert "/commits/" in command("compact", warehouse)
+    assert "files of commits merged" in command("compact", warehouse)
     command("check", warehouse)
     command("query", warehouse, "commit_counts_by_contributor", "n=1", "--output", tmp_path / "top")
     assert pq.read_table(tmp_path / "top").to_pylist() == [{"contributor_id": 11, "total": 2}]

@@ -2,11 +2,12 @@
 
 import pytest
 
+from commitlake.audit.drift import summary_drift
 from commitlake.ingest.merges import apply_defaults
 from commitlake.plans import feed, loads
 from commitlake.schema import WAREHOUSE_TABLES
 from tests.samples import RUN_1, RUN_2, SYNCED, commit_json, feed_row, landed, repository_json, response, run
-from tests.support import bag, dicts, table
+from tests.support import bag, dicts, table, written_frames
 
 
 def test_a_renamed_repository_gets_new_counters_and_keeps_its_name(spark, warehouse):
@@ -79,6 +80,24 @@ def test_only_real_inserts_touch_a_repository_or_the_summary(spark, warehouse, e
     assert bag(warehouse["repositories"].drop("last_synced_at")) == bag(example["repositories"].drop("last_synced_at"))
 
 
+def test_a_load_of_commits_keeps_the_derived_data_current(spark, warehouse):
+    loads.load_commits(warehouse, landed(spark, run(2, RUN_1, commits=[commit_json("d1", "Ann")]))["commits"])
+    assert summary_drift(warehouse["contributor_summary"], warehouse["contributors"], warehouse["commits"]).isEmpty()
+    assert bag(warehouse["repositories"], "id", "last_synced_at") == [(1, SYNCED), (2, RUN_1), (3, SYNCED)]
+
+
+def test_a_batch_scans_the_stored_commits_once(spark, warehouse):
+    with written_frames() as frames:
+        feed.insert_commits(warehouse, table(spark, "commit_feed", [feed_row(1, "new", 1, 13)]))
+    assert sum(any(file.endswith("/commits.parquet") for file in frame.inputFiles()) for frame in frames) == 1
+
+
+def test_commits_inserted_without_the_summary_count_at_its_next_refresh(spark, warehouse):
+    feed.insert_commits(warehouse, table(spark, "commit_feed", [feed_row(1, "unseen", 1, 12)]), followers=())
+    feed.insert_commits(warehouse, table(spark, "commit_feed", [feed_row(2, "seen", 1, 12)]))
+    assert bag(warehouse["contributor_summary"])[-1] == (12, "ci[bot]", 3)
+
+
 def test_a_recount_does_not_follow_a_rename(spark, warehouse):
     loads.load_contributors(warehouse, table(spark, "contributor_pages", [response([{"id": 10, "login": "Anna"}])]))
     feed.insert_commits(warehouse, table(spark, "commit_feed", [feed_row(1, "new", 1, 10)]))

@@ -1,9 +1,4 @@
-"""Deleting from the warehouse, and laying it out."""
-
-from itertools import pairwise
-from pathlib import Path
-
-import pyarrow.parquet as pq
+"""Deleting from the warehouse, and filling it with whole tables."""
 
 from commitlake import Warehouse, open_tables
 from commitlake.audit.drift import summary_drift
@@ -39,34 +34,23 @@ def test_a_summary_row_protects_its_contributor(spark, warehouse, example):
 
 
 def test_the_commits_of_a_deleted_contributor_stay_unattributed(spark, example, tmp_path):
-    warehouse = Warehouse(spark, tmp_path, {name: example[name] for name in ("contributors", "commits")})
+    warehouse = Warehouse(spark, tmp_path, {name: example.folders[name] for name in ("contributors", "commits")})
     maintenance.delete_contributors(warehouse, requests(spark, "contributor_id", 10))
     expected = [(sha, repo, None if who == 10 else who, *rest) for sha, repo, who, *rest in bag(example["commits"])]
     assert bag(warehouse["commits"]) == expected
 
 
-def test_stored_tables_read_back_whole_and_each_file_has_its_own_months(spark, tmp_path):
+def test_the_next_insert_repairs_a_total_that_a_deletion_left_stale(spark, warehouse):
+    maintenance.delete_repositories(warehouse, requests(spark, "repo_id", 1))
+    for feed_id, account in enumerate([10, 11]):
+        feed.insert_commits(warehouse, table(spark, "commit_feed", [feed_row(feed_id, f"new{account}", 2, account)]))
+    assert bag(warehouse[derived.SUMMARY], "contributor_id", "total_commits") == [(10, 2), (11, 2), (12, 1)]
+
+
+def test_stored_tables_read_back_whole_however_often_they_are_written(spark, tmp_path):
     tables, warehouse = open_tables(spark, data_folder("0.001")).stored(), Warehouse(spark, tmp_path)
     with settings(spark, LIKE_A_LARGE_TABLE):
         maintenance.store_tables(warehouse, tables)
         maintenance.store_tables(warehouse, tables)
     for name, original in tables.items():
         assert_same_rows(warehouse[name].toArrow(), original.toArrow())
-
-    (folder,) = warehouse.snapshot().folders("commits")
-    column = tables["commits"].columns.index("committed_at")
-    files = sorted(Path(folder).glob("*.parquet"))
-    times = [pq.read_metadata(file).row_group(0).column(column).statistics for file in files]
-    assert len(times) > 1
-    assert all(f"{earlier.max:%Y-%m}" <= f"{later.min:%Y-%m}" for earlier, later in pairwise(times))
-
-
-def test_compaction_leaves_one_folder_per_table_and_the_same_rows(spark, warehouse):
-    for number in range(2):
-        arriving = [feed_row(number, f"new{number}"), feed_row(10 + number, None)]
-        feed.insert_commits(warehouse, table(spark, "commit_feed", arriving), followers=())
-    before = warehouse.snapshot()
-    maintenance.compact(warehouse)
-    for name in ("commits", "quarantine/commit_feed"):
-        assert len(before.folders(name)) > len(warehouse.snapshot().folders(name)) == 1
-        assert bag(warehouse[name]) == bag(before[name])

@@ -1,6 +1,7 @@
-"""Publishing tables together, and the scratch space."""
+"""Recording finished batches, and the scratch space."""
 
 from pathlib import Path
+from shutil import copytree
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -14,36 +15,37 @@ from tests.support import bag, settings
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, tmp_path, seed={"numbers": spark.range(2)})
+    return Store(spark, tmp_path, {"numbers": pin(spark.range(2)).inputFiles()})
 
 
 def test_a_failed_update_changes_nothing(spark, store):
     with pytest.raises(InterruptedError), store.update() as update:
         update.append("numbers", spark.range(2, 3))
-        update.finish("job", 0)
+        update.jobs["job"] = 0
         assert update["numbers"].count() == 3
         raise InterruptedError
     assert bag(store["numbers"]) == [(0,), (1,)]
     assert not store.has_finished("job", 0)
 
 
-def test_a_reader_keeps_its_version_and_a_written_table_needs_no_seed(spark, store):
-    before = store.snapshot()
+def test_a_reader_is_not_disturbed_and_initial_folders_are_not_copied(spark, store):
+    before = store["numbers"]
     with store.update() as update:
         update.append("numbers", spark.range(2, 3))
-    assert before["numbers"].count() == 2
+    assert before.count() == 2
     assert bag(Store(spark, store.path)["numbers"]) == [(0,), (1,), (2,)]
+    assert spark.read.parquet(f"{store.path}/numbers/*").count() == 1
 
 
-def test_an_overlay_appends_without_copying_its_seed(spark, store):
-    overlay = Store(spark, store.path, store.seed, overlay=True)
-    with overlay.update() as update:
-        update.append("numbers", spark.range(2, 3))
-    assert bag(overlay["numbers"]) == [(0,), (1,), (2,)]
-    assert spark.read.parquet(*overlay.snapshot().folders("numbers")).count() == 1
+def test_a_copied_store_reads_its_own_files(spark, store, tmp_path_factory):
+    with store.update() as update:
+        update.replace("numbers", spark.range(3))
+    copy = copytree(store.path, tmp_path_factory.mktemp("elsewhere") / "copy")
+    numbers = Store(spark, copy)["numbers"]
+    assert numbers.count() == 3 and all(str(copy) in file for file in numbers.inputFiles())
 
 
-def test_the_slower_of_two_writers_is_refused(spark, store):
+def test_a_batch_is_recorded_only_once(spark, store):
     with pytest.raises(FileExistsError), store.update() as slower:
         slower.replace("numbers", spark.range(5))
         with store.update() as faster:
@@ -63,19 +65,6 @@ def test_an_upsert_gives_the_same_table_whatever_the_sizes(spark, store, thresho
     assert bag(store["keys"]) == [(1, key, 1) for key in range(999)] + [(1, 999, 2), (2, 1000, 2)]
 
 
-def test_replaced_folders_are_listed_but_not_removed(spark, store):
-    (Path(store.path) / "landing" / "0000000001-not-the-stores").mkdir(parents=True)
-    written = []
-    for _ in range(2):
-        with store.update() as update:
-            update.replace("kind/nested", spark.range(1))
-            update.replace("numbers", spark.range(1))
-            written += update.folders("kind/nested") + update.folders("numbers")
-            assert store.unused_folders() == []
-    assert [folder.removeprefix("file:") for folder in store.unused_folders()] == written[:2]
-    assert all(Path(folder).exists() for folder in written)
-
-
 def test_a_warehouse_table_must_have_its_declared_columns(spark, warehouse):
     with pytest.raises(TypeError, match="sha string"), warehouse.update() as update:
         update.replace("commits", spark.range(1))

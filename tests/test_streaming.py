@@ -8,8 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from commitlake import Warehouse
 from commitlake.plain_sql import plain_sql
-from commitlake.plans.feed import FOLLOWERS
-from commitlake.schema import RESPONSES, TABLES
+from commitlake.plans.derived import FOLLOWERS
+from commitlake.plans.sync import sync_warehouse
+from commitlake.schema import RESPONSES, RUN, TABLES
+from commitlake.sources.landing import all_responses
+from commitlake.sources.warehouse import working_copy
 from commitlake.streaming import bursts, commits, health, pages, queries, repositories, sync
 from tests.samples import (
     RUN_1,
@@ -23,7 +26,7 @@ from tests.samples import (
     response,
     run,
 )
-from tests.support import assert_same_rows, bag, data_folder, dicts, run_sql, write_table
+from tests.support import assert_same_rows, bag, data_folder, run_sql, write_table, written_frames
 
 
 class Inbox:
@@ -49,8 +52,8 @@ class Inbox:
 class DiesAfterPublishing(Warehouse):
     """Stops the stream between publishing a batch and Spark's noting it in the checkpoint."""
 
-    def _publish(self, update):
-        super()._publish(update)
+    def _record(self, update):
+        super()._record(update)
         raise InterruptedError
 
 
@@ -59,6 +62,14 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
 
 
+def new_commits(warehouse):
+    return warehouse["commits"].where("sha LIKE 'd%'")
+
+
+def files_read(frames, table):
+    return {file for frame in frames for file in frame.inputFiles() if f"/{table}/" in file}
+
+
 def test_a_batch_counts_once_wherever_the_stream_dies(spark, inbox, warehouse):
     def die(update, inserted):
         raise InterruptedError
@@ -71,11 +82,11 @@ def test_a_batch_counts_once_wherever_the_stream_dies(spark, inbox, warehouse):
         inbox.deliver(job(warehouse, die), commit_feed=[feed_row(1, "d1", 3, 13, "2024-01-05")])
     assert warehouse["commits"].count() == 9
     with pytest.raises(StreamingQueryException):
-        inbox.deliver(job(DiesAfterPublishing(spark, warehouse.path, warehouse.seed)))
+        inbox.deliver(job(DiesAfterPublishing(spark, warehouse.path, warehouse.initial)))
     inbox.deliver(job(warehouse), commit_feed=[feed_row(2, "d1", 1, 10), feed_row(3, "d2", 3, 13, "2024-01-06", RUN_2)])
 
-    assert warehouse.snapshot().version == 2
-    assert bag(warehouse.snapshot().appended("commits"), "sha", "repo_id") == [("d1", 3), ("d2", 3)]
+    assert warehouse.current().batch == 3
+    assert bag(new_commits(warehouse), "sha", "repo_id") == [("d1", 3), ("d2", 3)]
     assert bag(warehouse["contributor_summary"], "total_commits") == [(1,), (2,), (2,), (4,)]
     assert bag(warehouse["repositories"], "id", "last_synced_at")[-1] == (3, RUN_2)
     assert bag(warehouse[commits.MONTHLY])[0] == ("2024-01", 4, 2, 2)
@@ -109,6 +120,17 @@ def test_a_late_row_joins_two_bursts(inbox, warehouse):
     ]
 
 
+def test_a_batch_reads_only_the_days_of_the_bursts_that_it_touches(inbox, warehouse):
+    job = bursts.stream_push_bursts(inbox.stream("commit_feed"), warehouse, inbox.checkpoint)
+    eve = RUN_2 - timedelta(minutes=1)
+    inbox.deliver(job, commit_feed=[feed_row(n, "sha", received_at=at) for n, at in enumerate([RUN_1, eve, RUN_3])])
+    with written_frames() as frames:
+        inbox.deliver(job, commit_feed=[feed_row(3, "sha", received_at=RUN_2)])
+    for table in ("burst_deliveries", "bursts"):
+        assert {file.split("/")[-2] for file in files_read(frames, table)} <= {"day=20331", "day=20332"}
+    assert bag(bursts.current_bursts(warehouse), "burst_start", "deliveries") == [(RUN_1, 1), (eve, 2), (RUN_3, 1)]
+
+
 def test_a_late_response_does_not_overwrite_a_newer_one(inbox, warehouse):
     job = repositories.stream_repository_upserts(inbox.stream("repo_responses"), warehouse, inbox.checkpoint)
     inbox.deliver(job, repo_responses=[response(repository_json(stars=None), run_at=RUN_2)])
@@ -129,6 +151,19 @@ def test_a_page_waits_for_the_earlier_ones_and_is_released_once(inbox, warehouse
         assert warehouse[pages.WAITING_PAGES].isEmpty()
 
 
+def test_a_waiting_body_is_left_alone_and_given_up_behind_a_failed_page(inbox, warehouse):
+    job = pages.stream_commit_pages(inbox.stream("commit_pages"), warehouse, inbox.checkpoint)
+    inbox.deliver(job, commit_pages=[response(full_page("c"), 3)])
+    with written_frames() as frames:
+        inbox.deliver(job, commit_pages=[response(full_page("a"), 1)])
+    assert bag(warehouse[pages.WAITING_PAGES], "page") == [(3,)] and not files_read(frames, "waiting_pages_bodies")
+
+    for landed in (response(None, 2, status=500), response(full_page("d"), 4)):
+        inbox.deliver(job, commit_pages=[landed])
+        assert warehouse[pages.WAITING_PAGES].isEmpty() and not any("bodies" in table for table in warehouse)
+    assert bag(warehouse[pages.RELEASED_PAGES], "page") == [(1,)]
+
+
 def test_a_run_is_synced_once_it_is_complete_and_puts_no_older_values_back(inbox, warehouse):
     def numbered_run(number, run_at):
         account, listed = {"id": 10, "login": f"Ann{number}"}, commit_json(f"d{number}")
@@ -136,7 +171,7 @@ def test_a_run_is_synced_once_it_is_complete_and_puts_no_older_values_back(inbox
 
     def state():
         newest = [("repositories", "stars"), ("contributors", "login"), ("languages", "bytes")]
-        shas = [sha for (sha,) in bag(warehouse.snapshot().appended("commits"), "sha")]
+        shas = [sha for (sha,) in bag(new_commits(warehouse), "sha")]
         values = [bag(warehouse[name], "id", column)[0][1] for name, column in newest]
         return values, shas, warehouse["sync_log"].count()
 
@@ -156,14 +191,23 @@ def test_a_run_is_synced_once_it_is_complete_and_puts_no_older_values_back(inbox
     assert warehouse[sync.WAITING].isEmpty()
 
 
-def test_the_continuous_sync_ends_where_one_batch_does(spark):
+def test_the_continuous_sync_ends_where_one_batch_of_the_fully_landed_runs_does(spark, tmp_path):
     folder = data_folder("0.01")
-    batch = {row["repo_id"]: row for row in run_sql(folder, plain_sql("sync_warehouse")).to_pylist()}
-    settled = [row for row in dicts(queries.stream_sync_warehouse(spark, folder)) if not row["waiting_runs"]]
-    assert len(settled) > 0.9 * len(batch)
-    # Which fork a shared commit is stored under depends on who comes first, so commits are left out.
-    for column in ("stars", "last_synced_at", "language_bytes", "logged_runs"):
-        assert [row[column] for row in settled] == [batch[row["repo_id"]][column] for row in settled]
+    queries.stream_sync_warehouse(spark, folder, str(tmp_path))
+    streamed, (tables, batch) = Warehouse(spark, tmp_path), working_copy(spark, folder)
+    landed = all_responses(tables.responses()).select(*RUN, "kind").distinct().groupBy(RUN).count().where("count = 4")
+    sync_warehouse(batch, {kind: rows.join(landed, RUN, "left_semi") for kind, rows in tables.responses().items()})
+
+    assert streamed[sync.WAITING].join(landed, RUN).isEmpty()
+    # Which fork a shared commit is stored under depends on who comes first, so only the shas must agree.
+    compared = {
+        "commits": ["sha"],
+        "repositories": ["id", "stars", "last_synced_at"],
+        "languages": ["repo_id", "language", "bytes"],
+        "sync_log": ["repo_id", "synced_at", "commits_fetched", "contributors_fetched"],
+    }
+    for name, columns in compared.items():
+        assert bag(streamed[name], *columns) == bag(batch[name], *columns)
 
 
 @pytest.mark.parametrize("name", ["stream_contributor_summary", "stream_push_bursts"])
