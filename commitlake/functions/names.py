@@ -1,6 +1,7 @@
 """Comparing the names and handles that people sign their commits with."""
 
 import unicodedata
+from itertools import permutations
 
 # Accented Latin letters and their base letters.
 _BASE_LETTERS = {
