@@ -3,13 +3,16 @@
 from collections import defaultdict
 from collections.abc import Mapping
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.dates import month_number
+from commitlake.operators.joins import union_all
+from commitlake.schema import COMMITS
 from commitlake.sources import files
-from commitlake.sources.layout import read_folders
+from commitlake.sources.layout import read_folders, write_folders
 from commitlake.sources.store import Update
 from commitlake.sources.warehouse import Warehouse, replace_tables
 
@@ -55,7 +58,7 @@ def _due_merges(commits: DataFrame, target_bytes: int) -> dict[int | None, tuple
     """
     months = defaultdict(dict)
     for month, file, size in commit_files(commits).collect():
-        months[month][file] = size
+        months[month][unquote(file)] = size
 
     def needed(sizes: Mapping[str, int]) -> int:
         return min(len(sizes), ceil(sum(sizes.values()) / target_bytes))
@@ -71,20 +74,24 @@ def _due_merges(commits: DataFrame, target_bytes: int) -> dict[int | None, tuple
 
 def _merge(update: Update, merges: Mapping[int | None, tuple[set[str], int]]) -> int:
     due = set().union(*(sources for sources, _ in merges.values()))
-    kept, rewritten = [], []
+    kept, paths = [], {}
     for folder in update.folders["commits"]:
-        inside = list(files.matches(update.spark, f"{folder}/[^_.]*")) or [folder]
-        leaving = [path for path in inside if "/".join(path.split("/")[-3:]) in due]
-        staying = (f"{folder}/{path.rpartition('/')[2]}" for path in set(inside).difference(leaving))
-        kept += sorted(staying) if leaving else [folder]
-        rewritten += leaving
-
-    places, first = [], 0
-    for month, (_, count) in merges.items():
-        places.append(f"'{month}', array({first}, {count})")
-        first += count
-    place = f"map({', '.join(places)})[nvl(string({_MONTH}), 'None')]"
-    rows = read_folders(update.spark, "commits", rewritten)
-    update.folders["commits"] = kept
-    update.append("commits", rows.withColumn("file", F.expr(f"{place}[0] + pmod(hash(repo_id, sha), {place}[1])")))
-    return len(rewritten)
+        found = list(files.matches(update.spark, f"{folder}/[^_.]*")) or [folder]
+        inside = {"/".join(path.split("/")[-3:]): path for path in found}
+        staying = [f"{folder}/{file.rpartition('/')[2]}" for file in sorted(inside.keys() - due)]
+        kept += [folder] if due.isdisjoint(inside) else staying
+        paths |= inside
+
+    def rows_of(months: list[int | None]) -> DataFrame:
+        """The rows to rewrite for some months, with the `place` of their month in that list."""
+        sources = sorted({paths[file] for month in months for file in merges[month][0]})
+        place = F.array_position(F.lit(list(map(str, months))), F.expr(f"nvl(string({_MONTH}), 'None')")) - 1
+        return read_folders(update.spark, "commits", sources).withColumn("place", place.cast("int")).where("place >= 0")
+
+    order = [F.expr(expression) for expression in COMMITS.layout]
+    dealt = [rows_of([month]).repartitionByRange(count, *order) for month, (_, count) in merges.items() if count > 1]
+    if whole := [month for month, (_, count) in merges.items() if count == 1]:
+        dealt.append(rows_of(whole).repartitionById(len(whole), "place"))
+    written = write_folders(union_all(dealt).drop("place"), "commits", update.new_folder("commits"), dealt=True)
+    update.folders["commits"] = kept + written
+    return len(due)

@@ -116,7 +116,12 @@ COMMITS = Table(
     parquet_options={
         # Contributors are looked up by value, although the files are not sorted by them first.
         "parquet.bloom.filter.enabled#contributor_id": "true",
+        # The filter takes 2 KB in a small file, and up to 256 KB for the 200,000 contributors of a full row group.
         "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(256 << 10),
+        "parquet.bloom.filter.candidates.number#contributor_id": "8",
+        # The layout decides where a file ends, whatever the session says.
+        "maxRecordsPerFile": "0",
         # These values hardly repeat.
         "parquet.enable.dictionary#sha": "false",
         "parquet.enable.dictionary#message": "false",

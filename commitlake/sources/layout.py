@@ -17,17 +17,17 @@ from commitlake.sources import files
 _PERIOD = re.compile(r"/\w+=(-?\d+)(?:/part-[^/]+)?$")
 
 
-def write_folders(rows: DataFrame, name: str, folder: str) -> list[str]:
+def write_folders(rows: DataFrame, name: str, folder: str, dealt: bool = False) -> list[str]:
     """Write rows of the named table under a new folder, and return the folders that hold them.
 
-    A declared table must have its declared columns. With a further column `file`, rows are dealt to
-    files by its values instead of by ranges.
+    A declared table must have its declared columns. Rows that have been `dealt` into their files
+    already, one per partition, are only sorted.
     """
     table = STORED_TABLES.get(name)
     if table is None:
         rows.write.parquet(folder)
         return [folder]
-    if [column for column in rows.dtypes if column[0] != "file"] != [(one.name, one.type) for one in table.fields]:
+    if rows.dtypes != [(field.name, field.type) for field in table.fields]:
         raise TypeError(f"{name} has the columns {table.ddl}, not {rows.schema.simpleString()}")
 
     period = dict([table.period] if table.period else [])
@@ -35,8 +35,7 @@ def write_folders(rows: DataFrame, name: str, folder: str) -> list[str]:
     if keys := period | order:
         # As columns, the sort keys are computed once per row instead of once per comparison.
         keyed = rows.withColumns({key: F.expr(expression) for key, expression in keys.items()})
-        dealt = keyed.repartitionByRange(*keys) if "file" not in rows.columns else _by_file(keyed)
-        rows = dealt.sortWithinPartitions(*keys).drop("file", *order)
+        rows = (keyed if dealt else keyed.repartitionByRange(*keys)).sortWithinPartitions(*keys).drop(*order)
     rows.write.options(**(table.parquet_options or {})).partitionBy(*period).parquet(folder)
     if not period:
         return [folder]
@@ -56,7 +55,3 @@ def read_folders(spark: SparkSession, name: str, folders: Sequence[str]) -> Data
 def of_periods(folders: Sequence[str], wanted: Container[int]) -> list[str]:
     """The folders of the `wanted` periods, and any that were not written by period."""
     return [folder for folder in folders if not (named := _PERIOD.search(folder)) or int(named[1]) in wanted]
-
-
-def _by_file(rows: DataFrame) -> DataFrame:
-    return rows.repartitionById(rows.selectExpr("nvl(max(file), 0) + 1").first()[0], "file")

@@ -96,11 +96,11 @@ class Update(Mapping[str, DataFrame]):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self.folders[name] = self._write(name, rows)
+        self.folders[name] = write_folders(rows, name, self.new_folder(name))
 
     def append(self, name: str, rows: DataFrame, instead_of: Sequence[str] = ()) -> DataFrame:
         """Add rows to the table, perhaps `instead_of` some of its folders, and return just these as written."""
-        written, dropped = self._write(name, rows), set(instead_of)
+        written, dropped = write_folders(rows, name, self.new_folder(name)), set(instead_of)
         self.folders[name] = [folder for folder in self.folders.get(name, []) if folder not in dropped] + written
         self.touched[name] = read_folders(self.spark, name, written)
         return self.touched[name]
@@ -111,8 +111,9 @@ class Update(Mapping[str, DataFrame]):
         self.replace(name, merged)
         self.touched[name] = self[name] if touched is None else touched
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
-        return write_folders(rows, name, f"{self.path}/{name}/{self.batch:010d}-{uuid4().hex[:12]}")
+    def new_folder(self, name: str) -> str:
+        """An unused path for rows of the table."""
+        return f"{self.path}/{name}/{self.batch:010d}-{uuid4().hex[:12]}"
 
 
 def _moved(folders: Folders, old: str, new: str) -> Folders:

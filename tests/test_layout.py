@@ -1,6 +1,8 @@
 """How commits lie in their files after ordinary loads, and merging those files."""
 
+from itertools import count
 from pathlib import Path
+from random import Random
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ from commitlake import Warehouse, open_tables
 from commitlake.analytics import queries as analytics
 from commitlake.plain_sql import expand
 from commitlake.plans import compaction, feed, queries, sync
-from tests.samples import feed_row
+from tests.samples import RUN_1, feed_row
 from tests.support import LIKE_A_LARGE_TABLE, bag, data_folder, plan_of, run_sql, settings, table, written_frames
 
 MONTHS = """
@@ -77,6 +79,20 @@ def test_compaction_merges_only_the_months_that_need_it_and_only_once(spark, exa
     assert warehouse["quarantine/commit_feed"].count() == 1
 
 
+def test_a_month_larger_than_the_target_is_merged_into_ranges_of_repositories(spark, example, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, example.folders | {"commits": []})
+    messages = (Random(number).randbytes(500).hex() for number in count())
+    with settings(spark, LIKE_A_LARGE_TABLE):
+        for batch in "ab":
+            rows = [feed_row(n, f"{batch}{n}", 1 + n % 3, when=RUN_1, message=next(messages)) for n in range(300)]
+            feed.insert_commits(warehouse, table(spark, "commit_feed", rows), ())
+    before = warehouse["commits"]
+    assert [compaction.compact_commits(warehouse, target_bytes=200_000) for _ in range(2)] == [16, 0]
+    ranges = [pq.read_metadata(file).row_group(0).column(1).statistics for file in files_of(warehouse["commits"])]
+    assert sorted((known.min, known.max) for known in ranges) == [(1, 1), (1, 2), (2, 3), (3, 3)]
+    assert bag(warehouse["commits"]) == bag(before)
+
+
 def test_loads_in_batches_and_a_compaction_leave_one_file_per_month(spark):
     folder = data_folder("0.01")
     months = bag(queries.compact_commits(spark, folder))
