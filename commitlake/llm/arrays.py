@@ -30,7 +30,7 @@ def text_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..
     """A column function that gives `function` slices of its arguments. The first is the text, with null as empty."""
 
     def on_slices(*columns: pa.Array) -> pa.Array:
-        texts, others = columns[0].fill_null("").cast(pa.string()), columns[1:]
+        texts, others = columns[0].cast(pa.string()).fill_null(""), columns[1:]
         return pa.concat_arrays([function(texts[run], *(other[run] for other in others)) for run in text_runs(texts)])
 
     return F.arrow_udf(on_slices, return_type)

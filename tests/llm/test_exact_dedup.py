@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from commitlake.llm import exact_dedup, queries
+from commitlake.plain_sql import plain_sql
 from tests.llm.corpora import both_plans, documents, in_order, odd_records, planned
-from tests.support import bag, plan_of
+from tests.support import assert_same_rows, bag, plan_of, run_sql
 
 COPIES = [(5, "a b c"), (3, "abc  "), (9, "a\tb\nc"), (1, "abc"), (None, "ab  c"), (2, "ABC"), (4, "a bc")]
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept")
@@ -37,6 +38,7 @@ def test_the_sample_is_grouped_without_python(spark, sample_folder, sample_recor
     result = queries.exact_duplicates(spark, sample_folder)
     digests = {doc_id: sha256(content(text).encode()).hexdigest() for doc_id, text in sample_records}
     assert bag(result) == [(*row, digests[row[0]]) for row in expected(sample_records)]
+    assert_same_rows(result.toArrow(), run_sql(sample_folder, plain_sql("exact_duplicates")))
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
