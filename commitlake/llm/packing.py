@@ -14,15 +14,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import AddedToken, Tokenizer
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
-from commitlake.llm.arrays import Words, as_lists, interleaved, list_bounds, text_runs
+from commitlake.llm.arrays import list_bounds, text_runs
 from commitlake.llm.corpus import ids_and_texts
+from commitlake.llm.word_tokenizer import WordTokenizer
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -32,7 +31,6 @@ GROUP_BYTES = 8 << 20
 TOKEN = np.dtype("<u4")
 # What a document weighs in a group beside its text, so that empty ones cannot pile up.
 ROW_BYTES = 64
-REMEMBERED_WORDS = 1_000_000
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "doc_tokens": pa.int64(), "draw": pa.int64(), "token_ids": pa.binary()}
@@ -157,40 +155,3 @@ def _pieces(
                     rows.append((doc_id, start, len(ids), draw, ids[start : start + length].tobytes()))
             if rows:
                 yield pa.record_batch(list(zip(*rows)), _PIECES)
-
-
-class WordTokenizer:
-    """A `tokenizers` tokenizer that, if it drops white space, encodes each distinct word only once."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        words = ["the", "end", ".", "1", "2", "'s"]
-        apart = [token for word in words for token in self._ids(word)]
-        self._by_word = all(self._ids(gap.join(["", *words, ""])) == apart for gap in [*" \t\n\v\f\r", "  "])
-        if self._by_word:
-            # No word holds a line break, so a token of its own can mark where each word ends.
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._words, self._known = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, without special tokens added."""
-        if not self._by_word:
-            return pa.array([self._ids(text) for text in texts.to_pylist()], self._known.type)
-        words = Words.between_spaces(texts.cast(pa.string()))
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words, self._known = self._words[: REMEMBERED_WORDS // 2], self._known[: REMEMBERED_WORDS // 2]
-        places = pc.index_in(words.distinct, self._words)
-        is_known = places.is_valid().to_numpy(zero_copy_only=False)
-        unseen = words.distinct.filter(~is_known)
-        new_ids = self._encode_words(unseen)
-        self._words, self._known = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._known, new_ids])
-        return words.expand(interleaved(is_known, self._known.take(places.drop_null()), new_ids))
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        lines = ("\n".join([*words[run].to_pylist(), ""]) for run in text_runs(words, 2048))
-        ids = np.concatenate([np.array(self._ids(text), np.uint32) for text in lines])
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        return as_lists(np.concatenate([[0], ends - np.arange(len(ends))]), np.delete(ids, ends))
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

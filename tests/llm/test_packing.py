@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from commitlake.llm import packing, queries
+from commitlake.llm import packing, queries, word_tokenizer
 from commitlake.llm.corpus import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, odd_records, prose
 from tests.support import bag, dicts
@@ -60,9 +60,9 @@ def test_awkward_lengths_are_cut_rather_than_padded():
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_tokenising_by_word_changes_no_id(monkeypatch, name):
-    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 500)
-    tokenizer = packing.WordTokenizer(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
-    for texts in (ODD_TEXTS[1:], [prose(1), prose(2)], [""], ODD_TEXTS[3:]):
+    monkeypatch.setattr(word_tokenizer, "REMEMBERED_WORDS", 500)
+    tokenizer = word_tokenizer.WordTokenizer(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    for texts in (ODD_TEXTS[1:], [prose(1), "End. END,. ÉTÉ, ., a.b. <|ENDOFTEXT|>. IT'S."], [""], ODD_TEXTS[3:]):
         assert tokenizer.encode(pa.array(texts)).to_pylist() == ids_of(texts, name)
 
 
