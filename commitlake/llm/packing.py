@@ -22,6 +22,7 @@ from xxhash import xxh32_intdigest, xxh64_intdigest
 from commitlake.llm.arrays import list_bounds, text_runs
 from commitlake.llm.corpus import ids_and_texts
 from commitlake.llm.word_tokenizer import WordTokenizer
+from commitlake.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -68,7 +69,10 @@ def pack(
     def pack_group(key: tuple, group: pa.Table) -> pa.Table:
         return _sequences(key[0].as_py(), group, length, pad_id, max_padding)
 
-    dealt = pieces.withColumn("group", F.col("draw") % ceil(weight / group_bytes))
+    # Hashing the groups once more would give some tasks several times as many as others.
+    groups = ceil(weight / group_bytes)
+    grouped = pieces.withColumn("group", (F.col("draw") % groups).cast("int"))
+    dealt = grouped.repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), "group")
     return dealt.groupBy("group").applyInArrow(pack_group, from_arrow_schema(_SEQUENCES))
 
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from commitlake.llm import packing, queries, word_tokenizer
 from commitlake.llm.corpus import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, odd_records, prose
-from tests.support import bag, dicts
+from tests.support import bag, dicts, plan_of
 
 
 def ids_of(texts, name=queries.PACKING_TOKENIZER):
@@ -77,6 +77,7 @@ def test_odd_rows_in_many_groups(spark):
     records = odd_records() + [(7, "a repeated row")] * 300
     sequences = pack(documents(spark, records), length=100, group_bytes=30_000)
     pieces = dicts(queries.piece_checksums(sequences))
+    assert plan_of(sequences).partition("MapInArrow")[0].count("Exchange") == 1
     assert max(sequence_lengths(pieces, records)) == 100
     assert len({piece["sequence_id"] >> 32 for piece in pieces if piece["doc_id"] == 7}) > 4
 
