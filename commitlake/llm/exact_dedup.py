@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.llm.corpus import WHITE_SPACE, as_rows, ids_and_texts, whole_text
-from commitlake.operators.joins import broadcast_if_few, lookup
+from commitlake.operators.joins import broadcast_if_few, lookup, union_all
 from commitlake.sources.scratch import pin
 
 SALTS = 256
@@ -39,16 +39,23 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Digest = sha25
     """
     docs = ids_and_texts(docs)
     digests, suspects = _digests_and_suspects(docs, digest)
-    contenders = pin(_contenders(docs, suspects, salts, digest).drop("row"))
-    groups = _combine(contenders, "doc_id").select(
-        "digest", "content", F.explode("salts").alias("salt"), F.col("winner").alias("keep_id"), "group_size"
-    )
-    compared = lookup(contenders, groups, ["digest", "salt", "content"])
-    alone = digests.join(suspects, F.xxhash64("doc_id") == F.col("id_hash"), "left_anti").withColumns(
-        {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
-    )
-    return alone.unionByName(compared.select(alone.columns)).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
+    contenders = _contenders(docs, suspects, salts, digest)
+    groups = _combine(contenders, "doc_id").withColumnRenamed("winner", "keep_id")
+    outcomes = broadcast_if_few(groups.drop("content"))
+    if outcomes.groupBy("digest").count().where("count > 1").isEmpty():
+        # The comparisons have found one content under each digest, so rows can find their group by that alone.
+        members = digests.join(outcomes, "digest", "left")
+    else:
+        alone = digests.join(suspects, F.xxhash64("doc_id") == F.col("id_hash"), "left_anti")
+        members = union_all([alone, lookup(contenders, groups, ["digest", "content"])])
+
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return members.select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
+        "digest",
     )
 
 
@@ -90,7 +97,7 @@ def _contenders(docs: DataFrame, suspects: DataFrame, salts: int, digest: Digest
 
 
 def _combine(contenders: DataFrame, payload: str) -> DataFrame:
-    """Per content, the `payload` of its `winner`, its `group_size` and the `salts` under which it occurs.
+    """Per content, the `payload` of its `winner` and its `group_size`.
 
     The first stage is the partial aggregation that Spark runs in each task before the first shuffle.
     """
@@ -98,7 +105,5 @@ def _combine(contenders: DataFrame, payload: str) -> DataFrame:
         F.min_by(payload, "rank").alias("winner"), F.min("rank").alias("rank"), F.count("*").alias("group_size")
     )
     return per_salt.groupBy("digest", "content").agg(
-        F.min_by("winner", "rank").alias("winner"),
-        F.sum("group_size").alias("group_size"),
-        F.collect_list("salt").alias("salts"),
+        F.min_by("winner", "rank").alias("winner"), F.sum("group_size").alias("group_size")
     )
