@@ -112,30 +112,35 @@ def _cells(distinct: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     """Bounded lists of `members`, such that any two fingerprints within `max_distance` bits share one."""
     # More members than this differ in over `max_distance` bits, so each part has a bit and splitting comes to an end.
     limit = max(cell_size, 2**max_distance)
-    members = _split(distinct.withColumns({"cell": F.lit(0), "varying": F.lit(-1).cast("long")}), max_distance)
-    settled = []
+    all_bits = distinct.sparkSession.range(1).select(_parts(F.lit(-1).cast("long"), max_distance)).first()[0]
+    members, settled = _split(distinct.withColumns({"cell": F.lit(0), "parts": F.lit(all_bits)})), []
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         measured = members.groupBy("cell").agg(F.count("*").alias("size"), varying.alias("varying"))
-        crowded = broadcast_if_few(measured.where(F.col("size") > limit).drop("size"))
+        parts = _parts(F.col("varying"), max_distance).alias("parts")
+        crowded = broadcast_if_few(measured.where(F.col("size") > limit).select("cell", parts))
         if crowded.isEmpty():
             break
         settled.append(members.join(crowded, "cell", "left_anti"))
-        members = _split(pin(members.join(crowded, "cell")), max_distance)
+        members = _split(pin(members.join(crowded, "cell")))
     cells = union_all([*settled, members]).groupBy("cell").agg(F.collect_list("fingerprint").alias("members"))
     return cells.where(F.size("members") > 1).select("members")
 
 
-def _split(members: DataFrame, max_distance: int) -> DataFrame:
-    """Deal the `varying` bits of each cell out to parts in turn, and put its members into a new cell per part."""
+def _parts(bits: Column, max_distance: int) -> Column:
+    """`max_distance` + 1 masks, to which the set `bits` are dealt out in turn."""
 
-    def deal(parts: Column, bit: Column) -> Column:
+    def deal(parts: Column, place: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
         rotated = F.array_append(F.slice(parts, 2, max_distance), parts[0].bitwiseOR(bit))
-        return F.when(F.col("varying").bitwiseAND(bit) != 0, rotated).otherwise(parts)
+        return F.when(bits.bitwiseAND(bit) != 0, rotated).otherwise(parts)
 
-    bits = F.array(*(F.shiftleft(F.lit(1).cast("long"), place) for place in range(64)))
-    parts = F.aggregate(bits, F.array_repeat(F.lit(0).cast("long"), max_distance + 1), deal)
-    return members.select("cell", "fingerprint", F.explode(parts).alias("part")).select(
+    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.array_repeat(F.lit(0).cast("long"), max_distance + 1), deal)
+
+
+def _split(members: DataFrame) -> DataFrame:
+    """Put each member into one new cell for each of its cell's `parts`, by its bits there."""
+    return members.select("cell", "fingerprint", F.explode("parts").alias("part")).select(
         F.xxhash64("cell", "part", F.col("fingerprint").bitwiseAND(F.col("part"))).alias("cell"), "fingerprint"
     )
 
