@@ -24,6 +24,7 @@ from commitlake.sources.scratch import pin, scratch_scope
 Featuriser = Callable[..., Sequence[Words]]
 
 MAX_FEATURES = 1 << 14
+FIT_SLICE_BYTES = 1 << 20
 # The standard errors by which a feature's two class frequencies must differ before it is taken to be telling.
 SIGNIFICANCE = 3.0
 
@@ -62,7 +63,7 @@ class _Hashed:
         kept = is_known[self.code]
         # In a fixed order, a text's sums come out the same to the last bit in any batch.
         ordered = np.sort(self.row[kept].astype(np.int64) << 32 | places[self.code[kept]])
-        row, column = ordered >> 32, ordered.astype(np.int32)
+        row, column = (ordered >> 32).astype(np.int32), ordered.astype(np.int32)
         shares = np.bincount(self.row, minlength=self.count).clip(1) ** -0.5
         return row + first_row, column, np.maximum(shares[row], salience[column])
 
@@ -136,11 +137,14 @@ def fit_sample(
     """
     groups = [
         (run.start, group)
-        for run in text_runs(columns[0])
+        for run in text_runs(columns[0], FIT_SLICE_BYTES)
         for group in _hashed(featurise, *(column[run] for column in columns))
     ]
     hashes, salience = _choose_features(groups, targets)
-    entries = [group.entries(hashes, salience, first_row) for first_row, group in groups]
+    entries = []
+    while groups:
+        first_row, group = groups.pop(0)
+        entries.append(group.entries(hashes, salience, first_row))
     rows = SparseRows(len(targets), *map(np.concatenate, zip(*entries)))
     weights = (class_sizes / np.bincount(targets, minlength=2).clip(1))[targets]
     machine = fit_machine(rows, len(hashes), targets, weights, rank, penalty)
@@ -157,7 +161,7 @@ def _choose_features(groups: Sequence[tuple[int, _Hashed]], targets: np.ndarray)
     """The sorted hashes of the telling features and of the common ones, which may tell in pairs, and their salience."""
     hashes = np.sort(np.concatenate([group.hashes for _, group in groups]))
     hashes = np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
-    counts = np.zeros((len(hashes), 2), np.int64)
+    counts = np.zeros((len(hashes), 2), np.int32)
     for first_row, group in groups:
         by_class = np.bincount(group.code * 2 + targets[group.row + first_row], minlength=2 * len(group.hashes))
         counts[np.searchsorted(hashes, group.hashes)] += by_class.reshape(-1, 2)
