@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from commitlake.schema import STORED_TABLES
 from commitlake.sources import files
 
+# The store's own record says when a write has finished.
+_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _PERIOD = re.compile(r"/\w+=(-?\d+)(?:/part-[^/]+)?$")
 
 
@@ -25,7 +27,7 @@ def write_folders(rows: DataFrame, name: str, folder: str, dealt: bool = False)
     """
     table = STORED_TABLES.get(name)
     if table is None:
-        rows.write.parquet(folder)
+        rows.write.options(**_OPTIONS).parquet(folder)
         return [folder]
     if rows.dtypes != [(field.name, field.type) for field in table.fields]:
         raise TypeError(f"{name} has the columns {table.ddl}, not {rows.schema.simpleString()}")
@@ -36,7 +38,7 @@ def write_folders(rows: DataFrame, name: str, folder: str, dealt: bool = False)
         # As columns, the sort keys are computed once per row instead of once per comparison.
         keyed = rows.withColumns({key: F.expr(expression) for key, expression in keys.items()})
         rows = (keyed if dealt else keyed.repartitionByRange(*keys)).sortWithinPartitions(*keys).drop(*order)
-    rows.write.options(**(table.parquet_options or {})).partitionBy(*period).parquet(folder)
+    rows.write.options(**_OPTIONS, **(table.parquet_options or {})).partitionBy(*period).parquet(folder)
     if not period:
         return [folder]
     return sorted(f"{folder}/{found.rpartition('/')[2]}" for found in files.matches(rows.sparkSession, f"{folder}/*=*"))
