@@ -26,6 +26,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Ten thousand long texts, or their token ids, are too much to hold on both sides of a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     # Streams have no watermark, so their state only grows. It is kept off the heap, and a batch
     # uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
