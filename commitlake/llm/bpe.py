@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from commitlake.llm.arrays import Words, as_lists, bounds, interleaved, list_bounds, one_each, runs, text_runs, text_udf
 from commitlake.llm.corpus import whole_text
 from commitlake.llm.merges import Vocabulary, replay_merges
-from commitlake.session import shuffle_partitions
 from commitlake.sources.scratch import pin, scratch_scope
 
 # The GPT-2 pattern that splits a text into the words that are encoded separately.
@@ -45,14 +44,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = LEXICON
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; none for a null array. An id outside the vocabulary is an error."""
+    tokens = vocabulary.tokens
+    return F.arrow_udf(lambda ids: _decoded(ids, tokens), "binary")(token_ids)
 
-    def decoded(ids: pa.Array) -> pa.Array:
-        ids = ids.fill_null([])
-        blocks = (ids[run] for run in runs(np.diff(list_bounds(ids)), BLOCK))
-        parts = (as_lists(list_bounds(block), vocabulary.tokens.take(block.flatten())) for block in blocks)
-        return pa.concat_arrays([pc.binary_join(part, b"") for part in parts])
 
-    return F.arrow_udf(decoded, "binary")(token_ids)
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = LEXICON_BYTES) -> DataFrame:
+    """The rows of `encode`, each with what its ids `decode` to in `decoded`. One Python worker does both."""
+    tokens = vocabulary.tokens
+
+    def with_decoded(ids: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], ["token_ids", "decoded"])
+
+    encoded = corpus_encoder(docs, vocabulary, lexicon_bytes)(F.col("text"))
+    both = F.arrow_udf(with_decoded, "token_ids array<int>, decoded binary")(encoded)
+    return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")
 
 
 def corpus_encoder(
@@ -64,12 +69,14 @@ def corpus_encoder(
 
     def encoded(texts: pa.Array) -> pa.Array:
         words = split_words(texts, pattern)
-        places = pc.index_in(words.distinct, known)
-        is_known = places.is_valid().to_numpy(zero_copy_only=False)
-        rare_ids = _replay(words.distinct.filter(~is_known), vocabulary)
-        return words.expand(interleaved(is_known, known_ids.take(places.drop_null()), rare_ids))
+        # The lexicon is looked up among the batch's words, because those make the smaller hash table.
+        in_batch, places = pc.index_in(known, words.distinct).fill_null(-1).to_numpy(), np.full(len(words.distinct), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        rare_ids = _replay(words.distinct.filter(places < 0), vocabulary)
+        return words.expand(interleaved(places >= 0, known_ids.take(places[places >= 0]), rare_ids))
 
-    return text_udf(encoded, "array<int>")
+    # Spark runs a function that it takes for deterministic once more for each further use of its result.
+    return text_udf(encoded, "array<int>").asNondeterministic()
 
 
 @cache
@@ -124,7 +131,8 @@ def _lexicon(corpus: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.Ta
         levels = words.groupBy("level").agg(F.sum(F.octet_length("word"))).orderBy(F.desc("level")).collect()
         totals = np.cumsum([size for _, size in levels])
         fitting = [level for (level, _), total in zip(levels, totals) if total <= max_bytes]
-        chosen = words.where(F.col("level").isin(fitting)).repartition(min(shuffle_partitions(spark), 24), "word")
+        tasks = int(totals[: len(fitting)].max(initial=0)) // (BLOCK // 2) + 1
+        chosen = words.where(F.col("level").isin(fitting)).repartition(tasks, "word")
         return chosen.select("word", text_udf(lambda some: _replay(some, vocabulary), "array<int>")("word")).toArrow()
 
 
@@ -138,3 +146,10 @@ def _count_words(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _replay(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     raw = words.cast(pa.binary())
     return pa.concat_arrays([replay_merges(raw[run].to_pylist(), vocabulary) for run in text_runs(raw, BLOCK)])
+
+
+def _decoded(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids = ids.fill_null([])
+    blocks = (ids[run] for run in runs(np.diff(list_bounds(ids)), BLOCK))
+    parts = (as_lists(list_bounds(block), tokens.take(block.flatten())) for block in blocks)
+    return pa.concat_arrays([pc.binary_join(part, b"") for part in parts])

@@ -89,11 +89,11 @@ def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Every document's number of byte-level BPE tokens, with digests of the ids and of what they decode to."""
     vocabulary = read_vocabulary(tokenizer_file(BYTE_RANKS, tokenizer_dir))
     ids = F.col("token_ids")
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

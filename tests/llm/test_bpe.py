@@ -14,7 +14,7 @@ from commitlake.llm import bpe, queries
 from commitlake.llm.corpus import tokenizer_file
 from commitlake.llm.merges import read_vocabulary, replay_merges, vocabulary_of
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, odd_records
-from tests.support import bag
+from tests.support import bag, plan_of
 
 TRICKY = st.lists(st.sampled_from([*"  \n\t\x1c\x85  　'stdmaé漢1²!😀", "'ll", "aaa", " the"])).map("".join)
 
@@ -62,7 +62,9 @@ def test_the_sample(spark, sample_folder, sample_records, expected_ids):
         ids = expected_ids(text)
         return doc_id, len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
 
-    assert bag(queries.token_round_trips(spark, sample_folder)) == sorted(digests(*record) for record in sample_records)
+    result = queries.token_round_trips(spark, sample_folder)
+    assert bag(result) == sorted(digests(*record) for record in sample_records)
+    assert plan_of(result).count("ArrowEvalPython") == plan_of(result).count("on_slices(") == 1
 
 
 @pytest.mark.parametrize("lexicon_bytes", [0, 300, bpe.LEXICON_BYTES])
