@@ -98,7 +98,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell
     """Add the `component_id` to rows of `doc_id` and `fingerprint`. Equal fingerprints are searched as one."""
     distinct = pin(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     cells = _cells(distinct.select("fingerprint"), max_distance, cell_size)
-    links = cells.mapInArrow(partial(_search_cells, max_distance), "source long, target long")
+    # Pinned, or each task would need a second Python worker for the components, which then lingers on its executor.
+    links = pin(cells.mapInArrow(partial(_search_cells, max_distance), "source long, target long"))
     labels = connected_components(links).toDF("fingerprint", "label")
     linked = distinct.join(labels, "fingerprint")
     named = lookup(linked, linked.groupBy("label").agg(F.min("first_id").alias("component_id")), "label")
