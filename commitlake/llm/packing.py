@@ -32,6 +32,8 @@ GROUP_BYTES = 8 << 20
 TOKEN = np.dtype("<u4")
 # What a document weighs in a group beside its text, so that empty ones cannot pile up.
 ROW_BYTES = 64
+# A task tokenises this much text at a time. It remembers the words, so more would only cost memory.
+TOKENISED_BYTES = 2 << 20
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "doc_tokens": pa.int64(), "draw": pa.int64(), "token_ids": pa.binary()}
@@ -147,7 +149,7 @@ def _pieces(
     """Tokenise and cut a task's documents. Each piece gets a random `draw`, which a retried task repeats."""
     tokenizer, end, repeats = WordTokenizer(definition), np.array([end_id], TOKEN), Counter()
     for batch in batches:
-        for run in text_runs(batch["text"]):
+        for run in text_runs(batch["text"], TOKENISED_BYTES):
             encoded = tokenizer.encode(batch["text"][run])
             texts_ids, rows = np.split(encoded.flatten().to_numpy(), list_bounds(encoded)[1:-1]), []
             for doc_id, text_ids in zip(batch["doc_id"][run].to_pylist(), texts_ids):
@@ -159,3 +161,4 @@ def _pieces(
                     rows.append((doc_id, start, len(ids), draw, ids[start : start + length].tobytes()))
             if rows:
                 yield pa.record_batch(list(zip(*rows)), _PIECES)
+        pa.default_memory_pool().release_unused()
