@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -82,7 +83,8 @@ def final_plan(frame):
     """The plan as it was run, with its subqueries, and without the plans that adaptive execution began with."""
     frame.collect()
     lines, skipped_depth = [], None
-    for line in plan_of(frame).splitlines():
+    # A line break inside a literal starts no new node.
+    for line in re.split(r"\n(?=[ :+])", plan_of(frame)):
         depth = len(line) - len(line.lstrip(" :+-"))
         if "== Initial Plan ==" in line and skipped_depth is None:
             skipped_depth = depth
