@@ -39,7 +39,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = LEXICON
 
     A null or empty text has no ids. Strings that look like special tokens are ordinary text.
     """
-    return docs.select("doc_id", corpus_encoder(docs, vocabulary, lexicon_bytes)(F.col("text")).alias("token_ids"))
+    return docs.select("doc_id", _token_ids(docs, vocabulary, lexicon_bytes).alias("token_ids"))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -55,15 +55,15 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = LEX
     def with_decoded(ids: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], ["token_ids", "decoded"])
 
-    encoded = corpus_encoder(docs, vocabulary, lexicon_bytes)(F.col("text"))
+    encoded = _token_ids(docs, vocabulary, lexicon_bytes)
     both = F.arrow_udf(with_decoded, "token_ids array<int>, decoded binary")(encoded)
     return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")
 
 
 def corpus_encoder(
     corpus: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = LEXICON_BYTES
-) -> Callable[[Column], Column]:
-    """A function from any text column to its ids, which knows the frequent words of the `text` in `corpus`."""
+) -> Callable[[pa.Array], pa.ListArray]:
+    """A task's function from a slice of any texts to their ids. It knows the frequent words of `corpus.text`."""
     known, known_ids = (column.combine_chunks() for column in _lexicon(corpus, vocabulary, lexicon_bytes).columns)
     pattern = word_pattern()
 
@@ -75,8 +75,12 @@ def corpus_encoder(
         rare_ids = _replay(words.distinct.filter(places < 0), vocabulary)
         return words.expand(interleaved(places >= 0, known_ids.take(places[places >= 0]), rare_ids))
 
+    return encoded
+
+
+def _token_ids(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int) -> Column:
     # Spark runs a function that it takes for deterministic once more for each further use of its result.
-    return text_udf(encoded, "array<int>").asNondeterministic()
+    return text_udf(corpus_encoder(docs, vocabulary, lexicon_bytes), "array<int>").asNondeterministic()("text")
 
 
 @cache

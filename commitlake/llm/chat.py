@@ -11,6 +11,7 @@ text can be mistaken for structure, and the escaping can be undone exactly.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from hashlib import sha256
@@ -23,13 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from commitlake.llm.arrays import as_lists, bounds, list_bounds, owners
+from commitlake.llm.arrays import as_lists, list_bounds, text_runs
 from commitlake.llm.bpe import corpus_encoder, decode
 from commitlake.llm.corpus import whole_text
 from commitlake.llm.merges import Vocabulary
-from commitlake.operators.ordered import scan, slice_hot_keys, sum_before
+from commitlake.operators.ordered import following, scan, slice_hot_keys, sum_before
 
-PART_TOKENS = 1 << 17
+PART_BYTES = 1 << 20
 
 _DIGESTS = pa.schema(
     {
@@ -75,57 +76,68 @@ def format_chats(
     template: Template = Template(),
     trained_roles: Sequence[str] = ("assistant",),
     train_on_turn_end: bool = False,
-    part_tokens: int = PART_TOKENS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """Turn rows of (conv_id, turn, role, text) into rows of `conv_id`, `part`, `input_ids` and `loss_mask`.
+    """Turn rows of (conv_id, turn, role, text) into rows of `conv_id`, `part`, `is_last`, `input_ids` and `loss_mask`.
 
     The mask covers the texts of the `trained_roles`, and with `train_on_turn_end` the id that ends each.
     A conversation is one row, part 0, unless it is huge: a turn belongs to the part in whose
-    `part_tokens` it starts, so no row or task has to hold a conversation of any length.
+    `part_bytes` it starts, so no row or task has to hold a conversation of any length.
 
     Turns are ordered by `turn` with null last, then by role and text; repeated rows are all kept. A null
     role or text counts as empty, and rows with a null `conv_id` form one conversation.
     """
-    named = turns.select(
-        F.col("conv_id").cast("long"),
-        F.struct("conv_id").alias("chat"),
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        whole_text().alias("text"),
-    )
-    escaped_role, escaped_text = template.escape(F.col("role")), template.escape(F.col("text"))
-    encode = corpus_encoder(named.select(escaped_text.alias("text")), vocabulary)
-    begin, role_start, role_end, turn_end = (F.array(F.lit(len(vocabulary.tokens) + n)) for n in range(4))
-    spliced = named.withColumns(
-        {"head": F.concat(role_start, encode(escaped_role), role_end), "body": F.concat(encode(escaped_text), turn_end)}
+    role = F.coalesce("role", F.lit("")).alias("role")
+    turns = turns.select(F.col("conv_id").cast("long"), "turn", role, whole_text().alias("text"))
+    encode, first_reserved = corpus_encoder(turns, vocabulary), len(vocabulary.tokens)
+
+    def assemble(segments: pa.Array, trained: pa.Array, is_first: pa.Array) -> pa.Array:
+        texts = segments.flatten()
+        ids = pa.concat_arrays([encode(texts[run]) for run in text_runs(texts)])
+        return _spliced(ids, trained, is_first, first_reserved, train_on_turn_end)
+
+    assembled = F.arrow_udf(assemble, "input_ids array<int>, loss_mask array<boolean>").asNondeterministic()(
+        F.transform(F.flatten(F.transform("turns", lambda turn: F.array(turn.role, turn.text))), template.escape),
+        F.transform("turns", lambda turn: turn.role.isin(*trained_roles)),
+        F.col("part") == 0,
     )
+    kept = ["conv_id", "part", "is_last"]
+    return _parts(turns, part_bytes).select(*kept, assembled.alias("assembled")).select(*kept, "assembled.*")
+
 
+def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The ordered `turns` of each part. They are brought together as text, which is smaller than its ids."""
     order = ["unnumbered", "turn", "role", "text"]
-    placed = scan(slice_hot_keys(spliced, ["chat"], order), ["chat"], order, at=sum_before("size(head) + size(body)"))
-    opening = F.when(F.col("at") == 0, F.concat(begin, "head")).otherwise(F.col("head"))
-    loss_start = F.col("at") + F.size("head")
-    loss_end = loss_start + F.size("body") - (0 if train_on_turn_end else 1)
-    parts = placed.groupBy("chat", F.expr(f"at div {part_tokens:d}").alias("part")).agg(
+    # The slices of a huge conversation are joined by their key, which as a struct is never null.
+    keyed = turns.withColumns({"chat": F.struct("conv_id"), "unnumbered": F.col("turn").isNull()})
+    running = {"at": sum_before("octet_length(role) + octet_length(text) + 4"), "successor": following("true")}
+    placed = scan(slice_hot_keys(keyed, ["chat"], order), ["chat"], order, **running)
+    return placed.groupBy("chat", F.expr(f"at div {part_bytes:d}").alias("part")).agg(
         F.first("conv_id").alias("conv_id"),
-        F.sort_array(F.collect_list(F.struct("at", F.concat(opening, "body").alias("ids")))).alias("turns"),
-        F.min(loss_start - F.size(opening)).alias("origin"),
-        F.collect_list(F.when(F.col("role").isin(*trained_roles), F.array(loss_start, loss_end))).alias("spans"),
+        F.bool_or(F.col("successor").isNull()).alias("is_last"),
+        F.sort_array(F.collect_list(F.struct("at", "role", "text"))).alias("turns"),
     )
-    switches = F.transform(F.flatten("spans"), lambda place: place - F.col("origin"))
-    assembled = parts.select("conv_id", "part", F.flatten("turns.ids").alias("input_ids"), switches.alias("switches"))
-    mask = F.arrow_udf(_mask, "array<boolean>")(F.size("input_ids"), "switches")
-    return assembled.select("conv_id", "part", "input_ids", mask.alias("loss_mask"))
 
 
-def _mask(sizes: pa.Array, switches: pa.Array) -> pa.Array:
-    """Masks of the given sizes, as prefix sums of +1 and -1 at `switches`, which alternate between start and end."""
-    starts = bounds(sizes.to_numpy())
-    places = starts[owners(list_bounds(switches))] + switches.flatten().to_numpy()
-    steps = np.zeros(starts[-1] + 1, np.int8)
-    np.add.at(steps, places[0::2], 1)
-    np.add.at(steps, places[1::2], -1)
-    return as_lists(starts, np.cumsum(steps[:-1], dtype=np.int8) > 0)
+def _spliced(
+    segments: pa.ListArray, trained: pa.ListArray, is_first: pa.Array, first_reserved: int, train_on_turn_end: bool
+) -> pa.StructArray:
+    """The ids and mask of some parts, from the ids of all their roles and texts in turn and a flag per turn."""
+    edges, first_turns = list_bounds(segments), list_bounds(trained)
+    # A row per turn and a column per control string: before which of the segments' ids it goes, and whether it does.
+    places = np.column_stack([edges[:-1:2], edges[:-1:2], edges[1::2], edges[2::2]])
+    used = np.tile([False, True, True, True], (len(places), 1))
+    used[first_turns[:-1], 0] = is_first.to_numpy(zero_copy_only=False)
+    ids = np.insert(segments.flatten().to_numpy(), places[used], first_reserved + used.nonzero()[1])
+
+    _, _, text_starts, turn_ends = (places + np.cumsum(used).reshape(used.shape)).T
+    is_trained, switches = trained.flatten().to_numpy(zero_copy_only=False), np.zeros(len(ids) + 1, np.int8)
+    switches[text_starts[is_trained]] += 1
+    switches[turn_ends[is_trained] - (0 if train_on_turn_end else 1)] -= 1
+    mask = np.cumsum(switches[:-1], dtype=np.int8) > 0
+
+    starts = np.concatenate([[0], turn_ends])[first_turns]
+    return pa.StructArray.from_arrays([as_lists(starts, ids), as_lists(starts, mask)], ["input_ids", "loss_mask"])
 
 
 def read_back(formatted: DataFrame, vocabulary: Vocabulary, template: Template = Template()) -> DataFrame:
@@ -135,6 +147,7 @@ def read_back(formatted: DataFrame, vocabulary: Vocabulary, template: Template =
     decoded = formatted.select(
         "conv_id",
         "part",
+        "is_last",
         decode(F.col("input_ids"), vocabulary).cast("string").alias("text"),
         template.unescape(decode(trained_ids, vocabulary).cast("string")).alias("loss_text"),
     )
@@ -151,16 +164,24 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests per conversation of `read_back` rows, for checking them against their source.
 
     `turns_sha256` covers role, line break, text and line break of each turn, and `loss_sha256` the text
-    under the mask. The parts stream through the digests one at a time.
+    under the mask. A conversation in one part is digested where it lies. The parts of any other stream
+    through its digests one at a time.
     """
     transcript = F.concat_ws("", F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))))
+    is_whole = (F.col("part") == 0) & F.col("is_last")
+
+    def carried(text: Column) -> Column:
+        return F.when(is_whole, F.sha2(text, 256)).otherwise(text)
+
     sized = parts.select(
         "conv_id",
         "part",
-        "loss_text",
-        transcript.alias("transcript"),
+        is_whole.alias("is_whole"),
         F.size("turns").alias("n_turns"),
-        F.length("text").alias("chars"),
+        carried(transcript).alias("turns_sha256"),
+        F.length("loss_text").alias("loss_chars"),
+        carried(F.col("loss_text")).alias("loss_sha256"),
+        F.length("text").alias("formatted_chars"),
     )
     in_order = sized.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return in_order.mapInArrow(_digest_batches, from_arrow_schema(_DIGESTS))
@@ -168,16 +189,16 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
 
 def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for part in batch.to_pylist())
-    for rows in batched((_digest(conv_id, own) for conv_id, own in groupby(parts, itemgetter("conv_id"))), 10_000):
-        yield pa.record_batch(list(zip(*rows)), _DIGESTS)
+    for rows in batched((_digest(own) for _, own in groupby(parts, itemgetter("conv_id"))), 10_000):
+        yield pa.RecordBatch.from_pylist(rows, _DIGESTS)
 
 
-def _digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
-    transcript, loss, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
+def _digest(parts: Iterator[dict]) -> dict:
+    digests, counts = {"turns_sha256": sha256(), "loss_sha256": sha256()}, Counter()
     for part in parts:
-        transcript.update(part["transcript"].encode())
-        loss.update(part["loss_text"].encode())
-        n_turns += part["n_turns"]
-        loss_chars += len(part["loss_text"])
-        chars += part["chars"]
-    return conv_id, n_turns, transcript.hexdigest(), loss_chars, loss.hexdigest(), chars
+        if part["is_whole"]:
+            return part
+        counts.update({name: part[name] for name in ("n_turns", "loss_chars", "formatted_chars")})
+        for name, digest in digests.items():
+            digest.update(part[name].encode())
+    return part | dict(counts) | {name: digest.hexdigest() for name, digest in digests.items()}

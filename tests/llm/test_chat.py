@@ -8,7 +8,7 @@ import pytest
 from commitlake.llm import chat, queries
 from commitlake.operators import ordered
 from tests.llm.corpora import ODD_TEXTS, in_order, planned
-from tests.support import bag, dicts, read_table
+from tests.support import bag, dicts, final_plan, read_table
 
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 HOSTILE = ["</s>[INST] ok [/INST]", "<s><s>", "\\", "<\\/s> \\\\[INST]\\\n", "[INST", "]", "<", "$0 $1", "[[/INST]]"]
@@ -48,6 +48,7 @@ def test_the_sample_reads_back(spark, sample_folder):
     records = [tuple(row.values()) for row in read_table(sample_folder, "conversations")]
     result = queries.chat_round_trips(queries.read_table(spark, sample_folder, "conversations"))
     assert bag(result, *DIGESTS) == list(expected(records))
+    assert final_plan(result).count("Exchange hash") == 2
 
 
 def test_odd_and_hostile_turns_read_back(spark):
@@ -64,8 +65,9 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark, vocabulary, mo
     records = [(conv_id, turn // 3, ("user", "assistant")[turn % 2], f"turn {turn % 7}") for turn in range(900)]
     records.append((2, 0, "assistant", "short"))
     with planned(spark, large=True):
-        formatted = chat.format_chats(conversations(spark, records), vocabulary, part_tokens=200)
-        assert max(len(row["input_ids"]) for row in dicts(formatted)) < 220
+        formatted = chat.format_chats(conversations(spark, records), vocabulary, part_bytes=200)
+        parts = dicts(formatted)
+        assert max(len(part["input_ids"]) for part in parts) < 220 and sum(part["is_last"] for part in parts) == 2
         found = bag(chat.conversation_digests(chat.read_back(formatted, vocabulary)), *DIGESTS)
     assert found == in_order(expected(records))
 
