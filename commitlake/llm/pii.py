@@ -5,7 +5,7 @@
    estimates how reliable each labeler is, and with that how likely each pattern means personal data.
 3. Those probabilities train a span classifier, which also sees a span's shape, words and neighbours.
 
-Addresses, IPs, cards and phone numbers that pass a strict rule are *certain*: they anchor the
+Emails, IPs, cards and phone numbers that pass a strict rule are *certain*: they anchor the
 estimate, and are reported whatever the classifier says. No text is shuffled or written on the way.
 """
 
