@@ -24,15 +24,15 @@ from commitlake.plans import (
 )
 from commitlake.sources.scratch import output_folder
 from commitlake.sources.tables import open_tables
-from commitlake.sources.warehouse import Warehouse, appended, working_copy
+from commitlake.sources.warehouse import Warehouse, appended, copy_in, working_copy
 
 
 def sync_warehouse(
     spark: SparkSession, data_dir: str, target: str | None = None, max_commits: int | None = MAX_COMMITS
 ) -> DataFrame:
     """Merge all landed responses into the stored tables and log every run."""
-    tables, warehouse = working_copy(spark, data_dir, target, sync.APPENDED)
-    sync.sync_warehouse(warehouse, tables.responses(), max_commits)
+    tables, warehouse = working_copy(spark, data_dir, target)
+    copy_in(warehouse, sync.APPENDED, lambda: sync.sync_warehouse(warehouse, tables.responses(), max_commits))
     return receipts.repository_status(warehouse.current())
 
 
@@ -47,7 +47,8 @@ def resume_sync(
     spark: SparkSession, data_dir: str, target: str | None = None, cut: Moment = "2025-10-01"
 ) -> DataFrame:
     """A recovery drill: sync two batches, stop the second after its commits, and restart from disk."""
-    tables, warehouse = working_copy(spark, data_dir, target, sync.APPENDED)
+    tables, warehouse = working_copy(spark, data_dir, target)
+    copy_in(warehouse, sync.APPENDED)
     before, job = warehouse.current(), f"sync cut at {cut}"
 
     def stop_in_second_batch(step: str) -> None:
@@ -81,8 +82,8 @@ def load_commits(
     spark: SparkSession, data_dir: str, target: str | None = None, max_commits: int | None = MAX_COMMITS
 ) -> DataFrame:
     """Insert the unstored commits of the landed commit pages, and return them."""
-    tables, warehouse = working_copy(spark, data_dir, target, ["commits"])
-    return loads.load_commits(warehouse, tables["commit_pages"], max_commits)
+    tables, warehouse = working_copy(spark, data_dir, target)
+    return copy_in(warehouse, ["commits"], lambda: loads.load_commits(warehouse, tables["commit_pages"], max_commits))
 
 
 def load_languages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -94,8 +95,9 @@ def load_languages(spark: SparkSession, data_dir: str, target: str | None = None
 
 def log_sync_runs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Log each landed run with the records that it fetched, and return the new log rows."""
-    tables, warehouse = working_copy(spark, data_dir, target, ["sync_log"])
-    return loads.log_sync_runs(warehouse, tables.responses("repositories", "contributors", "commits"))
+    tables, warehouse = working_copy(spark, data_dir, target)
+    responses = tables.responses("repositories", "contributors", "commits")
+    return copy_in(warehouse, ["sync_log"], lambda: loads.log_sync_runs(warehouse, responses))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -107,8 +109,8 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, target: str | Non
 
 def insert_commits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the commit feed into the commits table alone, and account for every row."""
-    tables, warehouse = working_copy(spark, data_dir, target, ["commits"])
-    feed.insert_commits(warehouse, tables["commit_feed"], followers=(), account=True)
+    tables, warehouse = working_copy(spark, data_dir, target)
+    copy_in(warehouse, ["commits"], lambda: feed.insert_commits(warehouse, tables["commit_feed"], (), account=True))
     return warehouse["feed_outcomes"]
 
 
@@ -150,7 +152,8 @@ def compact_commits(
     target_bytes: int = compaction.TARGET_BYTES,
 ) -> DataFrame:
     """Load the commit pages in successive batches, compact, and account for each month's commits and files."""
-    tables, warehouse = working_copy(spark, data_dir, target, ["commits"])
+    tables, warehouse = working_copy(spark, data_dir, target)
+    copy_in(warehouse, ["commits"])
     stored, pages = warehouse.current(), tables["commit_pages"]
     shares = [batch / batches for batch in range(1, batches)]
     cuts = pages.selectExpr("unix_seconds(run_at) AS second").approxQuantile("second", shares, 0.01)
@@ -196,7 +199,8 @@ def sync_and_publish(
     spark: SparkSession, data_dir: str, target: str | None = None, report: str | None = None
 ) -> DataFrame:
     """Publish the stored tables' reports, sync, publish again, and return what then lies at the six addresses."""
-    tables, warehouse = working_copy(spark, data_dir, target, sync.APPENDED)
+    tables, warehouse = working_copy(spark, data_dir, target)
+    copy_in(warehouse, sync.APPENDED)
     report = report or output_folder(spark, "report")
     publishing.publish(warehouse.current(), report)
     return receipts.report_items(publishing.sync_and_publish(warehouse, tables.responses(), report))
@@ -206,7 +210,8 @@ def export_sync_changes(
     spark: SparkSession, data_dir: str, target: str | None = None, report: str | None = None
 ) -> DataFrame:
     """Sync, write every inserted and overwritten row as JSON, and return those changes as read back."""
-    tables, warehouse = working_copy(spark, data_dir, target, sync.APPENDED)
+    tables, warehouse = working_copy(spark, data_dir, target)
+    copy_in(warehouse, sync.APPENDED)
     derived.backfill_contributor_summary(warehouse)
     before = warehouse.current()
     sync.sync_warehouse(warehouse, tables.responses())

@@ -39,6 +39,8 @@ PREFERRED_SETTINGS = {
 # These can only be set when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python line behind every column takes several calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One sync compiles several hundred classes, and the next batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

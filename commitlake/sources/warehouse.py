@@ -1,13 +1,14 @@
 """The warehouse: a store of the six tables, which it can show to SQL."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.schema import WAREHOUSE_TABLES, Tables
 from commitlake.session import concurrently
-from commitlake.sources.layout import read_folders
+from commitlake.sources.layout import read_folders, write_folders
 from commitlake.sources.scratch import output_folder
 from commitlake.sources.store import Store, Update
 from commitlake.sources.tables import TableFolder, open_tables
@@ -53,17 +54,29 @@ def appended(before: Update, after: Update, name: str) -> DataFrame:
     return read_folders(after.spark, name, [folder for folder in after.folders[name] if folder not in earlier])
 
 
-def working_copy(
-    spark: SparkSession, data_dir: str, path: str | None = None, copy: Sequence[str] = ()
-) -> tuple[TableFolder, Warehouse]:
+def working_copy(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[TableFolder, Warehouse]:
     """A data folder to read, and a warehouse that starts from it; by default in a new output folder.
 
-    A new warehouse gets a `copy` of the named tables, and reads the others where they lie until a job rewrites them.
+    The warehouse reads each table where it lies until a job rewrites it or asks to `copy_in`.
     """
     tables = open_tables(spark, data_dir)
     initial = {name: tables.folders(name) for name in WAREHOUSE_TABLES if name in tables}
-    warehouse = Warehouse(spark, path or output_folder(spark, "warehouse"), initial)
-    if copy and warehouse.current().batch == 1:
-        with warehouse.update() as update:
-            replace_tables(update, {name: update[name] for name in copy})
-    return tables, warehouse
+    return tables, Warehouse(spark, path or output_folder(spark, "warehouse"), initial)
+
+
+def copy_in(warehouse: Warehouse, names: Sequence[str], meanwhile: Callable[[], Any] = lambda: None) -> Any:
+    """Give the warehouse its own copy, laid out for lookups, of the initial rows of the named tables.
+
+    A job that only appends to these tables can run `meanwhile`. Its result is returned.
+    """
+    spark, initial, start = warehouse.spark, warehouse.initial, warehouse.current()
+    outside = {name: initial[name] for name in names if set(initial[name]) & set(start.folders[name])}
+
+    def copy(name: str) -> list[str]:
+        return write_folders(read_folders(spark, name, outside[name]), name, start.new_folder(name))
+
+    result, *copies = concurrently(spark, meanwhile, *(partial(copy, name) for name in outside))
+    with warehouse.update() as update:
+        for name, copied in zip(outside, copies):
+            update.folders[name] = copied + [folder for folder in update.folders[name] if folder not in outside[name]]
+    return result

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commitlake.plans.derived import FOLLOWERS, SUMMARY, Follower, refresh_summary
 from commitlake.plans.receipts import repository_status
 from commitlake.plans.sync import APPENDED
-from commitlake.sources.warehouse import Warehouse, appended, working_copy
+from commitlake.sources.warehouse import Warehouse, appended, copy_in, working_copy
 from commitlake.streaming import bursts, commits, health, pages, repositories, sync
 from commitlake.streaming.replay import DELIVERIES, replay
 
@@ -22,10 +22,14 @@ def stream_commits(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Insert the feed's commits as they arrive, with sync times and summary in step; return the new ones."""
-    tables, warehouse = working_copy(spark, data_dir, target, ["commits"])
-    before = warehouse.current()
-    _replay_feed(tables["commit_feed"], warehouse, FOLLOWERS, deliveries)
-    return appended(before, warehouse.current(), "commits")
+    tables, warehouse = working_copy(spark, data_dir, target)
+
+    def streamed() -> DataFrame:
+        before = warehouse.current()
+        _replay_feed(tables["commit_feed"], warehouse, FOLLOWERS, deliveries)
+        return appended(before, warehouse.current(), "commits")
+
+    return copy_in(warehouse, ["commits"], streamed)
 
 
 def stream_contributor_summary(
@@ -112,7 +116,8 @@ def stream_sync_warehouse(
 
     When the input ends, so does all paging. Only runs that lack a kind of response are left waiting.
     """
-    tables, warehouse = working_copy(spark, data_dir, target, APPENDED)
+    tables, warehouse = working_copy(spark, data_dir, target)
+    copy_in(warehouse, APPENDED)
     replay(
         tables.responses(),
         _LANDING_ORDER,

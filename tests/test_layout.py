@@ -45,6 +45,16 @@ def test_lookups_skip_files_after_loads_without_any_compaction(spark, tmp_path):
     assert in_2024.count() == warehouse["commits"].where("year(committed_at) = 2024").count() > 0
 
 
+def test_a_job_on_a_data_folder_leaves_all_commits_in_its_own_warehouse_once(spark, odd_folder, tmp_path):
+    counts = []
+    for _ in range(2):
+        queries.insert_commits(spark, odd_folder, str(tmp_path))
+        commits = Warehouse(spark, tmp_path)["commits"]
+        assert all(file.is_relative_to(tmp_path) and "year=" in file.parent.name for file in files_of(commits))
+        counts += [commits.count(), commits.select("sha").distinct().count()]
+    assert len(set(counts)) == 1 and counts[0] > open_tables(spark, odd_folder)["commits"].count()
+
+
 def test_a_large_batch_gives_a_hot_repository_several_files_and_the_others_one(spark, warehouse):
     arriving = [feed_row(n, f"new{n}", 1 if n % 10 else 2 + n // 10 % 2, when="2020-05-05") for n in range(2000)]
     with settings(spark, LIKE_A_LARGE_TABLE):
