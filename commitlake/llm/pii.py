@@ -31,7 +31,7 @@ SAMPLE_SPANS = 20_000
 FEATURES = 1 << 17
 THRESHOLD = 0.5
 # The probability of a candidate before any vote. One average vote does not convict it, and two do.
-PRIOR = 0.12
+PRIOR = 0.1
 # Every reliability is drawn towards this, by so many imagined votes and by such a share of the real ones.
 EXPECTED_RELIABILITY, IMAGINED_VOTES, IMAGINED_SHARE = 0.82, 20, 2.0
 
@@ -113,14 +113,15 @@ def estimate_reliabilities(kinds: np.ndarray, certain: np.ndarray, votes: np.nda
     """By kind and labeler, the probability that a vote is right, from the `counts` of the patterns of votes.
 
     Expectation takes the posteriors under the current reliabilities; maximisation takes each labeler's
-    agreement with them (Dawid and Skene, 1979).
+    agreement with them (Dawid and Skene, 1979). Both classes count as equally likely here, so that
+    only agreeing and conflicting votes move a reliability, and a lone vote does not.
     """
     reliabilities = np.full((len(KINDS), votes.shape[1]), EXPECTED_RELIABILITY)
     by_kind = (kinds == np.arange(len(KINDS))[:, None]) * counts.astype(float)
     cast = by_kind @ np.abs(votes)
     imagined = IMAGINED_VOTES + IMAGINED_SHARE * cast
     for _ in range(200):
-        personal = posteriors(reliabilities, kinds, certain, votes)[:, None]
+        personal = posteriors(reliabilities, kinds, certain, votes, prior=0.5)[:, None]
         right = by_kind @ (personal * (votes > 0) + (1 - personal) * (votes < 0))
         reliabilities, earlier = (right + EXPECTED_RELIABILITY * imagined) / (cast + imagined), reliabilities
         if np.abs(reliabilities - earlier).max() < 1e-7:
@@ -128,10 +129,12 @@ def estimate_reliabilities(kinds: np.ndarray, certain: np.ndarray, votes: np.nda
     return reliabilities
 
 
-def posteriors(reliabilities: np.ndarray, kinds: np.ndarray, certain: np.ndarray, votes: np.ndarray) -> np.ndarray:
+def posteriors(
+    reliabilities: np.ndarray, kinds: np.ndarray, certain: np.ndarray, votes: np.ndarray, prior: float = PRIOR
+) -> np.ndarray:
     """The probability of personal data for each pattern, taking its votes as independent evidence."""
     evidence = np.log(reliabilities / (1 - reliabilities))
-    odds = PRIOR / (1 - PRIOR) * np.exp((votes * evidence[kinds]).sum(axis=1))
+    odds = prior / (1 - prior) * np.exp((votes * evidence[kinds]).sum(axis=1))
     return np.where(certain, 1.0, odds / (1 + odds))
 
 
