@@ -45,16 +45,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def replace(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file, in place of any that has the target's name. Where the file system can, that is one step."""
     hadoop, (filesystem, destination) = spark._jvm.org.apache.hadoop.fs, _locate(spark, target)
-    origin = _locate(spark, source)[1]
-    # Only some file systems let a plain rename replace a file.
-    if filesystem.getScheme() == "file" or not filesystem.exists(destination):
-        if not filesystem.rename(origin, destination):
-            raise OSError(f"could not move {source} to {target}")
-    else:
-        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
-        context.rename(origin, destination, options)
+    if not filesystem.exists(destination):
+        move(spark, source, target)
+        return
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+    context.rename(_locate(spark, source)[1], destination, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
