@@ -1,8 +1,8 @@
 """Which repositories a person is likely to join next: a random walk with a popularity prior.
 
 The walk goes from the person to one of their repositories, on to one of its people, and on to one of
-that colleague's repositories (Eksombatchai et al., "Pixie", 2018). Every link can be taken, and the
-cost per person does not depend on how large or widespread their repositories and colleagues are.
+that colleague's repositories (Eksombatchai et al., "Pixie", 2018). Its probabilities are summed over
+every link. The last two steps do not depend on the person, so they are summed once per repository.
 """
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from commitlake.analytics.people import without_bots
 from commitlake.functions.dates import Moment, instant
-from commitlake.operators.joins import lookup, union_all
-from commitlake.operators.ordered import numbered, scan, slice_hot_keys, sum_before, top_per_group
+from commitlake.operators.joins import join_in_parts, lookup, union_all
+from commitlake.operators.ordered import numbered, top_per_group
 from commitlake.session import concurrently
 from commitlake.sources.scratch import pin, pin_and_measure
 
-WALKERS = 256
 # The scores that popularity hands out to all repositories together. The walk hands out 1.
 PRIOR_WEIGHT = 0.5
 # A person's interest in a repository fades by the factor e over this many days without a commit.
@@ -23,18 +22,16 @@ FADING_DAYS = 365
 
 _LINK = ["contributor_id", "repo_id"]
 _PLACES_PER_ROW = 10_000
+_REPOSITORIES_PER_PART = 200
 # Scores are summed as decimals, so the order of the terms cannot change a ranking.
 _SCORE = "decimal(24,15)"
 
 
-def recommend_repositories(
-    commits: DataFrame, contributors: DataFrame, cutoff: Moment, n: int = 5, walkers: int = WALKERS
-) -> DataFrame:
+def recommend_repositories(commits: DataFrame, contributors: DataFrame, cutoff: Moment, n: int = 5) -> DataFrame:
     """For each person with a commit before the cutoff, the `n` best repositories that they had not joined.
 
-    A repository scores the probability that the person's walk ends there. That is exact while the
-    `walkers` suffice for every link on the way, and beyond that an unbiased estimate which the same
-    input repeats. Recent popularity is added, and alone ranks the rest.
+    A repository scores the exact probability that the person's walk ends there. Recent popularity is
+    added, and alone ranks the rest.
     """
     interest = f"exp(date_diff(date(max(committed_at)), date({instant(cutoff)})) / {FADING_DAYS})"
     history = commits.where(f"committed_at < {instant(cutoff)}").groupBy(_LINK)
@@ -42,17 +39,13 @@ def recommend_repositories(
     links, total = pin_and_measure(without_bots(history, contributors), "double(sum(interest))")
 
     prior = f"cast(double(sum(interest)) * {PRIOR_WEIGHT / (total or 1)}D AS {_SCORE}) AS prior"
-    popularity, to_repositories, to_people = concurrently(
+    popularity, members = concurrently(
         commits.sparkSession,
         lambda: pin(numbered(links.groupBy("repo_id").agg(F.expr(prior)), ["-prior", "repo_id"], "place")),
-        lambda: _exits(links, "contributor_id", "repo_id"),
-        lambda: _exits(links, "repo_id", "contributor_id"),
+        lambda: pin(lookup(links.select(_LINK), _degrees(links, "contributor_id"), "contributor_id")),
     )
-    walks = _degrees(links, "contributor_id").selectExpr("*", "contributor_id AS node", "1D AS affinity")
-    for exits in (to_repositories, to_people, to_repositories):
-        walks = _step(walks, exits, walkers)
-    nearby = walks.selectExpr("contributor_id", "node AS repo_id", "affinity")
     popular = _popular_places(links, n).join(popularity, "place").select(_LINK)
+    nearby = _walks(members, pin(_onward(members)), popularity, n)
 
     scored = (
         union_all([nearby, popular, links.selectExpr(*_LINK, "true AS is_own")])
@@ -70,27 +63,41 @@ def _degrees(links: DataFrame, end: str) -> DataFrame:
     return links.groupBy(end).agg(F.count("*").alias("degree"))
 
 
-def _exits(links: DataFrame, source: str, target: str) -> DataFrame:
-    """Each `node`'s links, numbered from 0 in `exit`, with the `target` that each leads to and its `degree`."""
-    sliced = slice_hot_keys(lookup(links.select(_LINK), _degrees(links, target), target), [source], [target])
-    exits = scan(sliced, [source], [target], exit=sum_before("1"))
-    return pin(exits.selectExpr(f"{source} AS node", "exit", f"{target} AS target", "degree"))
+def _onward(members: DataFrame) -> DataFrame:
+    """The `chance` that two steps lead from the repository `origin` to another one."""
+    arrivals = members.selectExpr("contributor_id", "repo_id AS origin")
+    summed = (
+        join_in_parts(arrivals, members, ["contributor_id"], _REPOSITORIES_PER_PART)
+        .where("origin != repo_id")
+        .groupBy("origin", "repo_id")
+        .agg(F.expr(f"sum(cast(1D / degree AS {_SCORE})) AS shares"))
+    )
+    sized = lookup(summed, _degrees(arrivals, "origin"), "origin")
+    return sized.selectExpr("origin", "repo_id", "double(shares) / degree AS chance")
 
 
-def _step(walks: DataFrame, exits: DataFrame, walkers: int) -> DataFrame:
-    """Move each person's probability at a node, its `affinity`, one link on.
+def _walks(members: DataFrame, onward: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
+    """All terms of each person's `affinity` for the repositories that can be among their best `n`.
 
-    It is shared among all exits if it has a walker for each, and else among as many as it has walkers,
-    evenly spaced from a random first one.
+    The ends of a person's farthest-reaching origin are not listed for each of its many people. One
+    that no other origin leads to scores the same for all who are in h repositories, so it is beaten
+    by n others unless it is among their first h + n. Those and the ends of the other origins are looked up.
     """
-    spacing = "taken * degree div ways + pmod(xxhash64(contributor_id, node), degree)"
-    leaving = (
-        walks.selectExpr("*", f"greatest(least(degree, ceil(double(affinity) * {walkers:d})), 1) AS ways")
-        .selectExpr("*", "explode(sequence(0, ways - 1)) AS taken")
-        .selectExpr("contributor_id", "node", f"({spacing}) % degree AS exit", "double(affinity) / ways AS share")
-    )
-    arrived = leaving.join(exits, ["node", "exit"]).groupBy("contributor_id", F.col("target").alias("node"), "degree")
-    return arrived.agg(F.expr(f"sum(cast(share AS {_SCORE})) AS affinity"))
+    affinity = f"cast(chance / degree AS {_SCORE}) AS affinity"
+    origins = members.withColumnRenamed("repo_id", "origin")
+    reaching = lookup(origins, onward.groupBy("origin").agg(F.count("*").alias("reach")), "origin")
+    widest = pin(top_per_group(reaching, ["contributor_id"], "reach DESC, origin", 1).select(origins.columns))
+    others = origins.join(widest, ["contributor_id", "origin"], "left_anti")
+    listed = join_in_parts(others, onward, ["origin"], _REPOSITORIES_PER_PART).selectExpr(*_LINK, affinity)
+    listed = pin(listed.groupBy(_LINK).agg(F.expr(f"cast(sum(affinity) AS {_SCORE}) AS affinity")))
+
+    peers = ["origin", "degree"]
+    ends = join_in_parts(widest.select(peers).distinct(), onward, ["origin"], _REPOSITORIES_PER_PART)
+    rank = "row_number() OVER (PARTITION BY origin, degree ORDER BY affinity + prior DESC, repo_id) AS rank"
+    ranked = ends.join(popularity, "repo_id").selectExpr("*", affinity).selectExpr(*peers, "repo_id", rank)
+    leading = widest.join(ranked.where(f"rank <= degree + {n:d}"), peers)
+    wanted = leading.select(_LINK).union(listed.select(_LINK)).distinct().join(widest, "contributor_id")
+    return listed.union(wanted.join(onward, ["origin", "repo_id"]).selectExpr(*_LINK, affinity))
 
 
 def _popular_places(links: DataFrame, n: int) -> DataFrame:

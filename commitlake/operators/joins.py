@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.session import shuffle_partitions
 from commitlake.sources.scratch import pin
 
 # A million rows of one or two numbers make a hash table of some tens of MB.
@@ -23,6 +24,20 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
     return rows.join(per_key.withColumns({name: F.expr(f"greatest({name}, {name})") for name in key}), key, how)
 
 
+def join_in_parts(rows: DataFrame, members: DataFrame, key: Sequence[str], part_size: int) -> DataFrame:
+    """Pair each row with all members of its key. Several tasks share a key with more than `part_size` members.
+
+    Spark sizes the tasks of a join by their input, and so overlooks a key whose few rows make many pairs.
+    """
+    tasks, salted = shuffle_partitions(rows.sparkSession), [*key, "part"]
+    split = members.groupBy(*key).agg(F.expr(f"least(ceil(count(*) / {part_size:d}), {tasks}) AS parts"))
+    rows, sized = (lookup(side, split.where("parts > 1"), key, "left") for side in (rows, members))
+    repeated = rows.withColumn("part", F.expr("explode(sequence(0, nvl(parts, 1) - 1))"))
+    dealt = sized.withColumn("part", F.pmod(F.xxhash64(*members.columns), F.expr("nvl(parts, 1)")))
+    left, right = (side.drop("parts").repartition(tasks, *salted) for side in (repeated, dealt))
+    return left.join(right, salted).drop("part")
+
+
 def broadcast_if_few(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Pin and count rows of a few fixed-width columns, and have joins broadcast them if there are at most `max_rows`.
 

@@ -196,6 +196,24 @@ def test_someone_in_many_close_repositories_is_still_offered_the_remaining_ones(
     assert list(checked_recommendations(tables)[0][0]) == [15, 16, 17, 18, 19]
 
 
+@pytest.mark.parametrize("plan", [{}, LIKE_A_LARGE_TABLE])
+def test_recommendations_follow_every_link_of_large_repositories_and_widespread_people(spark, plan):
+    chance = random.Random(3)
+    joined = np.zeros((420, 320), bool)
+    joined[:400, 0] = joined[100:410, 1] = joined[0, :300] = joined[1, 300:319] = joined[419, 319] = True
+    for person in range(20, 419):
+        joined[person, chance.sample(range(319), chance.randint(1, 3))] = True
+    commits = [commit(f"{person} {repo}", repo, person, "2024-06-01") for person, repo in np.argwhere(joined).tolist()]
+    to_repositories, to_people = (links / links.sum(axis=1, keepdims=True) for links in (joined, joined.T))
+    prior = recommendations.PRIOR_WEIGHT * joined.sum(axis=0) / joined.sum()
+    scores = np.where(joined, -1, to_repositories @ to_people @ to_repositories + prior)
+    inputs = table(spark, "commits", commits), table(spark, "contributors", [])
+    with settings(spark, plan):
+        people, _, repos, found = zip(*bag(recommendations.recommend_repositories(*inputs, CUTOFF)))
+    assert np.allclose(found, scores[people, repos], rtol=0, atol=1e-11)
+    assert np.allclose(found, -np.sort(-scores)[:, :5].ravel(), rtol=0, atol=1e-11)
+
+
 def test_recommendations_end_when_candidates_run_out(spark, odd_folder):
     checked_recommendations(open_tables(spark, odd_folder))
 
