@@ -6,8 +6,8 @@ Two that differ by a typo have a *block* in common, because a spelling is also f
 of leaving one letter out. All accounts in an author's blocks are scored on names, handles,
 repositories and working hours.
 
-A block with very many accounts, such as "root", is refined by repository and then by the other half
-of the signature. Accounts that are still a crowd cannot be told apart, and that block names none.
+Names and handles are compared once per *signature*, a name with a handle, in however many repositories
+it occurs. A block with very many accounts, such as "root", is shared among tasks, which changes no result.
 """
 
 from pyspark.sql import DataFrame
@@ -15,20 +15,21 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.names import handle, likeness, name_spellings, plain_name, with_one_left_out
 from commitlake.functions.text import address
-from commitlake.operators.joins import lookup, probe, union_all
+from commitlake.operators.joins import join_in_parts, lookup, probe, union_all
 from commitlake.operators.ordered import top_per_group
 from commitlake.sources.scratch import pin
 
 WEIGHTS = {"name_similarity": 0.35, "handle_similarity": 0.35, "same_repository": 0.2, "hours_similarity": 0.1}
 # A name or a handle alone, with fitting hours, does not reach this score.
 MIN_SCORE = 0.55
-# A block with more accounts than this is refined.
+# A block with more accounts than this is compared in several parts.
 BLOCK_ACCOUNTS = 50
 # Working hours are compared as the numbers of commits in this many parts of the day.
 DAY_PARTS = 8
 
 _AUTHOR = ["repo_id", "address", "signed_as"]
-_REFINEMENTS = ([], ["repo_id"], ["name", "handle"])
+_SIGNATURE = ["signed_as", "handle"]
+_SIMILARITIES = ["name_similarity", "handle_similarity"]
 
 
 def match_unattributed_authors(
@@ -49,10 +50,15 @@ def match_unattributed_authors(
     logins = contributors.selectExpr("id AS contributor_id", "login", f"{handle('login')} AS login_handle")
     known = activity.join(logins, "contributor_id")
 
-    scored = _scored(pin(_candidates(authors, known, block_accounts)), known).where(F.col("score") >= min_score)
-    evidence = ", ".join([*_AUTHOR, "name_similarity", "handle_similarity", "same_repository"])
-    counted = scored.selectExpr("*", f"count(*) OVER (PARTITION BY {evidence}) AS equals")
-    best = top_per_group(counted, _AUTHOR, "score DESC, contributor_id", 1).where("equals <= 2")
+    candidates = pin(_candidates(authors, known, block_accounts))
+    evidence = [*_SIGNATURE, *_SIMILARITIES]
+    counted = lookup(candidates, candidates.groupBy(evidence).agg(F.count("*").alias("equals")), evidence)
+    # Any account may be scored as a stranger to the repository. Where it is none, it scores higher as a colleague.
+    strangers = pin(counted.where(F.expr(_score(same_repository="0D", hours_similarity="1D")) >= min_score))
+    distinctive = _scored(authors.join(strangers.where("equals <= 2"), _SIGNATURE), same_repository=False)
+    scored = union_all([_colleagues(authors, candidates, known), distinctive]).where(F.col("score") >= min_score)
+    leaders = pin(top_per_group(scored, _AUTHOR, "score DESC, contributor_id", 1).where("equals <= 2"))
+    best = _unbeaten(leaders, strangers.where("equals > 2"), block_accounts)
     return lookup(signed.where("contributor_id IS NULL").drop("contributor_id"), best, _AUTHOR).select(
         "sha", "repo_id", "author_name", "author_email", "contributor_id", "login", "score", *WEIGHTS
     )
@@ -75,24 +81,25 @@ def _activity(signed: DataFrame) -> DataFrame:
 
 
 def _candidates(authors: DataFrame, known: DataFrame, block_accounts: int) -> DataFrame:
-    """The accounts in each author's blocks, with the best likeness that brought them there by name and by handle."""
-    offered = pin(_filed(authors, "handle"))
-    crowded, found = probe(_filed(known, "handle, login_handle"), offered, ["block"]), []
-    for refinement in _REFINEMENTS:
-        offered, filed = (rows.withColumn("block", F.xxhash64("block", *refinement)) for rows in (offered, crowded))
-        filed = pin(filed.select("block", "contributor_id", "spelling", "repo_id", "name", "handle"))
-        accounts = F.count_distinct("contributor_id").alias("accounts")
-        sized = lookup(filed, filed.groupBy("block").agg(accounts), "block")
-        fitting = sized.where(F.col("accounts") <= block_accounts)
-        members = fitting.selectExpr("block", "contributor_id", "spelling AS known_spelling").distinct()
-        found.append(offered.join(members, "block"))
-        crowded = sized.where(F.col("accounts") > block_accounts)
-    return (
-        union_all(found)
+    """All accounts in each signature's blocks, with their similarity by name and by handle, and their usual hours."""
+    offered = pin(_filed(authors.select(*_SIGNATURE, "name", "name_spellings").distinct(), "handle"))
+    filed = probe(_filed(known, "handle, login_handle"), offered, ["block"])
+    members = pin(filed.selectExpr("block", "contributor_id", "spelling AS known_spelling").distinct())
+    pairs = (
+        join_in_parts(offered, members, ["block"], block_accounts)
         .selectExpr("*", f"{likeness('spelling', 'known_spelling')} * worth AS alike")
-        .groupBy(*_AUTHOR, "name", "handle", "hours", "contributor_id")
+        .groupBy(*_SIGNATURE, "name", "contributor_id")
         .agg(F.expr("max(if(of_name, alike, 0D)) AS by_name"), F.expr("max(if(of_name, 0D, alike)) AS by_handle"))
     )
+    similar_handles = f"{likeness('handle', 'usual_handle')}, {likeness('handle', 'login_handle')}"
+    return lookup(pairs, _profiles(probe(known, members, ["contributor_id"])), "contributor_id").selectExpr(
+        *_SIGNATURE,
+        "contributor_id",
+        "login",
+        "usual_hours",
+        f"greatest(by_name, {likeness('name', 'usual_name')}) AS name_similarity",
+        f"greatest(by_handle, {similar_handles}) AS handle_similarity",
+    )
 
 
 def _filed(activity: DataFrame, handles: str) -> DataFrame:
@@ -109,24 +116,39 @@ def _filed(activity: DataFrame, handles: str) -> DataFrame:
     )
 
 
-def _scored(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    nominated = probe(known, pairs, ["contributor_id"])
-    workplaces = nominated.selectExpr("contributor_id", "repo_id", "true AS works_there").distinct()
-    compared = lookup(pairs, workplaces, ["contributor_id", "repo_id"], "left")
-    similar_handles = f"{likeness('handle', 'usual_handle')}, {likeness('handle', 'login_handle')}"
-    return (
-        lookup(compared, _profiles(nominated), "contributor_id")
-        .selectExpr(
-            *_AUTHOR,
-            "contributor_id",
-            "login",
-            f"greatest(by_name, {likeness('name', 'usual_name')}) AS name_similarity",
-            f"greatest(by_handle, {similar_handles}) AS handle_similarity",
-            "if(works_there, 1D, 0D) AS same_repository",
-            f"{_cosine('hours', 'usual_hours')} AS hours_similarity",
-        )
-        .selectExpr("*", f"{' + '.join(f'{weight}D * {part}' for part, weight in WEIGHTS.items())} AS score")
+def _colleagues(authors: DataFrame, candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """The scored candidates who work in the author's repository. So many `equals` there differ only in their hours."""
+    placed = lookup(candidates, known.select("contributor_id", "repo_id").distinct(), "contributor_id")
+    scored = _scored(authors.join(placed, [*_SIGNATURE, "repo_id"]), same_repository=True)
+    return scored.selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(_AUTHOR + _SIMILARITIES)}) AS equals")
+
+
+def _unbeaten(leaders: DataFrame, crowds: DataFrame, block_accounts: int) -> DataFrame:
+    """The leaders who rank above every account in the crowds of equal strangers.
+
+    Nobody in a crowd can be named, so its accounts are only gone through where their hours decide.
+    """
+    bounds = crowds.groupBy(_SIGNATURE).agg(
+        F.expr(f"max({_score(same_repository='0D', hours_similarity='0D')}) AS at_least"),
+        F.expr(f"max({_score(same_repository='0D', hours_similarity='1D')}) AS at_most"),
+    )
+    standing = lookup(leaders, bounds, _SIGNATURE, "left").where("at_least IS NULL OR score >= at_least")
+    contested = standing.where("score <= at_most").selectExpr(
+        *_AUTHOR, "handle", "hours", "score AS to_beat", "contributor_id AS leader"
     )
+    rivals = _scored(join_in_parts(contested, crowds, _SIGNATURE, block_accounts), same_repository=False)
+    beaten = rivals.where("score > to_beat OR score = to_beat AND contributor_id < leader")
+    return standing.join(beaten.select(_AUTHOR).distinct(), _AUTHOR, "left_anti")
+
+
+def _scored(pairs: DataFrame, same_repository: bool) -> DataFrame:
+    parts = f"{same_repository:d}D AS same_repository", f"{_cosine('hours', 'usual_hours')} AS hours_similarity"
+    return pairs.selectExpr("*", *parts).selectExpr("*", f"{_score()} AS score")
+
+
+def _score(**assumed: str) -> str:
+    """The weighted sum of the four parts, with `assumed` values in place of some."""
+    return " + ".join(f"{weight}D * {assumed.get(part, part)}" for part, weight in WEIGHTS.items())
 
 
 def _profiles(known: DataFrame) -> DataFrame:

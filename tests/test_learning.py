@@ -271,6 +271,36 @@ def test_a_match_needs_more_than_a_name_that_many_share(spark, block_accounts):
     assert bag(matches, "sha", "contributor_id") == [("misspelt", 40), ("namesake", 2), ("respelled", 1)]
 
 
+@pytest.mark.parametrize("plan", [{}, LIKE_A_LARGE_TABLE])
+def test_crowded_blocks_hide_no_account(spark, plan):
+    def signed(sha, repo_id, account, name, local_part, hour=10):
+        email = f"{local_part}@{sha}.example"
+        return commit(sha, repo_id, account, f"2024-01-01 {hour}:00", author_name=name, author_email=email)
+
+    # The signatures and their typos are made up for the test.
+    commits = [
+        *(signed(f"k{account}", 1, account, "John Smith", "quux") for account in range(60)),
+        *(signed(f"k{account}", 1, account, "Ivo Brandt", "admin") for account in range(60, 120)),
+        signed("k120", 2, 120, "John Smith", "admin"),
+        signed("k121", 3, 121, "John Smith", "elsewhere"),
+        signed("k122", 4, 122, "John Smith", "blackbird"),
+        signed("k123", 4, 123, "John Smyth", "quux", hour=22),
+        signed("both", 9, None, "John Smith", "admin"),
+        signed("beside-a-namesake", 3, None, "John Smith", "admin"),
+        signed("misspelt", 9, None, "John Smitt", "admins"),
+        signed("two-typos", 9, None, "John Smith", "bleckberd"),
+        signed("hours-of-the-crowd", 9, None, "John Smith", "quux"),
+        signed("own-hours", 9, None, "John Smith", "quux", hour=22),
+        signed("within-the-crowd", 1, None, "John Smith", "quux", hour=22),
+    ]
+    accounts = table(spark, "contributors", [contributor(account, f"user{account}") for account in range(124)])
+    with settings(spark, plan):
+        matches = matching.match_unattributed_authors(table(spark, "commits", commits), accounts)
+        found = bag(matches, "sha", "contributor_id")
+    expected = {"both": 120, "beside-a-namesake": 120, "misspelt": 120, "two-typos": 122, "own-hours": 123}
+    assert found == sorted(expected.items())
+
+
 @pytest.mark.parametrize(
     "query",
     [
