@@ -146,12 +146,12 @@ FINDERS = (
         r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}",
         r"\b(?=(?P<span>(?P<first>\p{Lu}\p{Ll}{1,20}+) (?!(?P=first)\b)\p{Lu}\p{Ll}{1,20}+\b))",
     ),
-    Finder("secret", _SECRET_NAME, rf"{_SECRET_NAME}(?P<span>[^\s\"',;]{{5,200}}[^\s\"',;.])"),
+    Finder("secret", _SECRET_NAME, rf"{_SECRET_NAME}(?P<span>[^\s\"',;]{{5}}(?:\.*+[^\s\"',;.]++)++)"),
     Finder(
         "secret",
         rf"[\w-]{{20}}\d|\d[\w-]{{20}}|{'|'.join(KEY_PREFIXES)}",
-        rf"(?a)(?<![\w-])(?:(?:{'|'.join(KEY_PREFIXES)})[\w-]{{16,200}}"
-        r"|(?=[\w-]{0,99}[0-9])[\w-]{40,200})(?![\w-])",
+        rf"(?a)(?<![\w-])(?:(?:{'|'.join(KEY_PREFIXES)})[\w-]{{16,}}+"
+        r"|(?=[A-Za-z_-]*+[0-9])[\w-]{40,}+)",
     ),
     Finder("ssn", r"\d{3}-\d\d-\d{4}", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
 )
