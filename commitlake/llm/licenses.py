@@ -12,6 +12,7 @@ are read once and never shuffled.
 import re
 from collections.abc import Callable, Sequence
 from difflib import SequenceMatcher
+from math import inf
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -27,7 +28,8 @@ from commitlake.sources.scratch import pin
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
 CONTEXT_WORDS = 5
-MAX_DRIFT = 8
+# Diagonals this close are merged however short their template is.
+MIN_DRIFT = 8
 MIN_SIMILARITY = 0.8
 # The templates are broadcast. This bound has room for the full texts of some hundreds of licenses.
 MAX_GRAMS = 1_000_000
@@ -44,7 +46,8 @@ def scan_licenses(
     template, and `base` if it is a verbatim base template. A null or empty text has no words or spans.
     """
     hits = pin(_hits(ids_and_texts(docs), _template_grams(docs.sparkSession, templates)))
-    spans = _verified(_merged(_diagonals(hits.where("template IS NOT NULL"))), templates, min_similarity)
+    diagonals = _diagonals(hits.where("template IS NOT NULL"))
+    spans = _verified(_merged(diagonals, min_similarity), templates, min_similarity)
     per_text = spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
     texts = hits.where("n_words IS NOT NULL").join(per_text, "key", "left")
     return texts.select("key.doc_id", F.col("n_words").cast("long"), F.coalesce("spans", F.array()).alias("spans"))
@@ -97,29 +100,39 @@ def _hits(docs: DataFrame, grams: DataFrame) -> DataFrame:
 
 
 def _diagonals(hits: DataFrame) -> DataFrame:
-    """The votes on each diagonal, which are at most the grams of its template. Repeated rows vote once."""
-    diagonal = (F.col("at") - F.col("template_at")).alias("diagonal")
-    voted = hits.groupBy("key", "template", "template_grams", diagonal).agg(
+    """The votes on each diagonal, which are at most the grams of its template. Repeated rows vote once.
+
+    Words that stand in several places of a template vote only for the strongest of those diagonals.
+    """
+    placed = hits.distinct().repartition("key", "template").withColumn("diagonal", F.col("at") - F.col("template_at"))
+    counted = placed.withColumn("strength", F.count("*").over(Window.partitionBy("key", "template", "diagonal")))
+    compared = counted.withColumn("strongest", F.max("strength").over(Window.partitionBy("key", "template", "at")))
+    voting = compared.where("strength = strongest")
+    voted = voting.groupBy("key", "template", "template_grams", "diagonal").agg(
         F.min("template_at").alias("template_at"), F.collect_set("context").alias("contexts")
     )
     return voted.withColumn("votes", F.size("contexts"))
 
 
-def _merged(diagonals: DataFrame) -> DataFrame:
+def _merged(diagonals: DataFrame, min_similarity: float) -> DataFrame:
     """Merge diagonals into spans.
 
-    Those within `MAX_DRIFT` of each other form a band. Along the text, a band is cut wherever the
-    template starts over, so repeats of a phrase stay apart and no span outgrows its template.
+    The *drift* is how many words a passage can gain and still be similar enough to its template. Diagonals
+    within that of each other form a band. Along the text, a band is cut wherever the template starts over,
+    within the drift of its first word, so repeats of a phrase stay apart.
     """
 
     def numbered(continues: Column, window: WindowSpec) -> Column:
         return F.sum(F.when(continues, 0).otherwise(1)).over(window)
 
     diagonal, template_at = F.col("diagonal"), F.col("template_at")
+    words = F.col("template_grams") + GRAM_WORDS - 1
+    drift = F.greatest(F.ceil(words * (1 / min_similarity - 1 if min_similarity > 0 else inf)), F.lit(MIN_DRIFT))
     across = Window.partitionBy("key", "template").orderBy(diagonal)
     along = Window.partitionBy("key", "template", "band").orderBy(diagonal + template_at, diagonal)
-    banded = diagonals.withColumn("band", numbered(diagonal - F.lag(diagonal).over(across) <= MAX_DRIFT, across))
-    cut = banded.withColumn("span", numbered(template_at > F.lag(template_at).over(along), along))
+    banded = diagonals.withColumn("band", numbered(diagonal - F.lag(diagonal).over(across) <= drift, across))
+    goes_on = (template_at > F.lag(template_at).over(along)) | (template_at > drift)
+    cut = banded.withColumn("span", numbered(goes_on, along))
     return cut.groupBy("key", "template", "template_grams", "band", "span").agg(
         F.sum("votes").alias("votes"),
         F.min(F.when(F.col("votes") == F.col("template_grams"), F.col("diagonal"))).alias("verbatim_at"),

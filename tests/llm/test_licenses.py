@@ -64,6 +64,25 @@ def test_an_edited_passage_is_one_span_across_its_diagonals(spark):
     assert [one["similarity"] for one in twice] == [span["similarity"], 1.0]
 
 
+@pytest.mark.parametrize(("min_similarity", "most"), [(0.8, 12), (0.6, 32)])
+def test_a_passage_may_gain_as_many_words_as_the_similarity_allows(spark, min_similarity, most):
+    # The insertions are made up for the test.
+    words, sizes = PERMISSION.split(), range(8, most + 2)
+    texts = [" ".join([*words[:24], *["filler"] * size, *words[24:]]) for size in sizes]
+    found = [[span["similarity"] for span in spans] for spans in spans_of(spark, texts, min_similarity=min_similarity)]
+    assert found == [[49 / (49 + size)] if size <= most else [] for size in sizes]
+
+
+def test_a_long_template_that_repeats_a_phrase_is_found_across_a_long_edit(spark):
+    # The wording and its edits are made up for the test.
+    words = " ".join(f"a{n} b{n} c{n} d{n} e{n} f{n} g{n} of the work" for n in range(40)).split()
+    longer = " ".join([*words[:200], *["filler"] * 47, "of the work", *["filler"] * 50, *words[200:]])
+    shorter = " ".join(words[:150] + words[230:])
+    found = spans_of(spark, [longer, shorter, f"{longer} {shorter}"], templates=[Template("long", " ".join(words))])
+    places = [[(span["first_word"], span["last_word"], span["similarity"]) for span in spans] for spans in found]
+    assert places == [[(0, 499, 0.8)], [(0, 319, 0.8)], [(0, 499, 0.8), (500, 819, 0.8)]]
+
+
 def test_similar_wordings_of_other_licenses_are_told_apart(spark):
     cases = {
         "the GNU General Public License, version 2": {"gpl-2"},
