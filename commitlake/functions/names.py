@@ -43,5 +43,21 @@ def likeness(left: str, right: str) -> str:
     return f"greatest(1 - 2 * {changed}, 0D)"
 
 
+def letter_pairs(text: str) -> str:
+    """A bigint in which each two neighbouring characters of a text, and each of its ends, set one bit."""
+    bit = f"shiftleft(1L, hash(substr(' ' || {text} || ' ', place, 2)) & 63)"
+    return f"aggregate(sequence(1, length({text}) + 1), 0L, (bits, place) -> bits | {bit})"
+
+
+def likeness_at_most(left: str, right: str) -> str:
+    """A quick upper bound on the `likeness` of two columns, each with its `letter_pairs` in `<column>_pairs`.
+
+    One edit takes away at most two of a text's pairs.
+    """
+    lost = ", ".join(f"bit_count({one}_pairs & ~{other}_pairs)" for one, other in permutations([left, right]))
+    changed = f"shiftright(greatest({lost}) + 1, 1) / greatest(octet_length({left}), octet_length({right}), 1)"
+    return f"greatest(1 - 2 * ({changed}), 0D)"
+
+
 def _plain(text: str) -> str:
     return f"translate(lower({text}), '{''.join(_BASE_LETTERS)}', '{''.join(_BASE_LETTERS.values())}')"

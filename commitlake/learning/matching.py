@@ -8,14 +8,26 @@ repositories and working hours.
 
 Names and handles are compared once per *signature*, a name with a handle, in however many repositories
 it occurs. A block with very many accounts, such as "root", is shared among tasks, which changes no result.
+The task in which a signature meets an account drops the pair if it cannot reach the minimum score, so
+people who share only a first name or a handle are never shuffled or stored as pairs.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.names import handle, likeness, name_spellings, plain_name, with_one_left_out
+from commitlake.functions.names import (
+    handle,
+    letter_pairs,
+    likeness,
+    likeness_at_most,
+    name_spellings,
+    plain_name,
+    with_one_left_out,
+)
 from commitlake.functions.text import address
-from commitlake.operators.joins import join_in_parts, lookup, probe, union_all
+from commitlake.operators.joins import broadcast_if_few, join_in_parts, lookup, probe, union_all
 from commitlake.operators.ordered import top_per_group
 from commitlake.sources.scratch import pin
 
@@ -30,6 +42,10 @@ DAY_PARTS = 8
 _AUTHOR = ["repo_id", "address", "signed_as"]
 _SIGNATURE = ["signed_as", "handle"]
 _SIMILARITIES = ["name_similarity", "handle_similarity"]
+# Whoever is in more repositories than this carries no list of them, and may be anybody's colleague.
+_LISTED_REPOSITORIES = 100
+# An account that is filed more often than this is not filed again for each alias, and keeps all its pairs.
+_REFILED_BLOCKS = 500
 
 
 def match_unattributed_authors(
@@ -50,7 +66,7 @@ def match_unattributed_authors(
     logins = contributors.selectExpr("id AS contributor_id", "login", f"{handle('login')} AS login_handle")
     known = activity.join(logins, "contributor_id")
 
-    candidates = pin(_candidates(authors, known, block_accounts))
+    candidates = pin(_candidates(authors, known, min_score, block_accounts))
     evidence = [*_SIGNATURE, *_SIMILARITIES]
     counted = lookup(candidates, candidates.groupBy(evidence).agg(F.count("*").alias("equals")), evidence)
     # Any account may be scored as a stranger to the repository. Where it is none, it scores higher as a colleague.
@@ -80,42 +96,104 @@ def _activity(signed: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(authors: DataFrame, known: DataFrame, block_accounts: int) -> DataFrame:
-    """All accounts in each signature's blocks, with their similarity by name and by handle, and their usual hours."""
-    offered = pin(_filed(authors.select(*_SIGNATURE, "name", "name_spellings").distinct(), "handle"))
-    filed = probe(_filed(known, "handle, login_handle"), offered, ["block"])
-    members = pin(filed.selectExpr("block", "contributor_id", "spelling AS known_spelling").distinct())
+def _candidates(authors: DataFrame, known: DataFrame, min_score: float, block_accounts: int) -> DataFrame:
+    """The accounts in each signature's blocks that may reach `min_score`, with their similarities and usual hours."""
+    signatures = authors.select(*_SIGNATURE, "name", "name_spellings").distinct()
+    offered = pin(_filed(_spelled(_described(signatures, authors, _SIGNATURE, ["name", "handle"]), "handle")))
+    spellings = _spelled(known, "handle, login_handle").select("contributor_id", "spelling").distinct()
+    filed = _filed(spellings).join(broadcast_if_few(offered.select("block").distinct()), "block", "left_semi")
+    members = pin(filed.withColumnRenamed("spelling", "known_spelling"))
+    filings = members.groupBy("contributor_id").agg(F.expr(f"count(*) > {_REFILED_BLOCKS} AS keeps_all"))
+    profiles = _profiles(known).join(filings, "contributor_id")
+    profiles = pin(_described(profiles, known, ["contributor_id"], ["usual_name", "usual_handle", "login_handle"]))
+
+    offered, members = _with_aliases(offered, members, profiles)
+    accounts = profiles.withColumnsRenamed({"places": "known_places", "place_bits": "known_place_bits"})
+    members = members.join(accounts.drop("login", "usual_hours"), "contributor_id")
+    alike = f"{likeness('spelling', 'known_spelling')} * worth"
+    # The quick bound comes first, and spares nearly all pairs their edit distances.
+    promising = _may_reach(min_score, "worth", likeness_at_most) & _may_reach(min_score, alike, likeness)
+    by_name, by_handle = _clues(alike)
     pairs = (
-        join_in_parts(offered, members, ["block"], block_accounts)
-        .selectExpr("*", f"{likeness('spelling', 'known_spelling')} * worth AS alike")
+        join_in_parts(offered, members, ["block", "alias"], block_accounts)
+        .where(F.col("keeps_all") | promising)
         .groupBy(*_SIGNATURE, "name", "contributor_id")
-        .agg(F.expr("max(if(of_name, alike, 0D)) AS by_name"), F.expr("max(if(of_name, 0D, alike)) AS by_handle"))
+        .agg(F.expr(f"max({by_name}) AS by_name"), F.expr(f"max({by_handle}) AS by_handle"))
     )
-    similar_handles = f"{likeness('handle', 'usual_handle')}, {likeness('handle', 'login_handle')}"
-    return lookup(pairs, _profiles(probe(known, members, ["contributor_id"])), "contributor_id").selectExpr(
-        *_SIGNATURE,
-        "contributor_id",
-        "login",
-        "usual_hours",
-        f"greatest(by_name, {likeness('name', 'usual_name')}) AS name_similarity",
-        f"greatest(by_handle, {similar_handles}) AS handle_similarity",
+    similarities = [f"{value} AS {part}" for part, value in _similarities("by_name", "by_handle", likeness).items()]
+    return lookup(pairs, profiles, "contributor_id").selectExpr(
+        *_SIGNATURE, "contributor_id", "login", "usual_hours", *similarities
     )
 
 
-def _filed(activity: DataFrame, handles: str) -> DataFrame:
-    """A row for each `block` of each `spelling`. A name cut down to initial and surname is `worth` less."""
+def _spelled(activity: DataFrame, handles: str) -> DataFrame:
+    """A row for each `spelling`. A name cut down to initial and surname is `worth` less."""
     spellings = f"""concat(
         transform(name_spellings, (spelling, place) -> struct(spelling, true AS of_name, if(place < 2, 1D, 0.6D))),
         transform(array_distinct(array({handles})), spelling -> struct(spelling, false AS of_name, 1D))
     )"""
+    spelled = activity.selectExpr("*", f"inline({spellings}) AS (spelling, of_name, worth)")
+    return spelled.where("spelling != ''").drop("name_spellings")
+
+
+def _filed(spellings: DataFrame) -> DataFrame:
+    """A row for each `block` of each spelling."""
+    blocks = f"transform({with_one_left_out('spelling')}, text -> xxhash64(text))"
+    return spellings.selectExpr("*", f"explode({blocks}) AS block")
+
+
+def _described(people: DataFrame, activity: DataFrame, key: list[str], texts: list[str]) -> DataFrame:
+    """Add what bounds a score: the letter pairs of `texts`, and hashed repositories as `places` and `place_bits`."""
+    places = activity.selectExpr(*key, "hash(repo_id) AS place").distinct()
+    first_places = top_per_group(places, key, "place", _LISTED_REPOSITORIES + 1).groupBy(key)
+    whole = f"count(*) <= {_LISTED_REPOSITORIES}"
+    listed = first_places.agg(
+        F.expr(f"if({whole}, sort_array(collect_list(place)), NULL) AS places"),
+        F.expr(f"if({whole}, bit_or(shiftleft(1L, place & 63)), -1L) AS place_bits"),
+    )
+    return people.join(listed, key).selectExpr("*", *(f"{letter_pairs(text)} AS {text}_pairs" for text in texts))
+
+
+def _with_aliases(offered: DataFrame, members: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """File both sides again under each `alias`, so that some one meeting of a pair shows both its similarities.
+
+    A handle is an alias of an account if another of its spellings fits better, `by_alias`, than its usual handle
+    and its login do. In a plain block of names, that would go unseen.
+    """
+    handles = offered.where("NOT of_name").select("handle", "block").distinct()
+    nearest = F.expr(f"max({likeness('handle', 'known_spelling')}) AS by_alias")
+    near = lookup(members, handles, "block").groupBy("handle", "contributor_id").agg(nearest)
+    usual = _similarities("0D", "0D", likeness)["handle_similarity"]
+    better = lookup(near, profiles, "contributor_id").where(f"NOT keeps_all AND by_alias > {usual}")
+    aliases = pin(better.selectExpr("handle AS alias", "contributor_id", "by_alias").distinct())
+    names = probe(offered.where("of_name").selectExpr("*", "handle AS alias"), aliases, ["alias"])
     return (
-        activity.selectExpr("*", f"inline({spellings}) AS (spelling, of_name, worth)")
-        .where("spelling != ''")
-        .selectExpr("*", f"explode(transform({with_one_left_out('spelling')}, text -> xxhash64(text))) AS block")
-        .drop("name_spellings")
+        union_all([offered.selectExpr("*", "'' AS alias"), names]),
+        union_all([members.selectExpr("*", "'' AS alias", "0D AS by_alias"), members.join(aliases, "contributor_id")]),
     )
 
 
+def _may_reach(min_score: float, alike: str, compare: Callable[[str, str], str]) -> Column:
+    """Whether a meeting of two spellings that are so `alike` would give `min_score` with the best of hours."""
+    together = "place_bits & known_place_bits != 0 AND nvl(arrays_overlap(places, known_places), true)"
+    assumed = {"same_repository": f"if({together}, 1D, 0D)", "hours_similarity": "1D"}
+    return F.expr(_score(**_similarities(*_clues(alike), compare), **assumed)) >= min_score
+
+
+def _clues(alike: str) -> tuple[str, str]:
+    """The likeness by name and by handle that a meeting of two spellings shows."""
+    return f"if(of_name, {alike}, 0D)", f"if(of_name, by_alias, {alike})"
+
+
+def _similarities(by_name: str, by_handle: str, compare: Callable[[str, str], str]) -> dict[str, str]:
+    """The two similarities: the likeness found in blocks, or that to the account's usual texts if it is greater."""
+    usual_handles = f"{compare('handle', 'usual_handle')}, {compare('handle', 'login_handle')}"
+    return {
+        "name_similarity": f"greatest({by_name}, {compare('name', 'usual_name')})",
+        "handle_similarity": f"greatest({by_handle}, {usual_handles})",
+    }
+
+
 def _colleagues(authors: DataFrame, candidates: DataFrame, known: DataFrame) -> DataFrame:
     """The scored candidates who work in the author's repository. So many `equals` there differ only in their hours."""
     placed = lookup(candidates, known.select("contributor_id", "repo_id").distinct(), "contributor_id")

@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from commitlake import open_tables
+from commitlake.functions.names import letter_pairs, likeness, likeness_at_most
 from commitlake.learning import bots, matching, outlook, queries, recommendations, similarity, stacks
 from tests import samples
 from tests.samples import commit, contributor
-from tests.support import LIKE_A_LARGE_TABLE, at, bag, data_folder, dicts, rows, settings, table
+from tests.support import LIKE_A_LARGE_TABLE, at, bag, data_folder, dicts, rows, settings, table, written_frames
 
 CUTOFF = date(2025, 1, 1)
 
@@ -301,6 +302,63 @@ def test_crowded_blocks_hide_no_account(spark, plan):
     assert found == sorted(expected.items())
 
 
+def signed_commit(sha, repo_id, account, name, local_part):
+    email = f"{local_part}@{sha}.example"
+    return commit(sha, repo_id, account, "2024-01-01 10:00", author_name=name, author_email=email)
+
+
+@pytest.mark.parametrize("name, local_part", [("Johanna {0}", "{1}"), ("{0} {1}", "admin")])
+def test_people_who_share_only_a_first_name_or_a_handle_are_not_stored_as_pairs(spark, name, local_part):
+    people, draw, commits = 200, random.Random(1), []
+    for person in range(people):
+        # The names and handles are made up for the test.
+        words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(2)]
+        signature = name.format(*words), local_part.format(*words)
+        commits.append(signed_commit(f"k{person}", person, person, *signature))
+        commits.append(signed_commit(f"u{person}", people + person, None, *signature))
+    accounts = table(spark, "contributors", [contributor(person, f"user{person}") for person in range(people)])
+    with written_frames() as stored:
+        matches = matching.match_unattributed_authors(table(spark, "commits", commits), accounts)
+    assert bag(matches, "contributor_id", "sha") == [(person, f"u{person}") for person in range(people)]
+    assert max(frame.count() for frame in stored) <= 80 * people
+
+
+def test_rare_signatures_and_widespread_people_are_matched_in_full(spark):
+    # The signatures are made up for the test.
+    draw = random.Random(2)
+    guises = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(50)]
+    commits = [
+        *(signed_commit(f"usual{n}", 1, 1 + n % 2, "Ivo Brandt", "quux") for n in range(4)),
+        signed_commit("rare", 1, 1, "Zoë Marsh", "blackbird"),
+        signed_commit("rare-among-many", 1, 2, "Petra Lindqvist", "kingfisher"),
+        *(signed_commit(f"k{guise}", 1, 2, guise, "quux") for guise in guises),
+        *(signed_commit(f"u{guise}", 2, None, guise, "0") for guise in guises),
+        *(signed_commit(f"k{repo_id}", repo_id, 3, "Omar Haddad", "wren") for repo_id in range(100, 220)),
+        *(signed_commit(f"u{repo_id}", repo_id, None, "Omar Haddad", "0") for repo_id in range(219, 340)),
+        signed_commit("second-signature", 2, None, "Zoë Marsh", "blackbird"),
+        signed_commit("one-of-many-signatures", 2, None, "Petra Lindqvist", "kingfisher"),
+    ]
+    accounts = table(spark, "contributors", [contributor(account, f"user{account}") for account in range(4)])
+    matches = matching.match_unattributed_authors(table(spark, "commits", commits), accounts)
+    assert bag(matches, "sha", "contributor_id", "name_similarity", "handle_similarity", "same_repository") == [
+        ("one-of-many-signatures", 2, 1, 1, 0),
+        ("second-signature", 1, 1, 1, 0),
+        ("u219", 3, 1, 0, 1),
+    ]
+
+
+def test_the_quick_bound_is_never_under_the_likeness(spark):
+    draw = random.Random(3)
+    texts = [(None,), *(("".join(draw.choices("aab éя𠀀", k=draw.randrange(12))),) for _ in range(400))]
+    one, other = (
+        spark.createDataFrame(texts, f"{side} string").selectExpr("*", f"{letter_pairs(side)} AS {side}_pairs")
+        for side in ("one", "other")
+    )
+    bound, exact = likeness_at_most("one", "other"), likeness("one", "other")
+    compared = one.crossJoin(other).selectExpr(f"count_if({bound} >= {exact}) AS held", f"min({bound}) AS lowest")
+    assert rows(compared) == [(len(texts) ** 2, 0)]
+
+
 @pytest.mark.parametrize(
     "query",
     [

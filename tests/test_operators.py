@@ -8,7 +8,7 @@ import pytest
 
 from commitlake.operators import ordered
 from commitlake.operators.components import connected_components
-from commitlake.operators.joins import lookup, not_stored
+from commitlake.operators.joins import join_in_parts, lookup, not_stored
 from commitlake.operators.merge import MergeRule, upsert, with_new_ids
 from tests.support import LIKE_A_LARGE_TABLE, bag, components, plan_of, rows, settings
 
@@ -118,3 +118,13 @@ def test_components_hold_long_chains_and_stars_together(spark):
     assert labels.keys() == expected.keys()
     assert all(label in expected[node] for node, label in labels.items())
     assert len(set(labels.values())) == len(set(expected.values()))
+
+
+@pytest.mark.parametrize("keys, is_cut", [(1, True), (40, False)])
+def test_a_crowded_key_is_copied_to_several_tasks_only_if_it_outweighs_the_others(spark, keys, is_cut):
+    askers = frame(spark, [(key, asker) for key in range(keys) for asker in range(3)], "key", "asker")
+    members = frame(spark, [(key, member) for key in range(keys) for member in range(50)], "key", "member")
+    paired = join_in_parts(askers, members, ["key"], 5).selectExpr("*", "spark_partition_id() AS task")
+    found = bag(paired, "key", "asker", "member", "task")
+    assert [pair[:3] for pair in found] == bag(askers.join(members, "key"), "key", "asker", "member")
+    assert (len({(key, task) for key, _, _, task in found}) > keys) == is_cut
